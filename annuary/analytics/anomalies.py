@@ -1,0 +1,147 @@
+"""Values and level shifts that are more likely artefacts than real change."""
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from annuary.functions.compare import RELATIVE_TOLERANCE
+from annuary.model import KEY, SERIES
+
+from annuary.analytics.series import by_year, known_values
+
+# Scales a median absolute deviation to the standard deviation of normal noise.
+_MAD_TO_SIGMA = 1.4826
+
+
+def clip_outliers(facts: DataFrame, deviations: float = 3.0) -> DataFrame:
+    """The values removed by clipping each series again and again until nothing more goes.
+
+    A pass removes all values more than ``deviations`` sample standard deviations from the mean
+    of those still in; ``round_no`` is the pass that removed a value. The passes run on the
+    series as an array, so however many are needed, the facts are shuffled once.
+    """
+    limit = deviations * (1 + RELATIVE_TOLERANCE)
+
+    def total(points: Column, term) -> Column:
+        return F.aggregate(points, F.lit(0.0), lambda so_far, point: so_far + term(point["value"]))
+
+    def clip(state: Column, number: Column) -> Column:
+        kept, size = state["kept"], F.array_size(state["kept"])
+
+        def around(mean: Column) -> Column:
+            def split_at(reach: Column) -> Column:
+                far = F.filter(kept, lambda point: F.abs(point["value"] - mean) > reach)
+                return _bind(far, remove)
+
+            squares = total(kept, lambda value: (value - mean) * (value - mean))
+            return _bind(F.sqrt(F.try_divide(squares, size - 1)) * limit, split_at)
+
+        def remove(far: Column) -> Column:
+            numbered = F.transform(far, lambda point: point.withField("round_no", number))
+            return _clipping_state(
+                F.when(F.array_size(far) > 0, F.array_except(kept, far)),
+                F.concat(state["removed"], numbered),
+            )
+
+        mean = F.try_divide(total(kept, lambda value: value), size)
+        return F.when(kept.isNull(), state).otherwise(_bind(mean, around))
+
+    mean = F.avg("value")
+    farthest = F.greatest(F.max("value") - mean, mean - F.min("value"))
+    suspects = (
+        known_values(facts)
+        .groupBy(SERIES)
+        .agg(
+            F.collect_list(F.struct("year", "value")).alias("points"),
+            (farthest > F.stddev_samp("value") * deviations).alias("is_suspect"),
+        )
+        .where("is_suspect")
+    )
+    nothing = F.array().cast("array<struct<year: int, value: double, round_no: int>>")
+    # Every pass but the last removes a value, so there cannot be more passes than values.
+    passes = F.sequence(F.lit(1), F.array_size("points"))
+    final = F.aggregate(passes, _clipping_state(F.sort_array("points"), nothing), clip)
+    return suspects.select(*SERIES, F.inline(final["removed"])).select(*KEY, "value", "round_no")
+
+
+def _clipping_state(kept: Column, removed: Column) -> Column:
+    """``kept`` is null once a pass has removed nothing."""
+    return F.struct(kept.alias("kept"), removed.alias("removed"))
+
+
+def _bind(value: Column, use) -> Column:
+    """Evaluate ``value`` once, although ``use`` refers to it for every element of an array."""
+    return F.transform(F.array(value), use)[0]
+
+
+def level_shifts(
+    facts: DataFrame, persistence: int = 3, min_score: float = 5.0, min_score_at_switch: float = 2.0
+) -> DataFrame:
+    """The years in which a series jumps to a new level and stays there.
+
+    A series is first freed of its median yearly step. A year is a break if the ``persistence``
+    values from it on all lie clear of the same number before it, which a spike, a gradual change
+    or a steady trend doesn't achieve. ``score`` is that clearance in units of the series' usual
+    yearly noise. Less is demanded where the source switches, as that is evidence in itself.
+
+    ``cause`` is ``source_change``; ``method_change`` if the indicator breaks that year in at
+    least three countries and half of those that can be judged; or else ``country_revision``.
+    """
+    series = by_year()
+    whole = series.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    before, after = series.rowsBetween(-persistence, -1), series.rowsBetween(0, persistence - 1)
+    value, year, step, drift = F.col("value"), F.col("year"), F.col("step"), F.col("drift")
+    years_passed = year.cast("long") - F.col("previous_year")
+    level = value - drift * year
+    clearance = F.greatest(
+        F.min(level).over(after) - F.max(level).over(before),
+        F.min(level).over(before) - F.max(level).over(after),
+    )
+    # Rounded or very smooth series show almost no noise; 1% of the level stands in for it.
+    noise = F.greatest(
+        F.median(F.abs(step - drift)).over(Window.partitionBy(SERIES)) * _MAD_TO_SIGMA,
+        F.greatest(F.abs(value), F.abs("value_before")) * 0.01,
+    )
+    switched = F.col("source") != F.col("source_before")
+    judged = (
+        known_values(facts)
+        .withColumns(
+            {
+                "previous_year": F.lag("year").over(series),
+                "value_before": F.lag("value").over(series),
+                "source_before": F.lag("source").over(series),
+                "n_around": F.count("*").over(series.rowsBetween(-persistence, persistence - 1)),
+            }
+        )
+        .withColumn("step", (value - F.col("value_before")) / years_passed)
+        .withColumn("drift", F.median("step").over(Window.partitionBy(SERIES)))
+        .withColumn("score", F.try_divide(clearance, noise))
+        .where(F.col("n_around") == 2 * persistence)
+        .withColumn(
+            "is_break", F.col("score") >= F.when(switched, min_score_at_switch).otherwise(min_score)
+        )
+    )
+    peers = judged.groupBy("indicator", "year").agg(
+        F.count("*").alias("n_judged"), F.count_if("is_break").alias("n_countries_breaking")
+    )
+    n_breaking = F.col("n_countries_breaking")
+    cause = (
+        F.when(switched, "source_change")
+        .when((n_breaking >= 3) & (n_breaking * 2 >= F.col("n_judged")), "method_change")
+        .otherwise("country_revision")
+    )
+    return (
+        judged.where("is_break")
+        .join(peers.where(n_breaking > 0), ["indicator", "year"])
+        .select(
+            *KEY,
+            "previous_year",
+            "value_before",
+            value.alias("value_after"),
+            ((step - drift) * years_passed).alias("shift"),
+            "score",
+            "source_before",
+            F.col("source").alias("source_after"),
+            n_breaking,
+            cause.alias("cause"),
+        )
+    )
