@@ -4,11 +4,13 @@ The fit alternates: every country's level becomes its mean value less the year e
 every year's effect becomes its mean value less the new levels.
 """
 
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from annuary.analytics.series import known_values
@@ -37,31 +39,56 @@ def fit_effects(facts: DataFrame, sweeps: int = 10, max_task_rows: int = 100_000
 
 
 def _fit_in_tasks(known: DataFrame, sweeps: int) -> DataFrame:
-    return known.groupBy("indicator").applyInArrow(lambda rows: _fit_one(rows, sweeps), FITTED)
+    by_indicator = known.repartition("indicator").sortWithinPartitions("indicator")
+    return by_indicator.mapInArrow(partial(_fit_batches, sweeps), FITTED)
 
 
 @portable
-def _fit_one(rows: pa.Table, sweeps: int) -> pa.Table:
-    countries, years = (rows[n].combine_chunks().dictionary_encode() for n in ("country", "year"))
-    country, year = countries.indices.to_numpy(), years.indices.to_numpy()
-    value = rows["value"].to_numpy()
-    per_country, per_year = np.bincount(country), np.bincount(year)
+def _fit_batches(sweeps: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Fit a batch's indicators together, holding back the last, which the next may continue."""
+    held = []
+    for batch in batches:
+        rows = pa.concat_batches([*held, batch])
+        last_begins = pc.index(rows["indicator"], rows["indicator"][-1]).as_py()
+        if last_begins:
+            yield _fit_indicators(rows.slice(0, last_begins), sweeps)
+        held = [rows.slice(last_begins)]
+    yield from (_fit_indicators(rows, sweeps) for rows in held)
+
+
+def _fit_indicators(rows: pa.RecordBatch, sweeps: int) -> pa.RecordBatch:
+    def codes(column: str) -> np.ndarray:
+        return rows[column].dictionary_encode().indices.to_numpy().astype(np.int64)
+
+    def within_indicator(column: str) -> tuple[np.ndarray, ...]:
+        """Groups numbered by indicator: each one's first row, each row's group, their sizes."""
+        pairs = indicator * len(rows) + codes(column)
+        return np.unique(pairs, return_index=True, return_inverse=True, return_counts=True)[1:]
+
+    indicator, value = codes("indicator"), rows["value"].to_numpy()
+    country_row, country, per_country = within_indicator("country")
+    year_row, year, per_year = within_indicator("year")
 
     effect = np.zeros(len(per_year))
     for _ in range(sweeps):
         level = np.bincount(country, value - effect[year]) / per_country
         effect = np.bincount(year, value - level[country]) / per_year
 
-    grid = np.full((len(level), len(effect)), np.nan)
-    grid[country, year] = value
-    grid_country, grid_year = np.divmod(np.arange(grid.size), len(effect))
-    return pa.table(
+    # The grid gives each country a run of all its indicator's years: cell = offset + year.
+    n_years = np.bincount(indicator[year_row])
+    run_length = n_years[indicator[country_row]]
+    offset = run_length.cumsum() - n_years.cumsum()[indicator[country_row]]
+    cell_country = np.repeat(np.arange(len(level)), run_length)
+    cell_year = np.arange(len(cell_country)) - offset[cell_country]
+    cell_value = np.full(len(cell_country), np.nan)
+    cell_value[offset[country] + year] = value
+    return pa.record_batch(
         {
-            "country": countries.dictionary.take(grid_country),
-            "year": years.dictionary.take(grid_year),
-            "indicator": pa.repeat(rows["indicator"][0], grid.size),
-            "value": pa.array(grid.ravel(), mask=np.isnan(grid.ravel())),
-            "fitted": level[grid_country] + effect[grid_year],
+            "country": rows["country"].take(country_row[cell_country]),
+            "year": rows["year"].take(year_row[cell_year]),
+            "indicator": rows["indicator"].take(country_row[cell_country]),
+            "value": pa.array(cell_value, mask=np.isnan(cell_value)),
+            "fitted": level[cell_country] + effect[cell_year],
         }
     )
 
@@ -69,7 +96,7 @@ def _fit_one(rows: pa.Table, sweeps: int) -> pa.Table:
 def _fit_across_tasks(known: DataFrame, sweeps: int) -> DataFrame:
     """Hold each series, and each indicator's effects, as a map by year, and sweep with joins."""
 
-    def by_year(column: str):
+    def by_year(column: str) -> Column:
         return F.map_from_entries(F.collect_list(F.struct("year", column)))
 
     series = materialize(known.groupBy(SERIES).agg(by_year("value").alias("values")))

@@ -1,8 +1,8 @@
 """Predict the year that isn't published yet with one model learned across all series.
 
 The model works on growth in logarithms, which makes series of any unit comparable. It weighs a
-series' long-run growth, its growth in the last three years, and the growth that all countries of
-its indicator shared in those years, which tells a common shock from a country's own noise.
+series' long-run growth, its last three yearly moves, and the growth that all countries of its
+indicator shared in those years, which tells a common shock from a country's own noise.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -35,8 +35,9 @@ def nowcast(facts: DataFrame, last_year: int, min_values: int = 5) -> DataFrame:
     bounded = F.greatest(F.least(growth, F.lit(_MAX_GROWTH)), F.lit(-_MAX_GROWTH))
     predicted = F.coalesce(finite(F.col("value") * F.exp(bounded)), F.col("value"))
     actuals = known.where(year == last_year + 1).select(*SERIES, F.col("value").alias("actual"))
+    is_covered = (F.col("value") > 0) & (F.col("n_values") >= min_values)
     return (
-        examples.where((year == last_year) & (F.col("value") > 0) & (F.col("n_values") >= min_values))
+        examples.where((year == last_year) & is_covered)
         .join(actuals, SERIES, "left")
         .select(*SERIES, F.col("value").alias("baseline"), "actual", predicted.alias("predicted"))
     )
@@ -49,7 +50,8 @@ def _examples(history: DataFrame) -> tuple[DataFrame, list[str]]:
     move = log_value - F.lag(log_value).over(series)
     is_usable = (F.lag("year").over(series) + 1 == F.col("year")) & (F.abs(move) < _MAX_GROWTH)
     moves = history.select(*SERIES, "year", "value", F.when(is_usable, move).alias("own"))
-    shared = moves.groupBy("indicator", "year").agg(F.avg("own").alias("shared"))
+    # One row per country at most, as the facts are unique by key.
+    shared = F.avg("own").over(Window.partitionBy("indicator", "year"))
 
     so_far = series.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     long_run = F.zeroifnull(F.avg("own").over(so_far))
@@ -59,5 +61,5 @@ def _examples(history: DataFrame) -> tuple[DataFrame, list[str]]:
         for lag in range(_LAGS)
     }
     labels = {"next_growth": F.lead("own").over(series), "n_values": F.row_number().over(series)}
-    examples = moves.join(shared, ["indicator", "year"]).withColumns(features | labels)
+    examples = moves.withColumn("shared", shared).withColumns(features | labels)
     return materialize(examples.drop("own", "shared")), list(features)

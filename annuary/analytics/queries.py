@@ -6,11 +6,13 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from annuary.analytics import anomalies, comparisons, series, spending
+from annuary.analytics import comparisons, series, spending
+from annuary.analytics.breaks import level_shifts
 from annuary.analytics.calibration import calibrated_gaps
 from annuary.analytics.duplicates import indicator_groups
 from annuary.analytics.effects import fit_effects
 from annuary.analytics.nowcast import nowcast
+from annuary.analytics.outliers import clip_outliers
 from annuary.analytics.trajectories import cluster_trajectories
 from annuary.model import YEAR_FLOOR
 from annuary.operators.batches import latest_from_best_source, revisions
@@ -87,12 +89,12 @@ def series_trend_forecast(spark: SparkSession, data_dir: str, horizon: int = 3)
 
 def outlier_clipping(spark: SparkSession, data_dir: str) -> DataFrame:
     """Implausible values, such as unit errors, found by clipping at three deviations."""
-    return anomalies.clip_outliers(_facts(spark, data_dir))
+    return clip_outliers(_facts(spark, data_dir))
 
 
 def series_break_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lasting level shifts in each series, with their size and likely cause."""
-    return anomalies.level_shifts(_facts(spark, data_dir))
+    return level_shifts(_facts(spark, data_dir))
 
 
 def country_ranking(spark: SparkSession, data_dir: str) -> DataFrame:

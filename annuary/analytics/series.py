@@ -67,7 +67,9 @@ def fill_gaps(facts: DataFrame, first_year: int, last_year: int) -> DataFrame:
             F.lead("value").over(series).alias("end"),
         )
     )
-    method = F.when(year == since, "observed").when(end.isNull(), "carried").otherwise("interpolated")
+    method = (
+        F.when(year == since, "observed").when(end.isNull(), "carried").otherwise("interpolated")
+    )
     between = start + (end - start) * ((year - since) / (until - since))
     value = F.when((year == since) | end.isNull(), start).otherwise(between)
     return stretches.withColumn("year", F.explode(F.sequence(since, until - 1))).select(
@@ -78,7 +80,7 @@ def fill_gaps(facts: DataFrame, first_year: int, last_year: int) -> DataFrame:
 def trend_forecast(
     facts: DataFrame, first_year: int, last_year: int, years: Sequence[int], min_values: int = 5
 ) -> DataFrame:
-    """Fit a straight line to each series with enough values in a range, and read it at ``years``."""
+    """Fit a line to each series with enough values in a range, and read it at ``years``."""
     is_constant = F.min("value") == F.max("value")
     lines = (
         known_values(facts)

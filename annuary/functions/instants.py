@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 def time_slice(instant: Column, length: timedelta) -> Column:
     """The number of the slice that holds the instant, when time is cut into equal lengths."""
-    micros, width = F.unix_micros(instant), length // timedelta(microseconds=1)
-    return F.round((micros - F.pmod(micros, F.lit(width))) / width).cast("long")
+    micros, width = F.unix_micros(instant), F.lit(length // timedelta(microseconds=1))
+    return F.call_function("div", micros - F.pmod(micros, width), width)
 
 
 def utc_day(instant: Column) -> Column:

@@ -1,6 +1,6 @@
 """Turn provider text into typed values. Junk becomes null, with or without ANSI mode."""
 
-import math
+import sys
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,7 +15,9 @@ _INTEGER = r"^[+-]?\d++\z"
 
 def strip(text: Column) -> Column:
     """Remove white space of any kind from both ends."""
-    return F.btrim(text, F.lit(_WHITESPACE))
+    # Trimming a set of characters is slow, and nearly all text has printable ASCII at both ends.
+    is_tight = text.between("!", "~") & _last_byte(text).between(b"!", b"~")
+    return F.when(is_tight, text).otherwise(F.btrim(text, F.lit(_WHITESPACE)))
 
 
 def country_key(name: Column) -> Column:
@@ -25,24 +27,34 @@ def country_key(name: Column) -> Column:
 
 def finite(number: Column) -> Column:
     """The number, or null for NaN and infinity, which would poison sums and maxima."""
-    return F.when(F.abs(number) < math.inf, number)
+    return F.when(number.between(-sys.float_info.max, sys.float_info.max), number)
 
 
 def whole(number: Column) -> Column:
     """The number as a 32-bit integer, or null if it has a fraction or doesn't fit."""
-    return F.when(number % 1 == 0, number.try_cast("int"))
+    return F.when(number == F.rint(number), number.try_cast("int"))
 
 
 def parse_number(text: Column) -> Column:
     """A finite decimal number with optional sign, exponent and ASCII padding, else null."""
-    return F.when(text.rlike(_NUMBER), finite(text.try_cast("double")))
+    return finite(_decimal(text))
 
 
 def parse_year(text: Column) -> Column:
     """A whole number in any numeric spelling: ``2019.0`` is 2019 and ``2019.5`` is null."""
-    return F.when(text.rlike(_NUMBER), whole(text.try_cast("double")))
+    return whole(_decimal(text))
 
 
 def parse_integer(text: Column) -> Column:
     """An optional sign and digits that fit 32 bits, else null."""
     return F.when(text.rlike(_INTEGER), text.try_cast("int"))
+
+
+def _decimal(text: Column) -> Column:
+    # For text that runs from a digit other than 0 to a digit, the cast alone is strict enough.
+    is_plain = text.between("1", ":") & _last_byte(text).between(b"0", b"9")
+    return F.when(is_plain | text.rlike(_NUMBER), text.try_cast("double"))
+
+
+def _last_byte(text: Column) -> Column:
+    return F.substring(text.cast("binary"), -1, 1)

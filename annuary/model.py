@@ -22,6 +22,9 @@ from pyspark.sql.types import (
 
 KEY = ["country", "year", "indicator"]
 SERIES = ["country", "indicator"]
+# The key in the order in which tables are joined and written. Files sorted in this way are half
+# the size, and a scan for one indicator can skip most of their pages.
+STORAGE_KEY = ["indicator", "country", "year"]
 WIDE_KEY = ["iso3", "year"]
 REQUEST = ["feed", "indicator", "request_no"]
 

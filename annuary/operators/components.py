@@ -58,8 +58,8 @@ def _small_star(links: DataFrame) -> DataFrame:
 def _forms_stars(links: DataFrame) -> bool:
     """Whether every node has one root and is nobody's root itself."""
     mentions = links.select(F.posexplode(F.array("root", "node")).alias("as_node", "name"))
-    tallies = mentions.groupBy("name").agg(F.max("as_node").alias("as_node"), F.count("*").alias("n"))
-    return tallies.where((F.col("as_node") == 1) & (F.col("n") > 1)).isEmpty()
+    is_unsettled = (F.max("as_node") == 1) & (F.count("*") > 1)
+    return mentions.groupBy("name").agg(is_unsettled.alias("open")).where("open").isEmpty()
 
 
 def _settle_locally(links: DataFrame) -> DataFrame:

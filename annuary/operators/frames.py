@@ -7,6 +7,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+_RANGE_BLOCK = 65_536
+
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """A frame without rows, in a form that the optimizer removes from joins and unions."""
@@ -30,6 +32,17 @@ def with_columns_once(frame: DataFrame, columns: Mapping[str, Column]) -> DataFr
     Catalyst pushes a filter below a projection by copying the projected expressions into it,
     which parses the same text once for every mention. It cannot push one through a generator.
     """
-    row = F.struct(*(column.alias(name) for name, column in columns.items()))
     kept = [name for name in frame.columns if name not in columns]
-    return frame.select(*kept, F.inline(F.array(row)))
+    return frame.withColumns(dict(columns)).select(*kept, F.inline(F.array(F.struct(*columns))))
+
+
+def with_range(frame: DataFrame, name: str, first: Column, last: Column) -> DataFrame:
+    """Repeat each row for every integer from ``first`` to ``last``, which must not be smaller.
+
+    The integers are produced block by block, so even a huge range never becomes one array.
+    """
+    block = F.col("_block")
+    blocks = F.sequence(first.cast("long"), last.cast("long"), F.lit(_RANGE_BLOCK))
+    members = F.sequence(block.cast("int"), F.least(block + (_RANGE_BLOCK - 1), last).cast("int"))
+    in_blocks = frame.withColumn("_block", F.explode(blocks))
+    return in_blocks.withColumn(name, F.explode(members)).drop("_block")

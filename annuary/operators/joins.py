@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SALTS = 1024
-BROADCAST_ROW_LIMIT = 100_000
+BROADCAST_ROW_LIMIT = 500_000
 
 
 def join_salted(
@@ -29,5 +29,9 @@ def join_salted(
 
 
 def broadcast_if_few(lookup: DataFrame, row_count: int) -> DataFrame:
-    """Hint a broadcast for a counted lookup table whose source, like JDBC, reports no size."""
-    return F.broadcast(lookup) if row_count <= BROADCAST_ROW_LIMIT else lookup
+    """Have a counted join side broadcast if it has few rows, and sorted and merged otherwise.
+
+    This is for sides that Spark cannot size: JDBC reports nothing, and a Parquet file of keys
+    compresses so well that millions of rows would pass for small.
+    """
+    return lookup.hint("broadcast" if row_count <= BROADCAST_ROW_LIMIT else "merge")

@@ -61,10 +61,11 @@ def _lloyd_pass(
 
 def _refill_empty(points: DataFrame, coordinates: Sequence[str], means: np.ndarray) -> np.ndarray:
     """Restart each cluster that has lost its points at the point farthest from all others."""
-    centres = means.copy()
-    for empty in np.flatnonzero(np.isnan(means[:, 0])):
-        gap = F.array_min(_squared_distances(coordinates, centres[~np.isnan(centres[:, 0])]))
-        centres[empty] = points.orderBy(gap.desc(), *coordinates).select(*coordinates).first()
+    centres = means[~np.isnan(means[:, 0])]
+    for _ in range(len(means) - len(centres)):
+        gap = F.array_min(_squared_distances(coordinates, centres))
+        apart = points.where(gap > 10**-_DECIMALS).orderBy(gap.desc(), *coordinates)
+        centres = np.vstack([centres, *apart.select(*coordinates).take(1)])
     return centres
 
 

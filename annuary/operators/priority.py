@@ -9,7 +9,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from annuary.model import KEY, OBSERVATIONS, SOURCE_PRIORITY
+from annuary.model import KEY, OBSERVATIONS, SOURCE_PRIORITY, STORAGE_KEY
 from annuary.operators.frames import union_all
 
 
@@ -35,11 +35,9 @@ def pick_by_priority(
     order = trust_order(tables, priority)
     return (
         _ranked(tables, order)
-        .groupBy(KEY)
-        .agg(
-            F.min_by("value", "rank").alias("value"),
-            source_at(F.min("rank"), order).alias("source"),
-        )
+        .groupBy(STORAGE_KEY)
+        .agg(F.min_by("value", "rank").alias("value"), F.min("rank").alias("rank"))
+        .select(*KEY, "value", source_at(F.col("rank"), order).alias("source"))
     )
 
 

@@ -55,4 +55,5 @@ def fit_least_squares(
     if not np.isfinite(scatter).all() or np.linalg.eigvalsh(correlations)[0] < _COLLINEAR:
         return None
     weights = np.linalg.solve(correlations, scatter[:-1, -1] / spread) / spread
-    return LinearModel(float(means[-1] - weights @ means[:-1]), dict(zip(features, weights.tolist())))
+    intercept = float(means[-1] - weights @ means[:-1])
+    return LinearModel(intercept, dict(zip(features, weights.tolist())))

@@ -9,6 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from annuary.operators.joins import broadcast_if_few
+
 
 def merge(stored: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
     """For large or costly changes: computes them once and reuses their partitioning by key."""
@@ -19,7 +21,11 @@ def merge(stored: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFram
     return joined.withColumns(merged).select(stored.columns)
 
 
-def overlay(stored: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
-    """For few changes: when Spark can broadcast their keys, no stored row is shuffled."""
-    untouched = stored.join(changes.select(*key), list(key), "left_anti")
-    return untouched.unionByName(changes).select(stored.columns)
+def overlay(
+    stored: DataFrame, changes: DataFrame, key: Sequence[str], n_changes: int | None = None
+) -> DataFrame:
+    """For few changes: when their keys can be broadcast, no stored row is shuffled."""
+    changed = changes.select(*key)
+    if n_changes is not None:
+        changed = broadcast_if_few(changed, n_changes)
+    return stored.join(changed, list(key), "left_anti").unionByName(changes).select(stored.columns)

@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from annuary.model import OBSERVATIONS, WIDE_KEY, wide_schema
-from annuary.operators.batches import latest_from_best_source
+from annuary.model import OBSERVATIONS, STORAGE_KEY, WIDE_KEY, wide_schema
 from annuary.operators.frames import union_tagged
 from annuary.operators.reshape import pivot_wide
 from annuary.plans import loads, marts, publish
@@ -16,8 +15,6 @@ from annuary.plans.working_copy import (
     trial_publication,
     working_copy,
 )
-from annuary.sources import flat
-from annuary.sources.areas import dimension_rows
 from annuary.sources.inputs import Inputs
 from annuary.storage.exports import PartitionedExport, SortedExport
 from annuary.storage.scratch import materialize, scratch_folder
@@ -115,9 +112,7 @@ def wide_mart_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
 def flat_feeds_to_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide table straight from the flat feeds, as one plan that stores nothing."""
     inputs = Inputs(spark, data_dir)
-    countries = inputs.table("countries")
-    facts = latest_from_best_source(flat.clean(inputs.flat_tables(), countries))
-    return pivot_wide(facts, dimension_rows(countries))
+    return marts.wide_from_feeds(inputs.flat_tables(), inputs.table("countries"))
 
 
 def publish_wide(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,8 +121,7 @@ def publish_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     publication = trial_publication(spark)
     stored = publish.marts_from_tables(inputs.table("mart_long"), inputs.table("dim_country"))
     publish.publish_marts(stored, publication)
-    # Read now: the next publication will take over the external table's name.
-    return materialize(publish.read_copies(spark, publication, wide_schema()))
+    return publish.read_copies(spark, publication, wide_schema())
 
 
 def export_republish(spark: SparkSession, data_dir: str, first_year: int = 2015) -> DataFrame:
@@ -139,7 +133,7 @@ def export_republish(spark: SparkSession, data_dir: str, first_year: int = 2015)
     for rows in (wide, wide.where(F.col("year") >= first_year)):
         export.overwrite(rows)
         export.register(table)
-    return materialize(export.read_registered(table))
+    return export.read_registered(table)
 
 
 def export_partition_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,8 +150,7 @@ def export_partition_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sorted_long_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the long mart by indicator, country and year; gives the rows with their places."""
-    order = ["indicator", "country", "year"]
-    export = SortedExport(scratch_folder(spark, "export"), OBSERVATIONS, order)
+    export = SortedExport(scratch_folder(spark, "export"), OBSERVATIONS, STORAGE_KEY)
     export.overwrite(Inputs(spark, data_dir).table("mart_long"))
     return export.read_numbered()
 

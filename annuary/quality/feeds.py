@@ -103,7 +103,8 @@ def change_preview(
     """Per source and indicator, what loading each feed's newest batch would do to its keys."""
     columns = ["source", *KEY, "value"]
     incoming = flat.clean({source: newest_batch(rows) for source, rows in feeds.items()}, countries)
-    sides = {"new": incoming.select(columns), "old": union_tagged(staging, "source").select(columns)}
+    stored = union_tagged(staging, "source")
+    sides = {"new": incoming.select(columns), "old": stored.select(columns)}
     is_new, value = F.col("side") == "new", F.col("value")
     new, old = F.avg(F.when(is_new, value)), F.max(F.when(~is_new, value))
     change = (

@@ -1,12 +1,12 @@
 """Watch the providers' field names, since a renamed field would silently empty an extract."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from annuary.functions.documents import is_valid, parse_document, part_of
+from annuary.functions.documents import with_content
 from annuary.functions.parsing import parse_number
 from annuary.model import REQUEST
-from annuary.sources.payloads import answered_body, keep_current
+from annuary.sources.payloads import keep_current, read_bodies
 
 _RECORDS = "array<map<string, string>>"
 
@@ -14,25 +14,38 @@ _RECORDS = "array<map<string, string>>"
 def field_profile(payloads: DataFrame) -> DataFrame:
     """Per feed and top-level record field: how often it occurs, is null and is numeric.
 
-    Covers all records of the current, unbroken who and worldbank payloads.
+    Covers all records of the current, unbroken who and worldbank payloads. Fields are tallied
+    per payload in the task that parses it, so only tallies are shuffled.
     """
-    document, feed = F.col("document"), F.col("feed")
-    records = F.when(feed == "who", part_of(document, ".value", _RECORDS)).otherwise(
-        part_of(document, "[1]", _RECORDS)
+    tallies = {
+        "n_records": F.count("*"),
+        "n_null": F.count_if(F.isnull("text")),
+        "n_numeric": F.count(parse_number(F.col("text"))),
+    }
+    per_payload = (
+        _records(payloads)
+        .select("payload_id", F.explode("record").alias("field_name", "text"))
+        .groupBy("payload_id", "field_name")
+        .agg(*(tally.alias(name) for name, tally in tallies.items()))
     )
+    # Copies of a payload have each added to its tallies.
     current = keep_current(
-        payloads.where(feed.isin("who", "worldbank"))
-        .withColumn("document", parse_document(answered_body()))
-        .select(*REQUEST, "payload_id", "fetched_at", F.when(is_valid(document), records).alias("records"))
+        payloads.groupBy(*REQUEST, "payload_id", "fetched_at").agg(F.count("*").alias("copies"))
     )
     return (
-        current.select("feed", "payload_id", F.explode("records").alias("record"))
-        .select("feed", "payload_id", F.explode("record").alias("field_name", "text"))
+        per_payload.join(current, "payload_id")
         .groupBy("feed", "field_name")
         .agg(
-            F.count_distinct("payload_id").alias("n_payloads"),
-            F.count("*").alias("n_records"),
-            F.count_if(F.isnull("text")).alias("n_null"),
-            F.count(parse_number(F.col("text"))).alias("n_numeric"),
+            F.count("*").alias("n_payloads"),
+            *(F.expr(f"sum({name} DIV copies)").alias(name) for name in tallies),
         )
     )
+
+
+def _records(payloads: DataFrame) -> DataFrame:
+    who = read_bodies(payloads.where("feed = 'who'"), f"struct<value: {_RECORDS}>")
+    page_parts = read_bodies(payloads.where("feed = 'worldbank'"), "array<string>")
+    worldbank = with_content(page_parts, F.get("content", 1), _RECORDS)
+    return who.select("payload_id", F.explode_outer("content.value").alias("record")).union(
+        worldbank.select("payload_id", F.explode_outer("content"))
+    )

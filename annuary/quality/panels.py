@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from annuary.functions.compare import relative_difference
-from annuary.model import KEY, OBSERVATIONS, SERIES, SOURCE_PRIORITY, YEAR_FLOOR
+from annuary.model import KEY, SOURCE_PRIORITY, YEAR_FLOOR
 from annuary.operators.frames import union_all, union_tagged
 from annuary.operators.priority import pick_by_priority, trust_order
 from annuary.operators.upsert import overlay
@@ -84,6 +84,28 @@ def coverage(facts: DataFrame) -> DataFrame:
     )
 
 
+def freshness(staging: Mapping[str, DataFrame]) -> DataFrame:
+    """Per source and indicator: its last load, and the rows that this load didn't bring again.
+
+    Loads never delete, so a failing indicator or a withdrawn figure lingers unnoticed. The first
+    shows in ``days_behind`` its source's last load, the second in ``n_lingering``.
+    """
+    loads = union_tagged(staging, "source").groupBy("source", "indicator", "load_ts").count()
+    newest = loads.groupBy("source").agg(F.max("load_ts").alias("newest"))
+    micros_behind = F.unix_micros("newest") - F.unix_micros("last_load")
+    return (
+        loads.groupBy("source", "indicator")
+        .agg(
+            F.sum("count").alias("n_rows"),
+            (F.sum("count") - F.max_by("count", "load_ts")).alias("n_lingering"),
+            F.max("load_ts").alias("last_load"),
+        )
+        .join(newest, "source")
+        .withColumn("days_behind", micros_behind / 86_400e6)
+        .drop("newest")
+    )
+
+
 def mismatched_countries(facts: DataFrame, dimension: DataFrame, countries: DataFrame) -> DataFrame:
     """The countries that don't have exactly one code, now or after the dimension is refreshed.
 

@@ -97,6 +97,11 @@ def indicator_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return panels.coverage(Inputs(spark, data_dir).table("mart_long"))
 
 
+def staging_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which staged indicators the recent loads have missed, wholly or in part."""
+    return panels.freshness(Inputs(spark, data_dir).staging_tables())
+
+
 def unmatched_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The countries whose facts the wide build drops or doubles, now or after a refresh."""
     table = Inputs(spark, data_dir).table
@@ -132,3 +137,8 @@ def run_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_volume_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extracts that succeeded with far fewer or more rows than usual."""
     return runs.volume_alerts(Inputs(spark, data_dir).table("run_log"))
+
+
+def run_error_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What makes each step fail, and whether that hits one installation or many."""
+    return runs.error_summary(Inputs(spark, data_dir).table("run_log"))

@@ -15,6 +15,8 @@ FIRST_STEP = EXTRACT_STEPS[0]
 LAST_BUILD_STEP = "integration_wide_sql"
 PUBLISH_STEP = "publish_spark"
 
+_EXCEPTION_LINE = r"(?m)^((?:\w+\.)*[A-Z]\w*)(?::|$)"
+
 
 def step_state() -> Column:
     """``error``, ``unfinished`` (a killed step still says OK), ``ok`` or ``unknown``."""
@@ -102,6 +104,25 @@ def volume_alerts(run_log: DataFrame, factor: int = 2) -> DataFrame:
     )
 
 
+def error_summary(run_log: DataFrame) -> DataFrame:
+    """Failed steps by ``error_type``: how often, in how many schedules, and from when to when.
+
+    The type is the last exception class that starts a line of the trace, or else ``unknown``.
+    """
+    named = F.regexp_extract_all("error_msg", F.lit(_EXCEPTION_LINE))
+    error_type = F.coalesce(F.try_element_at(named, F.lit(-1)), F.lit("unknown"))
+    return (
+        run_log.where("status = 'ERROR'")
+        .groupBy("step", error_type.alias("error_type"))
+        .agg(
+            F.count("*").alias("n_failures"),
+            F.count_distinct("schedule_id").alias("n_schedules"),
+            F.min("start_ts").alias("first_seen"),
+            F.max("start_ts").alias("last_seen"),
+        )
+    )
+
+
 def daily_summary(run_log: DataFrame) -> DataFrame:
     """Per UTC day and step: attempts, errors, killed steps and rows produced. Also for streams."""
     state = step_state()

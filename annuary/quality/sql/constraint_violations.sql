@@ -21,4 +21,5 @@ FROM panels LEFT JOIN counted USING (table_name)
 UNION ALL SELECT 'dim_country', 'duplicate_key', count(*) - count(DISTINCT iso3) FROM dim_country
 UNION ALL SELECT 'dim_country', 'code_length', count(*) FROM dim_country WHERE length(iso3) <> 3
 UNION ALL SELECT 'run_log', 'duplicate_key', count(*) - count(DISTINCT id) FROM run_log
-UNION ALL SELECT 'run_log', 'status_value', count(*) FROM run_log WHERE status NOT IN ('OK', 'ERROR')
+UNION ALL SELECT 'run_log', 'status_value', count(*)
+          FROM run_log WHERE status NOT IN ('OK', 'ERROR')

@@ -66,13 +66,13 @@ def code_at(dimension: Column, index: Column) -> Column:
 
 def describe_layouts(cubes: DataFrame) -> DataFrame:
     """One row per cube that declares dimensions: their order, and where the three roles lie."""
-    n_dimensions = F.array_size("dimensions")
+    n_dimensions, roles = F.array_size("dimensions"), ("area", "time", "label")
     return cubes.where(n_dimensions > 0).select(
         "payload_id",
         "feed",
         n_dimensions.alias("n_dimensions"),
         F.array_join("dimensions.id", ":", null_replacement="").alias("layout"),
-        *(F.col(f"{role}.position").alias(f"{role}_position") for role in ("area", "time", "label")),
+        *(F.col(f"{role}.position").alias(f"{role}_position") for role in roles),
     )
 
 

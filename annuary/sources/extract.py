@@ -9,6 +9,7 @@ from annuary.model import FEEDS, REQUEST, SOURCES
 from annuary.operators.frames import union_all, union_tagged
 from annuary.sources import sdmx, who, worldbank
 from annuary.sources.payloads import keep_current, read_envelopes
+from annuary.storage.scratch import Scratch
 
 _ENTRY = ["feed", "indicator"]
 
@@ -20,13 +21,18 @@ class _Decoded(NamedTuple):
     rows: DataFrame
 
 
-def extract(source: str, payloads: DataFrame, countries: DataFrame) -> DataFrame:
+def extract(
+    source: str, payloads: DataFrame, countries: DataFrame, scratch: Scratch | None = None
+) -> DataFrame:
     """A source's observations for the listed countries, unaveraged and without a year floor.
 
-    A bad response costs only its own indicator or cube and never fails the job.
+    A bad response costs only its own indicator or cube and never fails the job. Pages and cubes
+    are judged before they are used, so they are parsed right away, once, into scratch space. Pass
+    ``scratch`` to decide when that is released.
     """
     name = F.concat("indicator", "suffix").alias("indicator")
-    return _decode(source, payloads, countries).rows.select("country", "year", name, "value")
+    decoded = _decode(source, payloads, countries, scratch or Scratch(payloads.sparkSession))
+    return decoded.rows.select("country", "year", name, "value")
 
 
 def extract_all(payloads: DataFrame, countries: DataFrame) -> DataFrame:
@@ -36,7 +42,8 @@ def extract_all(payloads: DataFrame, countries: DataFrame) -> DataFrame:
 
 def outcomes(payloads: DataFrame, countries: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per feed and requested indicator, how many responses arrived and what they gave."""
-    decoded = [_decode(source, payloads, countries) for source in SOURCES]
+    scratch = Scratch(payloads.sparkSession)
+    decoded = [_decode(source, payloads, countries, scratch) for source in SOURCES]
     strays = keep_current(read_envelopes(payloads.where(~F.col("feed").isin(*FEEDS))))
     responses = [strays, *(source.responses for source in decoded)]
     arrived = (
@@ -85,22 +92,22 @@ def failures(payloads: DataFrame, countries: DataFrame) -> DataFrame:
             {"feed": F.lit("worldbank"), "request_no": F.col("stop_page"), "cause": page_cause}
         )
     )
-    cube_cause = F.when(F.col("outcome") == "broken", "broken_response").otherwise("faulty_cube")
+    cube_cause = F.when(F.col("verdict") == "broken", "broken_response").otherwise("faulty_cube")
     lost_cubes = (
-        sdmx.cube_outcomes(sdmx.cells(payloads, countries))
-        .where("outcome IN ('broken', 'failed')")
+        sdmx.verdicts(sdmx.cells(payloads, countries))
+        .where("verdict IN ('broken', 'failed')")
         .withColumn("cause", cube_cause)
     )
     losses = (lost_responses, lost_downloads, lost_cubes)
     return union_all(lost.select(*REQUEST, "cause") for lost in losses)
 
 
-def _decode(source: str, payloads: DataFrame, countries: DataFrame) -> _Decoded:
+def _decode(source: str, payloads: DataFrame, countries: DataFrame, scratch: Scratch) -> _Decoded:
     if source == "sdmx":
-        cells = sdmx.cells(payloads, countries)
+        cells = scratch.save(sdmx.cells(payloads, countries))
         return _Decoded(cells, sdmx.observations(cells))
     if source == "worldbank":
-        responses = worldbank.pages(payloads)
+        responses = scratch.save(worldbank.pages(payloads))
         rows = worldbank.observations(responses, countries)
     elif source == "who":
         responses = who.responses(payloads)

@@ -86,6 +86,7 @@ def validate(payloads: DataFrame) -> DataFrame:
     newest = keep_current(attempts).select(*REQUEST, F.col("payload_id").alias("current_id"))
     return (
         join_salted(attempts, newest, REQUEST, spread_by="payload_id")
-        .select("payload_id", "feed", (F.col("payload_id") == F.col("current_id")).alias("is_current"))
+        .withColumn("is_current", F.col("payload_id") == F.col("current_id"))
+        .select("payload_id", "feed", "is_current")
         .join(judged.distinct(), "payload_id")
     )

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from annuary.operators.normalize import RULES, normalize
 from annuary.sources import cubes, extract, flat, payloads, requests, sdmx
 from annuary.sources.inputs import Inputs
+from annuary.storage.scratch import materialize
 
 
 def request_plan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +72,8 @@ def sdmx_fallback_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which candidate supplied each expenditure indicator, and why the others didn't."""
     inputs = Inputs(spark, data_dir)
     candidates = inputs.table("payloads").where("feed = 'expenditure'")
-    return sdmx.cube_outcomes(sdmx.cells(candidates, inputs.table("countries"))).drop("feed")
+    cells = materialize(sdmx.cells(candidates, inputs.table("countries")))
+    return sdmx.cube_outcomes(cells).drop("feed")
 
 
 def extract_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from annuary.model import FEEDS, REQUEST
+from annuary.operators.frames import with_range
 from annuary.sources.payloads import keep_current, read_envelopes
 
 TOTAL_CATEGORY = "_T"
@@ -79,12 +80,8 @@ def later_pages(catalog: DataFrame, payloads: DataFrame) -> DataFrame:
     first_pages = payloads.where("feed = 'worldbank' AND request_no = 1")
     announced = keep_current(read_envelopes(first_pages)).where("n_records > 0 AND pages >= 2")
     last_page = F.least("pages", F.lit(_LAST_POSSIBLE_PAGE)).cast("int")
-    return (
-        first_requests(catalog)
-        .join(announced.select(*REQUEST, "pages"), REQUEST)
-        .withColumn("request_no", F.explode(F.sequence(F.lit(2), last_page)))
-        .drop("pages")
-    )
+    paged = first_requests(catalog).join(announced.select(*REQUEST, "pages"), REQUEST)
+    return with_range(paged, "request_no", F.lit(2), last_page).drop("pages")
 
 
 def with_urls(requests: DataFrame, countries: DataFrame, endpoints: Endpoints) -> DataFrame:

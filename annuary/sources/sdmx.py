@@ -16,21 +16,19 @@ from annuary.operators.frames import with_columns_once
 from annuary.operators.joins import join_salted
 from annuary.sources.areas import listed_areas
 from annuary.sources.cubes import BODY_WEIGHT_LABELS, TAX_RATE_LABELS, code_at, index_in, read_cubes
-from annuary.storage.scratch import materialize
 
 
 def cells(payloads: DataFrame, countries: DataFrame) -> DataFrame:
     """One row per observation of each current cube, and one for a cube that has none.
 
     ``kept`` marks those with a listed country, a period and a first element. ``faulty`` marks
-    those that void their cube. Cubes are judged first and read afterwards, so they are decoded
-    once into scratch space.
+    those that void their cube. The functions below read the cells twice, so store them first.
     """
     feed, kept, text = F.col("feed"), F.col("kept"), F.col("text")
     three_letter_areas = listed_areas(countries).where(F.length("area") == 3)
     # The text NaN is the provider's way to say "no value", so it gives null and is no fault.
     unreadable = F.col("year").isNull() | (F.col("value").isNull() & (text != "NaN"))
-    return materialize(
+    return (
         _resolve_indexes(read_cubes(payloads))
         .join(three_letter_areas, "area", "left")
         .withColumns(
@@ -54,9 +52,23 @@ def cells(payloads: DataFrame, countries: DataFrame) -> DataFrame:
     )
 
 
+def verdicts(decoded_cells: DataFrame) -> DataFrame:
+    """One row per cube: ``broken``, ``failed``, ``empty`` or ``usable``, with ``n_kept``."""
+    n_kept = F.count_if("kept")
+    verdict = (
+        F.when(F.bool_or("broken"), "broken")
+        .when(F.bool_or("faulty"), "failed")
+        .when(n_kept == 0, "empty")
+        .otherwise("usable")
+    )
+    return decoded_cells.groupBy(*REQUEST, "payload_id").agg(
+        verdict.alias("verdict"), n_kept.alias("n_kept")
+    )
+
+
 def observations(decoded_cells: DataFrame) -> DataFrame:
     """The kept cells of the cubes in use. ``suffix`` completes the name of a split indicator."""
-    usable = _verdicts(decoded_cells).where("verdict = 'usable'")
+    usable = verdicts(decoded_cells).where("verdict = 'usable'")
     # Expenditure candidates compete within their indicator; any other cube stands alone.
     contest = F.when(F.col("feed") != "expenditure", F.col("request_no"))
     in_use = usable.groupBy("feed", "indicator", contest.alias("contest")).agg(
@@ -70,14 +82,14 @@ def cube_outcomes(decoded_cells: DataFrame) -> DataFrame:
 
     ``n_rows`` counts what a chosen cube gives, or an unused one would have given.
     """
-    verdicts = _verdicts(decoded_cells)
+    judged = verdicts(decoded_cells)
     is_usable = F.col("verdict") == "usable"
-    first_usable = verdicts.groupBy("feed", "indicator").agg(
+    first_usable = judged.groupBy("feed", "indicator").agg(
         F.min(F.when(is_usable, F.col("request_no"))).alias("first_usable")
     )
     passed_over = (F.col("feed") == "expenditure") & (F.col("request_no") > F.col("first_usable"))
     outcome = F.when(~is_usable, F.col("verdict")).when(passed_over, "unused").otherwise("chosen")
-    return join_salted(verdicts, first_usable, ["feed", "indicator"], "request_no").select(
+    return join_salted(judged, first_usable, ["feed", "indicator"], "request_no").select(
         *REQUEST,
         "payload_id",
         outcome.alias("outcome"),
@@ -130,16 +142,3 @@ def _suffix(feed: Column, label: Column) -> Column:
         feed == "tax_rate", F.coalesce(named(TAX_RATE_LABELS), F.lit("other"))
     )
     return F.coalesce(F.concat(F.lit("_"), name), F.lit(""))
-
-
-def _verdicts(decoded_cells: DataFrame) -> DataFrame:
-    n_kept = F.count_if("kept")
-    verdict = (
-        F.when(F.bool_or("broken"), "broken")
-        .when(F.bool_or("faulty"), "failed")
-        .when(n_kept == 0, "empty")
-        .otherwise("usable")
-    )
-    return decoded_cells.groupBy(*REQUEST, "payload_id").agg(
-        verdict.alias("verdict"), n_kept.alias("n_kept")
-    )

@@ -8,6 +8,7 @@ WITH declared AS (
 SELECT payload_id, feed, place::INTEGER AS place, dimension ->> '$.id' AS id,
        [code ->> '$.id' FOR code IN json_extract(dimension, '$.values[*]')] AS codes
 FROM (
-    SELECT payload_id, feed, unnest(dimensions) AS dimension, unnest(range(len(dimensions))) AS place
+    SELECT payload_id, feed, unnest(dimensions) AS dimension,
+           unnest(range(len(dimensions))) AS place
     FROM declared
 )

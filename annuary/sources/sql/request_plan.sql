@@ -8,7 +8,8 @@ SELECT feed, indicator, request_no,
                '/indicator/', provider_code, '?format=json&date=1960:2024&per_page=1000&page=1')
            ELSE 'https://sdmx.example/data/' || provider_code || CASE feed
                WHEN 'expenditure'
-                   THEN '/.A.EXP_HEALTH.' || unit || '._T..' || category || '.._T...?startPeriod=2015&'
+                   THEN '/.A.EXP_HEALTH.' || unit || '._T..' || category
+                        || '.._T...?startPeriod=2015&'
                WHEN 'body_weight' THEN '/.A..._T..MSRD+SR?startPeriod=2010&'
                ELSE '/...AW67.C_C2..AW67+_Z..M2.YES.NO.NO...A?'
            END || 'dimensionAtObservation=AllDimensions&format=jsondata'

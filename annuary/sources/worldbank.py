@@ -8,20 +8,16 @@ from pyspark.sql import functions as F
 
 from annuary.functions.documents import is_valid, parse_document, part_of
 from annuary.functions.parsing import parse_number, parse_year
-from annuary.operators.frames import with_columns_once
+from annuary.operators.frames import with_columns_once, with_range
 from annuary.operators.joins import join_salted
 from annuary.sources.areas import listed_areas
 from annuary.sources.payloads import answered_body, keep_current
-from annuary.storage.scratch import materialize
 
 _RECORDS = "array<struct<countryiso3code: string, date: string, value: string>>"
 
 
 def pages(payloads: DataFrame) -> DataFrame:
-    """The current page of each request with ``broken``, ``pages``, ``n_records``, ``records``.
-
-    Pages are judged first and read afterwards, so they are parsed once into scratch space.
-    """
+    """The current page of each request with ``broken``, ``pages``, ``n_records``, ``records``."""
     document = F.col("document")
     valid = is_valid(document)
     decoded = (
@@ -36,8 +32,7 @@ def pages(payloads: DataFrame) -> DataFrame:
         )
         .drop("body", "document")
     )
-    n_records = F.zeroifnull(F.array_size("records"))
-    return materialize(keep_current(decoded).withColumn("n_records", n_records))
+    return keep_current(decoded).withColumn("n_records", F.zeroifnull(F.array_size("records")))
 
 
 def stopping_points(current_pages: DataFrame) -> DataFrame:
@@ -72,18 +67,12 @@ def stopping_points(current_pages: DataFrame) -> DataFrame:
     )
 
 
-def with_stopping_point(current_pages: DataFrame) -> DataFrame:
-    """Each page with its indicator's ``state`` and ``stop_page``."""
-    stops = stopping_points(current_pages)
-    return join_salted(current_pages, stops, ["indicator"], spread_by="request_no")
-
-
 def download_states(current_pages: DataFrame) -> DataFrame:
     """Each indicator's stopping point, with the records that a reader has gathered by then."""
     last_read = F.col("stop_page") - (F.col("state") != "complete").cast("int")
     gathered = F.when(F.col("request_no").between(1, last_read), F.col("n_records")).otherwise(0)
     return (
-        with_stopping_point(current_pages)
+        join_salted(current_pages, stopping_points(current_pages), ["indicator"], "request_no")
         .groupBy("indicator", "state", "stop_page")
         .agg(F.sum(gathered).alias("n_records"))
     )
@@ -92,11 +81,13 @@ def download_states(current_pages: DataFrame) -> DataFrame:
 def observations(current_pages: DataFrame, countries: DataFrame) -> DataFrame:
     """One row per record of a complete download that has a listed country and a number.
 
-    A date that isn't a year gives a null ``year``; normalising drops those rows later.
+    A date that isn't a year gives a null ``year``; normalising drops those rows later. The pages
+    are read twice, to judge and to unpack them, and should come from a stored table.
     """
+    complete = stopping_points(current_pages).where("state = 'complete'")
+    in_use = with_range(complete, "request_no", F.lit(1), F.col("stop_page"))
     listed = (
-        with_stopping_point(current_pages)
-        .where("state = 'complete' AND request_no BETWEEN 1 AND stop_page")
+        current_pages.join(in_use, ["indicator", "request_no"], "left_semi")
         .select("feed", "indicator", F.inline("records").alias("area", "year", "value"))
         .join(listed_areas(countries), "area")
     )

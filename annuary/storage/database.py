@@ -26,19 +26,35 @@ INSERT_BATCH_SIZE = 10_000
 
 @dataclass(frozen=True)
 class _Dialect:
+    jdbc_class: str
     text: str
     instant: str
     rename: str
-    ignores_trailing_spaces: bool
-
-
-_POSTGRESQL = _Dialect("TEXT", "TIMESTAMP WITH TIME ZONE", "ALTER TABLE {} RENAME TO {}", False)
-_DERBY = _Dialect("VARCHAR(32672)", "TIMESTAMP", "RENAME TABLE {} TO {}", True)
+    ignores_trailing_spaces: bool = False
+    is_embedded: bool = False
+
+
+_DIALECTS = {
+    "jdbc:postgresql:": _Dialect(
+        jdbc_class="org.postgresql.Driver",
+        text="TEXT",
+        instant="TIMESTAMP WITH TIME ZONE",
+        rename="ALTER TABLE {} RENAME TO {}",
+    ),
+    "jdbc:derby:": _Dialect(
+        jdbc_class="org.apache.derby.jdbc.EmbeddedDriver",
+        text="VARCHAR(32672)",
+        instant="TIMESTAMP",
+        rename="RENAME TABLE {} TO {}",
+        ignores_trailing_spaces=True,
+        is_embedded=True,
+    ),
+}
 
 
 @dataclass(frozen=True)
 class Database:
-    """A PostgreSQL (15 or later) or Derby database.
+    """A PostgreSQL (15 or later) or embedded Derby database.
 
     Attributes:
         url: The JDBC URL. The matching JDBC library must be on Spark's class path.
@@ -55,8 +71,8 @@ class Database:
     write_connections: int = 8
 
     def __post_init__(self) -> None:
-        if not (self.url or "").startswith("jdbc:"):
-            raise ValueError("a database connection needs a URL that begins with 'jdbc:'")
+        if not (self.url or "").startswith(tuple(_DIALECTS)):
+            raise ValueError(f"a database needs a URL that begins with {' or '.join(_DIALECTS)}")
 
     def read(
         self,
@@ -73,7 +89,7 @@ class Database:
 
         def scan(**options: object) -> DataFrame:
             name = _qualified(schema, table)
-            reader = spark.read.format("jdbc").options(**self._options(), fetchsize=FETCH_SIZE)
+            reader = spark.read.format("jdbc").options(**self._options(spark), fetchsize=FETCH_SIZE)
             return reader.load(dbtable=name, **options).select(*columns)
 
         if split_by is None:
@@ -133,7 +149,7 @@ class Database:
                 return name
 
             upload = new_table()
-            rows.write.format("jdbc").options(**self._options()).save(
+            rows.write.format("jdbc").options(**self._options(rows.sparkSession)).save(
                 mode="append",
                 dbtable=_qualified(schema, upload),
                 batchsize=INSERT_BATCH_SIZE,
@@ -186,35 +202,44 @@ class Database:
 
     @property
     def _dialect(self) -> _Dialect:
-        return _DERBY if self.url.startswith("jdbc:derby:") else _POSTGRESQL
+        return next(dialect for prefix, dialect in _DIALECTS.items() if self.url.startswith(prefix))
 
-    def _options(self) -> dict[str, str]:
-        options = {"url": self.url, "user": self.user, "password": self.password}
-        return {name: value for name, value in options.items() if value is not None}
+    def _account(self) -> dict[str, str]:
+        account = {"user": self.user, "password": self.password}
+        return {name: value for name, value in account.items() if value is not None}
+
+    def _options(self, spark: SparkSession) -> dict[str, str]:
+        if self._dialect.is_embedded and not runs_in_one_process(spark):
+            raise RuntimeError(
+                "executors in other processes cannot see an embedded database; use one that they "
+                f"can reach, and name it in {SCRATCH_URL_SETTING} for trial runs"
+            )
+        return {"url": self.url, "driver": self._dialect.jdbc_class, **self._account()}
 
     def _connect(self, spark: SparkSession) -> closing[_Connection]:
-        jvm = spark._jvm
-        properties = jvm.java.util.Properties()
-        for name, value in self._options().items():
-            properties.setProperty(name, value)
-        return closing(_Connection(jvm.java.sql.DriverManager.getConnection(self.url, properties)))
+        java = spark._jvm.java
+        account = java.util.Properties()
+        account.putAll(self._account())
+        # Only this class loader sees libraries that were added with --jars or --packages.
+        loader = java.lang.Thread.currentThread().getContextClassLoader()
+        connector = loader.loadClass(self._dialect.jdbc_class).newInstance()
+        return closing(_Connection(connector.connect(self.url, account)))
 
 
 def scratch_database(spark: SparkSession) -> Database:
     """A database whose tables trial runs may replace.
 
-    It is the one named by ``spark.annuary.scratch.jdbc.url``. Without that setting, a one-process
-    session gets a new embedded Derby database, which needs no server. Executors in other
-    processes could not see such a database, so a cluster must name a real one.
+    It is the one named by ``spark.annuary.scratch.jdbc.url``, else a new embedded Derby database.
+    That needs no server, but works only in a one-process session.
     """
     if url := spark.conf.get(SCRATCH_URL_SETTING, None):
         return Database(url)
-    if not runs_in_one_process(spark):
-        raise ValueError(f"set {SCRATCH_URL_SETTING} to a database that all executors can reach")
-    settings = spark._jvm.java.lang.System.getProperties()
-    settings.putIfAbsent("derby.stream.error.file", f"{process_folder()}/derby.log")
-    folder = f"{process_folder()}/database-{uuid4().hex}"
-    return Database(f"jdbc:derby:{folder};create=true", write_connections=1)
+    # Derby would otherwise leave a log file in the working directory.
+    properties = spark._jvm.java.lang.System.getProperties()
+    properties.putIfAbsent("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
+    name = f"database-{uuid4().hex}"
+    place = f"{process_folder()}/{name}" if runs_in_one_process(spark) else f"memory:{name}"
+    return Database(f"jdbc:derby:{place};create=true", write_connections=1)
 
 
 class _Connection:

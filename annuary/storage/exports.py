@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from annuary.model import WIDE_KEY
+from annuary.session import settings
 from annuary.storage.filesystem import Location
 from annuary.storage.metastore import register_external
 from annuary.storage.scratch import materialize
 
+_LISTING_PARALLELISM = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 # Spark numbers its files with five digits; more partitions would not sort by name.
 _MAX_ORDERED_FILES = 100_000
 
@@ -56,11 +59,16 @@ class PartitionedExport:
 
     def read(self) -> DataFrame:
         """The rows in the folder, with the columns and types that were written."""
-        return self._as_written(self.folder.spark.read.schema(self.schema).parquet(self.folder.path))
+        reader = self.folder.spark.read.schema(self.schema)
+        return self._as_written(reader.parquet(self.folder.path))
 
     def read_registered(self, table: str) -> DataFrame:
-        """The rows as the external table shows them."""
-        return self._as_written(self.folder.spark.table(table))
+        """The rows that the external table shows now, whatever is registered under it later."""
+        spark = self.folder.spark
+        # By default Spark starts one task per folder just to list its files.
+        listing_tasks = {_LISTING_PARALLELISM: spark.sparkContext.defaultParallelism}
+        with settings(spark, listing_tasks):
+            return materialize(self._as_written(spark.table(table)))
 
     def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
         # The cost is per folder, not per byte, so the task count is fixed here: adaptive

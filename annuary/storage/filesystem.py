@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from contextlib import closing
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -39,11 +40,13 @@ class Location:
 
     def write_text(self, text: str, *, overwrite: bool = False) -> None:
         system, path = self._resolve()
-        stream = system.create(path, overwrite)
-        try:
+        with closing(system.create(path, overwrite)) as stream:
             stream.write(text.encode())
-        finally:
-            stream.close()
+
+    def read_text(self) -> str:
+        system, path = self._resolve()
+        with closing(system.open(path)) as stream:
+            return stream.readAllBytes().decode()
 
     def claim(self) -> OwnFolder:
         """Reserve this path for new data. Only a folder claimed in this way can be removed."""

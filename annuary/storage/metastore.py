@@ -1,11 +1,15 @@
 """Make Parquet folders visible to SQL users through the session's catalog."""
 
 from collections.abc import Sequence
+from threading import Lock
 
 from pyspark.sql.types import StructType
 
 from annuary.storage.filesystem import Location
 
+# Jobs in several threads may register the same name, which takes more than one statement.
+_CATALOG_LOCK = Lock()
+
 
 def register_external(
     folder: Location, name: str, schema: StructType, partition_by: Sequence[str] = ()
@@ -17,17 +21,18 @@ def register_external(
     """
     spark = folder.spark
     namespace = name.rpartition(".")[0]
-    spark.sql("CREATE NAMESPACE IF NOT EXISTS IDENTIFIER(:namespace)", {"namespace": namespace})
-    if spark.catalog.tableExists(name):
-        if spark.catalog.getTable(name).tableType != "EXTERNAL":
-            raise ValueError(f"{name} exists and is not an external table")
-        spark.sql("DROP TABLE IDENTIFIER(:name)", {"name": name})
     partitioning = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
-    spark.sql(
-        f"CREATE TABLE IDENTIFIER(:name) ({schema.toNullable().toDDL()}) "
-        f"USING PARQUET {partitioning} LOCATION :folder",
-        {"name": name, "folder": folder.qualified()},
-    )
-    if partition_by:
-        spark.catalog.recoverPartitions(name)
-        spark.catalog.refreshTable(name)
+    with _CATALOG_LOCK:
+        spark.sql("CREATE NAMESPACE IF NOT EXISTS IDENTIFIER(:name)", {"name": namespace})
+        if spark.catalog.tableExists(name):
+            if spark.catalog.getTable(name).tableType != "EXTERNAL":
+                raise ValueError(f"{name} exists and is not an external table")
+            spark.sql("DROP TABLE IDENTIFIER(:name)", {"name": name})
+        spark.sql(
+            f"CREATE TABLE IDENTIFIER(:name) ({schema.toNullable().toDDL()}) "
+            f"USING PARQUET {partitioning} LOCATION :folder",
+            {"name": name, "folder": folder.qualified()},
+        )
+        if partition_by:
+            spark.catalog.recoverPartitions(name)
+            spark.catalog.refreshTable(name)

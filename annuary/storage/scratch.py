@@ -31,11 +31,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> OwnFolder:
 def write_counted(rows: DataFrame, folder: Location) -> int:
     """Write a new Parquet folder and return the row count, taken during the write."""
     written = Observation()
-    (
-        rows.observe(written, F.count("*").alias("rows"))
-        .write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        .parquet(folder.path)
-    )
+    rows.observe(written, F.count("*").alias("rows")).write.parquet(folder.path)
     return written.get["rows"]
 
 

@@ -1,8 +1,8 @@
 """All-or-nothing upserts on plain Parquet.
 
 Spark cannot overwrite a folder that it is reading, and an interrupted overwrite loses the table.
-So every write goes to a new numbered folder, which counts once Spark has put its ``_SUCCESS``
-marker there. A table must have one writer at a time.
+So every write goes to a new numbered folder, which counts only once its row count has been put
+beside the data. A table must have one writer at a time.
 """
 
 from __future__ import annotations
@@ -17,19 +17,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from annuary.operators.frames import empty_frame, union_all
+from annuary.operators.joins import broadcast_if_few
 from annuary.operators.upsert import merge, overlay
 from annuary.storage.filesystem import Location, OwnFolder
 from annuary.storage.metastore import register_external
 from annuary.storage.scratch import write_counted
 
-_VERSION_NAME = re.compile(r"(\d+)-(snapshot|patch)(?:-(.+))?")
+_FOLDER_NAME = re.compile(r"(?P<number>\d+)-(?P<kind>snapshot|patch)(?:-(?P<tag>.+))?")
+_COMMIT_FILE = "_ROWS"
 
 
 class _Version(NamedTuple):
     number: int
-    is_snapshot: bool
+    is_patch: bool
     tag: str | None
-    folder: Location
+    n_rows: int
+    path: str
 
 
 class KeyedTable:
@@ -59,11 +62,9 @@ class KeyedTable:
         self.schema = schema
         self.key = list(key)
         self._seed = seed
-        self._catalog_name = catalog_name
-        self._catalog_schema = schema
+        self._catalog_entry = (catalog_name, schema) if catalog_name else None
         self._max_patches = max_patches
         self._written: dict[int, OwnFolder] = {}
-        self._snapshot_sizes: dict[int, int] = {}
 
     def with_columns(self, extra: StructType) -> KeyedTable:
         """The same table with further columns, which are null in rows written without them."""
@@ -79,32 +80,39 @@ class KeyedTable:
     def read(self) -> DataFrame:
         """The committed rows; none if the table doesn't exist yet."""
         versions = self._live_versions()
-        if versions and versions[0].is_snapshot:
+        if versions and not versions[0].is_patch:
             base = self._scan(versions.pop(0))
         elif self._seed is not None:
             base = self._seed.to(self.schema)
         else:
             base = empty_frame(self.folder.spark, self.schema)
-        return overlay(base, self._newest_rows(versions), self.key) if versions else base
+        if not versions:
+            return base
+        n_changes = sum(patch.n_rows for patch in versions)
+        return overlay(base, self._newest_rows(versions), self.key, n_changes)
+
+    def lookup(self, keys: DataFrame, n_keys: int) -> DataFrame:
+        """The stored rows of some keys. If those are few, the table is scanned but not shuffled."""
+        found = self.read().join(broadcast_if_few(keys, n_keys), self.key, "left_semi")
+        return broadcast_if_few(found, n_keys)
 
     def count(self) -> int:
-        """The number of rows, without a scan if this object has just written them all."""
+        """The number of rows, without a scan unless there are patches."""
         versions = self._live_versions()
-        known = self._snapshot_sizes.get(versions[-1].number) if versions else None
-        return self.read().count() if known is None else known
+        if versions and not versions[-1].is_patch:
+            return versions[-1].n_rows
+        return self.read().count()
 
     def last_tag(self) -> str | None:
-        """The tag of the newest commit, by which a writer recognises work it has done."""
-        versions = self._live_versions()
-        return versions[-1].tag if versions else None
+        """The newest tag since the last snapshot, by which a writer recognises its own work."""
+        return next((each.tag for each in reversed(self._live_versions()) if each.tag), None)
 
     def replace(self, rows: DataFrame, tag: str | None = None) -> None:
         """Make the rows the whole content of the table."""
         replaced = self._live_versions()
-        number, size = self._commit(rows, "snapshot", tag)
-        self._snapshot_sizes = {number: size}
-        if self._catalog_name:
-            register_external(self._written[number], self._catalog_name, self._catalog_schema)
+        snapshot = self._commit(rows, "snapshot", tag)
+        if self._catalog_entry:
+            register_external(snapshot, *self._catalog_entry)
         if replaced:
             self._remove_own_versions(before=replaced[0].number)
 
@@ -122,51 +130,54 @@ class KeyedTable:
         """Upsert a batch that is small beside the table, writing only the batch."""
         if not self.exists():
             self.replace(rows, tag)
-        elif sum(not version.is_snapshot for version in self._live_versions()) < self._max_patches:
+        elif sum(version.is_patch for version in self._live_versions()) < self._max_patches:
             self._commit(rows, "patch", tag)
         else:
             self.upsert(rows, tag)
 
     def obsolete_folders(self) -> list[str]:
-        """Versions older than the current snapshot, for the operator's retention policy."""
-        live = self._live_versions()
-        return [old.folder.path for old in self._versions() if live and old.number < live[0].number]
-
-    def _commit(self, rows: DataFrame, kind: str, tag: str | None) -> tuple[int, int]:
-        number = max((version.number for version in self._versions()), default=0) + 1
-        name = f"{number:08d}-{kind}" + (f"-{tag}" if tag else "")
-        self._written[number] = (self.folder / name).claim()
-        typed = rows.select(self.schema.names).to(self.schema)
-        return number, write_counted(typed, self._written[number])
+        """Versions that no new reader will use, for the operator's retention policy."""
+        oldest_live = min((version.number for version in self._live_versions()), default=0)
+        older = [name for name in self._folder_names() if int(name["number"]) < oldest_live]
+        return [(self.folder / name[0]).path for name in older]
+
+    def _commit(self, rows: DataFrame, kind: str, tag: str | None) -> Location:
+        number = max((int(name["number"]) for name in self._folder_names()), default=0) + 1
+        folder = (self.folder / (f"{number:08d}-{kind}" + (f"-{tag}" if tag else ""))).claim()
+        self._written[number] = folder
+        n_rows = write_counted(rows.select(self.schema.names).to(self.schema), folder)
+        (folder / _COMMIT_FILE).write_text(f"{n_rows}\n")
+        return folder
 
     def _remove_own_versions(self, before: int) -> None:
         """Keep a long-running writer from filling the disk, sparing what readers may hold."""
         for number in [number for number in self._written if number < before]:
             self._written.pop(number).remove()
 
-    def _versions(self) -> list[_Version]:
-        matches = filter(None, map(_VERSION_NAME.fullmatch, self.folder.names()))
-        return [_Version(int(m[1]), m[2] == "snapshot", m[3], self.folder / m[0]) for m in matches]
+    def _folder_names(self) -> list[re.Match]:
+        return list(filter(None, map(_FOLDER_NAME.fullmatch, self.folder.names())))
 
     def _live_versions(self) -> list[_Version]:
-        """The newest finished snapshot, if any, and the finished patches after it, in order."""
+        """The newest committed snapshot, if any, and the committed patches after it, in order."""
         live = []
-        for version in reversed(self._versions()):
-            if (version.folder / "_SUCCESS").exists():
-                live.insert(0, version)
-                if version.is_snapshot:
+        for name in reversed(self._folder_names()):
+            folder, is_patch = self.folder / name[0], name["kind"] == "patch"
+            commit = folder / _COMMIT_FILE
+            n_rows = commit.read_text() if commit.exists() else ""
+            if n_rows.endswith("\n"):
+                number = int(name["number"])
+                live.insert(0, _Version(number, is_patch, name["tag"], int(n_rows), folder.path))
+                if not is_patch:
                     break
         return live
 
     def _scan(self, version: _Version) -> DataFrame:
-        return self.folder.spark.read.schema(self.schema).parquet(version.folder.path)
+        return self.folder.spark.read.schema(self.schema).parquet(version.path)
 
     def _newest_rows(self, patches: Sequence[_Version]) -> DataFrame:
         if len(patches) == 1:
             return self._scan(patches[0])
+        numbered = [self._scan(each).withColumn("_number", F.lit(each.number)) for each in patches]
         others = [name for name in self.schema.names if name not in self.key]
-        return (
-            union_all(self._scan(each).withColumn("_version", F.lit(each.number)) for each in patches)
-            .groupBy(self.key)
-            .agg(*(F.max_by(name, "_version").alias(name) for name in others))
-        )
+        newest = [F.max_by(name, "_number").alias(name) for name in others]
+        return union_all(numbered).groupBy(self.key).agg(*newest)

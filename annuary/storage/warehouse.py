@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from annuary.model import DIMENSION, KEY, LONG_MART, SOURCES, STAGING, WIDE_KEY, wide_schema
+from annuary.model import DIMENSION, LONG_MART, SOURCES, STAGING, STORAGE_KEY, WIDE_KEY, wide_schema
 from annuary.operators.reshape import HEADLINE_COLUMNS
 from annuary.storage.audit import AuditLog
 from annuary.storage.filesystem import Location
@@ -22,6 +22,8 @@ class Warehouse:
         mart_namespace: The same for the dimension and the marts.
         wide_columns: The wide table's value columns, each with its indicator.
         schedule_id: Tells this installation's audit rows from those of others.
+        max_patches: How many small updates of a table may await its next snapshot. The catalog
+            shows snapshots only, so 0 keeps SQL users current at the cost of more writing.
         seeds: Existing rows to start from, by table name. They are never changed.
     """
 
@@ -34,6 +36,7 @@ class Warehouse:
         mart_namespace: str = "mart",
         wide_columns: Mapping[str, str] = HEADLINE_COLUMNS,
         schedule_id: int = 0,
+        max_patches: int = 16,
         seeds: Mapping[str, DataFrame] | None = None,
     ):
         self.spark = spark
@@ -48,15 +51,16 @@ class Warehouse:
                 key,
                 seed=(seeds or {}).get(name),
                 catalog_name=f"{namespace}.{name}",
+                max_patches=max_patches,
             )
             return self.tables[name]
 
         self.staging = {
-            source: table(staging_namespace, f"staging_{source}", STAGING, KEY)
+            source: table(staging_namespace, f"staging_{source}", STAGING, STORAGE_KEY)
             for source in SOURCES
         }
         self.dimension = table(mart_namespace, "dim_country", DIMENSION, ["iso3"])
-        self.long_mart = table(mart_namespace, "mart_long", LONG_MART, KEY)
+        self.long_mart = table(mart_namespace, "mart_long", LONG_MART, STORAGE_KEY)
         self.wide_mart = table(
             mart_namespace, "country_year_wide", wide_schema(wide_columns), WIDE_KEY
         )

@@ -10,17 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import BooleanType, DateType
 
-from annuary.model import (
-    DOUBLE,
-    INSTANT,
-    INT,
-    LONG,
-    REQUEST,
-    TEXT,
-    YEAR_FLOOR,
-    schema_of,
-)
-from annuary.operators.batches import precedence
+from annuary.model import DOUBLE, INSTANT, INT, LONG, REQUEST, TEXT, YEAR_FLOOR, schema_of
+from annuary.operators.batches import precedence, source_and_batch
+from annuary.operators.joins import broadcast_if_few
 from annuary.operators.normalize import typed_columns
 from annuary.operators.reshape import HEADLINE_COLUMNS, attach_codes
 from annuary.quality.runs import daily_summary
@@ -59,13 +51,10 @@ def load_who_responses(
     A copy of a response repeats all of its records, and so leaves every mean as it is.
     """
     records = who.observations(who.decode(payloads), countries)
-    rows = (
-        records.withColumns({**typed_columns(records), "load_ts": F.col("fetched_at")})
-        .where(F.col("year") >= year_floor)
-        .select(*staging.schema.names, "payload_id")
-    )
-    newest = F.array(F.unix_micros("load_ts"), "payload_id")
-    return upsert_running_means(rows, newest, staging, checkpoint)
+    newest = F.struct("fetched_at", "payload_id")
+    rows = records.withColumns({**typed_columns(records), "precedence": newest})
+    derived = {"load_ts": F.col("precedence.fetched_at")}
+    return upsert_running_means(rows.where(rows.year >= year_floor), derived, staging, checkpoint)
 
 
 def load_flat_feeds(
@@ -79,9 +68,10 @@ def load_flat_feeds(
 
     With one feed this maintains its staging table, and with all of them the long mart.
     """
-    rows = flat.clean(feeds, countries, year_floor).withColumnRenamed("batch_ts", "load_ts")
-    best = F.array(precedence(F.col("source"), F.col("load_ts")))
-    return upsert_running_means(rows, best, table, checkpoint)
+    best = precedence(F.col("source"), F.col("batch_ts"))
+    rows = flat.clean(feeds, countries, year_floor).withColumn("precedence", best)
+    source, batch_ts = source_and_batch(F.col("precedence"))
+    return upsert_running_means(rows, {"source": source, "load_ts": batch_ts}, table, checkpoint)
 
 
 def maintain_wide_mart(
@@ -129,10 +119,9 @@ def track_downloads(payloads: DataFrame, states: KeyedTable, checkpoint: str) ->
 
     def update(batch: DataFrame, _: int) -> None:
         with Scratch(states.folder.spark) as scratch:
-            arrived = scratch.save(batch)
-            rivals = pages.read().join(arrived, REQUEST, "left_semi")
-            pages.patch(keep_current(arrived.unionByName(rivals)))
-            touched = arrived.select("indicator").distinct()
+            arrived, n_pages = scratch.save_counted(keep_current(batch))
+            pages.patch(keep_current(arrived.unionByName(pages.lookup(arrived, n_pages))))
+            touched = broadcast_if_few(arrived.select("indicator").distinct(), n_pages)
             states.patch(worldbank.download_states(pages.read().join(touched, "indicator")))
 
     envelopes = read_envelopes(payloads.where("feed = 'worldbank'")).select(_PAGES.names)
@@ -147,12 +136,14 @@ def land_once(rows: DataFrame, key: str, table: Location, checkpoint: str) -> Da
     """
 
     def append_new(batch: DataFrame, _: int) -> None:
-        landed = table.spark.read.schema(rows.schema).parquet(table.path)
+        landed = table.spark.read.schema(rows.schema).parquet(table.path).select(key)
+        new = batch.dropDuplicates([key])
         with Scratch(table.spark) as scratch:
-            arrived = scratch.save(batch.dropDuplicates([key]))
-            # This way round the small side can be broadcast, and the table isn't shuffled.
-            repeated = landed.select(key).join(arrived, key, "left_semi")
-            new = arrived.join(repeated, key, "left_anti")
+            if not landed.isEmpty():
+                # Looking the batch up first means that the table is scanned but not shuffled.
+                keys, n_keys = scratch.save_counted(new.select(key))
+                repeated = landed.join(broadcast_if_few(keys, n_keys), key, "left_semi")
+                new = new.join(broadcast_if_few(repeated, n_keys), key, "left_anti")
             new.select(rows.columns).write.parquet(table.path, mode="append")
 
     table.make_folder()

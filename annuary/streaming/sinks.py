@@ -1,19 +1,18 @@
 """Write streams to keyed tables so that a restart neither loses nor doubles a row."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
 from hashlib import sha256
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import ArrayType
 
 from annuary.model import DOUBLE, LONG, schema_of
 from annuary.storage.scratch import Scratch
 from annuary.storage.table import KeyedTable
 
 # Stored beside a streamed mean, and invisible to other readers, so that late rows can join it.
-_RUNNING_TOTALS = schema_of(precedence=ArrayType(LONG), value_sum=DOUBLE, value_count=LONG)
+_TOTALS = {"value_sum": DOUBLE, "value_count": LONG}
 
 
 def drain(writer: DataStreamWriter) -> None:
@@ -35,41 +34,57 @@ def upsert_changes(stream: DataFrame, table: KeyedTable, checkpoint: str) -> Dat
 
 
 def upsert_running_means(
-    stream: DataFrame, precedence: Column, table: KeyedTable, checkpoint: str
+    stream: DataFrame, derived: Mapping[str, Column], table: KeyedTable, checkpoint: str
 ) -> DataStreamWriter:
     """Keep, for each key, the mean ``value`` of all rows with its greatest ``precedence``.
 
-    ``precedence`` is an array of integers that also determines the table's other columns. Rows
-    may come in any order and however late, and they replace whatever another job has stored.
+    ``derived`` computes the table's remaining columns from that precedence. Rows may come in any
+    order and however late, and they replace whatever the table held before the stream began.
 
     No watermark could ever expire such state, so it lives in the table itself, as a sum and a
     count, and not a second time in executors' state stores. Adding isn't repeatable, so every
     commit is tagged with its batch and a replayed batch is skipped. The checkpoint and the table
     therefore belong together: never reset only one of them.
     """
-    tracked = table.with_columns(_RUNNING_TOTALS)
-    group = [*(name for name in table.schema.names if name != "value"), "precedence"]
+    ordering = stream.schema.toNullable()["precedence"]
+    tracked = table.with_columns(schema_of(ordering, **_TOTALS))
     stream_name = sha256(checkpoint.encode()).hexdigest()[:12]
-    best_first = Window.partitionBy(table.key).orderBy(F.desc("precedence"))
+    stored_columns = {**derived, "value": F.try_divide("value_sum", "value_count")}
 
     def add_batch(rows: DataFrame, number: int) -> None:
-        tag = f"{stream_name}-{number}"
-        if tracked.last_tag() == tag:
+        tag, last_tag = f"{stream_name}-{number}", tracked.last_tag()
+        if tag == last_tag:
             return
         with Scratch(table.folder.spark) as scratch:
-            totals = scratch.save(
-                rows.groupBy(group).agg(
-                    F.sum("value").alias("value_sum"), F.count("value").alias("value_count")
-                )
-            )
-            earlier = tracked.read().dropna(subset=["precedence"]).join(totals, table.key, "semi")
-            winners = (
-                totals.unionByName(earlier.drop("value"))
-                .groupBy(group)
-                .agg(*(F.sum(name).alias(name) for name in ("value_sum", "value_count")))
-                .withColumn("place", F.row_number().over(best_first))
-                .where("place = 1")
-            )
-            tracked.patch(winners.withColumn("value", F.try_divide("value_sum", "value_count")), tag)
-
-    return for_each_batch(stream.withColumn("precedence", precedence), checkpoint, add_batch)
+            totals = _leading_totals(rows, table.key)
+            if last_tag is not None:
+                totals, n_keys = scratch.save_counted(totals)
+                totals = _add_to_stored(totals, tracked.lookup(totals, n_keys), table.key)
+            tracked.patch(totals.withColumns(stored_columns), tag)
+
+    return for_each_batch(stream.select(*table.key, "precedence", "value"), checkpoint, add_batch)
+
+
+def _leading_totals(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each key's greatest precedence, with the sum and count of the values that have it."""
+    return (
+        rows.groupBy(*key, "precedence")
+        .agg(F.zeroifnull(F.sum("value")).alias("value_sum"), F.count("value").alias("value_count"))
+        .groupBy(*key)
+        .agg(
+            *(F.max_by(name, "precedence").alias(name) for name in _TOTALS),
+            F.max("precedence").alias("precedence"),
+        )
+    )
+
+
+def _add_to_stored(totals: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Drop the totals that stored ones outrank, and add stored ones of equal precedence."""
+    rivals = stored.select(*key, F.struct("precedence", *_TOTALS).alias("old"))
+    old, precedence = F.col("old"), F.col("precedence")
+    continues = old["precedence"] == precedence
+    return (
+        totals.join(rivals, list(key), "left")
+        .where(old["precedence"].isNull() | (old["precedence"] <= precedence))
+        .withColumns({n: F.col(n) + F.when(continues, old[n]).otherwise(0) for n in _TOTALS})
+    )
