@@ -5,9 +5,16 @@ from collections.abc import Iterator
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from annuary.model import COUNTRIES
 from annuary.session import session_builder
+from annuary.storage.filesystem import Location
+from tests import bodies
+from tests.messy_tables import messy_tables
+from tests.support import frame, write_tables
+
+TABLE_SETS = os.environ.get("TEST_TABLE_SETS", "sf0.01,messy-1").split(",")
 
 
 @pytest.fixture(scope="session")
@@ -28,6 +35,16 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def countries(spark: SparkSession) -> DataFrame:
+    return frame(spark, bodies.COUNTRIES, COUNTRIES)
+
+
+@pytest.fixture
+def folder(spark: SparkSession, tmp_path: Path) -> Location:
+    return Location(spark, str(tmp_path))
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
@@ -38,10 +55,14 @@ def small_tables(data_root: Path) -> str:
     return str(data_root / "sf0.001")
 
 
-@pytest.fixture(scope="session", params=["sf0.01", "odd"])
-def data_dir(request: pytest.FixtureRequest, data_root: Path) -> str:
-    """A folder of input tables."""
-    folder = data_root / request.param
-    if request.param == "odd" and not folder.exists():
-        pytest.skip("TEST_DATA_DIR has no copy of the tables with odd rows")
-    return str(folder)
+@pytest.fixture(scope="session", params=TABLE_SETS)
+def data_dir(
+    request: pytest.FixtureRequest, data_root: Path, tmp_path_factory: pytest.TempPathFactory
+) -> str:
+    """A folder of input tables: one below TEST_DATA_DIR, ``messy-<seed>`` or ``empty``."""
+    if request.param == "empty":
+        return write_tables(tmp_path_factory.mktemp("empty"))
+    if request.param.startswith("messy-"):
+        tables = messy_tables(int(request.param.removeprefix("messy-")))
+        return write_tables(tmp_path_factory.mktemp("messy"), **tables)
+    return str(data_root / request.param)

@@ -1,14 +1,14 @@
 """Helpers for building small frames and comparing results."""
 
 import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from datetime import datetime, timezone
-from inspect import getmembers, isfunction
-from types import ModuleType
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -40,6 +40,13 @@ def frame(spark: SparkSession, rows: Iterable[tuple], schema: StructType | str)
     return spark.createDataFrame(arrow_table(rows, schema), schema)
 
 
+def write_tables(folder: Path, **tables: Iterable[tuple]) -> str:
+    """Write a complete folder of input tables, empty unless rows are given."""
+    for name, schema in SCHEMAS.items():
+        pq.write_table(arrow_table(tables.get(name, []), schema), folder / f"{name}.parquet")
+    return str(folder)
+
+
 def rows_of(result: DataFrame) -> list[tuple]:
     """The rows as sorted tuples, with timestamps that know their time zone."""
     return _ordered(zip(*(column.to_pylist() for column in result.toArrow().columns)))
@@ -71,31 +78,6 @@ def duckdb_over(data_dir: str) -> Iterator[duckdb.DuckDBPyConnection]:
         yield connection
 
 
-@contextmanager
-def settings(spark: SparkSession, changes: dict[str, str]) -> Iterator[None]:
-    """Change session settings for the length of a test."""
-    before = {key: spark.conf.get(key, None) for key in changes}
-    for key, value in changes.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
-def public_functions(*modules: ModuleType) -> dict[str, Callable]:
-    return {
-        name: function
-        for module in modules
-        for name, function in getmembers(module, isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
-    }
-
-
 def _ordered(rows: Iterable[tuple]) -> list[tuple]:
     """Sort by the exact columns first, so that rounding noise cannot reorder unequal rows."""
     rows = [tuple(row) for row in rows]
