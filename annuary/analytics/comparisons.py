@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from annuary.analytics.series import known_values
 from annuary.model import KEY
+from annuary.storage.scratch import as_lookup
 
 
 def ranking(facts: DataFrame, dimension: DataFrame) -> DataFrame:
@@ -38,7 +39,7 @@ def weighted_means(facts: DataFrame, countries: DataFrame, weight: str = "popula
         F.upper("country_name").alias("country"),
         F.coalesce("subregion", F.lit("unassigned")).alias("region"),
     )
-    weights = (
+    weights = as_lookup(
         facts.where((indicator == weight) & (value > 0))
         .select("country", "year", value.alias("weight"))
         .join(regions, "country")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from annuary.analytics.series import known_values
 from annuary.operators.regression import fit_least_squares
 from annuary.operators.reshape import attach_codes, indicator_columns
-from annuary.storage.scratch import materialize
+from annuary.storage.scratch import as_lookup, materialize
 
 PER_PERSON = "pharma_expenditure_per_capita_usd_ppp"
 
@@ -53,7 +53,7 @@ def correlates(facts: DataFrame, target: str = PER_PERSON, min_pairs: int = 10)
     pearson = F.try_divide(F.covar_pop("value", "y"), F.stddev_pop("value") * F.stddev_pop("y"))
     return (
         known.where(indicator != target)
-        .join(targets, ["country", "year"])
+        .join(as_lookup(targets), ["country", "year"])
         .groupBy("indicator")
         .agg(
             F.count("*").alias("n_pairs"),

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,4 +33,11 @@ def cluster_trajectories(facts: DataFrame, years: Sequence[int], clusters: int)
     """Each such series' ``cluster_id`` and its ``distance`` from the cluster's mean shape."""
     points = materialize(shapes(facts, years))
     coordinates = [f"y{year}" for year in years]
-    return cluster(points, coordinates, clusters).drop(*coordinates)
+    start = _simplest_shapes(len(years))[:clusters]
+    return cluster(points, coordinates, clusters, start).drop(*coordinates)
+
+
+def _simplest_shapes(length: int) -> list[np.ndarray]:
+    """Standardised cosines: falling, rising, a dip, a hump, and ever faster waves."""
+    phase = np.pi * (np.arange(length) + 0.5) / length
+    return [sign * 2**0.5 * np.cos(turns * phase) for turns in range(1, length) for sign in (1, -1)]

@@ -1,40 +1,44 @@
 """K-means whose result depends on the points alone.
 
 MLlib draws its starting centres per partition, so the same rows in other files give other
-clusters. Here they come from points picked by hash. Lloyd's passes then run over all points,
-each as one aggregation that returns a row per cluster.
+clusters. Here every draw is decided by a hash of the point. Each of Lloyd's passes is one
+aggregation over all points that returns a few rows per cluster.
 """
 
 from collections.abc import Sequence
 
 import numpy as np
+from numpy.typing import ArrayLike
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_SEED_POINTS = 2048
-_SEED_TRIALS = 8
-_SEED_PASSES = 25
 # Coordinates that agree to this many decimals differ only by the order of some summation.
-_DECIMALS = 9
+_DECIMALS = 10
+_SAME_POINT = 1e-16
 
 
 def cluster(
-    points: DataFrame, coordinates: Sequence[str], k: int, tolerance: float = 0.01
+    points: DataFrame,
+    coordinates: Sequence[str],
+    k: int,
+    start: ArrayLike = (),
+    tolerance: float = 0.01,
 ) -> DataFrame:
     """Add ``cluster_id``, from 0, and each point's ``distance`` to the mean of its cluster.
 
-    There are ``k`` non-empty clusters, fewer only if fewer points differ. Passes go on until at
-    most the share ``tolerance`` of the points lies nearer to another cluster's mean. ``points``
-    is read once per pass and should be a stored table.
+    There are ``k`` non-empty clusters, fewer only if fewer points differ. ``start`` may suggest
+    centres. Passes go on until at most the share ``tolerance`` of the points lies nearer to
+    another cluster's mean. ``points`` is read once per pass and should be a stored table.
     """
-    centres = _starting_centres(points, coordinates, k)
-    if not len(centres):
+    if points.isEmpty():
         return points.withColumns({"cluster_id": F.lit(0), "distance": F.lit(0.0)})
+    centres = _top_up(points, coordinates, np.reshape(start, (-1, len(coordinates))), k)
     means, _ = _lloyd_pass(points, coordinates, centres, centres)
     while True:
-        proposed = _refill_empty(points, coordinates, means).round(_DECIMALS)
+        occupied = means[~np.isnan(means[:, 0])]
+        proposed = _top_up(points, coordinates, occupied, k).round(_DECIMALS)
         next_means, moved = _lloyd_pass(points, coordinates, proposed, centres)
-        if moved <= tolerance and not np.isnan(means).any():
+        if moved <= tolerance and len(occupied) == len(means) == len(proposed):
             break
         centres, means = proposed, next_means
     own_distance = F.get(_squared_distances(coordinates, means), "cluster_id")
@@ -46,69 +50,50 @@ def _lloyd_pass(
     points: DataFrame, coordinates: Sequence[str], centres: np.ndarray, previous: np.ndarray
 ) -> tuple[np.ndarray, float]:
     """The mean of each centre's points, NaN if it has none, and the share that changed cluster."""
+    now_and_before = {"now": _nearest(coordinates, centres), "was": _nearest(coordinates, previous)}
     cells = (
-        points.groupBy(_nearest(coordinates, centres), _nearest(coordinates, previous).alias("was"))
+        points.withColumns(now_and_before)
+        .groupBy(*now_and_before)
         .agg(F.count("*"), F.array([F.sum(name) for name in coordinates]))
-        .collect()
     )
     sizes, sums, moved = np.zeros((len(centres), 1)), np.zeros(centres.shape), 0
-    for now, was, size, total in sorted(cells):
+    for now, was, size, total in sorted(cells.collect()):
         sizes[now] += size
         sums[now] += total
         moved += size * (now != was)
     return sums / np.where(sizes > 0, sizes, np.nan), moved / sizes.sum()
 
 
-def _refill_empty(points: DataFrame, coordinates: Sequence[str], means: np.ndarray) -> np.ndarray:
-    """Restart each cluster that has lost its points at the point farthest from all others."""
-    centres = means[~np.isnan(means[:, 0])]
-    for _ in range(len(means) - len(centres)):
-        gap = F.array_min(_squared_distances(coordinates, centres))
-        apart = points.where(gap > 10**-_DECIMALS).orderBy(gap.desc(), *coordinates)
-        centres = np.vstack([centres, *apart.select(*coordinates).take(1)])
+def _top_up(
+    points: DataFrame, coordinates: Sequence[str], centres: np.ndarray, k: int
+) -> np.ndarray:
+    """Add points as centres until there are ``k``, drawn by squared distance as in k-means++."""
+    while len(centres) < k:
+        gap = F.array_min(_squared_distances(coordinates, centres)) if len(centres) else F.lit(1.0)
+        ticket = F.xxhash64(F.lit(len(centres)), *(F.round(name, 6) for name in coordinates))
+        # Of exponential waiting times, each is the shortest in proportion to its rate.
+        waiting_time = -F.log((F.pmod(ticket, F.lit(2**52)) + 0.5) / 2**52) / gap
+        race = points.where(gap > _SAME_POINT).orderBy(waiting_time, *coordinates)
+        winner = race.select(*coordinates).first()
+        if winner is None:
+            break
+        centres = np.vstack([centres, winner])
     return centres
 
 
 def _squared_distances(coordinates: Sequence[str], centres: np.ndarray) -> Column:
-    # One SQL text, since hundreds of Column operations would take longer than the pass itself.
-    def to(centre: list[float]) -> str:
-        return " + ".join(f"pow(`{name}` - {at!r}D, 2)" for name, at in zip(coordinates, centre))
-
-    return F.expr(f"array({', '.join(map(to, centres.tolist()))})")
+    return F.array([_squared_distance(coordinates, centre) for centre in centres])
 
 
 def _nearest(coordinates: Sequence[str], centres: np.ndarray) -> Column:
-    distances = _squared_distances(coordinates, centres)
-    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
-
-
-def _starting_centres(points: DataFrame, coordinates: Sequence[str], k: int) -> np.ndarray:
-    """The best of several k-means++ trials on a fixed number of distinct points."""
-    picked = (
-        points.select([F.round(name, _DECIMALS).alias(name) for name in coordinates])
-        .distinct()
-        .orderBy(F.xxhash64(*coordinates), *coordinates)
-        .limit(_SEED_POINTS)
-    )
-    seeds = np.array([tuple(row) for row in picked.collect()])
-    if len(seeds) <= k:
-        return seeds
-    random = np.random.default_rng(0)
-    trials = [_trial(seeds, k, random) for _ in range(_SEED_TRIALS)]
-    return min(trials, key=lambda centres: _gaps(seeds, centres).min(axis=1).sum())
-
-
-def _trial(seeds: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
-    centres = seeds[[random.integers(len(seeds))]]
-    while len(centres) < k:
-        gaps = _gaps(seeds, centres).min(axis=1)
-        centres = np.vstack([centres, random.choice(seeds, p=gaps / gaps.sum())])
-    for _ in range(_SEED_PASSES):
-        nearest = _gaps(seeds, centres).argmin(axis=1)
-        for number in np.unique(nearest):
-            centres[number] = seeds[nearest == number].mean(axis=0)
-    return centres
+    options = [
+        F.struct(_squared_distance(coordinates, centre).alias("gap"), F.lit(number).alias("number"))
+        for number, centre in enumerate(centres)
+    ]
+    return F.array_min(F.array(options))["number"]
 
 
-def _gaps(seeds: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return ((seeds[:, None] - centres) ** 2).sum(axis=2)
+def _squared_distance(coordinates: Sequence[str], centre: np.ndarray) -> Column:
+    # As SQL text, since hundreds of Column operations would take longer than the pass itself.
+    terms = (f"pow(`{name}` - {at!r}D, 2)" for name, at in zip(coordinates, centre.tolist()))
+    return F.expr(" + ".join(terms))

@@ -2,13 +2,15 @@
 
 import re
 import sys
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Collection, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
 
-from pyspark import cloudpickle
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Result = TypeVar("Result")
 TaskCode = TypeVar("TaskCode", bound=Callable)
 
 
@@ -41,6 +43,18 @@ def settings(spark: SparkSession, changes: Mapping[str, object]) -> Iterator[Non
                 spark.conf.set(key, value)
 
 
+def side_by_side(
+    spark: SparkSession, job: Callable[[str], Result], names: Collection[str]
+) -> dict[str, Result]:
+    """Run an independent job per name at once, so that one's last tasks don't idle the cluster.
+
+    All jobs end before the first error, if there is one, is raised.
+    """
+    with ThreadPoolExecutor() as threads:
+        runs = {name: threads.submit(inheritable_thread_target(spark)(job), name) for name in names}
+    return {name: run.result() for name, run in runs.items()}
+
+
 def runs_in_one_process(spark: SparkSession) -> bool:
     """Whether all tasks run inside the application's own JVM."""
     return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None

@@ -1,5 +1,6 @@
 """One way into all providers' decoders, and reports on what they yield and lose."""
 
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 
 from annuary.model import FEEDS, REQUEST, SOURCES
 from annuary.operators.frames import union_all, union_tagged
+from annuary.session import side_by_side
 from annuary.sources import sdmx, who, worldbank
 from annuary.sources.payloads import keep_current, read_envelopes
 from annuary.storage.scratch import Scratch
@@ -37,13 +39,15 @@ def extract(
 
 def extract_all(payloads: DataFrame, countries: DataFrame) -> DataFrame:
     """The observations of every source together, each with its ``source``."""
-    return union_tagged({name: extract(name, payloads, countries) for name in SOURCES}, "source")
+    of_source = partial(extract, payloads=payloads, countries=countries)
+    return union_tagged(side_by_side(payloads.sparkSession, of_source, SOURCES), "source")
 
 
 def outcomes(payloads: DataFrame, countries: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per feed and requested indicator, how many responses arrived and what they gave."""
-    scratch = Scratch(payloads.sparkSession)
-    decoded = [_decode(source, payloads, countries, scratch) for source in SOURCES]
+    spark = payloads.sparkSession
+    decode = partial(_decode, payloads=payloads, countries=countries, scratch=Scratch(spark))
+    decoded = side_by_side(spark, decode, SOURCES).values()
     strays = keep_current(read_envelopes(payloads.where(~F.col("feed").isin(*FEEDS))))
     responses = [strays, *(source.responses for source in decoded)]
     arrived = (

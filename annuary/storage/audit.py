@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 
 from annuary.model import RUN_LOG
 from annuary.storage.filesystem import Location
+from annuary.storage.metastore import refresh_table, register_external
 
 log = logging.getLogger(__name__)
 
@@ -31,9 +32,10 @@ class AuditLog:
     step failed because the cluster did.
     """
 
-    def __init__(self, folder: Location, schedule_id: int = 0):
+    def __init__(self, folder: Location, schedule_id: int = 0, catalog_name: str | None = None):
         self._folder = folder
         self._schedule_id = schedule_id
+        self._catalog_name = catalog_name
         self._last_id: int | None = None
 
     def read(self) -> DataFrame:
@@ -55,28 +57,40 @@ class AuditLog:
             "start_ts": _now(),
             "status": "OK",
         }
-        file = self._folder / f"{row['id']:012d}.json"
-        file.write_text(json.dumps(row))
+        self._store(row)
         counts = StepCounts(rows_in)
         try:
             yield counts
         except Exception:
-            row.update(end_ts=_now(), status="ERROR", error_msg=traceback.format_exc())
-            file.write_text(json.dumps(row), overwrite=True)
+            self._store(row, end_ts=_now(), status="ERROR", error_msg=traceback.format_exc())
             raise
-        row.update(asdict(counts), end_ts=_now())
-        file.write_text(json.dumps(row), overwrite=True)
+        self._store(row, end_ts=_now(), **asdict(counts))
         log.info("%s: %s rows in, %s rows out", name, counts.rows_in, counts.rows_out)
 
+    def _store(self, row: dict[str, object], **outcome: object) -> None:
+        self._file(row["id"]).write_text(json.dumps(row | outcome), overwrite=bool(outcome))
+        if self._catalog_name:
+            refresh_table(self._folder.spark, self._catalog_name)
+
     def _next_id(self) -> int:
         if self._last_id is None:
-            stems = (name.removesuffix(".json") for name in self._folder.names())
-            self._last_id = max((int(stem) for stem in stems if stem.isdigit()), default=0)
+            self._last_id = self._open()
         self._last_id += 1
-        while (self._folder / f"{self._last_id:012d}.json").exists():
+        while self._file(self._last_id).exists():
             self._last_id += 1
         return self._last_id
 
+    def _open(self) -> int:
+        """Create the table if it is missing, and return the greatest id in it."""
+        self._folder.make_folder()
+        if self._catalog_name:
+            register_external(self._folder, self._catalog_name, RUN_LOG, file_format="json")
+        stems = (name.removesuffix(".json") for name in self._folder.names())
+        return max((int(stem) for stem in stems if stem.isdigit()), default=0)
+
+    def _file(self, row_id: int) -> Location:
+        return self._folder / f"{row_id:012d}.json"
+
 
 def _now() -> str:
     return datetime.now(timezone.utc).isoformat(timespec="microseconds")

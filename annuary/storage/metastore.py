@@ -1,8 +1,9 @@
-"""Make Parquet folders visible to SQL users through the session's catalog."""
+"""Make folders of data files visible to SQL users through the session's catalog."""
 
 from collections.abc import Sequence
 from threading import Lock
 
+from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from annuary.storage.filesystem import Location
@@ -12,7 +13,11 @@ _CATALOG_LOCK = Lock()
 
 
 def register_external(
-    folder: Location, name: str, schema: StructType, partition_by: Sequence[str] = ()
+    folder: Location,
+    name: str,
+    schema: StructType,
+    partition_by: Sequence[str] = (),
+    file_format: str = "parquet",
 ) -> None:
     """Register the folder anew as table ``namespace.table``, creating the namespace if needed.
 
@@ -30,9 +35,15 @@ def register_external(
             spark.sql("DROP TABLE IDENTIFIER(:name)", {"name": name})
         spark.sql(
             f"CREATE TABLE IDENTIFIER(:name) ({schema.toNullable().toDDL()}) "
-            f"USING PARQUET {partitioning} LOCATION :folder",
+            f"USING {file_format} {partitioning} LOCATION :folder",
             {"name": name, "folder": folder.qualified()},
         )
         if partition_by:
             spark.catalog.recoverPartitions(name)
             spark.catalog.refreshTable(name)
+
+
+def refresh_table(spark: SparkSession, name: str) -> None:
+    """Let the session see files that were added to a registered folder."""
+    with _CATALOG_LOCK:
+        spark.catalog.refreshTable(name)

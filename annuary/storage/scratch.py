@@ -10,6 +10,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from annuary.operators.joins import broadcast_if_few
 from annuary.session import runs_in_one_process
 from annuary.storage.filesystem import Location, OwnFolder
 
@@ -40,6 +41,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return Scratch(rows.sparkSession).save(rows)
 
 
+def as_lookup(rows: DataFrame) -> DataFrame:
+    """Store and count a join side that was filtered from a large table.
+
+    Spark would take it to be as large as that table, and shuffle the other side to meet it.
+    """
+    return broadcast_if_few(*Scratch(rows.sparkSession).save_counted(rows))
+
+
 class Scratch:
     """Scratch tables of one job. As a context manager, it removes them on leaving."""
 

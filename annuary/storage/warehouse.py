@@ -64,7 +64,9 @@ class Warehouse:
         self.wide_mart = table(
             mart_namespace, "country_year_wide", wide_schema(wide_columns), WIDE_KEY
         )
-        self.audit = AuditLog(folder / staging_namespace / "run_log", schedule_id)
+        self.audit = AuditLog(
+            folder / staging_namespace / "run_log", schedule_id, f"{staging_namespace}.run_log"
+        )
 
     def read_staging(self) -> dict[str, DataFrame]:
         """The staging tables that exist right now, by source."""

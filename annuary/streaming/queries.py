@@ -7,7 +7,7 @@ from annuary.plans.working_copy import working_copy
 from annuary.sources.inputs import Inputs
 from annuary.storage.scratch import scratch_folder
 from annuary.streaming import jobs
-from annuary.streaming.sinks import drain
+from annuary.streaming.sinks import drain, small_state
 
 
 def stream_payload_decode(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +50,8 @@ def stream_wide_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     wide = working_copy(inputs).wide_mart
     facts, dimension = inputs.stream("mart_long"), inputs.table("dim_country")
-    drain(jobs.maintain_wide_mart(facts, dimension, wide, _checkpoint(spark)))
+    with small_state(spark):
+        drain(jobs.maintain_wide_mart(facts, dimension, wide, _checkpoint(spark)))
     return wide.read()
 
 
@@ -65,7 +66,9 @@ def stream_deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_run_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the audit log and keep daily counts of steps and of the rows they produced."""
     summary = jobs.daily_runs_table(scratch_folder(spark, "runs"))
-    drain(jobs.monitor_runs(Inputs(spark, data_dir).stream("run_log"), summary, _checkpoint(spark)))
+    run_log = Inputs(spark, data_dir).stream("run_log")
+    with small_state(spark):
+        drain(jobs.monitor_runs(run_log, summary, _checkpoint(spark)))
     return summary.read()
 
 

@@ -1,13 +1,15 @@
 """Write streams to keyed tables so that a restart neither loses nor doubles a row."""
 
 from collections.abc import Callable, Mapping, Sequence
+from contextlib import AbstractContextManager
 from hashlib import sha256
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from annuary.model import DOUBLE, LONG, schema_of
+from annuary.session import settings
 from annuary.storage.scratch import Scratch
 from annuary.storage.table import KeyedTable
 
@@ -20,6 +22,15 @@ def drain(writer: DataStreamWriter) -> None:
     writer.trigger(availableNow=True).start().awaitTermination()
 
 
+def small_state(spark: SparkSession, partitions: int = 4) -> AbstractContextManager[None]:
+    """Start a stream inside this if its state stays small however much data it reads.
+
+    A stream keeps the shuffle partitions of its first start and commits one state store for
+    each in every batch, so a cluster's usual thousands would cost far more than the work.
+    """
+    return settings(spark, {"spark.sql.shuffle.partitions": partitions})
+
+
 def for_each_batch(
     stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, int], None]
 ) -> DataStreamWriter:

@@ -51,7 +51,7 @@ def test_clipping_goes_on_for_as_long_as_it_removes_something(spark):
     rows = [
         *series("A", "layers", [1.0, 2.0] * 10 + [None] + [100.0**n for n in range(1, 15)]),
         *series("A", "constant", [0.1] * 30),
-        *series("A", "constant once clipped", [0.1] * 30 + [-50.0]),
+        *series("A", "then constant", [0.1] * 30 + [-50.0]),
         *series("A", "two at once", [0.0] * 40 + [9.0, -9.0]),
         *series("A", "on the limit", [0.0] * 17 + [1.0, -1.0]),
         *series("A", "single", [5.0]),
@@ -59,7 +59,7 @@ def test_clipping_goes_on_for_as_long_as_it_removes_something(spark):
     removed = clip_outliers(frame(spark, rows, OBSERVATIONS))
     assert_rows(removed, brute_force.outliers(series_of(rows)))
     summary = removed.groupBy("indicator").agg(F.count("*"), F.max("round_no"))
-    assert_rows(summary, [("layers", 14, 14), ("constant once clipped", 1, 1), ("two at once", 2, 1)])
+    assert_rows(summary, [("layers", 14, 14), ("then constant", 1, 1), ("two at once", 2, 1)])
 
 
 def test_effects_in_the_stored_mart(spark, data_dir, stored):
@@ -109,7 +109,7 @@ def test_the_spending_model_is_the_least_squares_fit(spark, data_dir, stored):
         place: [values.get((*place, name)) for name in (PER_PERSON, *PREDICTORS)]
         for place in {row[:2] for row in stored}
     }
-    usable = {place: case for place, case in cases.items() if None not in case and min(case[:2]) > 0}
+    usable = {place: c for place, c in cases.items() if None not in c and min(c[:2]) > 0}
     design = np.array([[1, np.log(c[1]), *c[2:]] for c in usable.values()]).reshape(-1, 5)
     actual = np.array([case[0] for case in usable.values()])
     trains = np.array([year <= 2020 for _, year in usable], dtype=bool)
@@ -245,7 +245,8 @@ def test_quantile_estimates_are_values_of_nearly_the_right_rank(spark, data_dir)
     with duckdb_over(data_dir) as connection:
         ordered = dict(connection.sql(sql).fetchall())
     result = rows_of(reports.approx_value_quantiles(spark, data_dir))
-    assert [row[:4] for row in result] == sorted((k, len(v), v[0], v[-1]) for k, v in ordered.items())
+    exact = sorted((name, len(values), values[0], values[-1]) for name, values in ordered.items())
+    assert [row[:4] for row in result] == exact
     for indicator, n, _, _, *estimates in result:
         assert estimates == sorted(estimates)
         for share, estimate in zip((0.05, 0.5, 0.95), estimates):

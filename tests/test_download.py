@@ -60,8 +60,8 @@ def test_candidates_go_through_categories_within_units(spark):
 def test_the_standard_catalogue_plans_requests_to_the_public_providers(spark):
     planned = first_requests(standard_catalog(spark))
     plan = with_urls(planned, standard_countries(spark), Endpoints())
-    counts = [("who", 9), ("worldbank", 19), ("expenditure", 19), ("body_weight", 1), ("tax_rate", 1)]
-    assert_rows(plan.groupBy("feed").count(), counts)
+    counts = {"who": 9, "worldbank": 19, "expenditure": 19, "body_weight": 1, "tax_rate": 1}
+    assert_rows(plan.groupBy("feed").count(), counts.items())
     url = plan.where("indicator = 'population'").first().url
     assert url.startswith("https://api.worldbank.org/v2/country/ALB;AND;")
     assert url.endswith("/indicator/SP.POP.TOTL?format=json&date=1960:2024&per_page=1000&page=1")

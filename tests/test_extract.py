@@ -67,7 +67,8 @@ def test_only_the_current_response_counts_and_copies_count_once(extracted):
 
 def test_worldbank_keeps_a_row_with_a_bad_date_but_not_one_without_a_number(extracted):
     body = page_body(1, ("ESP", "2019Q1", 9), ("ESP", "2020", None), ("", "2019", 7), 5)
-    assert_rows(extracted("worldbank", payload("worldbank", "x", body)), [("Spain", None, "x", 9.0)])
+    result = extracted("worldbank", payload("worldbank", "x", body))
+    assert_rows(result, [("Spain", None, "x", 9.0)])
 
 
 def test_worldbank_downloads_count_whole_or_not_at_all(spark, extracted):
@@ -106,7 +107,11 @@ def test_worldbank_downloads_count_whole_or_not_at_all(spark, extracted):
     ("feed", "labels", "names"),
     [
         ("expenditure", ["MSRD", "SR", "EST"], ["x"] * 5),
-        ("body_weight", ["MSRD", "SR", "EST"], ["x_measured", "x_self_reported", "x_est", "x_unknown"]),
+        (
+            "body_weight",
+            ["MSRD", "SR", "EST"],
+            ["x_measured", "x_self_reported", "x_est", "x_unknown"],
+        ),
         ("tax_rate", ["AW67", "_Z", "EST"], ["x_aw67", "x_total", "x_other", "x_other", "x_other"]),
     ],
 )

@@ -93,8 +93,8 @@ def test_comparisons(spark):
         (-1.0, 3.0, False, 4 / 3),
     ]
     pairs = frame(spark, [case[:2] for case in cases], "a double, b double")
-    compared = pairs.select("*", same_value(pairs.a, pairs.b), relative_difference(pairs.a, pairs.b))
-    assert_rows(compared, cases)
+    a, b = pairs.a, pairs.b
+    assert_rows(pairs.select(a, b, same_value(a, b), relative_difference(a, b)), cases)
 
 
 def test_days_and_months_ignore_the_session_time_zone(spark):

@@ -66,7 +66,8 @@ def test_precedence_orders_by_source_then_time_and_can_be_undone(spark):
 def test_a_revision_is_judged_against_the_previous_batch(spark):
     means = [1.0, 1.0 + 8e-10, 1.0 + 16e-10, None, None, 1.0]
     rows = [("sdmx", utc(2025, month, 1), "X", 2019, "x", v) for month, v in enumerate(means, 1)]
-    history = revisions(frame(spark, rows, f"source string, batch_ts timestamp, {OBSERVATIONS.toDDL()}"))
+    schema = f"source string, batch_ts timestamp, {OBSERVATIONS.toDDL()}"
+    history = revisions(frame(spark, rows, schema))
     assert_rows(
         history.select("version", "value", F.month("valid_from"), F.month("valid_to")),
         [(1, 1.0, 1, 4), (2, None, 4, 6), (3, 1.0, 6, None)],
@@ -92,8 +93,8 @@ def test_the_pivot_equals_sparks_own(spark, small_tables):
 
 def test_a_range_spans_blocks_and_reaches_the_largest_integer(spark):
     bounds = frame(spark, [(1, 1), (2, 200_000), (2**31 - 3, 2**31 - 1)], "low int, high int")
-    members = with_range(bounds, "n", F.col("low"), F.col("high"))
-    summary = members.groupBy("low").agg(F.min("n"), F.max("n"), F.count_distinct("n"), F.count("*"))
+    members = with_range(bounds, "n", F.col("low"), F.col("high")).groupBy("low")
+    summary = members.agg(F.min("n"), F.max("n"), F.count_distinct("n"), F.count("*"))
     expected = [(low, low, high, high - low + 1, high - low + 1) for low, high in rows_of(bounds)]
     assert_rows(summary, expected)
 
@@ -113,7 +114,8 @@ def test_percentiles_are_exact_for_any_band_width(spark, band_bits):
     groups = {str(size): [dice.randint(-50, 50) for _ in range(size)] for size in (1, 2, 20, 401)}
     rows = [(name, value) for name, values in groups.items() for value in [*values, None]]
     percents = {"low": 1, "median": 50, "p95": 95, "top": 100}
-    result = exact_percentiles(frame(spark, rows, "g string, v long"), "g", "v", percents, band_bits)
+    numbers = frame(spark, rows, "g string, v long")
+    result = exact_percentiles(numbers, "g", "v", percents, band_bits)
     expected = [
         (name, *(sorted(values)[(len(values) * p + 99) // 100 - 1] for p in percents.values()))
         for name, values in groups.items()
@@ -174,9 +176,8 @@ def test_there_are_no_more_clusters_than_different_points(spark):
     assert sorted(size for _, size in rows_of(sizes)) == [2, 3]
 
 
-def test_clustering_recovers_from_a_start_that_leaves_a_cluster_empty(spark, monkeypatch):
-    monkeypatch.setattr(kmeans, "_starting_centres", lambda *_: np.array([[0.0], [6.0], [900.0]]))
+def test_clustering_recovers_from_a_start_that_leaves_a_cluster_empty(spark):
     points = frame(spark, [(base + n,) for base in (0.0, 10.0, 30.0) for n in (-1, 1)], "x double")
-    clusters = kmeans.cluster(points, ["x"], 3).groupBy("cluster_id")
+    clusters = kmeans.cluster(points, ["x"], 3, start=[0.0, 6.0, 900.0]).groupBy("cluster_id")
     summary = clusters.agg(F.avg("x"), F.max("distance")).drop("cluster_id")
     assert_rows(summary, [(0.0, 1.0), (10.0, 1.0), (30.0, 1.0)])

@@ -65,7 +65,7 @@ def test_publishing_is_audited_and_its_failure_is_tolerated(spark, countries, fo
     payloads = frame(spark, RESPONSES[:1], PAYLOADS)
     publication = Publication((folder / "export").path, database)
     assert refresh(warehouse, payloads, countries, publication) is reachable
-    last_step = warehouse.audit.read().where("id = 13").select("step", "status", "rows_out")
+    last_step = spark.table("staging.run_log").where("id = 13").select("step", "status", "rows_out")
     assert_rows(last_step, [("publish_spark", *(("OK", 1) if reachable else ("ERROR", None)))])
     assert list(warehouse.read_staging()) == ["who"]
     assert spark.table("mart.country_year_wide").count() == 1

@@ -70,7 +70,7 @@ def test_bodies_are_parsed_once_and_never_shuffled(spark, small_tables, countrie
         assert re.search(r"PushedFilters: .*\(feed", plan)
 
 
-def test_flat_feeds_are_pruned_filtered_at_the_scan_and_parsed_before_any_filter(spark, small_tables):
+def test_flat_feeds_are_pruned_filtered_at_the_scan_and_parsed_once(spark, small_tables):
     plan = plan_of(QUERIES["mart_as_of"](spark, small_tables))
     assert "comments" not in plan and "row_id" not in plan
     assert plan.count("LessThan(received_at") == 3
@@ -95,8 +95,9 @@ def test_reading_a_small_patch_does_not_shuffle_the_table(spark, folder):
 
 def test_a_salted_join_spreads_a_hot_key(spark):
     rows = spark.range(9000).withColumn("key", F.when(F.col("id") < 6000, 0).otherwise(F.col("id")))
+    summary = rows.groupBy("key").agg(F.min("id").alias("first"))
     with settings(spark, AS_IF_LARGE):
-        joined = join_salted(rows, rows.groupBy("key").agg(F.min("id").alias("first")), ["key"], "id")
+        joined = join_salted(rows, summary, ["key"], "id")
         assert largest_share(joined.withColumn("task", F.spark_partition_id())) < 0.2
 
 

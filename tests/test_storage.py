@@ -110,9 +110,10 @@ def test_the_audit_log_tells_finished_failed_and_killed_steps_apart(folder):
         raise ValueError("made-up failure")
     with pytest.raises(KeyboardInterrupt), AuditLog(folder).step("killed", rows_in=5):
         raise KeyboardInterrupt
-    ended, traced = F.col("end_ts") >= F.col("start_ts"), F.col("error_msg").like("Traceback%made-up%")
+    steps = AuditLog(folder).read()
+    ended, traced = steps.end_ts >= steps.start_ts, steps.error_msg.like("Traceback%made-up%")
     assert_rows(
-        AuditLog(folder).read().select("id", "step", "status", "rows_in", "rows_out", ended, traced),
+        steps.select("id", "step", "status", "rows_in", "rows_out", ended, traced),
         [
             (1, "fine", "OK", 5, 3, True, None),
             (2, "failed", "ERROR", None, None, True, True),
