@@ -84,7 +84,7 @@ def _wide_mart(spark: SparkSession, options: Namespace) -> None:
 def _publish(spark: SparkSession, options: Namespace) -> None:
     """Pivot the warehouse's long mart and publish the three copies."""
     warehouse = _warehouse(spark, options)
-    stored = publish.marts_from_tables(warehouse.long_mart.read(), warehouse.dimension.read())
+    stored = publish.marts_from_tables(warehouse.read("mart_long"), warehouse.read("dim_country"))
     publish.publish_marts(stored, _publication(options))
 
 

@@ -71,3 +71,10 @@ class Warehouse:
     def read_staging(self) -> dict[str, DataFrame]:
         """The staging tables that exist right now, by source."""
         return {source: table.read() for source, table in self.staging.items() if table.exists()}
+
+    def read(self, name: str) -> DataFrame:
+        """A table that must exist, so that a mistyped root never passes for an empty warehouse."""
+        table = self.tables[name]
+        if not table.exists():
+            raise FileNotFoundError(f"{name} has not been built in {table.folder.path}")
+        return table.read()

@@ -116,6 +116,10 @@ def test_each_job_runs_alone_from_the_command_line(spark, folder):
     assert_rows(spark.table("mart.mart_long").select("load_ts").distinct(), [(FIRST,)])
 
     cli.main(["mirror", *warehouse, *database])
+    for command in (["publish", *targets], ["mirror", *database], ["wide-mart"]):
+        with pytest.raises(FileNotFoundError, match="has not been built"):
+            cli.main([*command, "--warehouse", (folder / "mistyped").path])
+    assert_published()
     cli.main(["publish-from-database", *targets])
     assert_published()
 
