@@ -19,15 +19,14 @@ _MIN_COUNTRIES_FOR_METHOD_CHANGE = 3
 
 
 def level_shifts(
-    facts: DataFrame, persistence: int = 3, min_score: float = 5.0, min_score_at_switch: float = 2.0
+    facts: DataFrame, persistence: int = 3, min_score: float = 5.0, supported_score: float = 2.0
 ) -> DataFrame:
     """One row per break, with its ``shift`` net of the trend, its ``score`` and its ``cause``.
 
     ``score`` is the clearance between ``persistence`` values on either side, in units of the
-    series' yearly noise. Less is demanded where the source switches, which is evidence in itself.
-
-    ``cause`` is ``source_change``; ``method_change`` if the indicator breaks that year in several
-    countries and at least half of those that report it; or else ``country_revision``.
+    series' yearly noise. The lower ``supported_score`` is enough for a ``source_change``, and for
+    a ``method_change``, which shows in several countries and at least half of those that report
+    the indicator that year. Any other break needs ``min_score`` and is a ``country_revision``.
     """
     known = known_values(facts)
     switched = F.col("source_before") != F.col("source_after")
@@ -39,11 +38,11 @@ def level_shifts(
     cause = (
         F.when(switched, "source_change")
         .when(is_widespread, "method_change")
-        .otherwise("country_revision")
+        .when(F.col("score") >= min_score, "country_revision")
     )
     return (
         _scored_years(known, persistence)
-        .where(F.col("score") >= F.when(switched, min_score_at_switch).otherwise(min_score))
+        .where(F.col("score") >= supported_score)
         .withColumn("n_countries_breaking", F.count("*").over(Window.partitionBy(indicator_year)))
         .join(known.groupBy(indicator_year).agg(F.count("*").alias("n_reporting")), indicator_year)
         .select(
@@ -58,6 +57,7 @@ def level_shifts(
             n_breaking,
             cause.alias("cause"),
         )
+        .dropna(subset=["cause"])
     )
 
 

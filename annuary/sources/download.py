@@ -19,6 +19,9 @@ LANDED = schema_of(*PAYLOADS, url=TEXT, error=TEXT)
 class Downloader:
     """Appends responses to a Parquet table. Reading that table makes no request.
 
+    The table is partitioned by feed, so each decoder scans only its own responses. Give every
+    full download a new folder, because decoders also parse responses that are superseded.
+
     Attributes:
         landing: The table's folder, with one downloader writing at a time.
         transport: Makes one request; replace it to add retries, a proxy or authentication.
@@ -42,7 +45,8 @@ class Downloader:
     def read(self) -> DataFrame:
         """Everything that has landed so far."""
         self.landing.make_folder()
-        return self.landing.spark.read.schema(LANDED).parquet(self.landing.path)
+        reader = self.landing.spark.read.schema(LANDED)
+        return reader.parquet(self.landing.path).select(LANDED.names)
 
     def _fetch(self, requests: DataFrame, countries: DataFrame, resume: bool) -> None:
         landed = self.read()
@@ -60,7 +64,7 @@ class Downloader:
             .mapInArrow(partial(answer_requests, self.transport), ANSWERS)
             .withColumns(stamps)
             .select(LANDED.names)
-            .write.parquet(self.landing.path, mode="append")
+            .write.parquet(self.landing.path, mode="append", partitionBy="feed")
         )
 
 

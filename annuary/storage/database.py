@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from annuary.session import runs_in_one_process
-from annuary.storage.scratch import process_folder
+from annuary.storage.scratch import scratch_folder
 
 SCRATCH_URL_SETTING = "spark.annuary.scratch.jdbc.url"
 
@@ -237,8 +237,8 @@ def scratch_database(spark: SparkSession) -> Database:
     # Derby would otherwise leave a log file in the working directory.
     properties = spark._jvm.java.lang.System.getProperties()
     properties.putIfAbsent("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
-    name = f"database-{uuid4().hex}"
-    place = f"{process_folder()}/{name}" if runs_in_one_process(spark) else f"memory:{name}"
+    folder = scratch_folder(spark, "database").qualified()
+    place = folder.removeprefix("file:") if folder.startswith("file:") else f"memory:{uuid4().hex}"
     return Database(f"jdbc:derby:{place};create=true", write_connections=1)
 
 

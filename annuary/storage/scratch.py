@@ -25,7 +25,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> OwnFolder:
     if not root:
         if not runs_in_one_process(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        root = f"file:{process_folder()}"
+        root = f"file:{Path(_temporary_directory().name).as_posix()}"
     return (Location(spark, root) / f"annuary-{purpose}-{uuid4().hex}").claim()
 
 
@@ -75,11 +75,6 @@ class Scratch:
         return self._spark.read.schema(rows.schema).parquet(folder.path), count
 
 
-def process_folder() -> str:
-    """A local folder that lives as long as this process, for one-process sessions only."""
-    return Path(_temporary_directory().name).as_posix()
-
-
 @cache
 def _temporary_directory() -> TemporaryDirectory:
     return TemporaryDirectory(prefix="annuary-", ignore_cleanup_errors=True)

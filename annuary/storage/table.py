@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from annuary.operators.frames import empty_frame, union_all
-from annuary.operators.joins import broadcast_if_few
+from annuary.operators.joins import BROADCAST_ROW_LIMIT, broadcast_if_few
 from annuary.operators.upsert import merge, overlay
 from annuary.storage.filesystem import Location, OwnFolder
 from annuary.storage.metastore import register_external
@@ -116,15 +116,19 @@ class KeyedTable:
         if replaced:
             self._remove_own_versions(before=replaced[0].number)
 
-    def upsert(self, rows: DataFrame, tag: str | None = None) -> None:
+    def upsert(self, rows: DataFrame, tag: str | None = None, n_rows: int | None = None) -> None:
         """Insert or replace rows, unique by key, by writing a new snapshot.
 
+        If ``n_rows`` shows the batch to be small, the stored rows are copied without a shuffle.
         An empty batch doesn't create a missing table.
         """
-        if self.exists():
+        if not self.exists():
+            if not rows.isEmpty():
+                self.replace(rows, tag)
+        elif n_rows is not None and n_rows <= BROADCAST_ROW_LIMIT:
+            self.replace(overlay(self.read(), rows, self.key, n_rows), tag)
+        else:
             self.replace(merge(self.read(), rows, self.key), tag)
-        elif not rows.isEmpty():
-            self.replace(rows, tag)
 
     def patch(self, rows: DataFrame, tag: str | None = None) -> None:
         """Upsert a batch that is small beside the table, writing only the batch."""

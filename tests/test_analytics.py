@@ -203,6 +203,8 @@ def test_planted_breaks_are_found_and_explained_while_decoys_are_not(spark):
         *course("A", "new source", step(-8), switches=True),
         *(row for country in "ABC" for row in course(country, "new method", step(30))),
         *course("D", "new method", step(0)),
+        *course("E", "new method", step(6)),
+        *course("E", "too slight alone", step(4)),
         *course("A", "revised", step(30)),
         *course("A", "seamless switch", step(0), switches=True),
         *course("A", "spike", lambda year: 900 * (year == 2010)),
@@ -216,6 +218,7 @@ def test_planted_breaks_are_found_and_explained_while_decoys_are_not(spark):
         [
             ("A", "new source", 2010, "source_change", -10),
             *((country, "new method", 2010, "method_change", 30) for country in "ABC"),
+            ("E", "new method", 2010, "method_change", 10),
             ("A", "revised", 2010, "country_revision", 30),
         ],
     )

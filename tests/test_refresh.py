@@ -29,7 +29,7 @@ RESPONSES = [
 def test_a_stopped_run_keeps_its_commits_and_a_restart_finishes_the_work(
     spark, countries, folder, monkeypatch
 ):
-    def fail(rows):
+    def fail(*_, **__):
         raise OSError("made-up failure")
 
     payloads, stopped = frame(spark, RESPONSES, PAYLOADS), Warehouse(spark, folder.path)
