@@ -13,7 +13,7 @@ from annuary.plans import loads, marts, publish
 from annuary.plans.refresh import refresh
 from annuary.registry import QUERIES
 from annuary.session import session_builder
-from annuary.sources.download import Downloader
+from annuary.sources.download import CONNECTIONS, Downloader
 from annuary.sources.extract import extract
 from annuary.sources.standard import standard_catalog, standard_countries
 from annuary.storage.database import Database
@@ -121,7 +121,7 @@ _OPTIONS = {
     "--payloads": {"required": True, "help": "Parquet table of landed responses"},
     "--catalog": {"help": "Parquet table of indicators; by default the standard ones"},
     "--countries": {"help": "Parquet table of countries; by default the standard ones"},
-    "--connections": {"type": int, "help": "requests under way at once"},
+    "--connections": {"type": int, "default": CONNECTIONS, "help": "requests under way at once"},
     "--resume": {"action": "store_true", "help": "fetch only what is absent or broken"},
     "--year-floor": {"type": int, "default": YEAR_FLOOR, "help": "first year to load"},
     "--load-time": {"type": _instant, "default": "now", "help": "ISO time, UTC unless stated"},

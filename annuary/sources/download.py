@@ -14,6 +14,8 @@ from annuary.storage.filesystem import Location
 
 LANDED = schema_of(*PAYLOADS, url=TEXT, error=TEXT)
 
+CONNECTIONS = 8
+
 
 @dataclass(frozen=True)
 class Downloader:
@@ -26,13 +28,14 @@ class Downloader:
         landing: The table's folder, with one downloader writing at a time.
         transport: Makes one request; replace it to add retries, a proxy or authentication.
         endpoints: Where the providers are.
-        connections: How many tasks make requests, one at a time each. By default, one per core.
+        connections: How many tasks make requests, one at a time each. It doesn't grow with the
+            cluster by itself, since the providers are public services.
     """
 
     landing: Location
     transport: Transport = http_get
     endpoints: Endpoints = Endpoints()
-    connections: int | None = None
+    connections: int = CONNECTIONS
 
     def download(self, catalog: DataFrame, countries: DataFrame, *, resume: bool = False) -> None:
         """Make all first requests, then fetch the further pages that their answers announce.
@@ -57,10 +60,9 @@ class Downloader:
             "payload_id": first_id + F.monotonically_increasing_id(),
             "fetched_at": F.current_timestamp(),
         }
-        tasks = self.connections or self.landing.spark.sparkContext.defaultParallelism
         (
             with_urls(requests, countries, self.endpoints)
-            .repartition(tasks, *REQUEST)
+            .repartition(self.connections, *REQUEST)
             .mapInArrow(partial(answer_requests, self.transport), ANSWERS)
             .withColumns(stamps)
             .select(LANDED.names)

@@ -57,7 +57,9 @@ def screen(
     """
     source, raw_country = F.col("source"), F.col("raw_country")
     rows, cleaned = delivered(tables), _cleaned_key()
-    if tables.keys() & set(CODED_SOURCES):
+    if coded := sorted(tables.keys() & set(CODED_SOURCES)):
+        if countries is None:
+            raise ValueError(f"a country list is needed to read the area codes of {coded}")
         names = countries.select("iso3", country_key(F.col("country_name")).alias("listed_name"))
         rows = rows.join(names, raw_country == F.col("iso3"), "left")
         looked_up = F.when(source.isin(*CODED_SOURCES), F.col("listed_name"))

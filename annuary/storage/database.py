@@ -111,7 +111,7 @@ class Database:
             return connection.table_names(schema)
 
     def replace(self, rows: DataFrame, schema: str, table: str, key: Sequence[str] = ()) -> None:
-        """Swap in a new table with these rows and columns, unique by ``key`` if one is given."""
+        """Swap in a new table of these distinct rows, with a unique index if there is a ``key``."""
         rows, key = self._with_exact_key(rows, key)
         with self._upload(rows, schema, key) as (connection, upload):
             self._swap_in(connection, upload, schema, table, key)

@@ -7,11 +7,13 @@ beside the data. A table must have one writer at a time.
 
 from __future__ import annotations
 
+import logging
 import re
 from collections.abc import Sequence
 from copy import copy
 from typing import NamedTuple
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -23,6 +25,8 @@ from annuary.storage.filesystem import Location, OwnFolder
 from annuary.storage.metastore import register_external
 from annuary.storage.scratch import write_counted
 
+log = logging.getLogger(__name__)
+
 _FOLDER_NAME = re.compile(r"(?P<number>\d+)-(?P<kind>snapshot|patch)(?:-(?P<tag>.+))?")
 _COMMIT_FILE = "_ROWS"
 
@@ -110,9 +114,7 @@ class KeyedTable:
     def replace(self, rows: DataFrame, tag: str | None = None) -> None:
         """Make the rows the whole content of the table."""
         replaced = self._live_versions()
-        snapshot = self._commit(rows, "snapshot", tag)
-        if self._catalog_entry:
-            register_external(snapshot, *self._catalog_entry)
+        self._show_in_catalog(self._commit(rows, "snapshot", tag))
         if replaced:
             self._remove_own_versions(before=replaced[0].number)
 
@@ -120,11 +122,9 @@ class KeyedTable:
         """Insert or replace rows, unique by key, by writing a new snapshot.
 
         If ``n_rows`` shows the batch to be small, the stored rows are copied without a shuffle.
-        An empty batch doesn't create a missing table.
         """
         if not self.exists():
-            if not rows.isEmpty():
-                self.replace(rows, tag)
+            self.replace(rows, tag)
         elif n_rows is not None and n_rows <= BROADCAST_ROW_LIMIT:
             self.replace(overlay(self.read(), rows, self.key, n_rows), tag)
         else:
@@ -153,6 +153,14 @@ class KeyedTable:
         (folder / _COMMIT_FILE).write_text(f"{n_rows}\n")
         return folder
 
+    def _show_in_catalog(self, snapshot: Location) -> None:
+        """The snapshot is committed by now, so trouble here must not pass for a failed write."""
+        if self._catalog_entry:
+            try:
+                register_external(snapshot, *self._catalog_entry)
+            except (PySparkException, ValueError):
+                log.exception("%s is written, but the catalog doesn't show it", snapshot.path)
+
     def _remove_own_versions(self, before: int) -> None:
         """Keep a long-running writer from filling the disk, sparing what readers may hold."""
         for number in [number for number in self._written if number < before]:

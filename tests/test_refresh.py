@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from annuary import cli
-from annuary.model import LONG_MART, PAYLOADS, STAGING, wide_schema
+from annuary.model import LONG_MART, PAYLOADS, SDMX_ROWS, STAGING, wide_schema
+from annuary.plans.loads import backfill, load_newest_batch, load_source
 from annuary.plans.marts import build_long_mart, update_long_mart
 from annuary.plans.publish import Publication, read_copies
 from annuary.plans.refresh import refresh
@@ -71,6 +72,16 @@ def test_publishing_is_audited_and_its_failure_is_tolerated(spark, countries, fo
     assert spark.table("mart.country_year_wide").count() == 1
 
 
+def test_no_kind_of_load_creates_a_table_for_an_empty_batch(spark, countries, folder):
+    warehouse = Warehouse(spark, folder.path)
+    rejected = frame(spark, [(1, "USA", "2019", "x", "1", None, FIRST, FIRST)], SDMX_ROWS)
+    load_source(warehouse, "who", frame(spark, RESPONSES[1:], PAYLOADS), countries, FIRST)
+    load_newest_batch(warehouse, "sdmx", rejected, countries)
+    backfill(warehouse, {"sdmx": rejected}, countries)
+    assert warehouse.read_staging() == {}
+    assert_rows(warehouse.audit.read().select("status", "rows_out"), [("OK", 0)] * 3)
+
+
 def test_without_staging_the_mart_is_created_and_left_alone(spark, folder, caplog):
     warehouse = Warehouse(spark, folder.path)
     with caplog.at_level(logging.WARNING):

@@ -42,13 +42,21 @@ def test_writes_replace_by_key_and_are_seen_by_a_new_reader(folder, pairs, metho
         assert reader.count() == len(expected)
 
 
-def test_an_empty_batch_does_not_create_the_table(folder, pairs):
+def test_a_missing_table_reads_as_empty(folder):
     table = KeyedTable(folder, PAIRS, ["key"])
-    table.upsert(pairs())
     assert not table.exists()
     assert table.read().schema == PAIRS and table.count() == 0
 
 
+def test_a_taken_catalog_name_is_reported_but_does_not_fail_the_write(spark, folder, pairs, caplog):
+    spark.sql("CREATE VIEW default.taken AS SELECT 7 AS mine")
+    table = KeyedTable(folder, PAIRS, ["key"], catalog_name="default.taken")
+    table.upsert(pairs(a=1))
+    assert "the catalog doesn't show it" in caplog.text
+    assert_rows(table.read(), [("a", 1)])
+    assert_rows(spark.table("default.taken"), [(7,)])
+
+
 @pytest.mark.parametrize("method", ["replace", "upsert", "patch"])
 def test_a_write_that_fails_halfway_leaves_the_table_as_it_was(spark, folder, pairs, method):
     table = KeyedTable(folder, PAIRS, ["key"], seed=pairs(a=1))
