@@ -2,8 +2,8 @@
 
 The data is a sparse annual panel with at most one number per country, year and indicator. It
 grows by indicators, while countries and calendar years are few. In a table that is unique by
-``KEY``, a series therefore has one row per year at most, and jobs may rely on that bound. No
-such bound holds for payloads, flat rows or the run log.
+``KEY``, a series therefore has at most one row per year and an indicator one per country-year,
+and jobs may rely on that. No such bound holds for payloads, flat rows or the run log.
 """
 
 from collections.abc import Iterable

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from annuary.model import PAYLOADS, REQUEST, TEXT, schema_of
-from annuary.sources.payloads import transport_failed
+from annuary.sources.payloads import current_envelopes, transport_failed
 from annuary.sources.requests import Endpoints, first_requests, later_pages, still_open, with_urls
 from annuary.sources.transport import ANSWERS, Transport, answer_requests, http_get
 from annuary.storage.filesystem import Location
@@ -42,8 +42,13 @@ class Downloader:
 
         With ``resume``, requests whose current response is sound are not made again.
         """
-        self._fetch(first_requests(catalog), countries, resume)
-        self._fetch(later_pages(catalog, self.read()), countries, resume)
+        first = first_requests(catalog)
+        answers = current_envelopes(self.read().where("feed != 'worldbank' OR request_no = 1"))
+        self._fetch(still_open(first, answers) if resume else first, countries)
+
+        pages = current_envelopes(self.read().where("feed = 'worldbank'"))
+        later = later_pages(catalog, pages)
+        self._fetch(still_open(later, pages) if resume else later, countries)
 
     def read(self) -> DataFrame:
         """Everything that has landed so far."""
@@ -51,11 +56,8 @@ class Downloader:
         reader = self.landing.spark.read.schema(LANDED)
         return reader.parquet(self.landing.path).select(LANDED.names)
 
-    def _fetch(self, requests: DataFrame, countries: DataFrame, resume: bool) -> None:
-        landed = self.read()
-        if resume:
-            requests = still_open(requests, landed)
-        first_id = F.zeroifnull(landed.agg(F.max("payload_id")).scalar()) + 1
+    def _fetch(self, requests: DataFrame, countries: DataFrame) -> None:
+        first_id = F.zeroifnull(self.read().agg(F.max("payload_id")).scalar()) + 1
         stamps = {
             "payload_id": first_id + F.monotonically_increasing_id(),
             "fetched_at": F.current_timestamp(),

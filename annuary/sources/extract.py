@@ -10,7 +10,7 @@ from annuary.model import FEEDS, REQUEST, SOURCES
 from annuary.operators.frames import union_all, union_tagged
 from annuary.session import side_by_side
 from annuary.sources import sdmx, who, worldbank
-from annuary.sources.payloads import keep_current, read_envelopes
+from annuary.sources.payloads import current_envelopes
 from annuary.storage.scratch import Scratch
 
 _ENTRY = ["feed", "indicator"]
@@ -48,7 +48,7 @@ def outcomes(payloads: DataFrame, countries: DataFrame, catalog: DataFrame) -> D
     spark = payloads.sparkSession
     decode = partial(_decode, payloads=payloads, countries=countries, scratch=Scratch(spark))
     decoded = side_by_side(spark, decode, SOURCES).values()
-    strays = keep_current(read_envelopes(payloads.where(~F.col("feed").isin(*FEEDS))))
+    strays = current_envelopes(payloads.where(~F.col("feed").isin(*FEEDS)))
     responses = [strays, *(source.responses for source in decoded)]
     arrived = (
         union_all(frame.select(*REQUEST, "broken") for frame in responses)

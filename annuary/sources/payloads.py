@@ -69,6 +69,11 @@ def read_envelopes(payloads: DataFrame) -> DataFrame:
     return with_columns_once(parsed, envelope).drop("body", "_document")
 
 
+def current_envelopes(payloads: DataFrame) -> DataFrame:
+    """The envelope of each request's current payload. Filters on the request reach the scan."""
+    return keep_current(read_envelopes(payloads))
+
+
 def validate(payloads: DataFrame) -> DataFrame:
     """Judge every distinct payload, superseded ones too.
 

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from annuary.model import FEEDS, REQUEST
 from annuary.operators.frames import with_range
-from annuary.sources.payloads import keep_current, read_envelopes
+from annuary.sources.payloads import current_envelopes
+from annuary.storage.scratch import materialize
 
 TOTAL_CATEGORY = "_T"
 
@@ -75,10 +76,10 @@ def first_requests(catalog: DataFrame) -> DataFrame:
     )
 
 
-def later_pages(catalog: DataFrame, payloads: DataFrame) -> DataFrame:
+def later_pages(catalog: DataFrame, envelopes: DataFrame) -> DataFrame:
     """The requests for page 2 and up that the current, non-empty first pages announce."""
-    first_pages = payloads.where("feed = 'worldbank' AND request_no = 1")
-    announced = keep_current(read_envelopes(first_pages)).where("n_records > 0 AND pages >= 2")
+    first_pages = envelopes.where("feed = 'worldbank' AND request_no = 1")
+    announced = first_pages.where("n_records > 0 AND pages >= 2")
     last_page = F.least("pages", F.lit(_LAST_POSSIBLE_PAGE)).cast("int")
     paged = first_requests(catalog).join(announced.select(*REQUEST, "pages"), REQUEST)
     return with_range(paged, "request_no", F.lit(2), last_page).drop("pages")
@@ -100,11 +101,10 @@ def with_urls(requests: DataFrame, countries: DataFrame, endpoints: Endpoints) -
     return requests.select(*REQUEST, F.printf(pattern, *fields.values()).alias("url"))
 
 
-def still_open(requests: DataFrame, payloads: DataFrame) -> DataFrame:
+def still_open(requests: DataFrame, envelopes: DataFrame) -> DataFrame:
     """The requests whose current payload is ``absent`` or ``broken``, with that ``reason``."""
-    current = keep_current(read_envelopes(payloads)).select(*REQUEST, "broken")
     return (
-        requests.join(current, REQUEST, "left")
+        requests.join(envelopes.select(*REQUEST, "broken"), REQUEST, "left")
         .where("broken IS NOT FALSE")
         .withColumn("reason", F.when(F.col("broken"), "broken").otherwise("absent"))
         .drop("broken")
@@ -113,10 +113,11 @@ def still_open(requests: DataFrame, payloads: DataFrame) -> DataFrame:
 
 def resume_plan(catalog: DataFrame, payloads: DataFrame) -> DataFrame:
     """Every open request, with how often and when it was last tried."""
-    planned = first_requests(catalog).unionByName(later_pages(catalog, payloads))
+    envelopes = materialize(current_envelopes(payloads))
+    planned = first_requests(catalog).unionByName(later_pages(catalog, envelopes))
     attempts = payloads.groupBy(REQUEST).agg(
         F.count_distinct("payload_id").alias("n_attempts"),
         F.max("fetched_at").alias("last_attempt"),
     )
-    open_requests = still_open(planned.select(REQUEST), payloads)
+    open_requests = still_open(planned.select(REQUEST), envelopes)
     return open_requests.join(attempts, REQUEST, "left").fillna({"n_attempts": 0})
