@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from annuary.functions.documents import is_valid, parse_document
 from annuary.model import LONG, TEXT, schema_of
+from annuary.session import settings
 from annuary.storage.table import KeyedTable
 
 DOCUMENTS = schema_of(payload_id=LONG, body=TEXT)
@@ -25,7 +26,10 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def ingest_documents(folder: str, table: KeyedTable) -> None:
     """Upsert the folder's documents into a table of schema ``DOCUMENTS``, by ``payload_id``."""
-    table.patch(read_documents(table.folder.spark, folder))
+    spark = table.folder.spark
+    # By default a file weighs 4 MB at least, which would write one Parquet file per 32 documents.
+    with settings(spark, {"spark.sql.files.openCostInBytes": "64k"}):
+        table.patch(read_documents(spark, folder))
 
 
 def fingerprints(documents: DataFrame) -> DataFrame:
