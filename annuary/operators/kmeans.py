@@ -8,6 +8,7 @@ aggregation over all points that returns a few rows per cluster.
 from collections.abc import Sequence
 
 import numpy as np
+import pyarrow as pa
 from numpy.typing import ArrayLike
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -81,19 +82,18 @@ def _top_up(
     return centres
 
 
-def _squared_distances(coordinates: Sequence[str], centres: np.ndarray) -> Column:
-    return F.array([_squared_distance(coordinates, centre) for centre in centres])
-
-
 def _nearest(coordinates: Sequence[str], centres: np.ndarray) -> Column:
-    options = [
-        F.struct(_squared_distance(coordinates, centre).alias("gap"), F.lit(number).alias("number"))
-        for number, centre in enumerate(centres)
-    ]
-    return F.array_min(F.array(options))["number"]
+    distances = _squared_distances(coordinates, centres)
+    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
 
-def _squared_distance(coordinates: Sequence[str], centre: np.ndarray) -> Column:
-    # As SQL text, since hundreds of Column operations would take longer than the pass itself.
-    terms = (f"pow(`{name}` - {at!r}D, 2)" for name, at in zip(coordinates, centre.tolist()))
-    return F.expr(" + ".join(terms))
+def _squared_distances(coordinates: Sequence[str], centres: np.ndarray) -> Column:
+    # As a built-in expression, each pass's centres would have to be compiled anew, at a higher
+    # cost than handing the points to NumPy.
+    @F.arrow_udf("array<double>")
+    def to_centres(*columns: pa.Array) -> pa.Array:
+        squares = ((np.column_stack(columns)[:, None] - centres) ** 2).sum(axis=2)
+        starts = np.arange(0, squares.size + 1, len(centres), dtype=np.int32)
+        return pa.ListArray.from_arrays(starts, squares.ravel())
+
+    return to_centres(*coordinates)

@@ -155,6 +155,21 @@ def test_clusters_do_not_depend_on_how_the_rows_are_split(spark, small_tables):
     assert_rows(cluster_trajectories(facts.repartition(7), range(2015, 2023), 6), rows_of(whole))
 
 
+@pytest.mark.parametrize("n_shapes", [1, 4, 7])
+def test_similar_shapes_fill_as_many_clusters_as_they_can_whatever_their_unit(spark, n_shapes):
+    rows = [
+        row
+        for power in range(1, n_shapes + 1)
+        for unit in (0.1, 3.0, 7e9)
+        for row in series(str(unit), str(power), [unit * (5 + x**power) for x in range(8)])
+    ]
+    rows += series("A", "flat", [0.1] * 8) + series("A", "gap", [None, *map(float, range(7))])
+    result = cluster_trajectories(frame(spark, rows, OBSERVATIONS), range(2000, 2008), 6)
+    cluster_of = rows_of(result.select("indicator", "cluster_id").distinct())
+    assert len(cluster_of) == n_shapes
+    assert {number for _, number in cluster_of} == set(range(min(n_shapes, 6)))
+
+
 def test_the_nowcast_covers_the_right_series(spark, data_dir, stored):
     expected = [
         (*name, values[2021], values.get(2022))
