@@ -2,10 +2,11 @@
 
 The model works on growth in logarithms, which makes series of any unit comparable. It weighs a
 series' long-run growth, its last three yearly moves, and the growth that all countries of its
-indicator shared in those years, which tells a common shock from a country's own noise.
+indicator shared in those years, which tells a common shock from a country's own noise. How much
+of a shock carries on depends on the momentum that the indicator's moves have shown so far.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from annuary.analytics.series import by_year, known_values
@@ -17,6 +18,8 @@ from annuary.storage.scratch import materialize
 _LAGS = 3
 # Larger yearly moves are mostly unit errors and breaks, which say nothing about the next year.
 _MAX_GROWTH = 0.25
+# Keeps the momentum of an indicator that hardly moves from being a ratio of noise.
+_MIN_VARIANCE = 1e-4
 _RIDGE = 1e-3
 
 
@@ -32,8 +35,7 @@ def nowcast(facts: DataFrame, last_year: int, min_values: int = 5) -> DataFrame:
     model = fit_least_squares(training, features, "next_growth", _RIDGE)
     # Rounding hides the order in which Spark happened to add up the training sums.
     growth = F.round(model.prediction(), 8) if model else F.lit(0.0)
-    bounded = F.greatest(F.least(growth, F.lit(_MAX_GROWTH)), F.lit(-_MAX_GROWTH))
-    predicted = F.coalesce(finite(F.col("value") * F.exp(bounded)), F.col("value"))
+    predicted = F.coalesce(finite(F.col("value") * F.exp(_within(growth, _MAX_GROWTH))), "value")
     actuals = known.where(year == last_year + 1).select(*SERIES, F.col("value").alias("actual"))
     is_covered = (F.col("value") > 0) & (F.col("n_values") >= min_values)
     return (
@@ -54,12 +56,35 @@ def _examples(history: DataFrame) -> tuple[DataFrame, list[str]]:
     shared = F.avg("own").over(Window.partitionBy("indicator", "year"))
 
     so_far = series.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    long_run = F.zeroifnull(F.avg("own").over(so_far))
-    features = {"long_run": long_run} | {
-        f"{kind}_{lag}": F.coalesce(F.lag(kind, lag).over(series), long_run)
+    trend = {
+        "long_run": F.zeroifnull(F.avg("own").over(so_far)),
+        "n_values": F.row_number().over(series),
+        "next_growth": F.lead("own").over(series),
+    }
+    recent = {
+        f"{kind}_{lag}": F.lag(kind, lag).over(series)
         for kind in ("own", "shared")
         for lag in range(_LAGS)
     }
-    labels = {"next_growth": F.lead("own").over(series), "n_values": F.row_number().over(series)}
-    examples = moves.withColumn("shared", shared).withColumns(features | labels)
-    return materialize(examples.drop("own", "shared")), list(features)
+    long_run = F.col("long_run")
+
+    def covariance(lag: int) -> Column:
+        return F.avg(F.col("shared") * F.col(f"shared_{lag}")).over(so_far) - long_run * long_run
+
+    autocorrelation = covariance(1) / (F.greatest(covariance(0), F.lit(0)) + _MIN_VARIANCE)
+    carried_on = {
+        f"carried_{lag}": F.col("momentum") * (F.col(f"shared_{lag}") - long_run)
+        for lag in range(_LAGS)
+    }
+    examples = (
+        moves.withColumn("shared", shared)
+        .withColumns(trend | recent)
+        .withColumn("momentum", _within(F.zeroifnull(autocorrelation), 1.0))
+        .withColumns({name: F.coalesce(name, long_run) for name in recent})
+        .drop("own", "shared")
+    )
+    return materialize(examples).withColumns(carried_on), ["long_run", *recent, *carried_on]
+
+
+def _within(number: Column, limit: float) -> Column:
+    return F.greatest(F.least(number, F.lit(limit)), F.lit(-limit))
