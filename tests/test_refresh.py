@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from annuary import cli
-from annuary.model import LONG_MART, PAYLOADS, SDMX_ROWS, STAGING, wide_schema
+from annuary.model import CATALOG, LONG_MART, PAYLOADS, SDMX_ROWS, STAGING, wide_schema
 from annuary.plans.loads import backfill, load_newest_batch, load_source
 from annuary.plans.marts import build_long_mart, update_long_mart
 from annuary.plans.publish import Publication, read_copies
@@ -135,6 +135,22 @@ def test_each_job_runs_alone_from_the_command_line(spark, folder):
     assert_published()
 
 
+def test_a_resumed_download_with_nothing_open_can_be_extracted_from_the_command_line(spark, folder):
+    payloads, catalog, output = ((folder / name).path for name in ("payloads", "catalog", "output"))
+    frame(spark, RESPONSES, PAYLOADS).write.parquet(payloads, partitionBy="feed")
+    frame(spark, [("population", "who", "MADE_UP", None, None)], CATALOG).write.parquet(catalog)
+    cli.main(["download", "--payloads", payloads, "--catalog", catalog, "--resume"])
+    assert spark.read.schema(PAYLOADS).parquet(payloads).count() == len(RESPONSES)
+    cli.main(["extract", "worldbank", "--payloads", payloads, "--output", output])
+    assert_rows(spark.read.parquet(output), [("Türkiye", 2019, "population", 83.0)])
+
+
+def test_a_refresh_that_could_not_publish_is_refused_before_it_starts(spark, folder):
+    with pytest.raises(SystemExit, match="--export-dir"):
+        cli.main(["refresh", "--warehouse", folder.path, "--payloads", folder.path])
+    assert folder.names() == []
+
+
 def test_a_ready_made_query_runs_from_the_command_line(spark, small_tables, capsys):
     cli.main(["query", "table_counts", small_tables])
     assert "country_year_wide" in capsys.readouterr().out
