@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from annuary.functions.documents import with_content
+from annuary.functions.documents import is_valid, parse_document, part_of
 from annuary.functions.parsing import parse_number
 from annuary.model import REQUEST
-from annuary.sources.payloads import keep_current, read_bodies
+from annuary.sources.payloads import answered_body, keep_current, read_bodies
 
 _RECORDS = "array<map<string, string>>"
 
@@ -44,8 +44,12 @@ def field_profile(payloads: DataFrame) -> DataFrame:
 
 def _records(payloads: DataFrame) -> DataFrame:
     who = read_bodies(payloads.where("feed = 'who'"), f"struct<value: {_RECORDS}>")
-    page_parts = read_bodies(payloads.where("feed = 'worldbank'"), "array<string>")
-    worldbank = with_content(page_parts, F.get("content", 1), _RECORDS)
+    document = F.col("document")
+    worldbank = (
+        payloads.where("feed = 'worldbank'")
+        .withColumn("document", parse_document(answered_body()))
+        .withColumn("records", F.when(is_valid(document), part_of(document, "[1]", _RECORDS)))
+    )
     return who.select("payload_id", F.explode_outer("content.value").alias("record")).union(
-        worldbank.select("payload_id", F.explode_outer("content"))
+        worldbank.select("payload_id", F.explode_outer("records"))
     )

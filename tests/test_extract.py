@@ -1,8 +1,11 @@
 """Decoding provider responses. All bodies, sound or corrupt, are made up for the tests."""
 
+import json
+
 import pytest
 
 from annuary.model import PAYLOADS
+from annuary.quality.fields import field_profile
 from annuary.sources import cubes, sdmx, worldbank
 from annuary.sources.extract import extract
 from annuary.sources.payloads import validate
@@ -188,3 +191,11 @@ def test_validation_tells_the_kinds_of_failure_apart(spark):
     }
     result = validate(frame(spark, [*verdicts, *verdicts], PAYLOADS))
     assert_rows(result, [(*row[:2], *verdict) for row, verdict in verdicts.items()])
+
+
+def test_the_field_profile_counts_real_records_once(spark):
+    sound = payload("worldbank", "x", page_body(1, {"a": "1"}, {"a": None, "A": {"b": 2}}, 7))
+    text_for_records = payload("worldbank", "y", json.dumps([{"pages": 1}, '[{"a": 1}]']))
+    trailing_junk = payload("worldbank", "z", page_body(1, {"a": 1}) + ",1")
+    profile = field_profile(frame(spark, [sound, sound, text_for_records, trailing_junk], PAYLOADS))
+    assert_rows(profile, [("worldbank", "a", 1, 2, 1, 1), ("worldbank", "A", 1, 1, 0, 0)])
