@@ -64,11 +64,11 @@ def _forms_stars(links: DataFrame) -> bool:
 
 def _settle_locally(links: DataFrame) -> DataFrame:
     distinct = links.where(F.col("node") != F.col("root")).distinct()
-    return distinct.mapInArrow(_settle_batches, distinct.schema.toNullable())
+    return distinct.mapInArrow(settle_batches, distinct.schema.toNullable())
 
 
 @portable
-def _settle_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def settle_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace the links of each Arrow batch by stars that connect the same nodes."""
     for batch in batches:
         mentions = pa.concat_arrays(batch.columns)
