@@ -80,7 +80,8 @@ def scan_licenses(
 
     Texts and wordings are compared as their words joined by spaces. Words are runs of anything
     but ASCII punctuation, space and control characters, with A-Z in lower case. A wording that
-    isn't exact may differ by ``error_rate`` edits per character, rounded down.
+    isn't exact may differ by ``error_rate`` edits per character, rounded down. If that
+    allows no edit, it too must stand as whole words.
 
     A place has ``start`` and ``end`` (code points of the original text, end excluded), ``label``,
     ``exact``, ``word`` (the number of its first word, from 0), ``edits`` and ``similarity`` (0 to
@@ -108,11 +109,7 @@ class _Matcher:
         self.notice = notice
         self.wording = b" ".join(_words(notice.wording)).decode()
         self.budget = 0 if notice.exact else int(error_rate * len(self.wording))
-        literal = regex.escape(self.wording)
-        if self.budget:
-            self._pattern = regex.compile(f"(?b)(?:{literal}){{e<={self.budget}}}")
-        else:
-            self._pattern = regex.compile(f"(?<![^ ]){literal}(?![^ ])")
+        self._pattern = regex.compile(f"(?b)(?:{regex.escape(self.wording)}){{e<={self.budget}}}")
 
     def seeds(self) -> list[tuple[str, int]]:
         """Each seed and where in the wording it ends."""
@@ -124,7 +121,8 @@ class _Matcher:
         matches = []
         for start in sorted(starts):
             window = max(start - self.budget, 0), start + len(self.wording) + self.budget
-            if match := self._pattern.search(text, *window):
+            match = self._pattern.search(text, *window)
+            if match and (self.budget or _is_whole_words(text, *match.span())):
                 found = (*match.span(), sum(match.fuzzy_counts))
                 if not matches or found[0] >= matches[-1][1]:
                     matches.append(found)
@@ -160,6 +158,10 @@ def _words(text: str) -> list[bytes]:
     return text.encode().translate(_FOLDING).split()
 
 
+def _is_whole_words(text: str, start: int, end: int) -> bool:
+    return (start == 0 or text[start - 1] == " ") and (end == len(text) or text[end] == " ")
+
+
 def _locate(matches: list[tuple[_Matcher, int, int, int]], original: str) -> Iterator[tuple]:
     """Turn places in the joined words into places in the original text."""
     folded = original.encode().translate(_FOLDING).decode()
