@@ -5,6 +5,8 @@ the n-th dimension. Dimension order and code lists belong to the payload, so the
 in its own row and never shared between payloads. Only the first data set and structure count.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -54,6 +56,20 @@ def read_cubes(payloads: DataFrame) -> DataFrame:
     )
 
 
+def each_observation(describe: Callable[[Column, Column, Column], Column]) -> Column:
+    """An array of what ``describe`` makes of each observation's name, indexes and first element."""
+
+    def unpack(entry: Column) -> Column:
+        return F.struct(
+            entry["key"].alias("name"),
+            F.split(entry["key"], ":").alias("indexes"),
+            F.get(entry["value"], 0).alias("text"),
+        )
+
+    unpacked = F.transform(F.map_entries("observations"), unpack)
+    return F.transform(unpacked, lambda each: describe(each["name"], each["indexes"], each["text"]))
+
+
 def index_in(dimension: Column, indexes: Column) -> Column:
     """The dimension's index among those of an observation; null if absent or not an integer."""
     return parse_integer(F.get(indexes, dimension["position"]))
@@ -77,27 +93,30 @@ def describe_layouts(cubes: DataFrame) -> DataFrame:
 
 
 def flatten(cubes: DataFrame) -> DataFrame:
-    """One row per observation, unfiltered, with all its codes spelt out as ``id=code;...``."""
-    indexes = F.col("indexes")
+    """One row per observation, unfiltered, with all its codes spelt out as ``id=code;...``.
 
-    def code(dimension: Column) -> Column:
-        return code_at(dimension, index_in(dimension, indexes))
+    Codes are looked up before the cube is split into rows, which would each copy the code lists.
+    """
 
-    def assignment(dimension: Column) -> Column:
-        return F.array_join(F.array(dimension["id"], code(dimension)), "=", null_replacement="")
+    def resolve(name: Column, indexes: Column, text: Column) -> Column:
+        def code(dimension: Column) -> Column:
+            return code_at(dimension, index_in(dimension, indexes))
 
-    return (
-        cubes.where(F.array_size("dimensions") > 0)
-        .select("*", F.explode("observations").alias("obs_key", "elements"))
-        .withColumn("indexes", F.split("obs_key", ":"))
-        .select(
-            "payload_id",
-            "obs_key",
+        def assignment(dimension: Column) -> Column:
+            return F.array_join(F.array(dimension["id"], code(dimension)), "=", null_replacement="")
+
+        return F.struct(
+            name.alias("obs_key"),
             code(F.col("area")).alias("area"),
             code(F.col("time")).alias("time_period"),
             F.array_join(F.transform("dimensions", assignment), ";").alias("codes"),
-            parse_number(F.get("elements", 0)).alias("value"),
+            text.alias("value"),
         )
+
+    return (
+        cubes.where(F.array_size("dimensions") > 0)
+        .select("payload_id", F.inline(each_observation(resolve)))
+        .withColumn("value", parse_number(F.col("value")))
     )
 
 

@@ -12,17 +12,24 @@ from pyspark.sql import functions as F
 
 from annuary.functions.parsing import parse_integer, parse_number
 from annuary.model import REQUEST
-from annuary.operators.frames import with_columns_once
 from annuary.operators.joins import join_salted
 from annuary.sources.areas import listed_areas
-from annuary.sources.cubes import BODY_WEIGHT_LABELS, TAX_RATE_LABELS, code_at, index_in, read_cubes
+from annuary.sources.cubes import (
+    BODY_WEIGHT_LABELS,
+    TAX_RATE_LABELS,
+    code_at,
+    each_observation,
+    index_in,
+    read_cubes,
+)
 
 
 def cells(payloads: DataFrame, countries: DataFrame) -> DataFrame:
     """One row per observation of each current cube, and one for a cube that has none.
 
     ``kept`` marks those with a listed country, a period and a first element. ``faulty`` marks
-    those that void their cube. The functions below read the cells twice, so store them first.
+    those that void their cube, and ``unplaceable`` a cube whose observations lack an area or time
+    dimension. The functions below read the cells twice, so store them first.
     """
     feed, kept, text = F.col("feed"), F.col("kept"), F.col("text")
     three_letter_areas = listed_areas(countries).where(F.length("area") == 3)
@@ -42,6 +49,7 @@ def cells(payloads: DataFrame, countries: DataFrame) -> DataFrame:
             *REQUEST,
             "payload_id",
             "broken",
+            "unplaceable",
             "kept",
             ((kept & unreadable) | ((feed == "expenditure") & F.col("garbled"))).alias("faulty"),
             "country",
@@ -56,12 +64,12 @@ def verdicts(decoded_cells: DataFrame) -> DataFrame:
     """One row per cube: ``broken``, ``failed``, ``empty`` or ``usable``, with ``n_kept``."""
     n_kept = F.count_if("kept")
     verdict = (
-        F.when(F.bool_or("broken"), "broken")
+        F.when(F.col("broken"), "broken")
         .when(F.bool_or("faulty"), "failed")
         .when(n_kept == 0, "empty")
         .otherwise("usable")
     )
-    return decoded_cells.groupBy(*REQUEST, "payload_id").agg(
+    return decoded_cells.groupBy(*REQUEST, "payload_id", "broken", "unplaceable").agg(
         verdict.alias("verdict"), n_kept.alias("n_kept")
     )
 
@@ -98,39 +106,39 @@ def cube_outcomes(decoded_cells: DataFrame) -> DataFrame:
 
 
 def _resolve_indexes(cubes: DataFrame) -> DataFrame:
-    """Look up each observation's area, period and label.
+    """Look up each observation's area, period and label, and only then split the cube into rows.
 
     ``garbled`` means that its area or time index isn't an integer. ``placed`` means that it has
     a period and, in a body-weight cube with a label dimension, an integer label index.
     """
     area, time, label = F.col("area"), F.col("time"), F.col("label")
-    area_at, time_at, label_at = F.col("area_at"), F.col("time_at"), F.col("label_at")
-    indexes = F.col("indexes")
-    locatable = F.when(area.isNotNull() & time.isNotNull(), F.col("observations"))
-    unlabelled = (F.col("feed") == "body_weight") & label.isNotNull() & label_at.isNull()
-    has_period = time_at.between(0, F.array_size(time["codes"]) - 1).eqNullSafe(True)
-    indexed = (
-        cubes.select("*", F.explode_outer(locatable).alias("name", "elements"))
-        .withColumn("indexes", F.split("name", ":"))
-        .withColumns(
-            {
-                "area_at": index_in(area, indexes),
-                "time_at": index_in(time, indexes),
-                "label_at": index_in(label, indexes),
-            }
+    roles = {"area_at": area, "time_at": time, "label_at": label}
+
+    def indexed(_: Column, indexes: Column, text: Column) -> Column:
+        places = (index_in(dimension, indexes).alias(name) for name, dimension in roles.items())
+        return F.struct(*places, text.alias("text"))
+
+    def resolved(cell: Column) -> Column:
+        area_at, time_at, label_at = (cell[name] for name in roles)
+        unlabelled = label_at.isNull() & label.isNotNull() & (F.col("feed") == "body_weight")
+        has_period = time_at.between(0, F.array_size(time["codes"]) - 1).eqNullSafe(True)
+        return F.struct(
+            code_at(area, area_at).alias("area"),
+            code_at(time, time_at).alias("period"),
+            code_at(label, label_at).alias("label"),
+            cell["text"].alias("text"),
+            (area_at.isNull() | time_at.isNull()).alias("garbled"),
+            (has_period & ~unlabelled).alias("placed"),
         )
-    )
-    return with_columns_once(
-        indexed,
-        {
-            "area": code_at(area, area_at),
-            "period": code_at(time, time_at),
-            "label": code_at(label, label_at),
-            "text": F.get("elements", 0),
-            "garbled": indexes.isNotNull() & (area_at.isNull() | time_at.isNull()),
-            "placed": has_period & ~unlabelled,
-        },
-    )
+
+    has_axes = area.isNotNull() & time.isNotNull()
+    return cubes.select(
+        *REQUEST,
+        "payload_id",
+        "broken",
+        (~has_axes & (F.size("observations") > 0)).eqNullSafe(True).alias("unplaceable"),
+        F.when(has_axes, F.transform(each_observation(indexed), resolved)).alias("cells"),
+    ).select(*REQUEST, "payload_id", "broken", "unplaceable", F.inline_outer("cells"))
 
 
 def _suffix(feed: Column, label: Column) -> Column:
