@@ -39,10 +39,13 @@ def with_columns_once(frame: DataFrame, columns: Mapping[str, Column]) -> DataFr
 def with_range(frame: DataFrame, name: str, first: Column, last: Column) -> DataFrame:
     """Repeat each row for every integer from ``first`` to ``last``, which must not be smaller.
 
-    The integers are produced block by block, so even a huge range never becomes one array.
+    The integers are produced in blocks that are first dealt to all tasks, so even a huge range
+    never becomes one array or one task's work.
     """
     block = F.col("_block")
     blocks = F.sequence(first.cast("long"), last.cast("long"), F.lit(_RANGE_BLOCK))
     members = F.sequence(block.cast("int"), F.least(block + (_RANGE_BLOCK - 1), last).cast("int"))
-    in_blocks = frame.withColumn("_block", F.explode(blocks))
+    # The count is fixed, as adaptive execution would see only a few small rows and unite them.
+    tasks = frame.sparkSession.sparkContext.defaultParallelism
+    in_blocks = frame.withColumn("_block", F.explode(blocks)).repartition(tasks)
     return in_blocks.withColumn(name, F.explode(members)).drop("_block")

@@ -1,5 +1,6 @@
 """Download a catalogue's requests in parallel and land the responses, unchanged, in a table."""
 
+import logging
 from dataclasses import dataclass
 from functools import partial
 
@@ -8,9 +9,19 @@ from pyspark.sql import functions as F
 
 from annuary.model import PAYLOADS, REQUEST, TEXT, schema_of
 from annuary.sources.payloads import current_envelopes, transport_failed
-from annuary.sources.requests import Endpoints, first_requests, later_pages, still_open, with_urls
+from annuary.sources.requests import (
+    Endpoints,
+    first_requests,
+    impossible_page_counts,
+    later_pages,
+    still_open,
+    with_urls,
+)
 from annuary.sources.transport import ANSWERS, Transport, answer_requests, http_get
 from annuary.storage.filesystem import Location
+from annuary.storage.scratch import Scratch
+
+log = logging.getLogger(__name__)
 
 LANDED = schema_of(*PAYLOADS, url=TEXT, error=TEXT)
 
@@ -46,9 +57,12 @@ class Downloader:
         answers = current_envelopes(self.read().where("feed != 'worldbank' OR request_no = 1"))
         self._fetch(still_open(first, answers) if resume else first, countries)
 
-        pages = current_envelopes(self.read().where("feed = 'worldbank'"))
-        later = later_pages(catalog, pages)
-        self._fetch(still_open(later, pages) if resume else later, countries)
+        with Scratch(self.landing.spark) as scratch:
+            pages = scratch.save(current_envelopes(self.read().where("feed = 'worldbank'")))
+            if miscounted := impossible_page_counts(catalog, pages).count():
+                log.warning("%d downloads stop at a page count that is impossible", miscounted)
+            later = later_pages(catalog, pages)
+            self._fetch(still_open(later, pages) if resume else later, countries)
 
     def read(self) -> DataFrame:
         """Everything that has landed so far."""

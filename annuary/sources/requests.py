@@ -12,7 +12,8 @@ from annuary.storage.scratch import materialize
 
 TOTAL_CATEGORY = "_T"
 
-_LAST_POSSIBLE_PAGE = 2**31 - 1
+# The least page count that ``request_no`` cannot hold.
+_IMPOSSIBLE_PAGES = 2**31
 
 # Each feed's request, in the form that its provider documents.
 _CUBE_FORMAT = "dimensionAtObservation=AllDimensions&format=jsondata"
@@ -77,12 +78,18 @@ def first_requests(catalog: DataFrame) -> DataFrame:
 
 
 def later_pages(catalog: DataFrame, envelopes: DataFrame) -> DataFrame:
-    """The requests for page 2 and up that the current, non-empty first pages announce."""
-    first_pages = envelopes.where("feed = 'worldbank' AND request_no = 1")
-    announced = first_pages.where("n_records > 0 AND pages >= 2")
-    last_page = F.least("pages", F.lit(_LAST_POSSIBLE_PAGE)).cast("int")
-    paged = first_requests(catalog).join(announced.select(*REQUEST, "pages"), REQUEST)
-    return with_range(paged, "request_no", F.lit(2), last_page).drop("pages")
+    """The requests for page 2 and up that the current, non-empty first pages announce.
+
+    There are none for the first pages that :func:`impossible_page_counts` reports.
+    """
+    pages = F.col("pages")
+    paged = _announcements(catalog, envelopes).where((pages >= 2) & (pages < _IMPOSSIBLE_PAGES))
+    return with_range(paged, "request_no", F.lit(2), pages.try_cast("int")).drop("pages")
+
+
+def impossible_page_counts(catalog: DataFrame, envelopes: DataFrame) -> DataFrame:
+    """The first requests whose answer announces more ``pages`` than can be numbered."""
+    return _announcements(catalog, envelopes).where(F.col("pages") >= _IMPOSSIBLE_PAGES)
 
 
 def with_urls(requests: DataFrame, countries: DataFrame, endpoints: Endpoints) -> DataFrame:
@@ -112,12 +119,23 @@ def still_open(requests: DataFrame, envelopes: DataFrame) -> DataFrame:
 
 
 def resume_plan(catalog: DataFrame, payloads: DataFrame) -> DataFrame:
-    """Every open request, with how often and when it was last tried."""
+    """Every open request, with how often and when it was last tried.
+
+    A first page whose count of pages is junk is open too, as ``impossible_page_count``.
+    """
     envelopes = materialize(current_envelopes(payloads))
     planned = first_requests(catalog).unionByName(later_pages(catalog, envelopes))
     attempts = payloads.groupBy(REQUEST).agg(
         F.count_distinct("payload_id").alias("n_attempts"),
         F.max("fetched_at").alias("last_attempt"),
     )
-    open_requests = still_open(planned.select(REQUEST), envelopes)
+    miscounted = impossible_page_counts(catalog, envelopes)
+    open_requests = still_open(planned.select(REQUEST), envelopes).unionByName(
+        miscounted.select(*REQUEST, F.lit("impossible_page_count").alias("reason"))
+    )
     return open_requests.join(attempts, REQUEST, "left").fillna({"n_attempts": 0})
+
+
+def _announcements(catalog: DataFrame, envelopes: DataFrame) -> DataFrame:
+    first_pages = envelopes.where("feed = 'worldbank' AND request_no = 1 AND n_records > 0")
+    return first_requests(catalog).join(first_pages.select(*REQUEST, "pages"), REQUEST)
