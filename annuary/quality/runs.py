@@ -15,7 +15,8 @@ FIRST_STEP = EXTRACT_STEPS[0]
 LAST_BUILD_STEP = "integration_wide_sql"
 PUBLISH_STEP = "publish_spark"
 
-_EXCEPTION_LINE = r"(?m)^((?:\w+\.)*[A-Z]\w*)(?::|$)"
+_AFTER_FRAMES = r'(?ms)^(?:Traceback \(most recent call last\)|  File ").*?\n([^\s:]+)'
+_LEADING_EXCEPTION = r"^([\w.]*(?:Error|Exception))\b"
 
 
 def step_state() -> Column:
@@ -107,10 +108,13 @@ def volume_alerts(run_log: DataFrame, factor: int = 2) -> DataFrame:
 def error_summary(run_log: DataFrame) -> DataFrame:
     """Failed steps by ``error_type``: how often, in how many schedules, and from when to when.
 
-    The type is the last exception class that starts a line of the trace, or else ``unknown``.
+    The type begins the first unindented line after the last traceback's frames, so neither a
+    chained cause nor a later line of the message passes for it. A message without frames may
+    begin with its type. Otherwise the type is ``unknown``.
     """
-    named = F.regexp_extract_all("error_msg", F.lit(_EXCEPTION_LINE))
-    error_type = F.coalesce(F.try_element_at(named, F.lit(-1)), F.lit("unknown"))
+    raised = F.regexp_extract_all("error_msg", F.lit(_AFTER_FRAMES))
+    leading = F.regexp_substr("error_msg", F.lit(_LEADING_EXCEPTION))
+    error_type = F.coalesce(F.try_element_at(raised, F.lit(-1)), leading, F.lit("unknown"))
     return (
         run_log.where("status = 'ERROR'")
         .groupBy("step", error_type.alias("error_type"))

@@ -11,7 +11,7 @@ from annuary.operators.frames import union_all, union_tagged
 from annuary.session import side_by_side
 from annuary.sources import sdmx, who, worldbank
 from annuary.sources.payloads import current_envelopes
-from annuary.storage.scratch import Scratch
+from annuary.storage.scratch import Scratch, materialize
 
 _ENTRY = ["feed", "indicator"]
 
@@ -37,6 +37,14 @@ def extract(
     return decoded.rows.select("country", "year", name, "value")
 
 
+def extract_counted(
+    source: str, payloads: DataFrame, countries: DataFrame, scratch: Scratch
+) -> tuple[DataFrame, int]:
+    """A source's observations and their number. Using them parses no response a second time."""
+    rows = extract(source, payloads, countries, scratch)
+    return scratch.save_counted(rows) if source == "who" else (rows, rows.count())
+
+
 def extract_all(payloads: DataFrame, countries: DataFrame) -> DataFrame:
     """The observations of every source together, each with its ``source``."""
     of_source = partial(extract, payloads=payloads, countries=countries)
@@ -83,27 +91,40 @@ def outcomes(payloads: DataFrame, countries: DataFrame, catalog: DataFrame) -> D
 def failures(payloads: DataFrame, countries: DataFrame) -> DataFrame:
     """The requests that made a decoder give up a response, an indicator or a cube.
 
-    ``cause`` is ``broken_response``, ``missing_page``, ``failed_page`` or ``faulty_cube``.
+    ``cause`` is one of:
+
+    - ``broken_response``: no answer, an HTTP error or invalid JSON.
+    - ``missing_field``: who records of which none has an area, or a year, or a value.
+    - ``missing_page``: a page that was announced and never arrived.
+    - ``missing_page_count``: a page with records that doesn't say how many pages there are.
+    - ``missing_dimension``: a cube with observations but no area or time dimension.
+    - ``faulty_cube``: a cube with an unreadable period, value or index.
     """
-    lost_responses = (
-        who.responses(payloads).where("broken").withColumn("cause", F.lit("broken_response"))
-    )
-    page_cause = F.when(F.col("state") == "waiting", "missing_page").otherwise("failed_page")
-    lost_downloads = (
-        worldbank.stopping_points(worldbank.pages(payloads))
-        .where("state != 'complete'")
-        .withColumns(
-            {"feed": F.lit("worldbank"), "request_no": F.col("stop_page"), "cause": page_cause}
-        )
+    broken = F.when(F.col("broken"), "broken_response")
+    pages = materialize(current_envelopes(payloads.where("feed = 'worldbank'")))
+    stops = (
+        worldbank.stopping_points(pages)
+        .withColumns({"feed": F.lit("worldbank"), "request_no": F.col("stop_page")})
+        .join(pages, REQUEST, "left")
     )
-    cube_cause = F.when(F.col("verdict") == "broken", "broken_response").otherwise("faulty_cube")
-    lost_cubes = (
-        sdmx.verdicts(sdmx.cells(payloads, countries))
-        .where("verdict IN ('broken', 'failed')")
-        .withColumn("cause", cube_cause)
+    state = F.col("state")
+    judged = (
+        (who.responses(payloads), broken.when(who.lacks_a_field(), "missing_field")),
+        (
+            stops,
+            broken.when(state == "waiting", "missing_page").when(
+                state == "failed", "missing_page_count"
+            ),
+        ),
+        (
+            sdmx.verdicts(sdmx.cells(payloads, countries)),
+            broken.when(F.col("unplaceable"), "missing_dimension").when(
+                F.col("verdict") == "failed", "faulty_cube"
+            ),
+        ),
     )
-    losses = (lost_responses, lost_downloads, lost_cubes)
-    return union_all(lost.select(*REQUEST, "cause") for lost in losses)
+    causes = union_all(rows.select(*REQUEST, cause.alias("cause")) for rows, cause in judged)
+    return causes.dropna(subset=["cause"])
 
 
 def _decode(source: str, payloads: DataFrame, countries: DataFrame, scratch: Scratch) -> _Decoded:

@@ -1,22 +1,9 @@
 -- The usable records of all who payloads, superseded ones too.
--- uses: responses
-WITH records AS (
-    SELECT payload_id, indicator, fetched_at, is_current, unnest(records) AS record
-    FROM responses WHERE feed = 'who'
-), picked AS (
-    SELECT * EXCLUDE (record),
-           CASE WHEN bool_or(json_exists(record, '$.SpatialDim')) OVER payload
-                THEN record ->> '$.SpatialDim' ELSE record ->> '$.SpatialDimKey' END AS area,
-           CASE WHEN bool_or(json_exists(record, '$.TimeDim')) OVER payload
-                THEN record ->> '$.TimeDim' ELSE record ->> '$.TimeDimKey' END AS raw_year,
-           CASE WHEN bool_or(json_exists(record, '$.NumericValue')) OVER payload
-                THEN record ->> '$.NumericValue' ELSE record ->> '$.Value' END AS raw_value
-    FROM records
-    WINDOW payload AS (PARTITION BY payload_id)
-), parsed AS (
+-- uses: who_fields
+WITH parsed AS (
     SELECT *, [TRY_CAST(regexp_extract(t, {number}) AS DOUBLE)
                FOR t IN [raw_year, raw_value]] AS numbers
-    FROM picked JOIN countries ON area = iso3
+    FROM who_fields JOIN countries ON area = iso3
 )
 SELECT payload_id, fetched_at, is_current, country_name AS country,
        TRY_CAST(numbers[1] AS INTEGER) AS year, indicator, numbers[2] AS value

@@ -1,5 +1,8 @@
 """Decode WHO Global Health Observatory responses: ``{"value": [record, ...]}``."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -46,6 +49,12 @@ def responses(payloads: DataFrame) -> DataFrame:
     return keep_current(decode(payloads))
 
 
+def lacks_a_field() -> Column:
+    """Whether a decoded response has records, but an area, a year or a value in none of them."""
+    absent = (F.forall(F.col("records")[part], F.isnull) for part in FIELDS)
+    return (F.array_size("records") > 0) & reduce(or_, absent)
+
+
 def observations(decoded: DataFrame, countries: DataFrame) -> DataFrame:
     """One row per record that has a listed country, a year and a number, repeats included."""
     records = decoded.select("*", F.inline_outer("records")).drop("records")
