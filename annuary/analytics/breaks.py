@@ -1,11 +1,11 @@
 """Find lasting level shifts that come from a change of source or method, not from real change.
 
-A series is first freed of its median yearly step. A year is a break if the next few values, from
-that year on, all lie clear of the same number before it. A spike, a gradual change or a steady
-trend doesn't achieve that.
+Real change is gradual, or it passes. So a break is a single step that stands out from the trend on
+both sides of it, and that the neighbouring years don't take back. Positive series are judged in
+logarithms, where steady growth by a percentage is a straight line.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from annuary.analytics.series import by_year, known_values
@@ -15,36 +15,35 @@ from annuary.model import KEY, SERIES
 _MAD_TO_SIGMA = 1.4826
 # Rounded or very smooth series show almost no noise; this share of the level stands in for it.
 _MIN_RELATIVE_NOISE = 0.01
-_MIN_COUNTRIES_FOR_METHOD_CHANGE = 3
 
 
 def level_shifts(
-    facts: DataFrame, persistence: int = 3, min_score: float = 5.0, supported_score: float = 2.0
+    facts: DataFrame,
+    persistence: int = 3,
+    horizon: int = 5,
+    min_score: float = 6.0,
+    supported_score: float = 3.0,
 ) -> DataFrame:
     """One row per break, with its ``shift`` net of the trend, its ``score`` and its ``cause``.
 
-    ``score`` is the clearance between ``persistence`` values on either side, in units of the
-    series' yearly noise. The lower ``supported_score`` is enough for a ``source_change``, and for
-    a ``method_change``, which shows in several countries and at least half of those that report
-    the indicator that year. Any other break needs ``min_score`` and is a ``country_revision``.
+    ``score`` is how far the step exceeds the trend on either side, in units of the series' yearly
+    noise. At least a third of the step must hold through ``horizon`` further values each way.
+
+    Where the source switches, ``supported_score`` is enough for a ``source_change``. Any other
+    step needs ``min_score`` and ``persistence`` values on both sides, and is then a
+    ``suspected_method_change``: the numbers alone cannot prove one. ``n_countries_breaking`` is
+    only context, since a crisis moves many countries too. A break is ``provisional`` while the
+    series is too short on either side to show that it lasts.
     """
-    known = known_values(facts)
-    switched = F.col("source_before") != F.col("source_after")
-    indicator_year = ["indicator", "year"]
-    n_breaking = F.col("n_countries_breaking")
-    is_widespread = n_breaking >= F.greatest(
-        F.col("n_reporting") / 2, F.lit(_MIN_COUNTRIES_FOR_METHOD_CHANGE)
-    )
-    cause = (
-        F.when(switched, "source_change")
-        .when(is_widespread, "method_change")
-        .when(F.col("score") >= min_score, "country_revision")
+    switched, score = F.col("source_before") != F.col("source_after"), F.col("score")
+    n_before, n_after = F.size("earlier") + 1, F.size("later") + 1
+    is_framed = F.least(n_before, n_after) >= persistence
+    cause = F.when(switched & (score >= supported_score), "source_change").when(
+        is_framed & (score >= min_score), "suspected_method_change"
     )
     return (
-        _scored_years(known, persistence)
-        .where(F.col("score") >= supported_score)
-        .withColumn("n_countries_breaking", F.count("*").over(Window.partitionBy(indicator_year)))
-        .join(known.groupBy(indicator_year).agg(F.count("*").alias("n_reporting")), indicator_year)
+        _scored(_steps(known_values(facts), horizon))
+        .where(cause.isNotNull())
         .select(
             *KEY,
             "previous_year",
@@ -54,41 +53,73 @@ def level_shifts(
             "score",
             "source_before",
             "source_after",
-            n_breaking,
             cause.alias("cause"),
+            ((n_before < persistence) | (n_after <= horizon)).alias("provisional"),
+        )
+        .withColumn(
+            "n_countries_breaking", F.count("*").over(Window.partitionBy("indicator", "year"))
         )
-        .dropna(subset=["cause"])
     )
 
 
-def _scored_years(known: DataFrame, persistence: int) -> DataFrame:
-    """Every year that has enough values on both sides, scored as a possible break."""
-    series, whole_series = by_year(), Window.partitionBy(SERIES)
-    before, after = series.rowsBetween(-persistence, -1), series.rowsBetween(0, persistence - 1)
-    value, value_before = F.col("value"), F.col("value_before")
-    step, drift = F.col("step"), F.col("drift")
-    years_passed = F.col("year").cast("long") - F.col("previous_year")
-    level = value - drift * F.col("year")
-    clearance = F.greatest(
-        F.min(level).over(after) - F.max(level).over(before),
-        F.min(level).over(before) - F.max(level).over(after),
-    )
-    noise = F.greatest(
-        F.median(F.abs(step - drift)).over(whole_series) * _MAD_TO_SIGMA,
-        F.greatest(F.abs(value), F.abs(value_before)) * _MIN_RELATIVE_NOISE,
-    )
-    neighbours = {
+def _steps(known: DataFrame, horizon: int) -> DataFrame:
+    """Each ``step`` from one value to the next, with the ``earlier`` and ``later``, nearest first."""
+    series, value = by_year(), F.col("value")
+    level = F.when(F.col("in_logs"), F.log(value)).otherwise(value)
+    years = F.col("year").cast("long") - F.lag("year").over(series)
+    rate = (level - F.lag(level).over(series)) / years
+    before = {
         "previous_year": F.lag("year").over(series),
         "value_before": F.lag("value").over(series),
         "source_before": F.lag("source").over(series),
-        "n_around": F.count("*").over(series.rowsBetween(-persistence, persistence - 1)),
+        "step": F.struct(rate.alias("rate"), years.alias("years")),
+    }
+    neighbours = {
+        "earlier": F.reverse(F.collect_list("step").over(series.rowsBetween(-horizon, -1))),
+        "later": F.collect_list("step").over(series.rowsBetween(1, horizon)),
     }
     return (
-        known.withColumns(neighbours)
-        .withColumn("step", (value - value_before) / years_passed)
-        .withColumn("drift", F.median("step").over(whole_series))
-        .withColumn("shift", (step - drift) * years_passed)
-        .withColumn("score", F.try_divide(clearance, noise))
-        .where(F.col("n_around") == 2 * persistence)
+        known.withColumn("in_logs", F.min(value).over(Window.partitionBy(SERIES)) > 0)
+        .withColumns(before)
+        .dropna(subset=["previous_year"])
+        .withColumns(neighbours)
         .withColumnsRenamed({"value": "value_after", "source": "source_after"})
     )
+
+
+def _scored(steps: DataFrame) -> DataFrame:
+    rate, years, trend, jump = map(F.col, ("step.rate", "step.years", "trend", "jump"))
+    before, after, in_logs = map(F.col, ("value_before", "value_after", "in_logs"))
+    scale = F.when(in_logs, 1.0).otherwise(F.greatest(F.abs(before), F.abs(after)))
+    noise = F.greatest(
+        F.median(F.abs(rate - trend)).over(Window.partitionBy(SERIES)) * _MAD_TO_SIGMA,
+        scale * _MIN_RELATIVE_NOISE,
+    )
+    sides = F.col("earlier"), F.col("later")
+    excess = F.least(*(F.signum(jump) * (rate - _median(side["rate"])) * years for side in sides))
+    # Noise adds up over the years that a gap hides.
+    score = F.try_divide(excess, F.col("noise") * F.sqrt(years))
+    return (
+        steps.withColumn("trend", F.zeroifnull(_median(F.concat("earlier.rate", "later.rate"))))
+        .withColumns({"jump": (rate - trend) * years, "noise": noise})
+        .where(F.least(*map(_held, sides)) > F.abs(jump) / 3)
+        .withColumn("score", score)
+        .withColumn("shift", F.when(in_logs, after * (1 - F.exp(-jump))).otherwise(jump))
+    )
+
+
+def _held(side: Column) -> Column:
+    """The least that is left of the jump as the steps on one side take some of it back."""
+    trend, jump = F.col("trend"), F.col("jump")
+
+    def advance(so_far: Column, step: Column) -> Column:
+        left = so_far["left"] + F.signum(jump) * (step["rate"] - trend) * step["years"]
+        return F.struct(left.alias("left"), F.least(so_far["least"], left).alias("least"))
+
+    whole = F.struct(F.abs(jump).alias("left"), F.abs(jump).alias("least"))
+    return F.aggregate(side, whole, advance)["least"]
+
+
+def _median(numbers: Column) -> Column:
+    ordered, size = F.sort_array(numbers), F.size(numbers)
+    return (F.get(ordered, F.shiftright(size - 1, 1)) + F.get(ordered, F.shiftright(size, 1))) / 2

@@ -10,35 +10,22 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from annuary.analytics.series import known_values
-from annuary.model import DOUBLE, KEY, OBSERVATIONS, SERIES, schema_of
-from annuary.operators.joins import join_salted
+from annuary.model import DOUBLE, OBSERVATIONS, schema_of
 from annuary.session import portable
-from annuary.storage.scratch import materialize
 
 FITTED = schema_of(*OBSERVATIONS, fitted=DOUBLE)
 
 
-def fit_effects(facts: DataFrame, sweeps: int = 10, max_task_rows: int = 100_000) -> DataFrame:
+def fit_effects(facts: DataFrame, sweeps: int = 10) -> DataFrame:
     """``value`` and ``fitted`` for every combination of an indicator's countries and years.
 
-    An indicator with up to ``max_task_rows`` values is fitted inside one task, so all sweeps
-    cost one shuffle. A larger one gets the same fit from distributed aggregations.
+    The facts grow by indicators, and each has at most one value per country-year. So indicators
+    are dealt to the tasks and fitted there, and all sweeps together cost one shuffle.
     """
     known = known_values(facts).select(OBSERVATIONS.names)
-    large = known.groupBy("indicator").count().where(F.col("count") > max_task_rows)
-    if large.isEmpty():
-        return _fit_in_tasks(known, sweeps)
-    large = materialize(large)
-    return _fit_in_tasks(known.join(large, "indicator", "left_anti"), sweeps).unionByName(
-        _fit_across_tasks(known.join(large, "indicator", "left_semi"), sweeps)
-    )
-
-
-def _fit_in_tasks(known: DataFrame, sweeps: int) -> DataFrame:
     by_indicator = known.repartition("indicator").sortWithinPartitions("indicator")
     return by_indicator.mapInArrow(partial(_fit_batches, sweeps), FITTED)
 
@@ -91,37 +78,3 @@ def _fit_indicators(rows: pa.RecordBatch, sweeps: int) -> pa.RecordBatch:
             "fitted": level[cell_country] + effect[cell_year],
         }
     )
-
-
-def _fit_across_tasks(known: DataFrame, sweeps: int) -> DataFrame:
-    """Hold each series, and each indicator's effects, as a map by year, and sweep with joins."""
-
-    def by_year(column: str) -> Column:
-        return F.map_from_entries(F.collect_list(F.struct("year", column)))
-
-    series = materialize(known.groupBy(SERIES).agg(by_year("value").alias("values")))
-    less_effects = F.transform_values("values", lambda year, value: value - F.col("effects")[year])
-    total = F.aggregate(F.map_values(less_effects), F.lit(0.0), lambda so_far, term: so_far + term)
-    level = total / F.size("values")
-
-    def with_effects(rows: DataFrame, effects: DataFrame) -> DataFrame:
-        maps = materialize(effects.groupBy("indicator").agg(by_year("effect").alias("effects")))
-        return join_salted(rows, maps, ["indicator"], spread_by="country")
-
-    effects = known.groupBy("indicator", "year").agg(F.lit(0.0).alias("effect"))
-    for _ in range(sweeps):
-        levels = with_effects(series, effects).select(*SERIES, "values", level.alias("level"))
-        effects = (
-            levels.select("indicator", "level", F.explode("values").alias("year", "value"))
-            .groupBy("indicator", "year")
-            .agg(F.avg(F.col("value") - F.col("level")).alias("effect"))
-        )
-    return (
-        with_effects(levels, effects)
-        .select("*", F.explode("effects").alias("year", "effect"))
-        .select(
-            *KEY,
-            F.col("values")[F.col("year")].alias("value"),
-            (F.col("level") + F.col("effect")).alias("fitted"),
-        )
-    )

@@ -6,7 +6,7 @@ indicator shared in those years, which tells a common shock from a country's own
 of a shock carries on depends on the momentum that the indicator's moves have shown so far.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from annuary.analytics.series import by_year, known_values
@@ -16,8 +16,9 @@ from annuary.operators.regression import fit_least_squares
 from annuary.storage.scratch import materialize
 
 _LAGS = 3
-# Larger yearly moves are mostly unit errors and breaks, which say nothing about the next year.
-_MAX_GROWTH = 0.25
+# Huge yearly moves are mostly unit errors and breaks. A move of this size gets a quarter of the
+# trust that a tiny one gets, and trust fades smoothly from there without ever reaching zero.
+_DOUBTFUL_MOVE = 0.25
 # Keeps the momentum of an indicator that hardly moves from being a ratio of noise.
 _MIN_VARIANCE = 1e-4
 _RIDGE = 1e-3
@@ -32,10 +33,10 @@ def nowcast(facts: DataFrame, last_year: int, min_values: int = 5) -> DataFrame:
     known, year = known_values(facts), F.col("year")
     examples, features = _examples(known.where(year <= last_year))
     training = examples.dropna(subset=["next_growth"])
-    model = fit_least_squares(training, features, "next_growth", _RIDGE)
+    model = fit_least_squares(training, features, "next_growth", _RIDGE, importance="next_trust")
     # Rounding hides the order in which Spark happened to add up the training sums.
     growth = F.round(model.prediction(), 8) if model else F.lit(0.0)
-    predicted = F.coalesce(finite(F.col("value") * F.exp(_within(growth, _MAX_GROWTH))), "value")
+    predicted = F.coalesce(finite(F.col("value") * F.exp(growth)), "value")
     actuals = known.where(year == last_year + 1).select(*SERIES, F.col("value").alias("actual"))
     is_covered = (F.col("value") > 0) & (F.col("n_values") >= min_values)
     return (
@@ -50,20 +51,30 @@ def _examples(history: DataFrame) -> tuple[DataFrame, list[str]]:
     series = by_year()
     log_value = F.when(F.col("value") > 0, F.log("value"))
     move = log_value - F.lag(log_value).over(series)
-    is_usable = (F.lag("year").over(series) + 1 == F.col("year")) & (F.abs(move) < _MAX_GROWTH)
-    moves = history.select(*SERIES, "year", "value", F.when(is_usable, move).alias("own"))
+    is_yearly = F.lag("year").over(series) + 1 == F.col("year")
+    own, trust = F.col("own"), F.col("trust")
+    moves = history.select(*SERIES, "year", "value", F.when(is_yearly, move).alias("own"))
+    moves = moves.withColumn("trust", F.pow(1 + F.pow(own / _DOUBTFUL_MOVE, 2), -2))
+
+    def trusted_mean(window: WindowSpec) -> Column:
+        """With less than one move's worth of trust, the mean is drawn towards no growth."""
+        total_trust = F.greatest(F.sum(trust).over(window), F.lit(1.0))
+        return F.sum(trust * own).over(window) / total_trust
+
     # One row per country at most, as the facts are unique by key.
-    shared = F.avg("own").over(Window.partitionBy("indicator", "year"))
+    shared = trusted_mean(Window.partitionBy("indicator", "year"))
 
     so_far = series.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     trend = {
-        "long_run": F.zeroifnull(F.avg("own").over(so_far)),
+        "long_run": F.zeroifnull(trusted_mean(so_far)),
         "n_values": F.row_number().over(series),
-        "next_growth": F.lead("own").over(series),
+        "next_growth": F.lead(own).over(series),
+        "next_trust": F.lead(trust).over(series),
     }
+    believed = {"own": trust * own + (1 - trust) * F.col("shared"), "shared": F.col("shared")}
     recent = {
-        f"{kind}_{lag}": F.lag(kind, lag).over(series)
-        for kind in ("own", "shared")
+        f"{kind}_{lag}": F.lag(growth, lag).over(series)
+        for kind, growth in believed.items()
         for lag in range(_LAGS)
     }
     long_run = F.col("long_run")
@@ -81,7 +92,7 @@ def _examples(history: DataFrame) -> tuple[DataFrame, list[str]]:
         .withColumns(trend | recent)
         .withColumn("momentum", _within(F.zeroifnull(autocorrelation), 1.0))
         .withColumns({name: F.coalesce(name, long_run) for name in recent})
-        .drop("own", "shared")
+        .drop("own", "shared", "trust")
     )
     return materialize(examples).withColumns(carried_on), ["long_run", *recent, *carried_on]
 

@@ -5,10 +5,10 @@ clusters. Here every draw is decided by a hash of the point. Each of Lloyd's pas
 aggregation over all points that returns a few rows per cluster.
 """
 
+import json
 from collections.abc import Sequence
 
 import numpy as np
-import pyarrow as pa
 from numpy.typing import ArrayLike
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -88,12 +88,10 @@ def _nearest(coordinates: Sequence[str], centres: np.ndarray) -> Column:
 
 
 def _squared_distances(coordinates: Sequence[str], centres: np.ndarray) -> Column:
-    # As a built-in expression, each pass's centres would have to be compiled anew, at a higher
-    # cost than handing the points to NumPy.
-    @F.arrow_udf("array<double>")
-    def to_centres(*columns: pa.Array) -> pa.Array:
-        squares = ((np.column_stack(columns)[:, None] - centres) ** 2).sum(axis=2)
-        starts = np.arange(0, squares.size + 1, len(centres), dtype=np.int32)
-        return pa.ListArray.from_arrays(starts, squares.ravel())
-
-    return to_centres(*coordinates)
+    def to_centre(centre: Column) -> Column:
+        gaps = [F.col(name) - centre[axis] for axis, name in enumerate(coordinates)]
+        return sum(gap * gap for gap in gaps)
+
+    # As one constant array the centres are data, so every pass reuses the same compiled code.
+    constant = F.from_json(F.lit(json.dumps(centres.tolist())), "array<array<double>>")
+    return F.transform(constant, to_centre)

@@ -27,15 +27,21 @@ class LinearModel:
 
 
 def fit_least_squares(
-    rows: DataFrame, features: Sequence[str], target: str, ridge: float = 0.0
+    rows: DataFrame,
+    features: Sequence[str],
+    target: str,
+    ridge: float = 0.0,
+    importance: str | None = None,
 ) -> LinearModel | None:
     """Fit with an intercept, in two passes over rows without nulls. None if no fit is unique.
 
     ``ridge`` penalises the standardised weights, which makes every fit to some rows unique.
+    ``importance`` names a positive column that says how much each row counts.
     """
+    share = F.col(importance) if importance else F.lit(1.0)
     columns = [F.col(name) for name in (*features, target)]
     first_pass = rows.agg(
-        F.array([F.avg(column) for column in columns]),
+        F.array([F.sum(share * column) / F.sum(share) for column in columns]),
         F.array([F.min(column) < F.max(column) for column in columns]),
     )
     means, varies = first_pass.first()
@@ -45,7 +51,8 @@ def fit_least_squares(
     centred = [column - mean for column, mean in zip(columns, means)]
     upper = np.triu_indices(len(columns))
     scatter = np.zeros((len(columns), len(columns)))
-    scatter[upper] = rows.agg(*(F.sum(centred[i] * centred[j]) for i, j in zip(*upper))).first()
+    products = (F.sum(share * centred[i] * centred[j]) for i, j in zip(*upper))
+    scatter[upper] = rows.agg(*products).first()
     # A constant column centres to rounding noise, which must not pass for variation.
     scatter = (scatter + np.triu(scatter, 1).T) * np.outer(varies, varies)
 

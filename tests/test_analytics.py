@@ -67,7 +67,7 @@ def test_effects_in_the_stored_mart(spark, data_dir, stored):
     assert_rows(queries.country_year_effects(spark, data_dir), expected)
 
 
-def test_effects_are_the_same_within_a_task_across_batches_and_across_tasks(spark):
+def test_effects_are_the_same_when_an_indicator_spans_several_batches(spark):
     dice = Random(1)
     rows = [
         (f"C{country}", year, indicator, dice.choice([None, dice.uniform(-9, 9), 1.0]))
@@ -76,7 +76,7 @@ def test_effects_are_the_same_within_a_task_across_batches_and_across_tasks(spar
         for year in range(2000, 2000 + size)
     ]
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 2}):
-        fitted = fit_effects(frame(spark, rows, OBSERVATIONS), max_task_rows=20)
+        fitted = fit_effects(frame(spark, rows, OBSERVATIONS))
         assert_rows(fitted, brute_force.effects(series_of(rows)))
 
 
@@ -218,7 +218,7 @@ def test_planted_breaks_are_found_and_explained_while_decoys_are_not(spark):
         *course("A", "new source", step(-8), switches=True),
         *(row for country in "ABC" for row in course(country, "new method", step(30))),
         *course("D", "new method", step(0)),
-        *course("E", "new method", step(6)),
+        *course("E", "new method", step(4)),
         *course("E", "too slight alone", step(4)),
         *course("A", "revised", step(30)),
         *course("A", "seamless switch", step(0), switches=True),
@@ -232,9 +232,38 @@ def test_planted_breaks_are_found_and_explained_while_decoys_are_not(spark):
         found.select("country", "indicator", "year", "cause", F.round("shift", -1)),
         [
             ("A", "new source", 2010, "source_change", -10),
-            *((country, "new method", 2010, "method_change", 30) for country in "ABC"),
-            ("E", "new method", 2010, "method_change", 10),
-            ("A", "revised", 2010, "country_revision", 30),
+            *((each, "new method", 2010, "suspected_method_change", 30) for each in "ABC"),
+            ("A", "revised", 2010, "suspected_method_change", 30),
+        ],
+    )
+
+
+def test_growth_and_passing_dips_are_no_breaks_but_a_jump_at_a_switch_is(spark):
+    def course(indicator, rate, factor=lambda year: 1, switch=9999, countries="A"):
+        return [
+            (country, year, indicator, factor(year) * rate ** (year - 1960), source)
+            for country in countries
+            for year in range(1960, 2025)
+            for source in ["sdmx" if year >= switch else "who"]
+        ]
+
+    def jump_in(first):
+        return course(f"switch {first}", 1.08, lambda year: 1.3 if year >= first else 1, first)
+
+    slow_recovery = {2008: 0.7, 2009: 0.8, 2010: 0.9}
+    rows = [
+        *(row for rate in (1.05, 1.1, 1.15) for row in course(str(rate), rate, countries="ABCDE")),
+        *course("dip", 1.03, lambda year: 0.7 if 2008 <= year <= 2010 else 1, countries="ABCDE"),
+        *course("slow recovery", 1.03, lambda year: slow_recovery.get(year, 1), countries="ABCDE"),
+        *(row for year in (1961, 1966, 2023, 2024) for row in jump_in(year)),
+    ]
+    found = level_shifts(frame(spark, rows, schema_of(*OBSERVATIONS, source=TEXT)))
+    share = F.col("shift") / F.col("value_after")
+    assert_rows(
+        found.select("indicator", "year", "cause", "provisional", share),
+        [
+            (f"switch {year}", year, "source_change", year != 1966, 0.3 / 1.3)
+            for year in (1961, 1966, 2023, 2024)
         ],
     )
 
