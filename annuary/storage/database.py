@@ -82,43 +82,42 @@ class Database:
         columns: Sequence[str],
         split_by: str | None = None,
     ) -> DataFrame:
-        """Fetch only the given columns, in parallel ranges of the integer column ``split_by``.
+        """Fetch only the given columns, in parallel ranges of the integer column ``split_by``."""
+        if split_by is None:
+            return self._scan(spark, schema, table).select(*columns)
+        return self.read_counted(spark, schema, table, columns, split_by)[0]
+
+    def read_counted(
+        self, spark: SparkSession, schema: str, table: str, columns: Sequence[str], split_by: str
+    ) -> tuple[DataFrame, int]:
+        """Like :meth:`read`, together with the database's own count of the rows.
 
         The outer ranges are open-ended, so every row is read exactly once.
         """
-
-        def scan(**options: object) -> DataFrame:
-            name = _qualified(schema, table)
-            reader = spark.read.format("jdbc").options(**self._options(spark), fetchsize=FETCH_SIZE)
-            return reader.load(dbtable=name, **options).select(*columns)
-
-        if split_by is None:
-            return scan()
         with self._connect(spark) as connection:
-            low, high = connection.integers(
-                f"SELECT MIN({_quoted(split_by)}), MAX({_quoted(split_by)}) "
+            count, low, high = connection.integers(
+                f"SELECT COUNT(*), MIN({_quoted(split_by)}), MAX({_quoted(split_by)}) "
                 f"FROM {_qualified(schema, table)}"
             )
-        return scan(
-            partitionColumn=split_by,
-            lowerBound=low,
-            upperBound=high + 1,
-            numPartitions=min(self.read_connections, high + 1 - low),
-        )
+        ranges = {
+            "partitionColumn": split_by,
+            "lowerBound": low,
+            "upperBound": high + 1,
+            "numPartitions": min(self.read_connections, high + 1 - low),
+        }
+        return self._scan(spark, schema, table, **ranges).select(*columns), count
 
     def table_names(self, spark: SparkSession, schema: str) -> list[str]:
         with self._connect(spark) as connection:
             return connection.table_names(schema)
 
     def replace(self, rows: DataFrame, schema: str, table: str, key: Sequence[str] = ()) -> None:
-        """Swap in a new table of these distinct rows, with a unique index if there is a ``key``."""
-        rows, key = self._with_exact_key(rows, key)
+        """Swap in a new table of these distinct rows, indexed and unique by ``key``, if any."""
         with self._upload(rows, schema, key) as (connection, upload):
             self._swap_in(connection, upload, schema, table, key)
 
     def upsert(self, rows: DataFrame, schema: str, table: str, key: Sequence[str]) -> None:
         """Insert or update rows, unique by key, wholly or not at all. Creates what is missing."""
-        rows, key = self._with_exact_key(rows, key)
         with self._upload(rows, schema, key) as (connection, upload):
             if table not in connection.table_names(schema):
                 self._swap_in(connection, upload, schema, table, key)
@@ -126,9 +125,13 @@ class Database:
             key_columns = [_quoted(name) for name in key]
             columns = [_quoted(name) for name in rows.columns]
             others = [column for column in columns if column not in key_columns]
+            matches = [f"t.{column} = b.{column}" for column in key_columns]
+            if self._dialect.ignores_trailing_spaces:
+                texts = [_quoted(name) for name in key if rows.schema[name].dataType == StringType()]
+                matches += [f"LENGTH(t.{column}) = LENGTH(b.{column})" for column in texts]
             connection.execute(
                 f"MERGE INTO {_qualified(schema, table)} t USING {_qualified(schema, upload)} b "
-                f"ON {' AND '.join(f't.{column} = b.{column}' for column in key_columns)} "
+                f"ON {' AND '.join(matches)} "
                 "WHEN MATCHED THEN "
                 f"UPDATE SET {', '.join(f'{column} = b.{column}' for column in others)} "
                 f"WHEN NOT MATCHED THEN INSERT ({', '.join(columns)}) "
@@ -140,6 +143,7 @@ class Database:
         self, rows: DataFrame, schema: str, key: Sequence[str]
     ) -> Iterator[tuple[_Connection, str]]:
         """Yield an open transaction and the name of a table that holds each row once."""
+        options, n_rows = self._options(rows.sparkSession), _count_unique(rows, key)
         with self._connect(rows.sparkSession) as connection, ExitStack() as cleanup:
 
             def new_table() -> str:
@@ -149,15 +153,13 @@ class Database:
                 return name
 
             upload = new_table()
-            rows.write.format("jdbc").options(**self._options(rows.sparkSession)).save(
-                mode="append",
-                dbtable=_qualified(schema, upload),
-                batchsize=INSERT_BATCH_SIZE,
-                numPartitions=self.write_connections,
+            writer = rows.repartition(self.write_connections, *rows.columns).write.format("jdbc")
+            writer.options(**options, batchsize=INSERT_BATCH_SIZE).save(
+                mode="append", dbtable=_qualified(schema, upload)
             )
             # A task that was lost just after its commit has run again and left its rows twice.
             (uploaded,) = connection.integers(f"SELECT COUNT(*) FROM {_qualified(schema, upload)}")
-            if uploaded != rows.count():
+            if uploaded != n_rows:
                 doubled, upload = upload, new_table()
                 columns = ", ".join(map(_quoted, rows.columns))
                 connection.execute(
@@ -173,7 +175,9 @@ class Database:
         new = _qualified(schema, upload)
         if key:
             key_columns = ", ".join(map(_quoted, key))
-            connection.execute(f"CREATE UNIQUE INDEX {upload}_key ON {new} ({key_columns})")
+            # Where 'a' = 'a ' holds, a unique index would refuse keys that differ.
+            index = "INDEX" if self._dialect.ignores_trailing_spaces else "UNIQUE INDEX"
+            connection.execute(f"CREATE {index} {upload}_key ON {new} ({key_columns})")
         if table in connection.table_names(schema):
             connection.execute(f"DROP TABLE {_qualified(schema, table)}")
         connection.execute(self._dialect.rename.format(new, _quoted(table)))
@@ -192,13 +196,9 @@ class Database:
             for column in columns
         ]
 
-    def _with_exact_key(self, rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame, list[str]]:
-        """Where ``'a' = 'a '`` holds, a key also needs its texts' lengths to tell them apart."""
-        if not self._dialect.ignores_trailing_spaces:
-            return rows, list(key)
-        texts = [name for name in key if rows.schema[name].dataType == StringType()]
-        lengths = {f"{name}_length": F.length(name) for name in texts}
-        return rows.withColumns(lengths), [*key, *lengths]
+    def _scan(self, spark: SparkSession, schema: str, table: str, **options: object) -> DataFrame:
+        reader = spark.read.format("jdbc").options(**self._options(spark), fetchsize=FETCH_SIZE)
+        return reader.load(dbtable=_qualified(schema, table), **options)
 
     @property
     def _dialect(self) -> _Dialect:
@@ -230,7 +230,7 @@ def scratch_database(spark: SparkSession) -> Database:
     """A database whose tables trial runs may replace.
 
     It is the one named by ``spark.annuary.scratch.jdbc.url``, else a new embedded Derby database.
-    That needs no server, but works only in a one-process session.
+    That needs no server, but works only in a one-process session with a local scratch folder.
     """
     if url := spark.conf.get(SCRATCH_URL_SETTING, None):
         return Database(url)
@@ -238,8 +238,9 @@ def scratch_database(spark: SparkSession) -> Database:
     properties = spark._jvm.java.lang.System.getProperties()
     properties.putIfAbsent("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
     folder = scratch_folder(spark, "database").qualified()
-    place = folder.removeprefix("file:") if folder.startswith("file:") else f"memory:{uuid4().hex}"
-    return Database(f"jdbc:derby:{place};create=true", write_connections=1)
+    if not folder.startswith("file:"):
+        raise RuntimeError(f"Derby cannot be kept in {folder}; set {SCRATCH_URL_SETTING}")
+    return Database(f"jdbc:derby:{folder.removeprefix('file:')};create=true", write_connections=4)
 
 
 class _Connection:
@@ -287,6 +288,16 @@ class _Connection:
         self._jdbc.close()
 
 
+def _count_unique(rows: DataFrame, key: Sequence[str]) -> int:
+    """Count the rows, and refuse them if two share a key."""
+    if not key:
+        return rows.count()
+    n_rows, n_keys = rows.agg(F.count("*"), F.count_distinct(*key)).first()
+    if n_keys < n_rows:
+        raise ValueError(f"{n_rows - n_keys} rows have a null or duplicate key")
+    return n_rows
+
+
 def _texts(result, *columns: str) -> list[tuple[str, ...]]:
     rows = []
     with closing(result):

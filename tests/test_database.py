@@ -1,7 +1,6 @@
 """Tables in a relational database, here an embedded one. The credentials are made up."""
 
 import pytest
-from py4j.protocol import Py4JJavaError
 from pyspark.sql.readwriter import DataFrameWriter
 
 from annuary.model import KEY, STAGING
@@ -26,7 +25,7 @@ def database(spark):
 
 
 def assert_holds_only(spark, database, rows):
-    assert_rows(database.read(spark, "staging", "t", STAGING.names, split_by="year"), rows)
+    assert_rows(database.read(spark, "staging", "t", ["*"], split_by="year"), rows)
     assert database.table_names(spark, "staging") == ["t"]
 
 
@@ -40,7 +39,7 @@ def test_an_upsert_matches_keys_exactly_and_can_be_repeated(spark, database):
 @pytest.mark.parametrize("method", ["upsert", "replace"])
 def test_a_batch_that_breaks_the_key_changes_nothing(spark, database, method):
     batch = [("𝒜", 2**31 - 1, "x", 9.0, LATER), *(("N", 1, "x", v, LATER) for v in (1.0, 2.0))]
-    with pytest.raises(Py4JJavaError, match="duplicate key"):
+    with pytest.raises(ValueError, match="duplicate key"):
         getattr(database, method)(frame(spark, batch, STAGING), "staging", "t", KEY)
     assert_holds_only(spark, database, STORED)
 
@@ -57,6 +56,27 @@ def test_rows_that_a_retried_task_wrote_twice_arrive_once(spark, database, monke
     assert_holds_only(spark, database, STORED[:2])
 
 
+def test_an_upsert_accepts_a_table_that_was_made_by_hand(spark):
+    database = scratch_database(spark)
+    with database._connect(spark) as connection:
+        columns = ['"country" VARCHAR(99)', '"year" INT', '"indicator" VARCHAR(99)']
+        connection.create_table("staging", "t", [*columns, '"value" DOUBLE', '"load_ts" TIMESTAMP'])
+    for _ in range(2):
+        database.upsert(frame(spark, STORED, STAGING), "staging", "t", KEY)
+    assert_holds_only(spark, database, STORED)
+    assert database.read_counted(spark, "staging", "t", ["year"], "year")[1] == len(STORED)
+
+
+def test_an_upload_from_one_partition_is_shared_among_several_tasks(spark, database):
+    context = spark.sparkContext
+    context.setJobGroup("upload", "")
+    database.replace(spark.range(0, 1000, numPartitions=1), "staging", "numbers")
+    context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    last_job = tracker.getJobInfo(max(tracker.getJobIdsForGroup("upload")))
+    assert tracker.getStageInfo(max(last_job.stageIds)).numTasks == database.write_connections > 1
+
+
 def test_a_read_is_split_and_fetches_only_its_columns(spark, database, capsys):
     years = database.read(spark, "staging", "t", ["year"], split_by="year")
     years.explain()
