@@ -18,6 +18,7 @@ from annuary.sources.extract import extract
 from annuary.sources.standard import standard_catalog, standard_countries
 from annuary.storage.database import Database
 from annuary.storage.filesystem import Location
+from annuary.storage.scratch import scratch_owner
 from annuary.storage.warehouse import Warehouse
 
 
@@ -25,7 +26,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("annuary").setLevel(logging.INFO)
-    options.run(session_builder(f"annuary {options.command}").getOrCreate(), options)
+    spark = session_builder(f"annuary {options.command}").getOrCreate()
+    with scratch_owner(spark):
+        options.run(spark, options)
 
 
 def _download(spark: SparkSession, options: Namespace) -> None:
@@ -102,10 +105,16 @@ def _mirror(spark: SparkSession, options: Namespace) -> None:
 
 
 def _query(spark: SparkSession, options: Namespace) -> None:
-    """Run a ready-made query on a folder of input tables."""
+    """Run a ready-made query on a folder of input tables or on a warehouse."""
     _deliver(QUERIES[options.name](spark, options.data_dir), options)
 
 
+def _sql(spark: SparkSession, options: Namespace) -> None:
+    """Run an SQL statement on the warehouse's tables, such as mart.country_year_wide."""
+    _warehouse(spark, options).attach()
+    _deliver(spark.sql(options.statement), options)
+
+
 def _instant(text: str) -> datetime:
     moment = datetime.now(timezone.utc) if text == "now" else datetime.fromisoformat(text)
     return moment if moment.tzinfo else moment.replace(tzinfo=timezone.utc)
@@ -114,7 +123,8 @@ def _instant(text: str) -> datetime:
 _OPTIONS = {
     "source": {"choices": SOURCES},
     "name": {"choices": sorted(QUERIES), "metavar": "name", "help": "one of: %(choices)s"},
-    "data_dir": {"help": "folder of <table>.parquet"},
+    "data_dir": {"help": "folder of <table>.parquet, or a warehouse's root folder"},
+    "statement": {"help": "Spark SQL"},
     "--warehouse": {"required": True, "help": "the warehouse's root folder"},
     "--staging-namespace": {"default": "staging"},
     "--mart-namespace": {"default": "mart"},
@@ -154,6 +164,7 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], None], Sequence[s
     ),
     "mirror": (_mirror, (*_WAREHOUSE, "--jdbc-url")),
     "query": (_query, ("name", "data_dir", "--output")),
+    "sql": (_sql, ("statement", *_WAREHOUSE, "--output")),
 }
 
 

@@ -5,12 +5,32 @@ or the measured shuffle size show it to be small, and falls back to a shuffle wh
 """
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 SALTS = 1024
 BROADCAST_ROW_LIMIT = 500_000
+BROADCAST_BYTE_LIMIT = 64 << 20
+
+
+class Size(NamedTuple):
+    """A number of rows, and about how many bytes they take in memory."""
+
+    rows: int
+    bytes: int
+
+    @property
+    def is_small(self) -> bool:
+        return self.rows <= BROADCAST_ROW_LIMIT and self.bytes <= BROADCAST_BYTE_LIMIT
+
+    @property
+    def join_hint(self) -> str:
+        return "broadcast" if self.is_small else "merge"
 
 
 def join_salted(
@@ -28,10 +48,49 @@ def join_salted(
     return salted.join(copies, slot, how).drop("_salt")
 
 
-def broadcast_if_few(lookup: DataFrame, row_count: int) -> DataFrame:
-    """Have a counted join side broadcast if it has few rows, and sorted and merged otherwise.
+def join_measured(
+    rows: DataFrame,
+    summary: DataFrame,
+    size: Size,
+    on: Sequence[str],
+    spread_by: str,
+    how: str = "inner",
+) -> DataFrame:
+    """The rows of :func:`join_salted`, without any shuffle if the summary's size is small."""
+    if size.is_small:
+        return rows.join(F.broadcast(summary), list(on), how)
+    return join_salted(rows, summary, on, spread_by, how)
+
+
+def broadcast_if_small(lookup: DataFrame, size: Size) -> DataFrame:
+    """Have a join side of at most this size broadcast if that is small, and else sorted and merged.
 
     This is for sides that Spark cannot size: JDBC reports nothing, and a Parquet file of keys
     compresses so well that millions of rows would pass for small.
     """
-    return lookup.hint("broadcast" if row_count <= BROADCAST_ROW_LIMIT else "merge")
+    return lookup.hint(size.join_hint)
+
+
+def size_aggregates(rows: DataFrame) -> list[Column]:
+    """The aggregates that give the fields of a :class:`Size`."""
+    width = sum(_width(rows[place], field.dataType) for place, field in enumerate(rows.schema))
+    return [F.count("*").alias("rows"), F.coalesce(F.sum(width), F.lit(0)).alias("bytes")]
+
+
+def within_ranges_of(rows: DataFrame, column: str, ranges: int = 16) -> Column:
+    """A condition that holds for all the column's values in the rows, as a few tight ranges.
+
+    Unlike a join, it reaches a Parquet scan, which then skips the other pages of a sorted table.
+    """
+    values = rows.select(column).dropna().distinct().repartitionByRange(ranges, column)
+    parts = values.withColumn("_part", F.spark_partition_id()).groupBy("_part")
+    bounds = parts.agg(F.min(column), F.max(column)).collect()
+    return reduce(or_, (F.col(column).between(low, high) for _, low, high in bounds), F.lit(False))
+
+
+def _width(value: Column, kind: DataType) -> Column:
+    if isinstance(kind, StructType):
+        return sum((_width(value[field.name], field.dataType) for field in kind), F.lit(16))
+    if isinstance(kind, (StringType, BinaryType, ArrayType, MapType)):
+        return F.coalesce(F.octet_length(value.cast("string")), F.lit(0)).cast("long") + 8
+    return F.lit(8)

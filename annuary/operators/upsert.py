@@ -1,6 +1,6 @@
 """Combine stored rows with changed ones. Both sides must be unique by a non-null key.
 
-A change replaces the whole stored row, even with nulls, and nothing is ever deleted. The two
+A change replaces the whole stored row, even with nulls, and nothing is ever deleted. The
 functions give the same rows and differ in what they cost.
 """
 
@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from annuary.operators.joins import broadcast_if_few
+from annuary.operators.joins import Size, broadcast_if_small
 
 
 def merge(stored: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -21,11 +21,23 @@ def merge(stored: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFram
     return joined.withColumns(merged).select(stored.columns)
 
 
-def overlay(
-    stored: DataFrame, changes: DataFrame, key: Sequence[str], n_changes: int | None = None
-) -> DataFrame:
-    """For few changes: when their keys can be broadcast, no stored row is shuffled."""
-    changed = changes.select(*key)
-    if n_changes is not None:
-        changed = broadcast_if_few(changed, n_changes)
+def overlay(stored: DataFrame, changes: DataFrame, key: Sequence[str], size: Size) -> DataFrame:
+    """For changes of a known size: when their keys can be broadcast, no stored row is shuffled."""
+    changed = broadcast_if_small(changes.select(*key), size)
     return stored.join(changed, list(key), "left_anti").unionByName(changes).select(stored.columns)
+
+
+def overlay_sql(
+    stored: str, changes: Sequence[str], columns: Sequence[str], key: Sequence[str], size: Size
+) -> str:
+    """The same for a view, from queries. Of several changes to a key, the last one counts."""
+    names, keys = (", ".join(f"`{name}`" for name in each) for each in (columns, key))
+    numbered = (f"SELECT {names}, {n} AS _number FROM ({each})" for n, each in enumerate(changes))
+    newest = (f"`{n}`" if n in key else f"max_by(`{n}`, _number) AS `{n}`" for n in columns)
+    return f"""
+        WITH changes AS ({" UNION ALL ".join(numbered)})
+        SELECT /*+ {size.join_hint}(changes) */ {names}
+        FROM ({stored}) LEFT ANTI JOIN changes USING ({keys})
+        UNION ALL
+        SELECT {", ".join(newest)} FROM changes GROUP BY {keys}
+    """

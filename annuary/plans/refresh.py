@@ -6,9 +6,10 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame
 
 from annuary.model import SOURCES, YEAR_FLOOR
-from annuary.plans.loads import load_source
+from annuary.plans.loads import load_sources
 from annuary.plans.marts import build_dimension, build_long_mart, build_wide_mart
 from annuary.plans.publish import Publication, publish
+from annuary.session import side_by_side
 from annuary.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -43,8 +44,7 @@ def refresh(
     load_time = load_time or datetime.now(timezone.utc)
     audit = warehouse.audit
 
-    for source in SOURCES:
-        load_source(warehouse, source, payloads, countries, load_time, year_floor)
+    load_sources(warehouse, SOURCES, payloads, countries, load_time, year_floor)
 
     with audit.step("integration_dim_country") as dimension:
         dimension.rows_in = countries.count()
@@ -52,7 +52,8 @@ def refresh(
         dimension.rows_out = warehouse.dimension.count()
 
     with audit.step("integration_long") as long:
-        long.rows_in = sum(table.count() for table in warehouse.staging.values())
+        staged = side_by_side(warehouse.spark, lambda name: warehouse.staging[name].count(), SOURCES)
+        long.rows_in = sum(staged.values())
         build_long_mart(warehouse, load_time, year_floor)
         long.rows_out = warehouse.long_mart.count()
 

@@ -28,7 +28,7 @@ def working_copy(inputs: Inputs, *tables: str, root: str | None = None) -> Wareh
         root or scratch_folder(inputs.spark, "warehouse").path,
         staging_namespace="trial_staging",
         mart_namespace="trial_mart",
-        seeds={name: inputs.table(name) for name in tables},
+        seeds={name: seed for name in tables if (seed := inputs.seed(name))},
     )
 
 

@@ -10,7 +10,7 @@ from annuary.functions.compare import relative_difference
 from annuary.model import KEY, SOURCE_PRIORITY, YEAR_FLOOR
 from annuary.operators.frames import union_all, union_tagged
 from annuary.operators.priority import pick_by_priority, trust_order
-from annuary.operators.upsert import overlay
+from annuary.operators.upsert import merge
 from annuary.sources.areas import dimension_rows
 from annuary.storage.warehouse import Warehouse
 
@@ -115,7 +115,7 @@ def mismatched_countries(facts: DataFrame, dimension: DataFrame, countries: Data
     def codes_per_name(rows: DataFrame, name: str) -> DataFrame:
         return rows.groupBy("country_name").count().toDF("country", name)
 
-    refreshed = overlay(dimension, dimension_rows(countries), ["iso3"])
+    refreshed = merge(dimension, dimension_rows(countries), ["iso3"])
     at_stake = facts.groupBy("country").agg(
         F.count("*").alias("n_rows"),
         F.count_distinct("indicator").alias("n_indicators"),

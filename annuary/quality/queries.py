@@ -78,7 +78,8 @@ def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of each warehouse table and of each step's inputs; a missing table gives null."""
-    return panels.input_counts(working_copy(Inputs(spark, data_dir), *STORED_TABLES))
+    inputs = Inputs(spark, data_dir)
+    return panels.input_counts(inputs.warehouse or working_copy(inputs, *STORED_TABLES))
 
 
 def panel_profile(spark: SparkSession, data_dir: str) -> DataFrame:

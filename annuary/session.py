@@ -3,7 +3,7 @@
 import re
 import sys
 from collections.abc import Callable, Collection, Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
 
@@ -43,6 +43,15 @@ def settings(spark: SparkSession, changes: Mapping[str, object]) -> Iterator[Non
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def running_ahead(
+    spark: SparkSession, job: Callable[[str], Result], names: Collection[str]
+) -> Iterator[dict[str, Future[Result]]]:
+    """Start an independent job per name beside the enclosed work. Leaving waits for them all."""
+    with ThreadPoolExecutor() as threads:
+        yield {name: threads.submit(inheritable_thread_target(spark)(job), name) for name in names}
+
+
 def side_by_side(
     spark: SparkSession, job: Callable[[str], Result], names: Collection[str]
 ) -> dict[str, Result]:
@@ -50,9 +59,8 @@ def side_by_side(
 
     All jobs end before the first error, if there is one, is raised.
     """
-    with ThreadPoolExecutor() as threads:
-        runs = {name: threads.submit(inheritable_thread_target(spark)(job), name) for name in names}
-    return {name: run.result() for name, run in runs.items()}
+    with running_ahead(spark, job, names) as runs:
+        return {name: run.result() for name, run in runs.items()}
 
 
 def runs_in_one_process(spark: SparkSession) -> bool:

@@ -29,7 +29,7 @@ def ingest_documents(folder: str, table: KeyedTable) -> None:
     spark = table.folder.spark
     # By default a file weighs 4 MB at least, which would write one Parquet file per 32 documents.
     with settings(spark, {"spark.sql.files.openCostInBytes": "64k"}):
-        table.patch(read_documents(spark, folder))
+        table.upsert(read_documents(spark, folder))
 
 
 def fingerprints(documents: DataFrame) -> DataFrame:

@@ -1,13 +1,30 @@
-"""A folder of input tables, each a Parquet file or folder called ``<name>.parquet``."""
+"""A folder of input tables, each a Parquet file or folder called ``<name>.parquet``.
+
+The root of a warehouse serves as well, for the queries that need only the tables kept there.
+"""
 
 import re
+import sys
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from annuary import model
 from annuary.functions.parsing import finite
+from annuary.storage.filesystem import Location
+from annuary.storage.metastore import parquet_sql
+from annuary.storage.table import Relation
+from annuary.storage.warehouse import Warehouse
 
+_WAREHOUSE_TABLES = {
+    "staging_who": model.STAGING,
+    "staging_worldbank": model.STAGING,
+    "staging_sdmx": model.STAGING,
+    "dim_country": model.DIMENSION,
+    "mart_long": model.LONG_MART,
+    "run_log": model.RUN_LOG,
+}
 SCHEMAS = {
     "countries": model.COUNTRIES,
     "indicator_catalog": model.CATALOG,
@@ -15,12 +32,7 @@ SCHEMAS = {
     "who_rows": model.WHO_ROWS,
     "worldbank_rows": model.WORLDBANK_ROWS,
     "sdmx_rows": model.SDMX_ROWS,
-    "staging_who": model.STAGING,
-    "staging_worldbank": model.STAGING,
-    "staging_sdmx": model.STAGING,
-    "dim_country": model.DIMENSION,
-    "mart_long": model.LONG_MART,
-    "run_log": model.RUN_LOG,
+    **_WAREHOUSE_TABLES,
 }
 
 
@@ -35,8 +47,23 @@ class Inputs:
         return f"{self._folder}/{name}.parquet"
 
     def table(self, name: str) -> DataFrame:
+        if warehouse := self._warehouse_with(name):
+            return (warehouse.audit if name == "run_log" else warehouse.tables[name]).read()
         return _finite_values(self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name)), name)
 
+    def seed(self, name: str) -> Relation | None:
+        """A stored table as the start of a working copy; None if a warehouse doesn't have it."""
+        if warehouse := self._warehouse_with(name):
+            return warehouse.tables[name].relation() if warehouse.tables[name].exists() else None
+        columns = (
+            f"IF(abs({each.name}) <= {sys.float_info.max}D, {each.name}, NULL) AS {each.name}"
+            if each.dataType == model.DOUBLE
+            else each.name
+            for each in SCHEMAS[name]
+        )
+        files = parquet_sql(Location(self.spark, self.path(name)))
+        return Relation(self.table(name), f"SELECT {', '.join(columns)} FROM {files}")
+
     def stream(self, name: str, max_files_per_batch: int | None = None) -> DataFrame:
         """The table's files as a stream, including those that arrive later."""
         # A stream's path must be a folder or a pattern. A pattern that matches only the table
@@ -47,6 +74,20 @@ class Inputs:
             reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
         return _finite_values(reader.parquet(f"{literal_folder}/{{{name}}}.parquet"), name)
 
+    @cached_property
+    def warehouse(self) -> Warehouse | None:
+        """The warehouse whose root the folder is, if any."""
+        root = Location(self.spark, self._folder)
+        landmarks = {"staging_namespace": "run_log", "mart_namespace": "mart_long"}
+        namespaces = {
+            option: name
+            for name in root.names()
+            for option, table in landmarks.items()
+            if "." not in name and (root / name / table).exists()
+        }
+        warehouse = Warehouse(self.spark, self._folder, **namespaces)
+        return warehouse if warehouse.exists() else None
+
     def flat_tables(self) -> dict[str, DataFrame]:
         """The flat rows of every source, as delivered."""
         return {source: self.table(f"{source}_rows") for source in model.SOURCES}
@@ -55,6 +96,12 @@ class Inputs:
         """The stored staging table of every source."""
         return {source: self.table(f"staging_{source}") for source in model.SOURCES}
 
+    def _warehouse_with(self, name: str) -> Warehouse | None:
+        """The warehouse in the folder, if that is where the table belongs."""
+        if name not in _WAREHOUSE_TABLES or Location(self.spark, self.path(name)).exists():
+            return None
+        return self.warehouse
+
 
 def _finite_values(table: DataFrame, name: str) -> DataFrame:
     doubles = [column.name for column in SCHEMAS[name] if column.dataType == model.DOUBLE]

@@ -38,6 +38,13 @@ class AuditLog:
         self._catalog_name = catalog_name
         self._last_id: int | None = None
 
+    def exists(self) -> bool:
+        return self._folder.exists()
+
+    def show_in_catalog(self) -> None:
+        if self._catalog_name and self.exists():
+            register_external(self._folder, self._catalog_name, RUN_LOG, file_format="json")
+
     def read(self) -> DataFrame:
         self._folder.make_folder()
         return self._folder.spark.read.schema(RUN_LOG).json(self._folder.path)
@@ -68,7 +75,7 @@ class AuditLog:
         log.info("%s: %s rows in, %s rows out", name, counts.rows_in, counts.rows_out)
 
     def _store(self, row: dict[str, object], **outcome: object) -> None:
-        self._file(row["id"]).write_text(json.dumps(row | outcome), overwrite=bool(outcome))
+        self._file(row["id"]).replace_text(json.dumps(row | outcome))
         if self._catalog_name:
             refresh_table(self._folder.spark, self._catalog_name)
 
@@ -83,10 +90,9 @@ class AuditLog:
     def _open(self) -> int:
         """Create the table if it is missing, and return the greatest id in it."""
         self._folder.make_folder()
-        if self._catalog_name:
-            register_external(self._folder, self._catalog_name, RUN_LOG, file_format="json")
-        stems = (name.removesuffix(".json") for name in self._folder.names())
-        return max((int(stem) for stem in stems if stem.isdigit()), default=0)
+        self.show_in_catalog()
+        stem = (self._folder.last_name() or "").removesuffix(".json")
+        return int(stem) if stem.isdigit() else 0
 
     def _file(self, row_id: int) -> Location:
         return self._folder / f"{row_id:012d}.json"

@@ -1,12 +1,14 @@
 """Parquet exports for readers outside the warehouse."""
 
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from annuary.model import WIDE_KEY
+from annuary.operators.frames import empty_frame
 from annuary.session import settings
 from annuary.storage.filesystem import Location
 from annuary.storage.metastore import register_external
@@ -36,8 +38,8 @@ class PartitionedExport:
     def refresh(self, rows: DataFrame) -> DataFrame:
         """Make the export equal to the rows, and return the partitions that had to be written.
 
-        Folders whose rows are unchanged keep their files. Only if a folder has lost all its rows
-        is the whole export written anew.
+        Folders whose rows are unchanged keep their files. One that has lost all its rows is left
+        with an empty file, until the next :meth:`overwrite`.
         """
         rows = materialize(rows.select(self.schema.names))
         balance = (
@@ -47,9 +49,7 @@ class PartitionedExport:
             .agg(F.sum("_side").alias("_surplus"))
         )
         changed = materialize(balance.where("_surplus != 0").select(self.partition_by).distinct())
-        if not changed.join(rows, self.partition_by, "left_anti").isEmpty():
-            self.overwrite(rows)
-            return rows.select(self.partition_by).distinct()
+        self._empty(changed.join(rows, self.partition_by, "left_anti"))
         self._write(rows.join(changed, self.partition_by, "left_semi"), "dynamic")
         return changed
 
@@ -80,10 +80,23 @@ class PartitionedExport:
             .parquet(self.folder.path, mode="overwrite", partitionBy=self.partition_by)
         )
 
-    def _as_written(self, rows: DataFrame) -> DataFrame:
+    def _empty(self, partitions: DataFrame) -> None:
+        """A partitioned write reaches only folders that get rows, so these are written singly."""
+        if partitions.isEmpty():
+            return
+        spark = self.folder.spark
+        stored = spark.read.schema(self.schema).parquet(self.folder.path)
+        folder = F.regexp_replace("_metadata.file_path", "/[^/]*$", "")
+        placed = self._as_written(stored.withColumn("_folder", folder), "_folder")
+        folders = placed.join(partitions, self.partition_by).select("_folder").distinct()
+        nothing = empty_frame(spark, self.schema).drop(*self.partition_by)
+        for (path,) in materialize(folders).toLocalIterator():
+            nothing.write.parquet(unquote(path), mode="overwrite")
+
+    def _as_written(self, rows: DataFrame, *extra: str) -> DataFrame:
         # Spark files empty text under the folder for null, and keys are never null.
         text_keys = [key for key in self.partition_by if self.schema[key].dataType == StringType()]
-        return rows.select(self.schema.names).fillna("", text_keys)
+        return rows.select(*self.schema.names, *extra).fillna("", text_keys)
 
 
 class SortedExport:

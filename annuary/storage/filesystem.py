@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from contextlib import closing
 from dataclasses import dataclass
+from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
@@ -29,6 +30,16 @@ class Location:
             return []
         return sorted(status.getPath().getName() for status in system.listStatus(path))
 
+    def last_name(self) -> str | None:
+        """The last of :meth:`names`, found without fetching the others into Python."""
+        system, path = self._resolve()
+        jvm = self.spark._jvm
+        entries = jvm.scala.Predef.genericWrapArray(system.listStatus(path))
+        if entries.isEmpty():
+            return None
+        listed = jvm.scala.jdk.javaapi.CollectionConverters.asJavaCollection(entries)
+        return jvm.java.util.Collections.max(listed).getPath().getName()
+
     def qualified(self) -> str:
         """The absolute path with its scheme."""
         system, path = self._resolve()
@@ -38,10 +49,27 @@ class Location:
         system, path = self._resolve()
         system.mkdirs(path)
 
-    def write_text(self, text: str, *, overwrite: bool = False) -> None:
+    def write_text(self, text: str) -> None:
+        """Write a new file."""
+        system, path = self._resolve()
+        with closing(system.create(path, False)) as stream:
+            stream.write(text.encode())
+
+    def replace_text(self, text: str) -> None:
+        """Write a hidden draft and rename it, so that a kill leaves the old text or the new."""
         system, path = self._resolve()
-        with closing(system.create(path, overwrite)) as stream:
+        hadoop = self.spark._jvm.org.apache.hadoop.fs
+        if system.getUri().getScheme() == "file":
+            # A checksum file beside this one could not be renamed in the same step.
+            system = system.getRawFileSystem()
+        draft = hadoop.Path(path.getParent(), f".{uuid4().hex}.draft")
+        with closing(system.create(draft, False)) as stream:
             stream.write(text.encode())
+        if not system.rename(draft, path):
+            options = self.spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+            options[0] = hadoop.Options.Rename.OVERWRITE
+            context = hadoop.FileContext.getFileContext(system.getUri(), system.getConf())
+            context.rename(draft, path, options)
 
     def read_text(self) -> str:
         system, path = self._resolve()
@@ -65,3 +93,9 @@ class OwnFolder(Location):
     def remove(self) -> None:
         system, path = self._resolve()
         system.delete(path, True)
+
+    def remove_at_exit(self) -> None:
+        """Create the folder, and have it removed when the application ends."""
+        system, path = self._resolve()
+        system.mkdirs(path)
+        system.deleteOnExit(path)

@@ -11,6 +11,8 @@ from annuary.storage.filesystem import Location
 # Jobs in several threads may register the same name, which takes more than one statement.
 _CATALOG_LOCK = Lock()
 
+_VIEW_COMMENT = "Maintained by Annuary"
+
 
 def register_external(
     folder: Location,
@@ -21,18 +23,14 @@ def register_external(
 ) -> None:
     """Register the folder anew as table ``namespace.table``, creating the namespace if needed.
 
-    The table is external, so dropping it keeps the files. A managed table or a view of the same
-    name is never replaced, because dropping it could destroy data.
+    The table is external, so dropping it keeps the files. A managed table or someone else's view
+    of the same name is never replaced, because dropping it could destroy work.
     """
     spark = folder.spark
-    namespace = name.rpartition(".")[0]
     partitioning = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
     with _CATALOG_LOCK:
-        spark.sql("CREATE NAMESPACE IF NOT EXISTS IDENTIFIER(:name)", {"name": namespace})
-        if spark.catalog.tableExists(name):
-            if spark.catalog.getTable(name).tableType != "EXTERNAL":
-                raise ValueError(f"{name} exists and is not an external table")
-            spark.sql("DROP TABLE IDENTIFIER(:name)", {"name": name})
+        if kind := _replaceable_entry(spark, name):
+            spark.sql(f"DROP {kind} IDENTIFIER(:name)", {"name": name})
         spark.sql(
             f"CREATE TABLE IDENTIFIER(:name) ({schema.toNullable().toDDL()}) "
             f"USING {file_format} {partitioning} LOCATION :folder",
@@ -43,7 +41,38 @@ def register_external(
             spark.catalog.refreshTable(name)
 
 
+def register_view(spark: SparkSession, name: str, query: str) -> None:
+    """Let ``namespace.table`` stand for a query, on the same terms as an external table."""
+    quoted = ".".join(map(_quoted, name.split(".")))
+    with _CATALOG_LOCK:
+        if _replaceable_entry(spark, name) == "TABLE":
+            spark.sql(f"DROP TABLE {quoted}")
+        spark.sql(f"CREATE OR REPLACE VIEW {quoted} COMMENT '{_VIEW_COMMENT}' AS {query}")
+
+
+def parquet_sql(files: Location) -> str:
+    """How a query names a Parquet file or folder."""
+    return f"parquet.{_quoted(files.qualified())}"
+
+
 def refresh_table(spark: SparkSession, name: str) -> None:
     """Let the session see files that were added to a registered folder."""
     with _CATALOG_LOCK:
         spark.catalog.refreshTable(name)
+
+
+def _replaceable_entry(spark: SparkSession, name: str) -> str | None:
+    """Create the namespace if needed, and say whether the name is now a ``TABLE`` or a ``VIEW``."""
+    spark.sql("CREATE NAMESPACE IF NOT EXISTS IDENTIFIER(:name)", {"name": name.rpartition(".")[0]})
+    if not spark.catalog.tableExists(name):
+        return None
+    entry = spark.catalog.getTable(name)
+    if entry.tableType == "EXTERNAL":
+        return "TABLE"
+    if entry.tableType == "VIEW" and entry.description == _VIEW_COMMENT:
+        return "VIEW"
+    raise ValueError(f"{name} exists and is not an external table or a view of this library")
+
+
+def _quoted(identifier: str) -> str:
+    return "`" + identifier.replace("`", "``") + "`"

@@ -1,19 +1,29 @@
-"""Intermediate results in shared storage, where they outlive any executor."""
+"""Intermediate results in shared storage, where they outlive any executor.
+
+A job removes the tables that only it needs. Those behind a returned DataFrame belong to the
+enclosing :func:`scratch_owner`, or else to the application, which removes them when it ends.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cache
 from pathlib import Path
 from tempfile import TemporaryDirectory
+from threading import Lock
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
 
-from annuary.operators.joins import broadcast_if_few
-from annuary.session import runs_in_one_process
+from annuary.operators.joins import Size, broadcast_if_small, size_aggregates
+from annuary.session import runs_in_one_process, settings
 from annuary.storage.filesystem import Location, OwnFolder
 
+_OWNER_SETTING = "spark.annuary.scratch.owner"
+_APPLICATION_FOLDER = f"annuary-{uuid4().hex}"
+_APPLICATION_FOLDER_LOCK = Lock()
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> OwnFolder:
     """A new folder below ``spark.checkpoint.dir``.
@@ -21,19 +31,30 @@ def scratch_folder(spark: SparkSession, purpose: str) -> OwnFolder:
     A cluster must name that shared folder. Only a one-process session without the setting falls
     back to a temporary folder, which disappears when Python exits.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        if not runs_in_one_process(spark):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        root = f"file:{Path(_temporary_directory().name).as_posix()}"
-    return (Location(spark, root) / f"annuary-{purpose}-{uuid4().hex}").claim()
+    owner = spark.conf.get(_OWNER_SETTING, None)
+    parent = Location(spark, owner) if owner else _application_folder(spark)
+    return (parent / f"{purpose}-{uuid4().hex}").claim()
+
+
+@contextmanager
+def scratch_owner(spark: SparkSession) -> Iterator[None]:
+    """Remove, on leaving, all scratch data that the session makes meanwhile.
+
+    Write or collect a query's result inside, since its DataFrame may read that data.
+    """
+    folder = scratch_folder(spark, "owner")
+    try:
+        with settings(spark, {_OWNER_SETTING: folder.path}):
+            yield
+    finally:
+        folder.remove()
 
 
-def write_counted(rows: DataFrame, folder: Location) -> int:
-    """Write a new Parquet folder and return the row count, taken during the write."""
+def write_sized(rows: DataFrame, folder: Location) -> Size:
+    """Write a new Parquet folder and return the size of its rows, taken during the write."""
     written = Observation()
-    rows.observe(written, F.count("*").alias("rows")).write.parquet(folder.path)
-    return written.get["rows"]
+    rows.observe(written, *size_aggregates(rows)).write.parquet(folder.path)
+    return Size(**written.get)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -42,11 +63,11 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def as_lookup(rows: DataFrame) -> DataFrame:
-    """Store and count a join side that was filtered from a large table.
+    """Store and measure a join side that was filtered from a large table.
 
     Spark would take it to be as large as that table, and shuffle the other side to meet it.
     """
-    return broadcast_if_few(*Scratch(rows.sparkSession).save_counted(rows))
+    return broadcast_if_small(*Scratch(rows.sparkSession).save_sized(rows))
 
 
 class Scratch:
@@ -68,11 +89,29 @@ class Scratch:
         rows.write.parquet(path)
         return self._spark.read.schema(rows.schema).parquet(path)
 
+    def save_sized(self, rows: DataFrame) -> tuple[DataFrame, Size]:
+        """Like :meth:`save`, together with the size of the rows."""
+        folder = self._folder / uuid4().hex
+        size = write_sized(rows, folder)
+        return self._spark.read.schema(rows.schema).parquet(folder.path), size
+
     def save_counted(self, rows: DataFrame) -> tuple[DataFrame, int]:
         """Like :meth:`save`, together with the row count."""
-        folder = self._folder / uuid4().hex
-        count = write_counted(rows, folder)
-        return self._spark.read.schema(rows.schema).parquet(folder.path), count
+        saved, size = self.save_sized(rows)
+        return saved, size.rows
+
+
+def _application_folder(spark: SparkSession) -> Location:
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not root:
+        if not runs_in_one_process(spark):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        root = f"file:{Path(_temporary_directory().name).as_posix()}"
+    folder = Location(spark, root) / _APPLICATION_FOLDER
+    with _APPLICATION_FOLDER_LOCK:
+        if not folder.exists():
+            folder.claim().remove_at_exit()
+    return folder
 
 
 @cache

@@ -1,16 +1,17 @@
 """All-or-nothing upserts on plain Parquet.
 
 Spark cannot overwrite a folder that it is reading, and an interrupted overwrite loses the table.
-So every write goes to a new numbered folder, which counts only once its row count has been put
-beside the data. A table must have one writer at a time.
+So every write goes to a new numbered folder, which counts only once its size has been put beside
+the data. A table must have one writer at a time.
 """
 
 from __future__ import annotations
 
 import logging
 import re
+import time
 from collections.abc import Sequence
-from copy import copy
+from datetime import timedelta
 from typing import NamedTuple
 
 from pyspark.errors import PySparkException
@@ -19,37 +20,47 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from annuary.operators.frames import empty_frame, union_all
-from annuary.operators.joins import BROADCAST_ROW_LIMIT, broadcast_if_few
-from annuary.operators.upsert import merge, overlay
+from annuary.operators.joins import Size
+from annuary.operators.upsert import merge, overlay, overlay_sql
 from annuary.storage.filesystem import Location, OwnFolder
-from annuary.storage.metastore import register_external
-from annuary.storage.scratch import write_counted
+from annuary.storage.metastore import parquet_sql, register_external, register_view
+from annuary.storage.scratch import write_sized
 
 log = logging.getLogger(__name__)
 
-_FOLDER_NAME = re.compile(r"(?P<number>\d+)-(?P<kind>snapshot|patch)(?:-(?P<tag>.+))?")
+# A folder replaces those from number ``first`` on. A snapshot, with 0 there, replaces the seed too.
+_FOLDER_NAME = re.compile(r"(?P<number>\d+)-from-(?P<first>\d+)(?:-(?P<tag>.+))?")
 _COMMIT_FILE = "_ROWS"
 
 
+class Relation(NamedTuple):
+    """Rows, and a query that gives them in any session, if there is one."""
+
+    rows: DataFrame
+    sql: str | None = None
+
+
 class _Version(NamedTuple):
     number: int
-    is_patch: bool
+    first: int
     tag: str | None
-    n_rows: int
-    path: str
+    size: Size
+    folder: Location
 
 
 class KeyedTable:
     """A table with one row per key: its newest snapshot, overlaid with later patches.
 
+    Files are sorted by key, so a filter on the first key column skips most of their pages.
+
     Args:
         folder: Where the versions are kept.
         schema: The table's columns.
         key: The columns that identify a row.
         seed: The table's rows until its first snapshot. They are only read, which makes the
             table a working copy that costs nothing to set up.
-        catalog_name: A ``namespace.table`` under which SQL users find the newest snapshot.
-        max_patches: How many patches may pile up before the next one writes a snapshot.
+        catalog_name: A ``namespace.table`` under which SQL users find the rows of every commit.
+        grace: How long a writer keeps its replaced versions for readers that still use them.
     """
 
     def __init__(
@@ -58,138 +69,153 @@ class KeyedTable:
         schema: StructType,
         key: Sequence[str],
         *,
-        seed: DataFrame | None = None,
+        seed: DataFrame | Relation | None = None,
         catalog_name: str | None = None,
-        max_patches: int = 16,
+        grace: timedelta = timedelta(hours=1),
     ):
         self.folder = folder
         self.schema = schema
         self.key = list(key)
-        self._seed = seed
-        self._catalog_entry = (catalog_name, schema) if catalog_name else None
-        self._max_patches = max_patches
+        self._seed = Relation(seed) if isinstance(seed, DataFrame) else seed
+        self._catalog_name = catalog_name
+        self._grace = grace
         self._written: dict[int, OwnFolder] = {}
-
-    def with_columns(self, extra: StructType) -> KeyedTable:
-        """The same table with further columns, which are null in rows written without them."""
-        nulls = {column.name: F.lit(None).cast(column.dataType) for column in extra}
-        wider = copy(self)
-        wider.schema = StructType([*self.schema, *extra])
-        wider._seed = None if self._seed is None else self._seed.withColumns(nulls)
-        return wider
+        self._replaced: list[tuple[float, OwnFolder]] = []
 
     def exists(self) -> bool:
         return self._seed is not None or bool(self._live_versions())
 
     def read(self) -> DataFrame:
         """The committed rows; none if the table doesn't exist yet."""
-        versions = self._live_versions()
-        if versions and not versions[0].is_patch:
-            base = self._scan(versions.pop(0))
+        return self.relation().rows
+
+    def relation(self) -> Relation:
+        """The committed rows, together with their query."""
+        patches = self._live_versions()
+        if patches and not patches[0].first:
+            base = self._scan(patches.pop(0))
         elif self._seed is not None:
-            base = self._seed.to(self.schema)
+            base = Relation(self._seed.rows.to(self.schema), self._seed.sql)
         else:
-            base = empty_frame(self.folder.spark, self.schema)
-        if not versions:
+            base = Relation(empty_frame(self.folder.spark, self.schema))
+        if not patches:
             return base
-        n_changes = sum(patch.n_rows for patch in versions)
-        return overlay(base, self._newest_rows(versions), self.key, n_changes)
-
-    def lookup(self, keys: DataFrame, n_keys: int) -> DataFrame:
-        """The stored rows of some keys. If those are few, the table is scanned but not shuffled."""
-        found = self.read().join(broadcast_if_few(keys, n_keys), self.key, "left_semi")
-        return broadcast_if_few(found, n_keys)
+        frames, queries = zip(*map(self._scan, patches))
+        size = Size(*map(sum, zip(*(patch.size for patch in patches))))
+        changes = frames[0] if len(frames) == 1 else self._newest_rows(_numbered(frames))
+        return Relation(
+            overlay(base.rows, changes, self.key, size),
+            base.sql and overlay_sql(base.sql, queries, self.schema.names, self.key, size),
+        )
 
     def count(self) -> int:
         """The number of rows, without a scan unless there are patches."""
         versions = self._live_versions()
-        if versions and not versions[-1].is_patch:
-            return versions[-1].n_rows
+        if versions and not versions[-1].first:
+            return versions[-1].size.rows
         return self.read().count()
 
     def last_tag(self) -> str | None:
-        """The newest tag since the last snapshot, by which a writer recognises its own work."""
-        return next((each.tag for each in reversed(self._live_versions()) if each.tag), None)
+        """The tag of the last commit, by which a writer recognises its own work."""
+        versions = self._live_versions()
+        return versions[-1].tag if versions else None
 
     def replace(self, rows: DataFrame, tag: str | None = None) -> None:
         """Make the rows the whole content of the table."""
-        replaced = self._live_versions()
-        self._show_in_catalog(self._commit(rows, "snapshot", tag))
-        if replaced:
-            self._remove_own_versions(before=replaced[0].number)
+        self._commit(rows, 0, tag)
+
+    def rewrite(self, rows: DataFrame, tag: str | None = None) -> None:
+        """Upsert by writing a new snapshot, which is best when most rows change."""
+        self.replace(merge(self.read(), rows, self.key) if self.exists() else rows, tag)
 
-    def upsert(self, rows: DataFrame, tag: str | None = None, n_rows: int | None = None) -> None:
-        """Insert or replace rows, unique by key, by writing a new snapshot.
+    def upsert(self, rows: DataFrame, tag: str | None = None, n_rows: int = 0) -> None:
+        """Insert or replace rows, unique by key, at a cost that follows the batch.
 
-        If ``n_rows`` shows the batch to be small, the stored rows are copied without a shuffle.
+        The batch is written as a patch. A version that isn't over twice as large as all later ones
+        together is folded into that patch, so versions stay logarithmically few and a row is
+        rewritten logarithmically often. ``n_rows``, if known, lets the batch count towards that.
         """
-        if not self.exists():
-            self.replace(rows, tag)
-        elif n_rows is not None and n_rows <= BROADCAST_ROW_LIMIT:
-            self.replace(overlay(self.read(), rows, self.key, n_rows), tag)
-        else:
-            self.replace(merge(self.read(), rows, self.key), tag)
-
-    def patch(self, rows: DataFrame, tag: str | None = None) -> None:
-        """Upsert a batch that is small beside the table, writing only the batch."""
-        if not self.exists():
-            self.replace(rows, tag)
-        elif sum(version.is_patch for version in self._live_versions()) < self._max_patches:
-            self._commit(rows, "patch", tag)
+        versions = self._live_versions()
+        if not versions and not (self._seed and (self._seed.sql or not self._catalog_name)):
+            # There is nothing to patch, or nothing that a view could refer to.
+            self.rewrite(rows, tag)
+            return
+        sizes = [*(version.size.rows for version in versions), n_rows]
+        outgrown = (n for n in range(len(versions)) if sizes[n] <= 2 * sum(sizes[n + 1 :]))
+        folded = versions[next(outgrown, len(versions)) :]
+        if folded:
+            layers = [*(self._scan(each).rows for each in folded), rows.select(self.schema.names)]
+            rows = self._newest_rows(_numbered(layers).repartitionByRange(*self.key))
+        self._commit(rows, folded[0].first if folded else None, tag)
+
+    def show_in_catalog(self) -> None:
+        """Point the catalog name at the committed rows: a snapshot's folder, or else a view."""
+        versions = self._live_versions()
+        if not self._catalog_name or not versions:
+            return
+        if not versions[-1].first:
+            register_external(versions[-1].folder, self._catalog_name, self.schema)
+        elif query := self.relation().sql:
+            register_view(self.folder.spark, self._catalog_name, query)
         else:
-            self.upsert(rows, tag)
+            raise ValueError(f"{self.folder.path} holds patches of rows that are not stored")
 
     def obsolete_folders(self) -> list[str]:
         """Versions that no new reader will use, for the operator's retention policy."""
-        oldest_live = min((version.number for version in self._live_versions()), default=0)
-        older = [name for name in self._folder_names() if int(name["number"]) < oldest_live]
-        return [(self.folder / name[0]).path for name in older]
-
-    def _commit(self, rows: DataFrame, kind: str, tag: str | None) -> Location:
+        live = {version.number for version in self._live_versions()}
+        return [
+            (self.folder / name[0]).path
+            for name in self._folder_names()
+            if int(name["number"]) < max(live, default=0) and int(name["number"]) not in live
+        ]
+
+    def _commit(self, rows: DataFrame, first: int | None, tag: str | None) -> None:
         number = max((int(name["number"]) for name in self._folder_names()), default=0) + 1
-        folder = (self.folder / (f"{number:08d}-{kind}" + (f"-{tag}" if tag else ""))).claim()
+        first = number if first is None else first
+        folder = (self.folder / (f"{number:08d}-from-{first}" + (f"-{tag}" if tag else ""))).claim()
         self._written[number] = folder
-        n_rows = write_counted(rows.select(self.schema.names).to(self.schema), folder)
-        (folder / _COMMIT_FILE).write_text(f"{n_rows}\n")
-        return folder
-
-    def _show_in_catalog(self, snapshot: Location) -> None:
-        """The snapshot is committed by now, so trouble here must not pass for a failed write."""
-        if self._catalog_entry:
-            try:
-                register_external(snapshot, *self._catalog_entry)
-            except (PySparkException, ValueError):
-                log.exception("%s is written, but the catalog doesn't show it", snapshot.path)
-
-    def _remove_own_versions(self, before: int) -> None:
+        typed = rows.select(self.schema.names).to(self.schema)
+        size = write_sized(typed.sortWithinPartitions(self.key), folder)
+        (folder / _COMMIT_FILE).write_text(f"{size.rows} {size.bytes}\n")
+        try:
+            self.show_in_catalog()
+        except (PySparkException, ValueError):
+            # The rows are committed by now, so this must not pass for a failed write.
+            log.exception("%s is written, but the catalog doesn't show it", folder.path)
+        self._retire_own_versions(range(first, number))
+
+    def _retire_own_versions(self, replaced: range) -> None:
         """Keep a long-running writer from filling the disk, sparing what readers may hold."""
-        for number in [number for number in self._written if number < before]:
-            self._written.pop(number).remove()
+        now = time.monotonic()
+        while self._replaced and self._replaced[0][0] + self._grace.total_seconds() <= now:
+            self._replaced.pop(0)[1].remove()
+        self._replaced += [(now, self._written.pop(n)) for n in [*self._written] if n in replaced]
 
     def _folder_names(self) -> list[re.Match]:
         return list(filter(None, map(_FOLDER_NAME.fullmatch, self.folder.names())))
 
     def _live_versions(self) -> list[_Version]:
-        """The newest committed snapshot, if any, and the committed patches after it, in order."""
+        """The committed versions that no later one replaces, oldest first."""
         live = []
         for name in reversed(self._folder_names()):
-            folder, is_patch = self.folder / name[0], name["kind"] == "patch"
+            number, folder = int(name["number"]), self.folder / name[0]
+            if live and number >= live[0].first:
+                continue
             commit = folder / _COMMIT_FILE
-            n_rows = commit.read_text() if commit.exists() else ""
-            if n_rows.endswith("\n"):
-                number = int(name["number"])
-                live.insert(0, _Version(number, is_patch, name["tag"], int(n_rows), folder.path))
-                if not is_patch:
-                    break
+            written = commit.read_text() if commit.exists() else ""
+            if written.endswith("\n"):
+                size = Size(*map(int, written.split()))
+                live.insert(0, _Version(number, int(name["first"]), name["tag"], size, folder))
         return live
 
-    def _scan(self, version: _Version) -> DataFrame:
-        return self.folder.spark.read.schema(self.schema).parquet(version.path)
+    def _scan(self, version: _Version) -> Relation:
+        rows = self.folder.spark.read.schema(self.schema).parquet(version.folder.path)
+        return Relation(rows, f"SELECT * FROM {parquet_sql(version.folder)}")
 
-    def _newest_rows(self, patches: Sequence[_Version]) -> DataFrame:
-        if len(patches) == 1:
-            return self._scan(patches[0])
-        numbered = [self._scan(each).withColumn("_number", F.lit(each.number)) for each in patches]
+    def _newest_rows(self, numbered: DataFrame) -> DataFrame:
         others = [name for name in self.schema.names if name not in self.key]
-        newest = [F.max_by(name, "_number").alias(name) for name in others]
-        return union_all(numbered).groupBy(self.key).agg(*newest)
+        return numbered.groupBy(self.key).agg(*(F.max_by(n, "_number").alias(n) for n in others))
+
+
+def _numbered(layers: Sequence[DataFrame]) -> DataFrame:
+    return union_all(rows.withColumn("_number", F.lit(n)) for n, rows in enumerate(layers))

@@ -9,7 +9,7 @@ from annuary.model import DIMENSION, LONG_MART, SOURCES, STAGING, STORAGE_KEY, W
 from annuary.operators.reshape import HEADLINE_COLUMNS
 from annuary.storage.audit import AuditLog
 from annuary.storage.filesystem import Location
-from annuary.storage.table import KeyedTable
+from annuary.storage.table import KeyedTable, Relation
 
 
 class Warehouse:
@@ -22,8 +22,6 @@ class Warehouse:
         mart_namespace: The same for the dimension and the marts.
         wide_columns: The wide table's value columns, each with its indicator.
         schedule_id: Tells this installation's audit rows from those of others.
-        max_patches: How many small updates of a table may await its next snapshot. The catalog
-            shows snapshots only, so 0 keeps SQL users current at the cost of more writing.
         seeds: Existing rows to start from, by table name. They are never changed.
     """
 
@@ -36,10 +34,10 @@ class Warehouse:
         mart_namespace: str = "mart",
         wide_columns: Mapping[str, str] = HEADLINE_COLUMNS,
         schedule_id: int = 0,
-        max_patches: int = 16,
-        seeds: Mapping[str, DataFrame] | None = None,
+        seeds: Mapping[str, DataFrame | Relation] | None = None,
     ):
         self.spark = spark
+        self.root = root
         self.wide_columns = wide_columns
         self.tables: dict[str, KeyedTable] = {}
         folder = Location(spark, root)
@@ -51,7 +49,6 @@ class Warehouse:
                 key,
                 seed=(seeds or {}).get(name),
                 catalog_name=f"{namespace}.{name}",
-                max_patches=max_patches,
             )
             return self.tables[name]
 
@@ -68,6 +65,16 @@ class Warehouse:
             folder / staging_namespace / "run_log", schedule_id, f"{staging_namespace}.run_log"
         )
 
+    def exists(self) -> bool:
+        return self.audit.exists() or any(table.exists() for table in self.tables.values())
+
+    def attach(self) -> None:
+        """Let this session's SQL see the tables that earlier sessions built. Writes no data."""
+        if not self.exists():
+            raise FileNotFoundError(f"a warehouse has not been built in {self.root}")
+        for table in (*self.tables.values(), self.audit):
+            table.show_in_catalog()
+
     def read_staging(self) -> dict[str, DataFrame]:
         """The staging tables that exist right now, by source."""
         return {source: table.read() for source, table in self.staging.items() if table.exists()}

@@ -12,7 +12,7 @@ from pyspark.sql.types import BooleanType, DateType
 
 from annuary.model import DOUBLE, INSTANT, INT, LONG, REQUEST, TEXT, YEAR_FLOOR, schema_of
 from annuary.operators.batches import precedence, source_and_batch
-from annuary.operators.joins import broadcast_if_few
+from annuary.operators.joins import broadcast_if_small, within_ranges_of
 from annuary.operators.normalize import typed_columns
 from annuary.operators.reshape import HEADLINE_COLUMNS, attach_codes
 from annuary.quality.runs import daily_summary
@@ -115,14 +115,20 @@ def track_downloads(payloads: DataFrame, states: KeyedTable, checkpoint: str) ->
     The envelope of every current page is kept beside the states. Only indicators that receive a
     page are judged again.
     """
-    pages = KeyedTable(states.folder / "pages", _PAGES, REQUEST)
+    pages = KeyedTable(states.folder / "pages", _PAGES, ["indicator", "request_no"])
 
     def update(batch: DataFrame, _: int) -> None:
         with Scratch(states.folder.spark) as scratch:
-            arrived, n_pages = scratch.save_counted(keep_current(batch))
-            pages.patch(keep_current(arrived.unionByName(pages.lookup(arrived, n_pages))))
-            touched = broadcast_if_few(arrived.select("indicator").distinct(), n_pages)
-            states.patch(worldbank.download_states(pages.read().join(touched, "indicator")))
+            arrived, size = scratch.save_sized(keep_current(batch))
+            touched = broadcast_if_small(arrived, size)
+            current = arrived
+            if pages.exists():
+                nearby = pages.read().where(within_ranges_of(arrived, "indicator"))
+                known = nearby.join(touched, "indicator", "left_semi")
+                current = scratch.save(keep_current(arrived.unionByName(known)))
+            pages.upsert(current.join(touched, REQUEST, "left_semi"), n_rows=size.rows)
+            judged, n_judged = scratch.save_counted(worldbank.download_states(current))
+            states.upsert(judged, n_rows=n_judged)
 
     envelopes = read_envelopes(payloads.where("feed = 'worldbank'")).select(_PAGES.names)
     return for_each_batch(envelopes, checkpoint, update)
@@ -132,7 +138,8 @@ def land_once(rows: DataFrame, key: str, table: Location, checkpoint: str) -> Da
     """Append to a Parquet folder each row whose key it doesn't hold yet.
 
     The table itself remembers the keys, so a copy is dropped however late it comes, no state
-    store grows without bound, and a replayed batch adds only what is still missing.
+    store grows without bound, and a replayed batch adds only what is still missing. Files are
+    sorted by key, and a batch reads only the ranges of keys that it touches.
     """
 
     def append_new(batch: DataFrame, _: int) -> None:
@@ -140,11 +147,12 @@ def land_once(rows: DataFrame, key: str, table: Location, checkpoint: str) -> Da
         new = batch.dropDuplicates([key])
         with Scratch(table.spark) as scratch:
             if not landed.isEmpty():
-                # Looking the batch up first means that the table is scanned but not shuffled.
-                keys, n_keys = scratch.save_counted(new.select(key))
-                repeated = landed.join(broadcast_if_few(keys, n_keys), key, "left_semi")
-                new = new.join(broadcast_if_few(repeated, n_keys), key, "left_anti")
-            new.select(rows.columns).write.parquet(table.path, mode="append")
+                keys, size = scratch.save_sized(new.select(key))
+                nearby = landed.where(within_ranges_of(keys, key))
+                repeated = nearby.join(broadcast_if_small(keys, size), key, "left_semi")
+                new = new.join(broadcast_if_small(repeated, size), key, "left_anti")
+            ordered = new.select(rows.columns).sortWithinPartitions(key)
+            ordered.write.parquet(table.path, mode="append")
 
     table.make_folder()
     return for_each_batch(rows, checkpoint, append_new)

@@ -2,18 +2,19 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from contextlib import AbstractContextManager
-from hashlib import sha256
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from annuary.model import DOUBLE, LONG, schema_of
+from annuary.operators.joins import broadcast_if_small, within_ranges_of
 from annuary.session import settings
+from annuary.storage.filesystem import Location
 from annuary.storage.scratch import Scratch
 from annuary.storage.table import KeyedTable
 
-# Stored beside a streamed mean, and invisible to other readers, so that late rows can join it.
+# Remembered for every streamed mean, so that late rows can join it.
 _TOTALS = {"value_sum": DOUBLE, "value_count": LONG}
 
 
@@ -41,7 +42,13 @@ def for_each_batch(
 
 def upsert_changes(stream: DataFrame, table: KeyedTable, checkpoint: str) -> DataStreamWriter:
     """Store the changed rows of a streaming aggregation. A replayed batch stores the same rows."""
-    return for_each_batch(stream, checkpoint, lambda changed, _: table.patch(changed))
+
+    def store(changed: DataFrame, _: int) -> None:
+        with Scratch(table.folder.spark) as scratch:
+            changed, n_rows = scratch.save_counted(changed)
+            table.upsert(changed, n_rows=n_rows)
+
+    return for_each_batch(stream, checkpoint, store)
 
 
 def upsert_running_means(
@@ -52,26 +59,31 @@ def upsert_running_means(
     ``derived`` computes the table's remaining columns from that precedence. Rows may come in any
     order and however late, and they replace whatever the table held before the stream began.
 
-    No watermark could ever expire such state, so it lives in the table itself, as a sum and a
-    count, and not a second time in executors' state stores. Adding isn't repeatable, so every
-    commit is tagged with its batch and a replayed batch is skipped. The checkpoint and the table
-    therefore belong together: never reset only one of them.
+    No watermark could ever expire such state, so the sums and counts live in a sorted table inside
+    the checkpoint, where other writers of the target cannot disturb them. A batch reads only the
+    ranges of it that it touches. Adding isn't repeatable, so the state is committed last, tagged
+    with its batch: a replay either finds its tag and is skipped, or starts from the same state.
     """
+    spark, key = table.folder.spark, table.key
     ordering = stream.schema.toNullable()["precedence"]
-    tracked = table.with_columns(schema_of(ordering, **_TOTALS))
-    stream_name = sha256(checkpoint.encode()).hexdigest()[:12]
+    schema = schema_of(*(table.schema[name] for name in key), ordering, **_TOTALS)
+    state = KeyedTable(Location(spark, checkpoint) / "totals", schema, key)
     stored_columns = {**derived, "value": F.try_divide("value_sum", "value_count")}
 
     def add_batch(rows: DataFrame, number: int) -> None:
-        tag, last_tag = f"{stream_name}-{number}", tracked.last_tag()
-        if tag == last_tag:
+        last_tag = state.last_tag()
+        if last_tag == str(number):
             return
-        with Scratch(table.folder.spark) as scratch:
-            totals = _leading_totals(rows, table.key)
+        with Scratch(spark) as scratch:
+            totals, size = scratch.save_sized(_leading_totals(rows, key))
             if last_tag is not None:
-                totals, n_keys = scratch.save_counted(totals)
-                totals = _add_to_stored(totals, tracked.lookup(totals, n_keys), table.key)
-            tracked.patch(totals.withColumns(stored_columns), tag)
+                nearby = state.read().where(within_ranges_of(totals, key[0]))
+                # These have the batch's keys and columns, so they are no larger than it is.
+                rivals = nearby.join(broadcast_if_small(totals, size), key, "left_semi")
+                totals = _add_to_stored(totals, broadcast_if_small(rivals, size), key)
+                totals, size = scratch.save_sized(totals)
+            table.upsert(totals.withColumns(stored_columns), n_rows=size.rows)
+            state.upsert(totals, str(number), size.rows)
 
     return for_each_batch(stream.select(*table.key, "precedence", "value"), checkpoint, add_batch)
 

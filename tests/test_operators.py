@@ -2,6 +2,7 @@
 
 from collections import defaultdict
 from datetime import timedelta
+from functools import partial
 from random import Random
 
 import numpy as np
@@ -13,7 +14,7 @@ from annuary.operators import kmeans
 from annuary.operators.batches import precedence, revisions, source_and_batch
 from annuary.operators.components import connected_components
 from annuary.operators.frames import with_range
-from annuary.operators.joins import join_salted
+from annuary.operators.joins import Size, join_salted
 from annuary.operators.priority import explain_priority, pick_by_priority
 from annuary.operators.quantiles import exact_percentiles
 from annuary.operators.regression import fit_least_squares
@@ -26,7 +27,7 @@ from tests.brute_force import least_reachable
 from tests.support import assert_rows, frame, rows_of, utc
 
 
-@pytest.mark.parametrize("combine", [merge, overlay])
+@pytest.mark.parametrize("combine", [merge, partial(overlay, size=Size(9, 99))])
 def test_a_change_replaces_the_stored_row_even_with_null(spark, combine):
     stored = frame(spark, [("a", 1), ("b", 2), ("c", 3)], "key string, value int")
     changes = frame(spark, [(5, "b"), (None, "c"), (7, "d")], "value int, key string")

@@ -135,6 +135,32 @@ def test_each_job_runs_alone_from_the_command_line(spark, folder):
     assert_published()
 
 
+def test_a_later_session_can_query_the_warehouse_that_a_refresh_built(spark, folder):
+    root = (folder / "warehouse").path
+    frame(spark, RESPONSES, PAYLOADS).write.parquet((folder / "payloads").path)
+    payloads = ["--payloads", (folder / "payloads").path]
+    cli.main(["refresh", "--warehouse", root, *payloads, "--skip-publish"])
+    for namespace in ("mart", "staging"):
+        spark.sql(f"DROP NAMESPACE {namespace} CASCADE")
+
+    def result(name, *command):
+        cli.main([*command, "--output", (folder / name).path])
+        return spark.read.parquet((folder / name).path)
+
+    statement = "SELECT iso3, population FROM mart.country_year_wide"
+    assert_rows(result("sql", "sql", statement, "--warehouse", root), [("ESP", 45.0), ("TUR", None)])
+    assert spark.table("staging.run_log").count() == 12
+    counts, sample, history = (
+        result(name, "query", name, root)
+        for name in ("table_counts", "preview_sample", "run_history")
+    )
+    assert_rows(counts.select("n_rows"), [(1,), (1,), (1,), (47,), (2,), (2,)])
+    assert_rows(sample.select("country"), [("SPAIN",), ("TÜRKIYE",)])
+    assert_rows(history.select("n_steps", "outcome"), [(12, "complete")])
+    with pytest.raises(FileNotFoundError, match="has not been built"):
+        cli.main(["sql", statement, "--warehouse", (folder / "mistyped").path])
+
+
 def test_a_resumed_download_with_nothing_open_can_be_extracted_from_the_command_line(spark, folder):
     payloads, catalog, output = ((folder / name).path for name in ("payloads", "catalog", "output"))
     frame(spark, RESPONSES, PAYLOADS).write.parquet(payloads, partitionBy="feed")

@@ -8,14 +8,18 @@ from io import StringIO
 import pytest
 from pyspark.sql import functions as F
 
-from annuary.model import LONG, schema_of
-from annuary.operators.joins import BROADCAST_ROW_LIMIT, broadcast_if_few, join_salted
+from annuary.model import LONG, PAYLOADS, schema_of
+from annuary.operators.frames import with_range
+from annuary.operators.joins import BROADCAST_ROW_LIMIT, Size, broadcast_if_small, join_salted
 from annuary.operators.timelines import Timeline
 from annuary.registry import QUERIES
 from annuary.session import settings
-from annuary.sources import sdmx, who, worldbank
+from annuary.sources import cubes, sdmx, who, worldbank
 from annuary.sources.inputs import Inputs
+from annuary.storage.scratch import as_lookup
 from annuary.storage.table import KeyedTable
+from tests.bodies import cube_body, payload
+from tests.support import frame
 
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -81,14 +85,37 @@ def test_flat_feeds_are_pruned_filtered_at_the_scan_and_parsed_once(spark, small
 def test_nothing_is_broadcast_unless_it_is_known_to_be_small(spark, small_tables):
     with settings(spark, AS_IF_LARGE):
         assert "Broadcast" not in plan_of(QUERIES["flat_feeds_to_wide"](spark, small_tables))
-    many = broadcast_if_few(spark.range(5), BROADCAST_ROW_LIMIT + 1)
+    many = broadcast_if_small(spark.range(5), Size(BROADCAST_ROW_LIMIT + 1, 0))
     assert "Broadcast" not in plan_of(spark.range(5).join(many, "id"))
+    wide = as_lookup(spark.range(70).withColumn("text", F.repeat(F.lit("x"), 1 << 20)))
+    assert "Broadcast" not in plan_of(spark.range(5).join(wide, "id"))
+
+
+def test_a_large_cube_is_decoded_without_copying_its_code_lists(spark, countries):
+    observations = {f"0:0:{n}": [n] for n in range(20_000)}
+    labels = ("METHOD", ["MSRD", *(f"code {n}" for n in range(1, 20_000))])
+    body = cube_body(observations, ("REF_AREA", ["ESP"]), ("TIME_PERIOD", ["2019"]), labels)
+    payloads = frame(spark, [payload("body_weight", "x", body)], PAYLOADS)
+    decoded = {
+        "codes": cubes.flatten(cubes.read_cubes(payloads)),
+        "suffix": sdmx.cells(payloads, countries),
+    }
+    for column, rows in decoded.items():
+        for generator in operators(plan_of(rows), "Generate"):
+            carried = re.findall(r"\[([^\[]*)\], (?:true|false), \[", generator)
+            assert carried and not re.search("dimensions|area|time#|label", carried[-1])
+        assert len(rows.toArrow()[column].unique()) == 20_000
+
+
+def test_a_huge_range_is_spread_over_tasks(spark):
+    pages = with_range(spark.range(1), "page", F.lit(2), F.lit(3_000_000))
+    assert largest_share(pages.withColumn("task", F.spark_partition_id())) < 0.5
 
 
 def test_reading_a_small_patch_does_not_shuffle_the_table(spark, folder):
     rows = spark.range(1000).withColumn("value", F.col("id"))
     table = KeyedTable(folder, schema_of(id=LONG, value=LONG), ["id"], seed=rows)
-    table.patch(rows.limit(3))
+    table.upsert(rows.limit(3))
     with settings(spark, AS_IF_LARGE):
         assert not operators(plan_of(table.read()), "Exchange")
 

@@ -1,6 +1,7 @@
 """Keyed tables, scratch space, the audit log and exports."""
 
 import os
+from datetime import timedelta
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -10,12 +11,14 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from annuary.model import DOUBLE, INT, OBSERVATIONS, STORAGE_KEY, TEXT, schema_of
+from annuary.plans.queries import long_mart_incremental
 from annuary.session import settings
+from annuary.sources.queries import worldbank_extract
 from annuary.storage.audit import AuditLog
 from annuary.storage.exports import PartitionedExport, SortedExport
-from annuary.storage.scratch import Scratch, scratch_folder
+from annuary.storage.scratch import Scratch, scratch_folder, scratch_owner
 from annuary.storage.table import KeyedTable
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, frame, rows_of
 
 PAIRS = schema_of(key=TEXT, value=INT)
 WIDE = schema_of(iso3=TEXT, year=INT, value=DOUBLE)
@@ -30,9 +33,9 @@ def data_files(root):
     return {path.relative_to(root) for path in Path(root).rglob("*.parquet")}
 
 
-@pytest.mark.parametrize("method", ["upsert", "patch"])
+@pytest.mark.parametrize("method", ["upsert", "rewrite"])
 def test_writes_replace_by_key_and_are_seen_by_a_new_reader(folder, pairs, method):
-    write = getattr(KeyedTable(folder, PAIRS, ["key"], max_patches=2), method)
+    write = getattr(KeyedTable(folder, PAIRS, ["key"]), method)
     expected = {}
     for batch in ({"a": 1, "b": 2}, {"b": None, "c": 3}, {"b": 4}, {}, {"a": None, "d": 5}):
         write(pairs(**batch))
@@ -57,7 +60,7 @@ def test_a_taken_catalog_name_is_reported_but_does_not_fail_the_write(spark, fol
     assert_rows(spark.table("default.taken"), [(7,)])
 
 
-@pytest.mark.parametrize("method", ["replace", "upsert", "patch"])
+@pytest.mark.parametrize("method", ["replace", "upsert", "rewrite"])
 def test_a_write_that_fails_halfway_leaves_the_table_as_it_was(spark, folder, pairs, method):
     table = KeyedTable(folder, PAIRS, ["key"], seed=pairs(a=1))
     value = F.when(F.col("id") == 99, F.raise_error("made-up failure")).otherwise(F.lit(0))
@@ -80,9 +83,9 @@ def test_data_without_a_finished_commit_is_ignored(folder, pairs, tmp_path):
 
 def test_a_writer_removes_only_its_own_outdated_versions(folder, pairs):
     KeyedTable(folder, PAIRS, ["key"]).replace(pairs(a=0))
-    table = KeyedTable(folder, PAIRS, ["key"])
+    table = KeyedTable(folder, PAIRS, ["key"], grace=timedelta(0))
     for number in range(1, 5):
-        table.upsert(pairs(a=number))
+        table.rewrite(pairs(a=number))
     assert [int(name.partition("-")[0]) for name in folder.names()] == [1, 4, 5]
     assert table.obsolete_folders() == [(folder / name).path for name in folder.names()[:2]]
 
@@ -95,6 +98,30 @@ def test_the_catalog_follows_the_newest_snapshot_and_its_columns(spark, folder,
     assert_rows(spark.table("follows.t"), [("ESP", 2019, 1.0)])
 
 
+def test_sql_sees_every_upsert_and_versions_stay_few(spark, folder, pairs):
+    table = KeyedTable(folder / "it's `here`", PAIRS, ["key"], catalog_name="follows.patches")
+    expected = {f"k{n}": n for n in range(30)}
+    table.replace(pairs(**expected))
+    for number in range(20):
+        batch = {f"k{number * 7 % 40}": None, "often": number}
+        table.upsert(pairs(**batch), n_rows=2)
+        expected |= batch
+        assert_rows(spark.table("follows.patches"), expected.items())
+        assert len(table.folder.names()) - len(table.obsolete_folders()) <= 4
+        assert_rows(table.read(), expected.items())
+
+
+def test_sql_sees_a_patch_of_a_working_copy(spark, small_tables):
+    updated = rows_of(long_mart_incremental(spark, small_tables))
+    assert_rows(spark.table("trial_mart.mart_long"), updated)
+
+
+def test_an_owner_removes_the_scratch_data_behind_a_query(spark, small_tables, tmp_path):
+    with settings(spark, {"spark.annuary.scratch.owner": str(tmp_path)}), scratch_owner(spark):
+        assert worldbank_extract(spark, small_tables).count() and data_files(tmp_path)
+    assert list(tmp_path.iterdir()) == []
+
+
 def test_scratch_tables_lie_in_the_shared_folder_and_go_with_their_job(spark, pairs):
     shared = spark.conf.get("spark.checkpoint.dir")
     with Scratch(spark) as scratch:
@@ -145,6 +172,7 @@ def test_republishing_leaves_no_stale_folder_or_catalog_entry(spark, folder):
 
 
 def test_a_refresh_keeps_the_files_of_unchanged_folders(spark, folder):
+    folder /= "100% sure"
     export, same = PartitionedExport(folder, WIDE), [("ESP", 2018, None), ("ESP", 2019, 1.0)]
     export.overwrite(frame(spark, [*same, ("TUR", 2019, 2.0)], WIDE))
     before = data_files(folder.path)
@@ -154,8 +182,9 @@ def test_a_refresh_keeps_the_files_of_unchanged_folders(spark, folder):
     assert_rows(export.read(), rows)
     assert before & data_files(folder.path) == {path for path in before if "ESP" in str(path)}
 
-    export.refresh(frame(spark, same, WIDE))
+    assert_rows(export.refresh(frame(spark, same, WIDE)), [("TUR", 2019), ("TUR", 2020)])
     assert_rows(export.read(), same)
+    assert before & data_files(folder.path) == {path for path in before if "ESP" in str(path)}
 
 
 def test_an_export_never_replaces_foreign_files_or_a_managed_table(spark, folder, tmp_path):
