@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from annuary.llm.corpus import batchwise, spare_name
-from annuary.operators.joins import broadcast_if_few
+from annuary.operators.joins import Size, broadcast_if_small
 from annuary.storage.scratch import Scratch, materialize
 
 VIRTUAL_NODES = 256
@@ -77,8 +77,9 @@ def assign_shards(
     step = F.col(plan)
     position = rank - step["first"]
     covers = (arc == step["arc"]) & (part == step["part"]) & position.between(0, step["count"] - 1)
+    size = Size(len(steps), steps.nbytes)
     return (
-        ordered.join(broadcast_if_few(table.select(F.struct("*").alias(plan)), len(steps)), covers)
+        ordered.join(broadcast_if_small(table.select(F.struct("*").alias(plan)), size), covers)
         .withColumn("shard", step["shard"].cast("int"))
         .withColumn("slot", step["slot"] + position)
         .withColumn("home_shard", step["home_shard"].cast("int"))
