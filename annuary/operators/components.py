@@ -11,10 +11,10 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from annuary.operators.joins import join_salted
+from annuary.operators.joins import join_measured
 from annuary.session import portable
 from annuary.storage.scratch import Scratch, materialize
 
@@ -27,44 +27,34 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     ends = edges.columns
     links = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
-    links = materialize(_settle_locally(links))
-    if _forms_stars(links):
-        return links
     with Scratch(edges.sparkSession) as scratch:
         while True:
-            shortened = scratch.save(_large_star(links))
-            links = scratch.save(_settle_locally(_small_star(shortened)))
-            if _forms_stars(links):
+            links, n_links = scratch.save_counted(_settle_locally(links))
+            least = links.groupBy("node").agg(F.min("root")).toDF("root", "least")
+            least, size = scratch.save_sized(least)
+            onward = join_measured(links, least, size, ["root"], spread_by="node", how="left")
+            # The links are stars once every node has one root and is nobody's root itself.
+            if size.rows == n_links and onward.dropna(subset=["least"]).isEmpty():
                 return materialize(links)
-
-
-def _large_star(links: DataFrame) -> DataFrame:
-    """Let every link skip to the least root of its own root."""
-    onward = links.groupBy("node").agg(F.min("root")).toDF("root", "least")
-    return join_salted(links, onward, ["root"], spread_by="node", how="left").select(
-        "node", F.coalesce("least", "root").alias("root")
-    )
+            large_star = onward.select("node", F.coalesce("least", "root").alias("root"))
+            links = _small_star(large_star)
 
 
 def _small_star(links: DataFrame) -> DataFrame:
-    """Leave each node with its least root, and link its other roots to that one."""
-    least = links.groupBy("node").agg(F.min("root").alias("least"))
+    """Leave each node with its least root, and link its other roots to that one.
+
+    Settling has left a node at most one link per Arrow batch, so no node's group is large.
+    """
+    distinct = links.repartition("node").distinct()
     moved = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
-    return join_salted(links, least, ["node"], spread_by="root").select(
+    return distinct.withColumn("least", F.min("root").over(Window.partitionBy("node"))).select(
         moved.alias("node"), F.col("least").alias("root")
     )
 
 
-def _forms_stars(links: DataFrame) -> bool:
-    """Whether every node has one root and is nobody's root itself."""
-    mentions = links.select(F.posexplode(F.array("root", "node")).alias("as_node", "name"))
-    is_unsettled = (F.max("as_node") == 1) & (F.count("*") > 1)
-    return mentions.groupBy("name").agg(is_unsettled.alias("open")).where("open").isEmpty()
-
-
 def _settle_locally(links: DataFrame) -> DataFrame:
-    distinct = links.where(F.col("node") != F.col("root")).distinct()
-    return distinct.mapInArrow(settle_batches, distinct.schema.toNullable())
+    proper = links.where(F.col("node") != F.col("root"))
+    return proper.mapInArrow(settle_batches, proper.schema.toNullable())
 
 
 @portable
