@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from annuary.functions.parsing import parse_integer, parse_number
 from annuary.model import CUBE_FEEDS
-from annuary.sources.payloads import keep_current, read_bodies
+from annuary.sources.payloads import decode_current, read_bodies
 
 AREA = "REF_AREA"
 TIME = "TIME_PERIOD"
@@ -46,8 +46,11 @@ def read_cubes(payloads: DataFrame) -> DataFrame:
         "observations": F.get("content.data.dataSets", 0)["observations"],
         "dimensions": F.transform(declared, described),
     }
-    parsed = read_bodies(payloads.where(F.col("feed").isin(*CUBE_FEEDS)), _CUBE)
-    return keep_current(parsed.withColumns(parts).drop("content")).withColumns(
+    parsed = decode_current(
+        payloads.where(F.col("feed").isin(*CUBE_FEEDS)),
+        lambda rows: read_bodies(rows, _CUBE).withColumns(parts).drop("content"),
+    )
+    return parsed.withColumns(
         {
             "area": _last(F.filter("dimensions", lambda dimension: dimension["id"] == AREA)),
             "time": _last(F.filter("dimensions", lambda dimension: dimension["id"] == TIME)),

@@ -1,9 +1,11 @@
 """Landed provider responses: which one is current, and whether it can be read.
 
-Decoders parse a body in the task that scans it and pick the current response afterwards, so only
-the few fields that they need are shuffled, never the bodies.
+Decoders parse a body in the task that scans it, so bodies are never shuffled.
 """
 
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from annuary.functions.parsing import parse_number
 from annuary.model import CUBE_FEEDS, REQUEST
 from annuary.operators.frames import with_columns_once
 from annuary.operators.joins import join_salted
+from annuary.storage.scratch import Scratch
 
 
 def transport_failed() -> Column:
@@ -36,6 +39,24 @@ def keep_current(payloads: DataFrame) -> DataFrame:
     return numbered.where("_age = 1").drop("_age")
 
 
+def decode_current(payloads: DataFrame, decode: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """What :func:`keep_current` leaves of the payloads after a row-by-row ``decode``.
+
+    The requests with several rows are found from the id columns of the files alone. If they are
+    few enough to broadcast, their other rows are dropped unparsed and nothing decoded is shuffled.
+    """
+    if (place := _place_in_files(payloads)) is not None:
+        request, attempt = F.struct(REQUEST), F.struct("fetched_at", "payload_id", place)
+        attempts = payloads.groupBy(request.alias("_request")).agg(
+            F.count("*").alias("_rows"), F.max(attempt).alias("_newest")
+        )
+        retried, size = Scratch(payloads.sparkSession).save_sized(attempts.where("_rows > 1"))
+        if size.is_small:
+            is_outdone = (request == F.col("_request")) & (attempt < F.col("_newest"))
+            return decode(payloads.join(F.broadcast(retried), is_outdone, "left_anti"))
+    return keep_current(decode(payloads))
+
+
 def read_bodies(payloads: DataFrame, shape: str) -> DataFrame:
     """Replace ``body`` by ``broken`` and ``content``, of DDL type ``shape`` and null if broken.
 
@@ -95,3 +116,14 @@ def validate(payloads: DataFrame) -> DataFrame:
         .select("payload_id", "feed", "is_current")
         .join(judged.distinct(), "payload_id")
     )
+
+
+def _place_in_files(rows: DataFrame) -> Column | None:
+    """What tells copies of a row apart, if the rows come straight from Parquet files."""
+    try:
+        origin = rows.metadataColumn("_metadata")
+    except AnalysisException:
+        return None
+    if "row_index" not in rows.select(origin).schema[0].dataType.names:
+        return None
+    return F.struct(F.xxhash64(origin["file_path"]).alias("file"), origin["row_index"].alias("row"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from annuary.functions.parsing import parse_number, parse_year
 from annuary.operators.frames import with_columns_once
 from annuary.sources.areas import listed_areas
-from annuary.sources.payloads import keep_current, read_bodies
+from annuary.sources.payloads import decode_current, read_bodies
 
 # The provider's usual field for each part of an observation, and the one it may use instead.
 FIELDS = {
@@ -46,7 +46,7 @@ def decode(payloads: DataFrame) -> DataFrame:
 
 def responses(payloads: DataFrame) -> DataFrame:
     """The decoded current response to each who request."""
-    return keep_current(decode(payloads))
+    return decode_current(payloads.where(F.col("feed") == "who"), decode)
 
 
 def lacks_a_field() -> Column:

@@ -11,28 +11,15 @@ from annuary.functions.parsing import parse_number, parse_year
 from annuary.operators.frames import with_columns_once, with_range
 from annuary.operators.joins import join_salted
 from annuary.sources.areas import listed_areas
-from annuary.sources.payloads import answered_body, keep_current
+from annuary.sources.payloads import answered_body, decode_current
 
 _RECORDS = "array<struct<countryiso3code: string, date: string, value: string>>"
 
 
 def pages(payloads: DataFrame) -> DataFrame:
     """The current page of each request with ``broken``, ``pages``, ``n_records``, ``records``."""
-    document = F.col("document")
-    valid = is_valid(document)
-    decoded = (
-        payloads.where(F.col("feed") == "worldbank")
-        .withColumn("document", parse_document(answered_body()))
-        .withColumns(
-            {
-                "broken": ~valid,
-                "pages": parse_number(part_of(document, "[0].pages", "string")),
-                "records": F.when(valid, part_of(document, "[1]", _RECORDS)),
-            }
-        )
-        .drop("body", "document")
-    )
-    return keep_current(decoded).withColumn("n_records", F.zeroifnull(F.array_size("records")))
+    decoded = decode_current(payloads.where(F.col("feed") == "worldbank"), _decode)
+    return decoded.withColumn("n_records", F.zeroifnull(F.array_size("records")))
 
 
 def stopping_points(current_pages: DataFrame) -> DataFrame:
@@ -93,3 +80,19 @@ def observations(current_pages: DataFrame, countries: DataFrame) -> DataFrame:
     )
     typed = {"year": parse_year(F.col("year")), "value": parse_number(F.col("value"))}
     return with_columns_once(listed, typed).dropna(subset=["value"])
+
+
+def _decode(payloads: DataFrame) -> DataFrame:
+    document = F.col("document")
+    valid = is_valid(document)
+    return (
+        payloads.withColumn("document", parse_document(answered_body()))
+        .withColumns(
+            {
+                "broken": ~valid,
+                "pages": parse_number(part_of(document, "[0].pages", "string")),
+                "records": F.when(valid, part_of(document, "[1]", _RECORDS)),
+            }
+        )
+        .drop("body", "document")
+    )

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from annuary.model import LONG, PAYLOADS, schema_of
+from annuary.operators import joins
 from annuary.operators.frames import with_range
 from annuary.operators.joins import BROADCAST_ROW_LIMIT, Size, broadcast_if_small, join_salted
 from annuary.operators.timelines import Timeline
@@ -19,7 +20,7 @@ from annuary.sources.inputs import Inputs
 from annuary.storage.scratch import as_lookup
 from annuary.storage.table import KeyedTable
 from tests.bodies import cube_body, payload
-from tests.support import frame
+from tests.support import assert_rows, frame, rows_of
 
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -45,8 +46,8 @@ def largest_share(rows):
 @pytest.mark.parametrize(
     ("name", "shuffles"),
     [
-        ("who_extract", 1),
-        ("sdmx_decode", 1),
+        ("who_extract", 0),
+        ("sdmx_decode", 0),
         ("normalize_sdmx", 1),
         ("source_priority", 1),
         ("wide_custom_columns", 1),
@@ -64,16 +65,29 @@ def test_plans_stay_in_the_jvm_and_shuffle_no_more_than_needed(spark, small_tabl
     assert not re.search("Python|Arrow|Pandas|CartesianProduct|NestedLoop", plan)
 
 
-def test_bodies_are_parsed_once_and_never_shuffled(spark, small_tables, countries):
+@pytest.mark.parametrize("many_retries", [False, True])
+def test_bodies_are_parsed_once_and_never_shuffled(
+    spark, small_tables, countries, monkeypatch, many_retries
+):
+    if many_retries:
+        monkeypatch.setattr(joins, "BROADCAST_ROW_LIMIT", -1)
     payloads = Inputs(spark, small_tables).table("payloads")
     decoded = (who.responses(payloads), worldbank.pages(payloads), sdmx.cells(payloads, countries))
     for plan in map(plan_of, decoded):
         assert plan.count("from_json(") <= 1 and plan.count(".parseJson(") == 1
         assert not any("body#" in exchange for exchange in operators(plan, "Exchange"))
-        assert any("Partial" in limit for limit in operators(plan, "WindowGroupLimit"))
+        limits = operators(plan, "WindowGroupLimit")
+        assert any("Partial" in limit for limit in limits) == many_retries
+        assert bool(operators(plan, "Exchange")) == many_retries
         assert re.search(r"PushedFilters: .*\(feed", plan)
 
 
+def test_both_plans_pick_the_same_current_responses(spark, data_dir, monkeypatch):
+    with_few_retries = rows_of(QUERIES["who_extract"](spark, data_dir))
+    monkeypatch.setattr(joins, "BROADCAST_ROW_LIMIT", -1)
+    assert_rows(QUERIES["who_extract"](spark, data_dir), with_few_retries)
+
+
 def test_flat_feeds_are_pruned_filtered_at_the_scan_and_parsed_once(spark, small_tables):
     plan = plan_of(QUERIES["mart_as_of"](spark, small_tables))
     assert "comments" not in plan and "row_id" not in plan
