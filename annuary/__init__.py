@@ -1,3 +1,3 @@
 """Annuary: yearly country indicators from public providers, consolidated with Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -63,7 +63,7 @@ def level_shifts(
 
 
 def _steps(known: DataFrame, horizon: int) -> DataFrame:
-    """Each ``step`` from one value to the next, with the ``earlier`` and ``later``, nearest first."""
+    """Each ``step`` to a next value, with the ``earlier`` and ``later`` steps, nearest first."""
     series, value = by_year(), F.col("value")
     level = F.when(F.col("in_logs"), F.log(value)).otherwise(value)
     years = F.col("year").cast("long") - F.lag("year").over(series)

@@ -52,8 +52,8 @@ def refresh(
         dimension.rows_out = warehouse.dimension.count()
 
     with audit.step("integration_long") as long:
-        staged = side_by_side(warehouse.spark, lambda name: warehouse.staging[name].count(), SOURCES)
-        long.rows_in = sum(staged.values())
+        sizes = side_by_side(warehouse.spark, lambda name: warehouse.staging[name].count(), SOURCES)
+        long.rows_in = sum(sizes.values())
         build_long_mart(warehouse, load_time, year_floor)
         long.rows_out = warehouse.long_mart.count()
 

@@ -13,7 +13,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StructType
 
 from annuary.session import runs_in_one_process
 from annuary.storage.scratch import scratch_folder
@@ -127,7 +127,7 @@ class Database:
             others = [column for column in columns if column not in key_columns]
             matches = [f"t.{column} = b.{column}" for column in key_columns]
             if self._dialect.ignores_trailing_spaces:
-                texts = [_quoted(name) for name in key if rows.schema[name].dataType == StringType()]
+                texts = [_quoted(name) for name in key if (name, "string") in rows.dtypes]
                 matches += [f"LENGTH(t.{column}) = LENGTH(b.{column})" for column in texts]
             connection.execute(
                 f"MERGE INTO {_qualified(schema, table)} t USING {_qualified(schema, upload)} b "

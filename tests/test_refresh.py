@@ -148,7 +148,8 @@ def test_a_later_session_can_query_the_warehouse_that_a_refresh_built(spark, fol
         return spark.read.parquet((folder / name).path)
 
     statement = "SELECT iso3, population FROM mart.country_year_wide"
-    assert_rows(result("sql", "sql", statement, "--warehouse", root), [("ESP", 45.0), ("TUR", None)])
+    selected = result("sql", "sql", statement, "--warehouse", root)
+    assert_rows(selected, [("ESP", 45.0), ("TUR", None)])
     assert spark.table("staging.run_log").count() == 12
     counts, sample, history = (
         result(name, "query", name, root)

@@ -80,7 +80,7 @@ def test_mart_as_of(run):
     result = run(
         "mart_as_of",
         who_rows=[who(value="2"), who(value="8", received=utc(2025, 4, 15)), who(batch=MAY)],
-        worldbank_rows=[bank(year="2020", batch=FEB), bank("Atlantis", batch=FEB), bank("Atlantis")],
+        worldbank_rows=[bank(year="2020", batch=FEB), bank("Oz", batch=FEB), bank("Oz")],
         sdmx_rows=[sdmx(year="2020", value="junk")],
     )
     assert_rows(
@@ -88,7 +88,7 @@ def test_mart_as_of(run):
         [
             ("SPAIN", 2019, "x", 2.0, "who", JAN),
             ("SPAIN", 2020, "x", None, "sdmx", JAN),
-            ("ATLANTIS", 2019, "x", 1.0, "worldbank", FEB),
+            ("OZ", 2019, "x", 1.0, "worldbank", FEB),
         ],
     )
 
@@ -129,7 +129,7 @@ def test_extract_outcomes(run):
     split = cube_body({"0:0:0": [1], "0:0:1": [2]}, *AXES, ("METHOD", ["MSRD", "SR"]))
     result = run(
         "extract_outcomes",
-        indicator_catalog=[(name, "who", "A", None, None) for name in ("good", "broken", "unasked")],
+        indicator_catalog=[(name, "who", "A", None, None) for name in ("good", "broken", "new")],
         payloads=[
             payload("who", "good", "<html>"),
             payload("who", "good", who_body(("ESP", 1970, 1), ("TUR", 2019, 1), ("USA", 2020, 1))),
@@ -144,7 +144,7 @@ def test_extract_outcomes(run):
         [
             ("who", "good", True, 1, 0, 2, 2, 1970, 2019, "extracted"),
             ("who", "broken", True, 1, 1, 0, 0, None, None, "no_rows"),
-            ("who", "unasked", True, 0, 0, 0, 0, None, None, "not_fetched"),
+            ("who", "new", True, 0, 0, 0, 0, None, None, "not_fetched"),
             ("worldbank", "undated", False, 1, 0, 1, 1, None, None, "extracted"),
             ("body_weight", "stem", False, 1, 0, 2, 1, 2019, 2019, "extracted"),
             ("other", "stray", False, 1, 0, 0, 0, None, None, "no_rows"),
@@ -278,7 +278,7 @@ def test_constraint_violations(run):
 
 
 def test_panel_profile(run):
-    rows = [staged(1980, None, "y", "É", FEB), staged(2019, 1.0, "x", "a"), staged(2000, 0.0, "x", "Z")]
+    rows = [staged(1980, None, "y", "É", FEB), *(staged(2019, 0.0, "x", name) for name in "aZ")]
     empty = ("staging_worldbank", "staging_sdmx", "mart_long")
     assert_rows(
         run("panel_profile", staging_who=rows),
