@@ -102,7 +102,7 @@ def _weigh_upwards(counts: DataFrame, depth: int, scratch: Scratch) -> list[Data
 
 
 def _mix_downwards(levels: list[DataFrame]) -> DataFrame:
-    """The probability of a 1 that the inner levels supply (``mixed``) and the ``rest`` of the weight.
+    """The probability of a 1 from the inner levels (``mixed``), and the ``rest`` of the weight.
 
     The result has a row for each node and ``parent``, a context of the deepest inner level.
     """

@@ -81,11 +81,17 @@ def find_leaks(
         return materialize(
             occurrences.join(items, "passage_id")
             .groupBy("doc_id", F.struct("doc_id", "text_hash").alias("doc_key"), "item_id")
-            .agg(F.min("edits").alias("edits"), F.min("start").alias("start"), F.max("end").alias("end"))
+            .agg(
+                F.min("edits").alias("edits"),
+                F.min("start").alias("start"),
+                F.max("end").alias("end"),
+            )
         )
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()
+) -> DataFrame:
     """The rows, unchanged, in which :func:`find_leaks` finds nothing."""
     key = spare_name(docs, "doc_key")
     leaking = find_leaks(docs, benchmark, rule).select(F.col("doc_key").alias(key)).distinct()
@@ -115,11 +121,9 @@ def _search(texts: DataFrame, block: pa.Table, rule: LeakRule, folding: np.ndarr
     shared = texts.sparkSession.sparkContext.broadcast(block)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        passages = shared.value
-        index = PassageIndex(
-            [_code_points(each) for each in passages["passage"].to_pylist()], rule.error_rate, rule.q
-        )
-        passage_ids = passages["passage_id"].to_numpy()
+        passages = [_code_points(each) for each in shared.value["passage"].to_pylist()]
+        index = PassageIndex(passages, rule.error_rate, rule.q)
+        passage_ids = shared.value["passage_id"].to_numpy()
         for batch in batches:
             for part in (batch[rows] for rows in runs_of(bounds_of(batch["text"]), SLICE_SIZE)):
                 codes, sources, source_bounds = _fold(part["text"].to_pylist(), folding)

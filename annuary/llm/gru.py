@@ -47,7 +47,7 @@ def label_positions(network: Network, symbols: np.ndarray) -> np.ndarray:
 
 
 def gradients(network: Network, symbols: np.ndarray, labels: np.ndarray) -> Network:
-    """Backpropagate through time the mean cross-entropy of all bytes against their window's label."""
+    """Backpropagate through time the bytes' mean cross-entropy against their window's label."""
     traces = [_trace(network, way, symbols[order]) for way, order in enumerate(_DIRECTIONS)]
     states = [trace[0][1:][order] for trace, order in zip(traces, _DIRECTIONS)]
     scores = sum(weights @ each.swapaxes(1, 2) for weights, each in zip(network.outputs, states))

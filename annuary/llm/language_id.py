@@ -63,8 +63,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.3) -> DataFrame:
     """The rows, unchanged, that :func:`identify_languages` gives a language with ``min_score``."""
     name = spare_name(docs, "verdict")
-    score = F.col(name)["score"]
-    return docs.withColumn(name, _verdict(model)).where((score > 0) & (score >= min_score)).drop(name)
+    is_known = (F.col(name)["lang_pred"] != UNDETERMINED) & (F.col(name)["score"] >= min_score)
+    return docs.withColumn(name, _verdict(model)).where(is_known).drop(name)
 
 
 def _sample(labelled: DataFrame, max_examples: int) -> DataFrame:

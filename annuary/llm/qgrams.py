@@ -67,18 +67,19 @@ class PassageIndex:
         for first in range(0, len(texts), _BANDS_AT_ONCE):
             part = slice(first, first + _BANDS_AT_ONCE)
             text, passage = texts[part], passages[part]
-            start, end, edits = self._align(codes, bounds[text], bounds[text + 1], passage, lowest[part])
-            found.append(np.stack([text, passage, start, end, edits])[:, edits <= self.budgets[passage]])
+            *span, edits = self._align(codes, bounds[text], bounds[text + 1], passage, lowest[part])
+            found.append(np.stack([text, passage, *span, edits])[:, edits <= self.budgets[passage]])
         return Occurrences(*np.concatenate(found, axis=1))
 
-    def _promising_bands(self, codes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _promising_bands(self, codes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
         """The passage and the lowest diagonal of each band that has enough shared q-grams."""
         halves, hits = self._hits_by_half_band(codes, bounds)
         hits[:-1] += np.where(np.diff(halves) == 1, hits[1:], 0)
         kept = halves[hits >= self._needed[halves >> _BAND_BITS]]
         return kept >> _BAND_BITS, (kept & (1 << _BAND_BITS) - 1) * self._half_band
 
-    def _hits_by_half_band(self, codes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _hits_by_half_band(self, codes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Sorted keys, each a passage and half a band, and the number of q-grams shared there."""
         hashes = _gram_hashes(codes, self._q)
         places = np.flatnonzero(self._sieve.take(hashes >> 32 - _SIEVE_BITS))
         grams = np.searchsorted(self._grams, hashes[places])

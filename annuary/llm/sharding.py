@@ -94,11 +94,12 @@ def write_shards(assigned: DataFrame, folder: str) -> None:
 
 
 def _along_the_ring(rows: DataFrame, key: str, ring: Ring, place: str) -> DataFrame:
-    """Store the rows in ring order, with the ``arc`` and ``rank`` of each in the struct ``place``."""
+    """Store the rows in ring order, with their ``arc`` and ``rank`` in the struct ``place``."""
     # Numbered rows let the sort split a frequent key. Storing them fixes the numbers for retries.
-    numbered = F.struct(F.xxhash64(key).alias("hash"), F.monotonically_increasing_id().alias("row"))
+    number = F.monotonically_increasing_id()
+    numbered = F.struct(F.xxhash64(key).alias("hash"), number.alias("row"))
     order = [F.col(place)["hash"], F.col(place)["row"]]
-    ranked = F.struct(_arc(order[0], ring).alias("arc"), F.monotonically_increasing_id().alias("rank"))
+    ranked = F.struct(_arc(order[0], ring).alias("arc"), number.alias("rank"))
     with Scratch(rows.sparkSession) as scratch:
         stored = scratch.save(rows.withColumn(place, numbered).drop("shard", "slot", "home_shard"))
         ordered = stored.repartitionByRange(*order).sortWithinPartitions(*order)

@@ -14,7 +14,8 @@ UNUSABLE = [(None, "xx"), ("123 !", "xx"), (prose("unlabelled", 25), None)]
 
 @pytest.fixture(scope="module")
 def model(spark):
-    return fit_language_model(frame(spark, LABELLED + UNUSABLE, "text string, lang string"), steps=80)
+    labelled = frame(spark, LABELLED + UNUSABLE, "text string, lang string")
+    return fit_language_model(labelled, steps=80)
 
 
 def test_backpropagation_gives_the_slopes_that_small_steps_show():

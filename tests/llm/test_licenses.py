@@ -18,10 +18,8 @@ def words(text):
 def test_exact_phrases_are_found_wherever_their_words_follow_each_other(spark):
     dice = Random(1)
     parts = ["CC", "by", "acc", "byé", "General Public", "LICENSE", "all rights", "reserved", "😀"]
-    rows = [
-        (n, "".join(dice.choice(parts) + dice.choice(" -_\n") * dice.randint(1, 2) for _ in range(80)))
-        for n in range(100, 140)
-    ]
+    spaced = [part + gap for part in parts for gap in (" ", "-", "_", " \n")]
+    rows = [(n, "".join(dice.choices(spaced, k=80))) for n in range(100, 140)]
     found = scan_licenses(documents(spark, [*rows, *ODD_ROWS, (99, "cc by " * 3000)])).collect()
     assert len(found) == len(rows) + len(ODD_ROWS) + 1
     for row in found:

@@ -16,7 +16,8 @@ MANY_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
 def shard_of(spark, keys, shards, slack):
-    return dict(rows_of(assign_shards(spark.range(keys), shards, "id", slack).select("id", "shard")))
+    assigned = assign_shards(spark.range(keys), shards, "id", slack)
+    return dict(rows_of(assigned.select("id", "shard")))
 
 
 def test_keys_walk_clockwise_to_the_first_shard_with_room(spark):
@@ -59,4 +60,5 @@ def test_written_shards_hold_their_rows_in_slot_order(spark, tmp_path):
         write_shards(assign_shards(spark.range(90), 3, "id"), str(tmp_path / "shards"))
     for shard in range(3):
         files = sorted((tmp_path / "shards" / f"shard={shard}").glob("*.parquet"))
-        assert [n for file in files for n in pq.read_table(file)["slot"].to_pylist()] == [*range(30)]
+        slots = [n for file in files for n in pq.read_table(file)["slot"].to_pylist()]
+        assert slots == list(range(30))

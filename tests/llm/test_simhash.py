@@ -8,6 +8,8 @@ import pytest
 from xxhash import xxh64_intdigest
 
 from annuary.llm.simhash import drop_near_duplicates, find_near_duplicates, link_fingerprints
+from annuary.operators import joins
+from annuary.session import settings
 from tests.llm.corpora import CLASHING, ODD_ROWS, documents, prose
 from tests.support import assert_rows, frame
 
@@ -56,7 +58,9 @@ def expected():
     ]
 
 
-def test_fingerprints_and_groups(spark, expected):
+@pytest.mark.parametrize("broadcast_rows", [0, 1000])
+def test_fingerprints_and_groups(spark, expected, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(joins, "BROADCAST_ROW_LIMIT", broadcast_rows)
     found = find_near_duplicates(documents(spark, ROWS))
     assert_rows(found.drop("doc_key"), [row[:4] for row in expected])
 
@@ -68,7 +72,9 @@ def test_exactly_one_whole_row_of_each_group_is_left(spark, expected):
     assert_rows(left.drop("text"), [(n, *["mine"] * len(CLASHING)) for n in least.values()])
 
 
-@pytest.mark.parametrize(("radius", "cell_size", "tile_size"), [(0, 50, 4), (2, 50, 2), (5, 999, 9)])
+@pytest.mark.parametrize(
+    ("radius", "cell_size", "tile_size"), [(0, 50, 4), (2, 50, 2), (5, 999, 9)]
+)
 def test_cells_and_tiles_lose_no_link_and_invent_none(spark, radius, cell_size, tile_size):
     dice = Random(radius)
     prints = [0, 2**64 - 1, *(dice.getrandbits(64) for _ in range(20))]
@@ -77,5 +83,6 @@ def test_cells_and_tiles_lose_no_link_and_invent_none(spark, radius, cell_size,
         prints.append(dice.choice(prints) ^ sum(1 << bit for bit in flips))
     prints = set(map(signed, prints))
     distinct = frame(spark, zip(prints), "fingerprint long")
-    links = link_fingerprints(distinct, radius, cell_size, tile_size).collect()
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        links = link_fingerprints(distinct, radius, cell_size, tile_size).collect()
     assert components(prints, links) == components(prints, close_pairs(prints, radius))
