@@ -40,6 +40,11 @@ def cut_lists(elements: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.ListArr
     return pa.ListArray.from_arrays(bounds.astype(np.int32), elements)
 
 
+def pack_ids(sequences: pa.ListArray) -> pa.Array:
+    """Each list of ids as the bytes of little-endian unsigned 32-bit integers."""
+    return cut_bytes(sequences.flatten().to_numpy().astype("<u4"), 4 * bounds_of(sequences))
+
+
 def runs_of(bounds: np.ndarray, size: int) -> Iterator[slice]:
     """Group consecutive rows so that each group, less its last row, has under ``size`` elements."""
     firsts = np.flatnonzero(np.diff(bounds[:-1] // size, prepend=-1)).tolist()

@@ -1,6 +1,5 @@
 """Each operator applied to a folder's whole ``documents`` table, with one row per document."""
 
-import zlib
 from collections.abc import Callable, Iterator
 from hashlib import sha256
 from itertools import pairwise
@@ -108,11 +107,12 @@ def token_record_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     target = scratch_folder(spark, "tokens").path
     vocabulary = tokenizer_file("word_bpe_49k.json")
     write_token_records(_documents(spark, folder), vocabulary, target, end_id=1)
-    return read_token_records(read_record_index(spark, target), target).select(
+    records = read_token_records(read_record_index(spark, target), target, packed=True)
+    return records.select(
         "doc_id",
         "start",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        _digest_of_ids(zlib.crc32, "long").alias("ids_crc32"),
+        (F.length("token_ids") / 4).cast("long").alias("n_tokens"),
+        F.crc32("token_ids").alias("ids_crc32"),
     )
 
 

@@ -21,7 +21,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from annuary.llm.arrays import SLICE_SIZE, bounds_from, bounds_of, cut_lists, in_slices, runs_of
+from annuary.llm.arrays import (
+    SLICE_SIZE,
+    bounds_from,
+    bounds_of,
+    cut_lists,
+    in_slices,
+    pack_ids,
+    runs_of,
+)
 from annuary.llm.corpus import whole_text
 from annuary.llm.framing import frame, unframe
 from annuary.llm.tokenizing import SLICE_BYTES, WordwiseEncoder
@@ -89,10 +97,11 @@ def shuffle_index(index: DataFrame, seed: int) -> DataFrame:
     return index.orderBy(F.xxhash64(F.lit(seed), "start"))
 
 
-def read_token_records(index: DataFrame, folder: str) -> DataFrame:
+def read_token_records(index: DataFrame, folder: str, *, packed: bool = False) -> DataFrame:
     """The ``doc_id``, ``start`` and ``token_ids`` of the given index entries, in their order.
 
-    Each record is fetched by its offset and verified; a damaged one fails the job.
+    Each record is fetched by its offset and verified; a damaged one fails the job. ``packed``
+    gives the ids as the bytes of little-endian unsigned 32-bit integers instead of an array.
     """
     address = _address(Location(index.sparkSession, folder))
 
@@ -108,11 +117,13 @@ def read_token_records(index: DataFrame, folder: str) -> DataFrame:
             for rows in runs_of(bounds_from(batch["length"].to_numpy()), SLICE_SIZE):
                 doc_ids, ids = zip(*fetch(batch[rows]))
                 lists = cut_lists(np.concatenate(ids), bounds_from([len(each) for each in ids]))
-                columns = [pa.array(doc_ids, pa.int64()), batch["start"][rows], lists]
+                tokens = pack_ids(lists) if packed else lists
+                columns = [pa.array(doc_ids, pa.int64()), batch["start"][rows], tokens]
                 yield pa.record_batch(columns, ["doc_id", "start", "token_ids"])
 
     entries = index.select("file", "offset", "length", "start")
-    return entries.mapInArrow(read, "doc_id long, start long, token_ids array<int>")
+    kind = "binary" if packed else "array<int>"
+    return entries.mapInArrow(read, f"doc_id long, start long, token_ids {kind}")
 
 
 def parse_payload(payload: bytes) -> tuple[int | None, np.ndarray]:

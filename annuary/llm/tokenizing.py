@@ -1,20 +1,31 @@
 """Run a tokenizer over Arrow batches, asking it only once about each distinct word."""
 
 import os
+from array import array
 from collections.abc import Iterator
+from operator import itemgetter
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from annuary.llm.arrays import bounds_from, bounds_of, bytes_of, cut_bytes, cut_lists, runs_of
+from annuary.llm.arrays import (
+    bounds_from,
+    bounds_of,
+    bytes_of,
+    cut_bytes,
+    cut_lists,
+    runs_of,
+    sums_between,
+)
 
 SLICE_BYTES = 8 << 20
 
-_MAX_REMEMBERED_BYTES = 16 << 20
-_PIECES_PER_CALL = 256
-_PIECES_PER_RESULT = 1 << 18
+_MAX_REMEMBERED_BYTES = 24 << 20
+_PIECES_PER_CALL = 128
+_PIECES_PER_RESULT = 1 << 16
 
 # The first bytes of all characters that may be white space, and punctuation that ends a word.
 _MAY_BE_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
@@ -39,6 +50,12 @@ class WordwiseEncoder:
 
     def __init__(self, tokenizer: Tokenizer):
         self._tokenizer = tokenizer
+        if tokenizer.post_processor or tokenizer.truncation or tokenizer.padding:
+            # These act on whole sequences, and the first may shift offsets.
+            self._tokenizer = Tokenizer.from_str(tokenizer.to_str())
+            self._tokenizer.post_processor = None
+            self._tokenizer.no_truncation()
+            self._tokenizer.no_padding()
         self._forget()
 
     def encode(self, texts: pa.Array) -> Iterator[pa.ListArray]:
@@ -50,25 +67,40 @@ class WordwiseEncoder:
             ids = self._ids.take(places[bounds[0] : bounds[-1]])
             yield cut_lists(ids.flatten(), bounds_of(ids)[bounds - bounds[0]])
 
-    def _learn(self, pieces: pa.Array) -> pa.Array:
+    def _learn(self, pieces: pa.Array) -> np.ndarray:
         """Tokenize the pieces not yet known, and return each piece's place among the known."""
         if self._pieces.nbytes > _MAX_REMEMBERED_BYTES:
             self._forget()
-        known = len(self._pieces)
-        coded = pa.concat_arrays([self._pieces, pieces]).dictionary_encode()
-        self._pieces = coded.dictionary
-        added = [
-            self._tokenize(self._pieces[first : first + _PIECES_PER_CALL])
-            for first in range(known, len(self._pieces), _PIECES_PER_CALL)
-        ]
-        self._ids = pa.concat_arrays([self._ids, *added])
-        return coded.indices[known:]
+        coded = pieces.dictionary_encode()
+        # Looking the known pieces up among these, not the reverse, keeps the hash table small.
+        matches = pc.index_in(self._pieces, value_set=coded.dictionary)
+        places = np.full(len(coded.dictionary), -1, np.int32)
+        places[matches.drop_null().to_numpy()] = pc.indices_nonzero(matches.is_valid()).to_numpy()
+        is_new = places < 0
+        new = coded.dictionary.filter(is_new)
+        places[is_new] = len(self._pieces) + np.arange(len(new))
+        self._pieces = pa.concat_arrays([self._pieces, new])
+        self._ids = pa.concat_arrays([self._ids, self._tokenize(new)])
+        pa.default_memory_pool().release_unused()
+        return places.take(coded.indices.to_numpy())
 
     def _tokenize(self, pieces: pa.Array) -> pa.ListArray:
-        words = pieces.to_numpy(zero_copy_only=False).tolist()
-        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        sizes = np.bincount(np.array(encoding.word_ids, np.intp), minlength=len(words))
-        return cut_lists(np.array(encoding.ids, np.int32), bounds_from(sizes))
+        """A call costs more than a word, so pieces go in runs and are told apart by offsets."""
+        data, bounds = bytes_of(pieces), bounds_of(pieces)
+        joins_previous = _leads_word(data, bounds[:-1]) & (np.diff(bounds) > 1)
+        # Beyond Latin-1, normalising can move offsets, so such a piece ends its run.
+        joins_previous[1:] &= ~sums_between(data >= 0xC4, bounds)[:-1]
+        joins_previous[::_PIECES_PER_CALL] = False
+        firsts = np.flatnonzero(np.append(~joins_previous, True))
+        ids, starts, sizes = array("i"), array("q"), []
+        for run in cut_bytes(data, bounds[firsts]).view(pa.string()).to_pylist():
+            encoding = self._tokenizer.encode(run, add_special_tokens=False)
+            ids.fromlist(encoding.ids)
+            starts.extend(map(itemgetter(0), encoding.offsets))
+            sizes.append(len(encoding))
+        characters = bounds_from(pc.utf8_length(pieces).to_numpy())
+        places = np.repeat(characters[firsts[:-1]], sizes) + starts
+        return cut_lists(np.array(ids, np.int32), np.searchsorted(places, characters))
 
     def _forget(self) -> None:
         self._pieces = pa.array([], pa.string())
@@ -79,11 +111,18 @@ def _cut_into_pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The pieces of all texts, and the bounds of each text among them."""
     data, text_bounds = bytes_of(texts), bounds_of(texts)
     left, right = data[:-1], data[1:]
-    spaces = np.flatnonzero((left == ord(" ")) | (left == ord("\n")))
+    spaces = np.flatnonzero(left <= ord(" "))
     word_ends = np.flatnonzero((left >= ord("a")) & (left <= ord("z")) & (right - ord("!") < 31))
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[spaces] = ~_MAY_BE_SPACE[right[spaces]]
+    is_cut[spaces] = _leads_word(data, spaces)
     is_cut[word_ends + 1] = _IS_PUNCTUATION[right[word_ends]]
     is_cut[text_bounds] = True
     cuts = np.flatnonzero(is_cut)
     return cut_bytes(data, cuts).view(pa.string()), np.searchsorted(cuts, text_bounds)
+
+
+def _leads_word(data: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Whether each place holds a space or line break, and the next one no white space."""
+    here = data[places]
+    is_space = (here == ord(" ")) | (here == ord("\n"))
+    return is_space & ~_MAY_BE_SPACE[data.take(places + 1, mode="clip")]
