@@ -21,6 +21,7 @@ from annuary.llm.arrays import (
     cut_bytes,
     cut_lists,
     in_slices,
+    pack_ids,
     sums_between,
 )
 from annuary.llm.corpus import batchwise, whole_text, with_fields
@@ -67,18 +68,16 @@ def encode_documents(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     Every row is encoded whole and on its own; a null or empty text has no tokens. Other columns
     stay, unless they have one of the three names.
     """
-    definition = docs.sparkSession.sparkContext.broadcast(tokenizer.to_str())
-    names = ["token_ids", "token_starts", "token_ends"]
+    return _encode(docs, tokenizer, and_decode=False)
 
-    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        local = Tokenizer.from_str(definition.value)
-        encoder, offsets = WordwiseEncoder(local), _Offsets(_spellings(local))
-        for texts in in_slices(batches, SLICE_BYTES):
-            for ids in encoder.encode(texts):
-                yield pa.StructArray.from_arrays([ids, *offsets.of(ids)], names)
 
-    returns = ", ".join(f"{name} array<int>" for name in names)
-    return with_fields(docs, batchwise(encode, returns, whole_text()))
+def encode_and_decode(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+    """Add the columns of both :func:`encode_documents` and :func:`decode_documents`.
+
+    One Python process per task does both, which saves an executor much memory. A further column,
+    ``packed_ids``, has the ids as the bytes of little-endian unsigned 32-bit integers.
+    """
+    return _with_decoded_text(_encode(docs, tokenizer, and_decode=True))
 
 
 def decode_documents(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
@@ -89,43 +88,66 @@ def decode_documents(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     the text has U+FFFD. A null or unknown id decodes to U+FFFD, and a null sequence is empty.
     Other columns stay, unless they have one of the two names.
     """
-    spellings = pa.concat_arrays([_spellings(tokenizer), pa.array([_UNKNOWN])])
-    unknown = len(spellings) - 1
+    vocabulary = _Vocabulary(tokenizer)
 
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for sequences in in_slices(batches):
-            ids = sequences.flatten().fill_null(unknown).to_numpy()
-            tokens = spellings.take(np.where((ids < 0) | (ids > unknown), unknown, ids))
-            yield cut_bytes(bytes_of(tokens), bounds_of(tokens)[bounds_of(sequences)])
+        return map(vocabulary.decode, in_slices(batches))
 
     ids = F.coalesce(F.col("token_ids").cast("array<int>"), F.array())
-    return (
-        encoded.drop("decoded_bytes", "decoded_text")
-        .withColumn("decoded_bytes", batchwise(decode, "binary", ids))
-        .withColumn("decoded_text", F.make_valid_utf8(F.col("decoded_bytes").cast("string")))
-    )
+    decoded = batchwise(decode, "binary", ids)
+    return _with_decoded_text(encoded.drop("decoded_bytes").withColumn("decoded_bytes", decoded))
+
+
+def _encode(docs: DataFrame, tokenizer: Tokenizer, *, and_decode: bool) -> DataFrame:
+    shared = docs.sparkSession.sparkContext.broadcast(tokenizer.to_str())
+    vocabulary = _Vocabulary(tokenizer)
+    fields = dict.fromkeys(["token_ids", "token_starts", "token_ends"], "array<int>")
+    if and_decode:
+        fields |= dict.fromkeys(["packed_ids", "decoded_bytes"], "binary")
+
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder = WordwiseEncoder(Tokenizer.from_str(shared.value))
+        for texts in in_slices(batches, SLICE_BYTES):
+            for ids in encoder.encode(texts):
+                columns = [ids, *vocabulary.offsets(ids)]
+                if and_decode:
+                    columns += [pack_ids(ids), vocabulary.decode(ids)]
+                yield pa.StructArray.from_arrays(columns, list(fields))
+
+    returns = ", ".join(f"{name} {kind}" for name, kind in fields.items())
+    return with_fields(docs, batchwise(encode, returns, whole_text()))
+
 
+def _with_decoded_text(rows: DataFrame) -> DataFrame:
+    text = F.make_valid_utf8(F.col("decoded_bytes").cast("string"))
+    return rows.drop("decoded_text").withColumn("decoded_text", text)
 
-def _spellings(tokenizer: Tokenizer) -> pa.Array:
-    """The bytes of each id."""
-    vocabulary = tokenizer.get_vocab()
-    spellings = [_UNKNOWN] * (max(vocabulary.values()) + 1)
-    for token, number in vocabulary.items():
-        spellings[number] = token.translate(_CHARACTER_TO_BYTE).encode("latin-1")
-    return pa.array(spellings)
 
+class _Vocabulary:
+    """The bytes of each id, followed by those of one more id that stands for any other."""
 
-class _Offsets:
-    """Finds the characters that tokens cover by counting the bytes that begin a character."""
+    def __init__(self, tokenizer: Tokenizer):
+        ids = tokenizer.get_vocab()
+        spellings = [_UNKNOWN] * (max(ids.values()) + 2)
+        for token, number in ids.items():
+            spellings[number] = token.translate(_CHARACTER_TO_BYTE).encode("latin-1")
+        self._spellings = pa.array(spellings)
+        bounds = bounds_of(self._spellings)
+        begins_character = bytes_of(self._spellings) & 0xC0 != 0x80
+        self._characters_begun = sums_between(begins_character, bounds, np.int32)
+        self._continues_character = ~begins_character[bounds[:-1]]
 
-    def __init__(self, spellings: pa.Array):
-        begins_character, bounds = bytes_of(spellings) & 0xC0 != 0x80, bounds_of(spellings)
-        self._begun = sums_between(begins_character, bounds, np.int32)
-        self._continues = ~begins_character.take(bounds[:-1], mode="clip")
+    def decode(self, sequences: pa.ListArray) -> pa.Array:
+        unknown = len(self._spellings) - 1
+        ids = sequences.flatten().fill_null(unknown).to_numpy()
+        tokens = self._spellings.take(np.minimum(ids.view(np.uint32), unknown))
+        return cut_bytes(bytes_of(tokens), bounds_of(tokens)[bounds_of(sequences)])
 
-    def of(self, sequences: pa.ListArray) -> tuple[pa.ListArray, pa.ListArray]:
+    def offsets(self, sequences: pa.ListArray) -> tuple[pa.ListArray, pa.ListArray]:
+        """Where each token starts and ends, by counting the bytes that begin a character."""
         ids, bounds = sequences.flatten().to_numpy(), bounds_of(sequences)
-        begun = self._begun.take(ids)
+        begun = self._characters_begun.take(ids)
         counted = bounds_from(begun)
         ends = (counted[1:] - np.repeat(counted[bounds[:-1]], np.diff(bounds))).astype(np.int32)
-        return cut_lists(ends - begun - self._continues.take(ids), bounds), cut_lists(ends, bounds)
+        starts = ends - begun - self._continues_character.take(ids)
+        return cut_lists(starts, bounds), cut_lists(ends, bounds)

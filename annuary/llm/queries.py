@@ -1,17 +1,11 @@
 """Each operator applied to a folder's whole ``documents`` table, with one row per document."""
 
-from collections.abc import Callable, Iterator
-from hashlib import sha256
-from itertools import pairwise
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from annuary.llm.arrays import bounds_of
-from annuary.llm.byte_bpe import decode_documents, encode_documents, load_ranks
+from annuary.llm.byte_bpe import encode_and_decode, load_ranks
 from annuary.llm.context_tree import score_by_context_tree
-from annuary.llm.corpus import batchwise, document_key, in_fold, read_table, whole_text
+from annuary.llm.corpus import document_key, in_fold, read_table, whole_text
 from annuary.llm.decontamination import find_leaks
 from annuary.llm.exact_dedup import find_exact_duplicates
 from annuary.llm.language_id import fit_language_model, identify_languages
@@ -166,11 +160,10 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Encode each text and decode it again, with a digest of the ids and one of the bytes."""
     tokenizer = load_ranks(tokenizer_file("byte_bpe_50k.tiktoken"))
-    encoded = encode_documents(_documents(spark, folder), tokenizer)
-    return decode_documents(encoded, tokenizer).select(
+    return encode_and_decode(_documents(spark, folder), tokenizer).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
-        _digest_of_ids(lambda data: sha256(data).hexdigest(), "string").alias("ids_sha256"),
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
         F.sha2("decoded_bytes", 256).alias("decoded_sha256"),
     )
 
@@ -182,14 +175,3 @@ def _documents(spark: SparkSession, folder: str) -> DataFrame:
 def _listed(spans: Column, name: str) -> Column:
     texts = F.transform(spans, lambda span: F.concat_ws(":", span[name], span["start"], span["end"]))
     return F.array_join(F.array_distinct(texts), ",")
-
-
-def _digest_of_ids(digest: Callable[[memoryview], object], returns: str) -> Column:
-    """A digest of ``token_ids`` as little-endian unsigned 32-bit integers."""
-
-    def digests(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for lists in batches:
-            ids = lists.flatten().to_numpy().astype("<i4", copy=False)
-            yield pa.array([digest(ids[a:b].data) for a, b in pairwise(bounds_of(lists))])
-
-    return batchwise(digests, returns, F.col("token_ids"))
