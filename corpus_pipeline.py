@@ -12,7 +12,7 @@ from argparse import ArgumentParser
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from annuary.llm.byte_bpe import decode_documents, encode_documents, load_ranks
+from annuary.llm.byte_bpe import encode_and_decode, load_ranks
 from annuary.llm.corpus import read_table, whole_text
 from annuary.llm.decontamination import drop_contaminated
 from annuary.llm.exact_dedup import drop_exact_duplicates
@@ -46,7 +46,7 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's ``token_ids``, their number, and whether they decode to its text."""
     tokenizer = load_ranks(tokenizer_file("byte_bpe_50k.tiktoken"))
-    return decode_documents(encode_documents(docs, tokenizer), tokenizer).select(
+    return encode_and_decode(docs, tokenizer).select(
         "doc_id",
         "token_ids",
         F.size("token_ids").cast("long").alias("n_tokens"),
