@@ -143,7 +143,7 @@ def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether each text quotes the folder's ``benchmark``, how many items, and its closest quote."""
+    """Whether each text quotes the folder's ``benchmark``, how many items, and the closest."""
     docs = _documents(spark, folder)
     leaks = find_leaks(docs, read_table(spark, folder, "benchmark"))
     closest = F.min(F.struct("edits", "item_id", "start", "end"))
@@ -173,5 +173,7 @@ def _documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _listed(spans: Column, name: str) -> Column:
-    texts = F.transform(spans, lambda span: F.concat_ws(":", span[name], span["start"], span["end"]))
-    return F.array_join(F.array_distinct(texts), ",")
+    def spelt(span: Column) -> Column:
+        return F.concat_ws(":", span[name], span["start"], span["end"])
+
+    return F.array_join(F.array_distinct(F.transform(spans, spelt)), ",")
