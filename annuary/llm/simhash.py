@@ -22,7 +22,7 @@ from xxhash import xxh64_intdigest
 from annuary.llm.arrays import bounds_from, bounds_of, bytes_of, in_slices, lower_words, ranges
 from annuary.llm.corpus import batchwise, document_key, spare_name, whole_text
 from annuary.operators.components import connected_components, settle_batches
-from annuary.operators.joins import join_salted
+from annuary.operators.joins import join_measured
 from annuary.storage.scratch import Scratch, as_lookup, materialize
 
 HASH_SEED = 42
@@ -40,28 +40,24 @@ def find_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int =
     texts have fingerprint 0 and link like any other. Repeated rows all count in the size. A null
     ``doc_id`` is a group's id only if it has no other. Other columns are ignored.
     """
-    prints = materialize(
-        docs.select(document_key().alias("doc_key"), fingerprint(shingle_words).alias("fingerprint"))
-    )
-    with Scratch(docs.sparkSession) as scratch:
+    spark, value = docs.sparkSession, fingerprint(shingle_words).alias("fingerprint")
+    prints = materialize(docs.select(document_key().alias("doc_key"), value))
+    with Scratch(spark) as scratch:
         distinct = scratch.save(
             prints.groupBy("fingerprint").agg(
                 F.min("doc_key.doc_id").alias("least"), F.count("*").alias("copies")
             )
         )
         roots = connected_components(link_fingerprints(distinct.select("fingerprint"), radius))
-        members = scratch.save(
-            distinct.join(roots.toDF("fingerprint", "root"), "fingerprint", "left").withColumn(
-                "root", F.coalesce("root", "fingerprint")
-            )
-        )
+        members = distinct.join(as_lookup(roots.toDF("fingerprint", "root")), "fingerprint", "left")
+        members = members.withColumn("root", F.coalesce("root", "fingerprint"))
         groups = members.groupBy("root").agg(
             F.min("least").alias("component_id"), F.sum("copies").alias("component_size")
         )
-        shared = groups.where(F.col("component_size") > 1)
-        labels = join_salted(members, shared, ["root"], spread_by="fingerprint")
-        labels = materialize(labels.select("fingerprint", "component_id", "component_size"))
-    return join_salted(prints, labels, ["fingerprint"], spread_by="doc_key", how="left").select(
+        shared = scratch.save_sized(groups.where(F.col("component_size") > 1))
+        labels = join_measured(members, *shared, ["root"], spread_by="fingerprint")
+        labels = Scratch(spark).save_sized(labels.drop("root", "least", "copies"))
+    return join_measured(prints, *labels, ["fingerprint"], spread_by="doc_key", how="left").select(
         "doc_key.doc_id",
         "doc_key",
         "fingerprint",
@@ -124,35 +120,35 @@ def link_fingerprints(
     placed = distinct.select(
         value, F.bit_count(value).alias("population"), F.explode(F.array(*homes)).alias("cell")
     )
-    stack = ["cell", "population"]
-    stacks = materialize(placed.groupBy(stack).agg(F.ceil(F.count("*") / tile_size).alias("tiles")))
-    tiles = materialize(
-        join_salted(placed, stacks, stack, spread_by="fingerprint")
-        .groupBy(*stack, F.pmod(F.hash(value), F.col("tiles")).alias("tile"))
-        .agg(F.collect_list(value).alias("members"))
-    )
-    others = tiles.toDF("cell", "other_population", "other_tile", "other_members")
     return (
-        _tile_pairs(stacks, radius)
-        .join(tiles.hint("merge"), [*stack, "tile"])
-        .join(others.hint("merge"), ["cell", "other_population", "other_tile"])
+        _tile_pairs(materialize(_tiles(placed, tile_size)), radius)
+        .repartition("tile", "other_tile")
         .select("members", "other_members")
         .mapInArrow(partial(_compare_tiles, radius=radius), "node long, root long")
     )
 
 
-def _tile_pairs(stacks: DataFrame, radius: int) -> DataFrame:
+def _tiles(placed: DataFrame, tile_size: int) -> DataFrame:
+    """Sort the fingerprints across all tasks and cut them into numbered tiles."""
+    order = ["cell", "population", "fingerprint"]
+    return (
+        placed.repartitionByRange(*order)
+        .sortWithinPartitions(order)
+        .withColumn("rank", F.monotonically_increasing_id())
+        .groupBy("cell", "population", F.expr(f"rank div {tile_size}").alias("cut"))
+        .agg(F.min("rank").alias("tile"), F.collect_list("fingerprint").alias("members"))
+        .drop("cut")
+    )
+
+
+def _tile_pairs(tiles: DataFrame, radius: int) -> DataFrame:
     """Each pair of tiles of one cell whose population counts are at most ``radius`` apart."""
-    population = F.col("population")
-    reach = F.explode(F.sequence(population, population + radius))
-    others = stacks.toDF("cell", "other_population", "other_tiles")
+    reach = F.explode(F.sequence("population", F.col("population") + radius))
+    others = tiles.toDF("cell", "other_population", "other_tile", "other_members")
     return (
-        stacks.withColumn("other_population", reach)
-        .join(others, ["cell", "other_population"])
-        .withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
-        .repartition("cell", "population", "tile")
-        .withColumn("other_tile", F.explode(F.sequence(F.lit(0), F.col("other_tiles") - 1)))
-        .where((population < F.col("other_population")) | (F.col("tile") <= F.col("other_tile")))
+        tiles.withColumn("other_population", reach)
+        .join(others.hint("merge"), ["cell", "other_population"])
+        .where(F.col("tile") <= F.col("other_tile"))
     )
 
 
