@@ -60,8 +60,11 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return with_fields(docs, _verdict(model))
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.3) -> DataFrame:
-    """The rows, unchanged, that :func:`identify_languages` gives a language with ``min_score``."""
+def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.4) -> DataFrame:
+    """The rows, unchanged, that :func:`identify_languages` gives a language with ``min_score``.
+
+    The default keeps even an equal mixture of two known languages.
+    """
     name = spare_name(docs, "verdict")
     is_known = (F.col(name)["lang_pred"] != UNDETERMINED) & (F.col(name)["score"] >= min_score)
     return docs.withColumn(name, _verdict(model)).where(is_known).drop(name)

@@ -68,7 +68,10 @@ def test_texts_without_a_letter_are_undetermined_and_go(spark, model):
         has_letter = any(map(str.isalpha, row.text or ""))
         assert (row.lang_pred != "und") == (0 < row.score <= 1) == has_letter
     lettered = [row for row in docs.collect() if any(map(str.isalpha, row.text or ""))]
-    assert_rows(keep_identified(docs, model), lettered)
+    assert_rows(keep_identified(docs, model, min_score=0), lettered)
+    confident = [(row.doc_id, row.text) for row in verdicts if row.score >= 0.9]
+    assert 0 < len(confident) < len(lettered)
+    assert_rows(keep_identified(docs, model, min_score=0.9).select("doc_id", "text"), confident)
 
 
 def test_the_sample_is_bounded_and_ignores_order_and_repeats(spark, monkeypatch):
