@@ -12,6 +12,7 @@ from annuary.llm.corpus import spare_name, whole_text
 from annuary.storage.scratch import Scratch, materialize
 
 COUNTERS = 512
+_SLICES_PER_PARTITION = 8
 _MERGE_GROUPS = 64
 
 # Every run of ASCII white space except a lone space, which needs no replacing.
@@ -64,11 +65,13 @@ def misra_gries(values: DataFrame, counters: int) -> DataFrame:
     """Summarise a one-column frame in at most ``counters`` rows of ``value`` and ``count``.
 
     No count is too high, nor too low by more than rows / (counters + 1), so every value more
-    frequent than that is listed. Partitions are summarised apart and merged in two steps, which
-    keeps the guarantee (Agarwal et al., "Mergeable Summaries", 2012).
+    frequent than that is listed. Slices of each partition are summarised apart and merged in two
+    steps, which keeps the guarantee (Agarwal et al., "Mergeable Summaries", 2012).
     """
     summary = values.toDF("value").withColumn("count", F.lit(1))
-    for group in (F.spark_partition_id(), F.col("group") % _MERGE_GROUPS, F.col("group") * 0):
+    slices = F.lit(_SLICES_PER_PARTITION)
+    own_slice = F.spark_partition_id() * slices + F.pmod(F.xxhash64("value"), slices)
+    for group in (own_slice, F.col("group") % _MERGE_GROUPS, F.col("group") * 0):
         summary = _decrement(summary.withColumn("group", group), counters)
     return summary.select("value", "count")
 
