@@ -122,7 +122,6 @@ def link_fingerprints(
     )
     return (
         _tile_pairs(materialize(_tiles(placed, tile_size)), radius)
-        .repartition("tile", "other_tile")
         .select("members", "other_members")
         .mapInArrow(partial(_compare_tiles, radius=radius), "node long, root long")
     )
@@ -142,13 +141,19 @@ def _tiles(placed: DataFrame, tile_size: int) -> DataFrame:
 
 
 def _tile_pairs(tiles: DataFrame, radius: int) -> DataFrame:
-    """Each pair of tiles of one cell whose population counts are at most ``radius`` apart."""
+    """Each pair of tiles of one cell whose population counts are at most ``radius`` apart.
+
+    Only numbers are paired. Members join afterwards by tile, so no task holds a crowded cell's.
+    """
+    numbers, members = tiles.drop("members"), tiles.select("tile", "members")
     reach = F.explode(F.sequence("population", F.col("population") + radius))
-    others = tiles.toDF("cell", "other_population", "other_tile", "other_members")
+    others = numbers.withColumnRenamed("tile", "other_tile")
     return (
-        tiles.withColumn("other_population", reach)
-        .join(others.hint("merge"), ["cell", "other_population"])
+        numbers.withColumn("population", reach)
+        .join(as_lookup(others), ["cell", "population"])
         .where(F.col("tile") <= F.col("other_tile"))
+        .join(members.hint("merge"), "tile")
+        .join(members.toDF("other_tile", "other_members").hint("merge"), "other_tile")
     )
 
 
