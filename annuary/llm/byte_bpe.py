@@ -25,7 +25,7 @@ from annuary.llm.arrays import (
     sums_between,
 )
 from annuary.llm.corpus import batchwise, whole_text, with_fields
-from annuary.llm.tokenizing import SLICE_BYTES, WordwiseEncoder
+from annuary.llm.tokenizing import WordwiseEncoder
 
 # Contractions, words, numbers, punctuation and white space; no token spans two matches.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -36,6 +36,7 @@ _BYTE_TO_CHARACTER = {byte: 0x100 + place for place, byte in enumerate(_INVISIBL
 _CHARACTER_TO_BYTE = {character: byte for byte, character in _BYTE_TO_CHARACTER.items()}
 
 _UNKNOWN = "\N{REPLACEMENT CHARACTER}".encode()
+_SLICE_BYTES = 4 << 20
 
 
 def load_ranks(path: str | Path) -> Tokenizer:
@@ -107,7 +108,7 @@ def _encode(docs: DataFrame, tokenizer: Tokenizer, *, and_decode: bool) -> DataF
 
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = WordwiseEncoder(Tokenizer.from_str(shared.value))
-        for texts in in_slices(batches, SLICE_BYTES):
+        for texts in in_slices(batches, _SLICE_BYTES):
             for ids in encoder.encode(texts):
                 columns = [ids, *vocabulary.offsets(ids)]
                 if and_decode:

@@ -48,7 +48,8 @@ def find_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int =
                 F.min("doc_key.doc_id").alias("least"), F.count("*").alias("copies")
             )
         )
-        roots = connected_components(link_fingerprints(distinct.select("fingerprint"), radius))
+        links = scratch.save(link_fingerprints(distinct.select("fingerprint"), radius))
+        roots = connected_components(links)
         members = distinct.join(as_lookup(roots.toDF("fingerprint", "root")), "fingerprint", "left")
         members = members.withColumn("root", F.coalesce("root", "fingerprint"))
         groups = members.groupBy("root").agg(

@@ -32,7 +32,7 @@ from annuary.llm.arrays import (
 )
 from annuary.llm.corpus import whole_text
 from annuary.llm.framing import frame, unframe
-from annuary.llm.tokenizing import SLICE_BYTES, WordwiseEncoder
+from annuary.llm.tokenizing import WordwiseEncoder
 from annuary.storage.filesystem import Location
 from annuary.storage.scratch import Scratch, as_lookup
 
@@ -40,6 +40,7 @@ _HEAD = "<q?B"
 _HEAD_SIZE = struct.calcsize(_HEAD)
 _INDEX = "file int, offset long, length long, doc_id long, start long, n_tokens long"
 _FILES_PER_GROUP = 1024
+_SLICE_BYTES = 8 << 20
 
 
 def write_token_records(
@@ -156,7 +157,7 @@ class _RecordWriter:
         return pa.record_batch(columns, ["file", "offset", "length", "doc_id", "start", "n_tokens"])
 
     def _sequences(self, texts: pa.Array) -> Iterator[np.ndarray]:
-        for part in in_slices([texts], SLICE_BYTES):
+        for part in in_slices([texts], _SLICE_BYTES):
             for lists in self._encoder.encode(part):
                 ids = lists.flatten().to_numpy().astype(self._id_type)
                 yield from np.split(ids, bounds_of(lists)[1:-1])

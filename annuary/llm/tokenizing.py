@@ -21,8 +21,6 @@ from annuary.llm.arrays import (
     sums_between,
 )
 
-SLICE_BYTES = 8 << 20
-
 _MAX_REMEMBERED_BYTES = 24 << 20
 _PIECES_PER_CALL = 128
 _PIECES_PER_RESULT = 1 << 16
