@@ -25,7 +25,7 @@ from annuary.llm.arrays import (
     sums_between,
 )
 from annuary.llm.corpus import batchwise, whole_text, with_fields
-from annuary.llm.tokenizing import WordwiseEncoder
+from annuary.llm.tokenizing import WordwiseEncoder, require_wordwise
 
 # Contractions, words, numbers, punctuation and white space; no token spans two matches.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -100,6 +100,7 @@ def decode_documents(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
 
 
 def _encode(docs: DataFrame, tokenizer: Tokenizer, *, and_decode: bool) -> DataFrame:
+    require_wordwise(tokenizer)
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer.to_str())
     vocabulary = _Vocabulary(tokenizer)
     fields = dict.fromkeys(["token_ids", "token_starts", "token_ends"], "array<int>")

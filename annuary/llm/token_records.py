@@ -32,7 +32,7 @@ from annuary.llm.arrays import (
 )
 from annuary.llm.corpus import whole_text
 from annuary.llm.framing import frame, unframe
-from annuary.llm.tokenizing import WordwiseEncoder
+from annuary.llm.tokenizing import WordwiseEncoder, require_wordwise
 from annuary.storage.filesystem import Location
 from annuary.storage.scratch import Scratch, as_lookup
 
@@ -53,8 +53,9 @@ def write_token_records(
     """Tokenize every whole text, append ``end_id`` and write the records and their index.
 
     ``folder`` must be new, and on a file system that both Spark and Arrow reach from every
-    executor. Ids take two bytes if all fit, else four. A file gets its name only when it is
-    complete, so a task that is lost and run again does no harm.
+    executor. Each task writes one file, from about ``text_bytes_per_file`` of text, or less if
+    cores would idle. Ids take two bytes if all fit, else four. A file gets its name only when it
+    is complete, so a task that is lost and run again does no harm.
 
     Every row gives a record, repeated or not. A null or empty text has only the end id. Null ids
     come first, and equal ids are ordered by a hash of their text. An empty table gives an empty
@@ -64,12 +65,14 @@ def write_token_records(
     target = Location(spark, folder).claim()
     address = _address(target)
     definition = spark.sparkContext.broadcast(Path(tokenizer_path).read_text("utf-8"))
+    require_wordwise(Tokenizer.from_str(definition.value))
 
     def write_file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         batches = filter(len, batches)
         if (first := next(batches, None)) is None:
             return
-        system, path = _record_file(address, first["file"][0].as_py())
+        system, root = _connect(address)
+        path = _record_file(root, first["file"][0].as_py())
         draft = f"{path}.{uuid4().hex}.unfinished"
         with system.open_output_stream(draft, compression=None, buffer_size=SLICE_SIZE) as stream:
             writer = _RecordWriter(stream, Tokenizer.from_str(definition.value), end_id)
@@ -107,10 +110,10 @@ def read_token_records(index: DataFrame, folder: str, *, packed: bool = False) -
     address = _address(Location(index.sparkSession, folder))
 
     def fetch(entries: pa.RecordBatch) -> Iterator[tuple[int | None, np.ndarray]]:
+        system, root = _connect(address)
         places = zip(*(entries[name].to_pylist() for name in ("file", "length", "offset")))
         for file, run in groupby(places, itemgetter(0)):
-            system, path = _record_file(address, file)
-            with system.open_input_file(path) as source:
+            with system.open_input_file(_record_file(root, file)) as source:
                 yield from (parse_payload(unframe(source.read_at(*place[1:]))) for place in run)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -185,6 +188,10 @@ def _address(folder: Location) -> tuple[str, str]:
     return f"{'s3' if scheme == 's3a' else scheme}://{host}/", path
 
 
-def _record_file(address: tuple[str, str], number: int) -> tuple[FileSystem, str]:
+def _connect(address: tuple[str, str]) -> tuple[FileSystem, str]:
     system, root = FileSystem.from_uri(address[0])
-    return system, f"{root.rstrip('/')}/{address[1]}/records/part-{number:07d}.rec"
+    return system, f"{root.rstrip('/')}/{address[1]}"
+
+
+def _record_file(folder: str, number: int) -> str:
+    return f"{folder}/records/part-{number:07d}.rec"

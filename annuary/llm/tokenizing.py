@@ -29,6 +29,9 @@ _PIECES_PER_RESULT = 1 << 16
 _MAY_BE_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 _IS_PUNCTUATION = np.isin(np.arange(256), list(b'!"#$%&()*,-./:;?'))
 
+# A text with every kind of place at which texts are cut.
+_PROBE = 'It is one of the  words, "well-known" (e.g. a/b): see example.com!\nNext.\n\n 12; é end'
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
     """A vocabulary file in the given folder, by default the one named by ``TOKENIZER_DIR``."""
@@ -38,6 +41,14 @@ def tokenizer_file(name: str, folder: str | None = None) -> Path:
     return Path(folder, name)
 
 
+def require_wordwise(tokenizer: Tokenizer) -> None:
+    """Refuse a tokenizer that gives other ids word by word than for a whole text."""
+    whole = _for_whole_texts(tokenizer).encode(_PROBE, add_special_tokens=False).ids
+    (wordwise,) = WordwiseEncoder(tokenizer).encode(pa.array([_PROBE]))
+    if wordwise.to_pylist() != [whole]:
+        raise ValueError("the tokenizer must treat words and punctuation apart, and add no prefix")
+
+
 class WordwiseEncoder:
     """Gives a tokenizer's ids for whole texts at a fraction of its cost.
 
@@ -47,13 +58,7 @@ class WordwiseEncoder:
     """
 
     def __init__(self, tokenizer: Tokenizer):
-        self._tokenizer = tokenizer
-        if tokenizer.post_processor or tokenizer.truncation or tokenizer.padding:
-            # These act on whole sequences, and the first may shift offsets.
-            self._tokenizer = Tokenizer.from_str(tokenizer.to_str())
-            self._tokenizer.post_processor = None
-            self._tokenizer.no_truncation()
-            self._tokenizer.no_padding()
+        self._tokenizer = _for_whole_texts(tokenizer)
         self._forget()
 
     def encode(self, texts: pa.Array) -> Iterator[pa.ListArray]:
@@ -105,6 +110,16 @@ class WordwiseEncoder:
         self._ids = pa.array([], pa.list_(pa.int32()))
 
 
+def _for_whole_texts(tokenizer: Tokenizer) -> Tokenizer:
+    """The tokenizer without the steps that cut or pad a sequence, or shift its offsets."""
+    if tokenizer.post_processor or tokenizer.truncation or tokenizer.padding:
+        tokenizer = Tokenizer.from_str(tokenizer.to_str())
+        tokenizer.post_processor = None
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+    return tokenizer
+
+
 def _cut_into_pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The pieces of all texts, and the bounds of each text among them."""
     data, text_bounds = bytes_of(texts), bounds_of(texts)
