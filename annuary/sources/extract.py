@@ -130,10 +130,10 @@ def failures(payloads: DataFrame, countries: DataFrame) -> DataFrame:
 def _decode(source: str, payloads: DataFrame, countries: DataFrame, scratch: Scratch) -> _Decoded:
     if source == "sdmx":
         cells = scratch.save(sdmx.cells(payloads, countries))
-        return _Decoded(cells, sdmx.observations(cells))
+        return _Decoded(cells, sdmx.observations(cells, scratch))
     if source == "worldbank":
         responses = scratch.save(worldbank.pages(payloads))
-        rows = worldbank.observations(responses, countries)
+        rows = worldbank.observations(responses, countries, scratch)
     elif source == "who":
         responses = who.responses(payloads)
         rows = who.observations(responses, countries)

@@ -53,7 +53,9 @@ def decode_current(payloads: DataFrame, decode: Callable[[DataFrame], DataFrame]
         retried, size = Scratch(payloads.sparkSession).save_sized(attempts.where("_rows > 1"))
         if size.is_small:
             is_outdone = (request == F.col("_request")) & (attempt < F.col("_newest"))
-            return decode(payloads.join(F.broadcast(retried), is_outdone, "left_anti"))
+            decoded = decode(payloads.join(F.broadcast(retried), is_outdone, "left_anti"))
+            added = [name for name in decoded.columns if name not in payloads.columns]
+            return with_columns_once(decoded, {name: F.col(name) for name in added})
     return keep_current(decode(payloads))
 
 

@@ -22,6 +22,7 @@ from annuary.sources.cubes import (
     index_in,
     read_cubes,
 )
+from annuary.storage.scratch import Scratch
 
 
 def cells(payloads: DataFrame, countries: DataFrame) -> DataFrame:
@@ -74,7 +75,7 @@ def verdicts(decoded_cells: DataFrame) -> DataFrame:
     )
 
 
-def observations(decoded_cells: DataFrame) -> DataFrame:
+def observations(decoded_cells: DataFrame, scratch: Scratch) -> DataFrame:
     """The kept cells of the cubes in use. ``suffix`` completes the name of a split indicator."""
     usable = verdicts(decoded_cells).where("verdict = 'usable'")
     # Expenditure candidates compete within their indicator; any other cube stands alone.
@@ -82,7 +83,7 @@ def observations(decoded_cells: DataFrame) -> DataFrame:
     in_use = usable.groupBy("feed", "indicator", contest.alias("contest")).agg(
         F.min("request_no").alias("request_no")
     )
-    return decoded_cells.where("kept").join(in_use, REQUEST, "left_semi")
+    return decoded_cells.where("kept").join(scratch.lookup(in_use), REQUEST, "left_semi")
 
 
 def cube_outcomes(decoded_cells: DataFrame) -> DataFrame:

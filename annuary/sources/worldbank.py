@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from annuary.functions.documents import is_valid, parse_document, part_of
 from annuary.functions.parsing import parse_number, parse_year
-from annuary.operators.frames import with_columns_once, with_range
-from annuary.operators.joins import join_salted
+from annuary.operators.frames import with_columns_once
+from annuary.operators.joins import join_measured, join_salted
 from annuary.sources.areas import listed_areas
 from annuary.sources.payloads import answered_body, decode_current
+from annuary.storage.scratch import Scratch
 
 _RECORDS = "array<struct<countryiso3code: string, date: string, value: string>>"
 
@@ -65,16 +66,16 @@ def download_states(current_pages: DataFrame) -> DataFrame:
     )
 
 
-def observations(current_pages: DataFrame, countries: DataFrame) -> DataFrame:
+def observations(current_pages: DataFrame, countries: DataFrame, scratch: Scratch) -> DataFrame:
     """One row per record of a complete download that has a listed country and a number.
 
     A date that isn't a year gives a null ``year``; normalising drops those rows later. The pages
     are read twice, to judge and to unpack them, and should come from a stored table.
     """
-    complete = stopping_points(current_pages).where("state = 'complete'")
-    in_use = with_range(complete, "request_no", F.lit(1), F.col("stop_page"))
+    complete = scratch.save_sized(stopping_points(current_pages).where("state = 'complete'"))
     listed = (
-        current_pages.join(in_use, ["indicator", "request_no"], "left_semi")
+        join_measured(current_pages, *complete, ["indicator"], spread_by="request_no")
+        .where(F.col("request_no").between(1, F.col("stop_page")))
         .select("feed", "indicator", F.inline("records").alias("area", "year", "value"))
         .join(listed_areas(countries), "area")
     )

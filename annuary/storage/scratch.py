@@ -15,6 +15,7 @@ from threading import Lock
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from annuary.operators.joins import Size, broadcast_if_small, size_aggregates
 from annuary.session import runs_in_one_process, settings
@@ -67,7 +68,7 @@ def as_lookup(rows: DataFrame) -> DataFrame:
 
     Spark would take it to be as large as that table, and shuffle the other side to meet it.
     """
-    return broadcast_if_small(*Scratch(rows.sparkSession).save_sized(rows))
+    return Scratch(rows.sparkSession).lookup(rows)
 
 
 class Scratch:
@@ -97,8 +98,13 @@ class Scratch:
 
     def save_counted(self, rows: DataFrame) -> tuple[DataFrame, int]:
         """Like :meth:`save`, together with the row count."""
-        saved, size = self.save_sized(rows)
-        return saved, size.rows
+        written = Observation()
+        saved = self.save(rows.observe(written, F.count("*").alias("rows")))
+        return saved, written.get["rows"]
+
+    def lookup(self, rows: DataFrame) -> DataFrame:
+        """Save a join side, and have it broadcast if it turns out to be small."""
+        return broadcast_if_small(*self.save_sized(rows))
 
 
 def _application_folder(spark: SparkSession) -> Location:

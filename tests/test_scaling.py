@@ -82,6 +82,11 @@ def test_bodies_are_parsed_once_and_never_shuffled(
         assert re.search(r"PushedFilters: .*\(feed", plan)
 
 
+@pytest.mark.parametrize("name", ["who_extract", "sdmx_decode", "sdmx_dimension_discovery"])
+def test_filters_on_decoded_fields_do_not_parse_a_body_again(spark, small_tables, name):
+    assert plan_of(QUERIES[name](spark, small_tables)).count("from_json(") == 1
+
+
 def test_both_plans_pick_the_same_current_responses(spark, data_dir, monkeypatch):
     with_few_retries = rows_of(QUERIES["who_extract"](spark, data_dir))
     monkeypatch.setattr(joins, "BROADCAST_ROW_LIMIT", -1)
