@@ -8,9 +8,12 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from annuary.model import PAYLOADS, SOURCES, YEAR_FLOOR
+from annuary.model import LONG_MART_SQL_NAME, PAYLOADS, SOURCES, YEAR_FLOOR
 from annuary.plans import loads, marts, publish
+from annuary.plans.mirror import mirror_marts
 from annuary.plans.refresh import refresh
+from annuary.plans.renames import migrate_country_names
+from annuary.quality.verification import verify
 from annuary.registry import QUERIES
 from annuary.session import session_builder
 from annuary.sources.download import CONNECTIONS, Downloader
@@ -68,6 +71,11 @@ def _load(spark: SparkSession, options: Namespace) -> None:
     )
 
 
+def _migrate_names(spark: SparkSession, options: Namespace) -> None:
+    """Move stored facts to the countries' current names. Run it before refreshing the dimension."""
+    migrate_country_names(_warehouse(spark, options), _countries(spark, options))
+
+
 def _dimension(spark: SparkSession, options: Namespace) -> None:
     """Create or refresh the country dimension."""
     marts.build_dimension(_warehouse(spark, options), _countries(spark, options))
@@ -101,7 +109,7 @@ def _publish_from_database(spark: SparkSession, options: Namespace) -> None:
 
 def _mirror(spark: SparkSession, options: Namespace) -> None:
     """Copy the dimension and both marts to the database."""
-    publish.mirror_marts(_warehouse(spark, options), _database(options), options.mart_namespace)
+    mirror_marts(_built_warehouse(spark, options), _database(options), options.mart_namespace)
 
 
 def _query(spark: SparkSession, options: Namespace) -> None:
@@ -109,9 +117,19 @@ def _query(spark: SparkSession, options: Namespace) -> None:
     _deliver(QUERIES[options.name](spark, options.data_dir), options)
 
 
+def _verify(spark: SparkSession, options: Namespace) -> None:
+    """Count and preview the warehouse's tables, beside the counts in its audit log."""
+    _deliver(verify(_built_warehouse(spark, options)), options)
+
+
+def _attach(spark: SparkSession, options: Namespace) -> None:
+    """Enter the warehouse's tables in the catalog, where a shared metastore keeps them."""
+    _built_warehouse(spark, options).attach()
+
+
 def _sql(spark: SparkSession, options: Namespace) -> None:
     """Run an SQL statement on the warehouse's tables, such as mart.country_year_wide."""
-    _warehouse(spark, options).attach()
+    _attach(spark, options)
     _deliver(spark.sql(options.statement), options)
 
 
@@ -140,7 +158,7 @@ _OPTIONS = {
     "--export-dir": {"help": "folder of the Parquet export, which is overwritten"},
     "--jdbc-url": {"help": "with the account in ANNUARY_JDBC_USER and ANNUARY_JDBC_PASSWORD"},
     "--reporting-namespace": {"default": "reporting"},
-    "--facts-table": {"default": "mart_long", "help": "the long mart's name in the database"},
+    "--facts-table": {"default": LONG_MART_SQL_NAME, "help": "the long mart in the database"},
     "--output": {"help": "new Parquet folder for all rows; by default a few are shown"},
 }
 
@@ -154,6 +172,7 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], None], Sequence[s
     "refresh": (_refresh, (*_WAREHOUSE, *_RESPONSES, *_LOADING, *_PUBLISHING, "--skip-publish")),
     "extract": (_extract, ("source", *_RESPONSES, "--output")),
     "load": (_load, ("source", *_WAREHOUSE, *_RESPONSES, *_LOADING)),
+    "migrate-names": (_migrate_names, (*_WAREHOUSE, "--countries")),
     "dimension": (_dimension, (*_WAREHOUSE, "--countries")),
     "long-mart": (_long_mart, (*_WAREHOUSE, *_LOADING, "--incremental")),
     "wide-mart": (_wide_mart, _WAREHOUSE),
@@ -164,6 +183,8 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], None], Sequence[s
     ),
     "mirror": (_mirror, (*_WAREHOUSE, "--jdbc-url")),
     "query": (_query, ("name", "data_dir", "--output")),
+    "verify": (_verify, (*_WAREHOUSE, "--output")),
+    "attach": (_attach, _WAREHOUSE),
     "sql": (_sql, ("statement", *_WAREHOUSE, "--output")),
 }
 
@@ -188,6 +209,11 @@ def _warehouse(spark: SparkSession, options: Namespace) -> Warehouse:
     )
 
 
+def _built_warehouse(spark: SparkSession, options: Namespace) -> Warehouse:
+    namespaces = options.staging_namespace, options.mart_namespace
+    return Warehouse.open(spark, options.warehouse, *namespaces)
+
+
 def _payloads(spark: SparkSession, options: Namespace) -> DataFrame:
     return spark.read.schema(PAYLOADS).parquet(options.payloads)
 

@@ -27,6 +27,8 @@ SERIES = ["country", "indicator"]
 STORAGE_KEY = ["indicator", "country", "year"]
 WIDE_KEY = ["iso3", "year"]
 REQUEST = ["feed", "indicator", "request_no"]
+# What names the response that an observation was read from.
+ORIGIN = ["payload_id", "fetched_at"]
 
 # The sources in the order in which a refresh loads them, and from most to least trusted.
 SOURCES = ("who", "worldbank", "sdmx")
@@ -36,6 +38,12 @@ SOURCE_PRIORITY = ("sdmx", "worldbank", "who")
 CUBE_FEEDS = ("expenditure", "body_weight", "tax_rate")
 FEEDS = ("who", "worldbank", *CUBE_FEEDS)
 
+# The stored tables that are unique by ``KEY``.
+STAGING_TABLES = tuple(f"staging_{source}" for source in SOURCES)
+FACT_TABLES = (*STAGING_TABLES, "mart_long")
+# What reports and databases call the long mart.
+LONG_MART_SQL_NAME = "country_year_indicators"
+
 YEAR_FLOOR = 1990
 
 # The indicators that become columns of the wide table, in column order.

@@ -16,14 +16,17 @@ def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).select(nulls).limit(0)
 
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of the frames, with columns matched by name."""
-    return reduce(lambda left, right: left.unionByName(right), frames)
+def union_all(frames: Iterable[DataFrame], fill_missing: bool = False) -> DataFrame:
+    """All rows of the frames, with columns matched by name; ``fill_missing`` lets some lack one."""
+    return reduce(lambda left, right: left.unionByName(right, fill_missing), frames)
 
 
-def union_tagged(frames: Mapping[str, DataFrame], tag: str) -> DataFrame:
+def union_tagged(
+    frames: Mapping[str, DataFrame], tag: str, fill_missing: bool = False
+) -> DataFrame:
     """All rows of the frames, each led by a column ``tag`` that holds its frame's name."""
-    return union_all(frame.select(F.lit(name).alias(tag), "*") for name, frame in frames.items())
+    tagged = (frame.select(F.lit(name).alias(tag), "*") for name, frame in frames.items())
+    return union_all(tagged, fill_missing)
 
 
 def with_columns_once(frame: DataFrame, columns: Mapping[str, Column]) -> DataFrame:

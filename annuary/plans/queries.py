@@ -3,19 +3,31 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from annuary.model import OBSERVATIONS, STORAGE_KEY, WIDE_KEY, wide_schema
+from annuary.model import (
+    FACT_TABLES,
+    LONG_MART,
+    OBSERVATIONS,
+    SOURCES,
+    STAGING_TABLES,
+    STORAGE_KEY,
+    WIDE_KEY,
+    wide_schema,
+)
 from annuary.operators.frames import union_tagged
 from annuary.operators.reshape import pivot_wide
-from annuary.plans import loads, marts, publish
+from annuary.plans import loads, marts, mirror, publish
 from annuary.plans.refresh import refresh
+from annuary.plans.renames import migrate_country_names
 from annuary.plans.working_copy import (
-    STAGING_TABLES,
     STORED_TABLES,
     TRIAL_LOAD_TIME,
+    stored_copy,
     trial_publication,
     working_copy,
 )
+from annuary.quality.verification import verify
 from annuary.sources.inputs import Inputs
+from annuary.storage.database import scratch_database
 from annuary.storage.exports import PartitionedExport, SortedExport
 from annuary.storage.scratch import materialize, scratch_folder
 from annuary.storage.warehouse import Warehouse
@@ -38,6 +50,14 @@ def refresh_audit_trail(spark: SparkSession, data_dir: str) -> DataFrame:
     return steps.select(step_no, "step", "status", "rows_in", "rows_out")
 
 
+def warehouse_verification(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh without publishing; gives each table's counts and a preview, beside the audit's."""
+    inputs = Inputs(spark, data_dir)
+    built = stored_copy(inputs, *STORED_TABLES)
+    refresh(built, inputs.table("payloads"), inputs.table("countries"), load_time=TRIAL_LOAD_TIME)
+    return verify(Warehouse.open(spark, built.root))
+
+
 def who_etl(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the who responses; gives their staging table."""
     return _load_source(spark, data_dir, "who")
@@ -78,6 +98,17 @@ def dim_country_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.dimension.read()
 
 
+def country_rename_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all sources, then move facts to current country names; gives staging and the mart."""
+    inputs = Inputs(spark, data_dir)
+    warehouse, countries = working_copy(inputs, *STORED_TABLES), inputs.table("countries")
+    loads.load_sources(warehouse, SOURCES, inputs.table("payloads"), countries, TRIAL_LOAD_TIME)
+    migrate_country_names(warehouse, countries)
+    written = {name: warehouse.tables[name].read() for name in FACT_TABLES}
+    together = union_tagged(written, "table_name", fill_missing=True)
+    return together.select("table_name", *LONG_MART.names)
+
+
 def long_mart_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consolidate staging by source priority; gives the long mart."""
     warehouse = working_copy(Inputs(spark, data_dir), *STAGING_TABLES, "mart_long")
@@ -124,6 +155,15 @@ def publish_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish.read_copies(spark, publication, wide_schema())
 
 
+def database_mart_mirror(spark: SparkSession, data_dir: str, schema: str = "mart") -> DataFrame:
+    """Copy the dimension and both marts to the scratch database; gives their rows, as read back."""
+    warehouse = working_copy(Inputs(spark, data_dir), "mart_long", "dim_country")
+    marts.build_wide_mart(warehouse)
+    database = scratch_database(spark)
+    mirror.mirror_marts(warehouse, database, schema)
+    return mirror.read_mirror(spark, database, schema)
+
+
 def export_republish(spark: SparkSession, data_dir: str, first_year: int = 2015) -> DataFrame:
     """Replace a full export by one of recent years; gives the rows of its external table."""
     inputs = Inputs(spark, data_dir)

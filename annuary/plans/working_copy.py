@@ -4,8 +4,9 @@ from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
 
-from annuary.model import SOURCES
+from annuary.model import STAGING_TABLES
 from annuary.plans.publish import Publication
+from annuary.session import side_by_side
 from annuary.sources.inputs import Inputs
 from annuary.storage.database import scratch_database
 from annuary.storage.scratch import scratch_folder
@@ -14,7 +15,6 @@ from annuary.storage.warehouse import Warehouse
 # A fixed clock makes the result of a trial run repeatable.
 TRIAL_LOAD_TIME = datetime(2025, 7, 1, tzinfo=timezone.utc)
 
-STAGING_TABLES = tuple(f"staging_{source}" for source in SOURCES)
 STORED_TABLES = (*STAGING_TABLES, "dim_country", "mart_long")
 
 
@@ -32,6 +32,14 @@ def working_copy(inputs: Inputs, *tables: str, root: str | None = None) -> Wareh
     )
 
 
+def stored_copy(inputs: Inputs, *tables: str) -> Warehouse:
+    """A working copy that holds all its rows itself, so that its location is enough to open it."""
+    warehouse = working_copy(inputs, *tables)
+    seeded = {name: table for name, table in warehouse.tables.items() if table.exists()}
+    side_by_side(inputs.spark, lambda name: seeded[name].replace(seeded[name].read()), seeded)
+    return warehouse
+
+
 def trial_publication(spark: SparkSession) -> Publication:
     """A publication to a new scratch folder and the scratch database."""
     return Publication(scratch_folder(spark, "export").path, scratch_database(spark))

@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from annuary.model import FEEDS, REQUEST, SOURCES
+from annuary.model import FEEDS, OBSERVATIONS, ORIGIN, REQUEST, SOURCES
 from annuary.operators.frames import union_all, union_tagged
 from annuary.session import side_by_side
 from annuary.sources import sdmx, who, worldbank
@@ -32,9 +32,8 @@ def extract(
     are judged before they are used, so they are parsed right away, once, into scratch space. Pass
     ``scratch`` to decide when that is released.
     """
-    name = F.concat("indicator", "suffix").alias("indicator")
-    decoded = _decode(source, payloads, countries, scratch or Scratch(payloads.sparkSession))
-    return decoded.rows.select("country", "year", name, "value")
+    traced = _traced(source, payloads, countries, scratch or Scratch(payloads.sparkSession))
+    return traced.drop(*ORIGIN)
 
 
 def extract_counted(
@@ -47,8 +46,14 @@ def extract_counted(
 
 def extract_all(payloads: DataFrame, countries: DataFrame) -> DataFrame:
     """The observations of every source together, each with its ``source``."""
-    of_source = partial(extract, payloads=payloads, countries=countries)
-    return union_tagged(side_by_side(payloads.sparkSession, of_source, SOURCES), "source")
+    return extract_traced(payloads, countries).drop(*ORIGIN)
+
+
+def extract_traced(payloads: DataFrame, countries: DataFrame) -> DataFrame:
+    """Like :func:`extract_all`, with the ``payload_id`` and ``fetched_at`` of each response."""
+    spark = payloads.sparkSession
+    of_source = partial(_traced, payloads=payloads, countries=countries, scratch=Scratch(spark))
+    return union_tagged(side_by_side(spark, of_source, SOURCES), "source")
 
 
 def outcomes(payloads: DataFrame, countries: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -127,6 +132,12 @@ def failures(payloads: DataFrame, countries: DataFrame) -> DataFrame:
     return causes.dropna(subset=["cause"])
 
 
+def _traced(source: str, payloads: DataFrame, countries: DataFrame, scratch: Scratch) -> DataFrame:
+    rows = _decode(source, payloads, countries, scratch).rows
+    named = rows.withColumn("indicator", F.concat("indicator", "suffix"))
+    return named.select(*OBSERVATIONS.names, *ORIGIN)
+
+
 def _decode(source: str, payloads: DataFrame, countries: DataFrame, scratch: Scratch) -> _Decoded:
     if source == "sdmx":
         cells = scratch.save(sdmx.cells(payloads, countries))

@@ -77,16 +77,10 @@ class Inputs:
     @cached_property
     def warehouse(self) -> Warehouse | None:
         """The warehouse whose root the folder is, if any."""
-        root = Location(self.spark, self._folder)
-        landmarks = {"staging_namespace": "run_log", "mart_namespace": "mart_long"}
-        namespaces = {
-            option: name
-            for name in root.names()
-            for option, table in landmarks.items()
-            if "." not in name and (root / name / table).exists()
-        }
-        warehouse = Warehouse(self.spark, self._folder, **namespaces)
-        return warehouse if warehouse.exists() else None
+        try:
+            return Warehouse.open(self.spark, self._folder)
+        except FileNotFoundError:
+            return None
 
     def flat_tables(self) -> dict[str, DataFrame]:
         """The flat rows of every source, as delivered."""

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from annuary.functions.parsing import parse_integer, parse_number
-from annuary.model import REQUEST
+from annuary.model import ORIGIN, REQUEST
 from annuary.operators.joins import join_salted
 from annuary.sources.areas import listed_areas
 from annuary.sources.cubes import (
@@ -48,7 +48,7 @@ def cells(payloads: DataFrame, countries: DataFrame) -> DataFrame:
         )
         .select(
             *REQUEST,
-            "payload_id",
+            *ORIGIN,
             "broken",
             "unplaceable",
             "kept",
@@ -135,11 +135,11 @@ def _resolve_indexes(cubes: DataFrame) -> DataFrame:
     has_axes = area.isNotNull() & time.isNotNull()
     return cubes.select(
         *REQUEST,
-        "payload_id",
+        *ORIGIN,
         "broken",
         (~has_axes & (F.size("observations") > 0)).eqNullSafe(True).alias("unplaceable"),
         F.when(has_axes, F.transform(each_observation(indexed), resolved)).alias("cells"),
-    ).select(*REQUEST, "payload_id", "broken", "unplaceable", F.inline_outer("cells"))
+    ).select(*REQUEST, *ORIGIN, "broken", "unplaceable", F.inline_outer("cells"))
 
 
 def _suffix(feed: Column, label: Column) -> Column:

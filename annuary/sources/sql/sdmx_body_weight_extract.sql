@@ -1,7 +1,2 @@
--- uses: cube_rows
-SELECT country, year,
-       indicator || '_' || CASE coalesce(label, '')
-           WHEN 'MSRD' THEN 'measured' WHEN 'SR' THEN 'self_reported' WHEN '' THEN 'unknown'
-           ELSE lower(label) END AS indicator,
-       value
-FROM cube_rows WHERE feed = 'body_weight' AND NOT has_failed
+-- uses: used_cube_rows
+SELECT country, year, indicator, value FROM used_cube_rows WHERE feed = 'body_weight'

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from annuary.functions.documents import is_valid, parse_document, part_of
 from annuary.functions.parsing import parse_number, parse_year
+from annuary.model import ORIGIN, REQUEST
 from annuary.operators.frames import with_columns_once
 from annuary.operators.joins import join_measured, join_salted
 from annuary.sources.areas import listed_areas
@@ -76,7 +77,7 @@ def observations(current_pages: DataFrame, countries: DataFrame, scratch: Scratc
     listed = (
         join_measured(current_pages, *complete, ["indicator"], spread_by="request_no")
         .where(F.col("request_no").between(1, F.col("stop_page")))
-        .select("feed", "indicator", F.inline("records").alias("area", "year", "value"))
+        .select(*REQUEST, *ORIGIN, F.inline("records").alias("area", "year", "value"))
         .join(listed_areas(countries), "area")
     )
     typed = {"year": parse_year(F.col("year")), "value": parse_number(F.col("value"))}

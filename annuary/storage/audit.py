@@ -11,8 +11,9 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame
 
 from annuary.model import RUN_LOG
+from annuary.operators.frames import empty_frame
 from annuary.storage.filesystem import Location
-from annuary.storage.metastore import refresh_table, register_external
+from annuary.storage.metastore import refresh_table, register_external, unregister
 
 log = logging.getLogger(__name__)
 
@@ -45,8 +46,16 @@ class AuditLog:
         if self._catalog_name and self.exists():
             register_external(self._folder, self._catalog_name, RUN_LOG, file_format="json")
 
+    def hide_from_catalog(self) -> None:
+        if self._catalog_name:
+            unregister(self._folder.spark, self._catalog_name)
+            # The next step then opens the log anew, which brings the name back.
+            self._last_id = None
+
     def read(self) -> DataFrame:
-        self._folder.make_folder()
+        """The logged steps; none if the table doesn't exist yet."""
+        if not self.exists():
+            return empty_frame(self._folder.spark, RUN_LOG)
         return self._folder.spark.read.schema(RUN_LOG).json(self._folder.path)
 
     @contextmanager

@@ -43,13 +43,28 @@ def register_external(
 
 def register_view(spark: SparkSession, name: str, query: str) -> None:
     """Let ``namespace.table`` stand for a query, on the same terms as an external table."""
-    quoted = ".".join(map(_quoted, name.split(".")))
+    quoted = _qualified(name)
     with _CATALOG_LOCK:
         if _replaceable_entry(spark, name) == "TABLE":
             spark.sql(f"DROP TABLE {quoted}")
         spark.sql(f"CREATE OR REPLACE VIEW {quoted} COMMENT '{_VIEW_COMMENT}' AS {query}")
 
 
+def register_alias(spark: SparkSession, alias: str, name: str) -> None:
+    """Give a registered name a second one, which follows it wherever it points later."""
+    with _CATALOG_LOCK:
+        if _replaceable_entry(spark, alias) == "VIEW":
+            return
+    register_view(spark, alias, f"SELECT * FROM {_qualified(name)}")
+
+
+def unregister(spark: SparkSession, name: str) -> None:
+    """Take an external table or a view of this library out of the catalog. Its files stay."""
+    with _CATALOG_LOCK:
+        if spark.catalog.tableExists(name):
+            spark.sql(f"DROP {_replaceable_entry(spark, name)} {_qualified(name)}")
+
+
 def parquet_sql(files: Location) -> str:
     """How a query names a Parquet file or folder."""
     return f"parquet.{_quoted(files.qualified())}"
@@ -74,5 +89,9 @@ def _replaceable_entry(spark: SparkSession, name: str) -> str | None:
     raise ValueError(f"{name} exists and is not an external table or a view of this library")
 
 
+def _qualified(name: str) -> str:
+    return ".".join(map(_quoted, name.split(".")))
+
+
 def _quoted(identifier: str) -> str:
     return "`" + identifier.replace("`", "``") + "`"

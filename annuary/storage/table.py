@@ -22,8 +22,8 @@ from pyspark.sql.types import StructType
 from annuary.operators.frames import empty_frame, union_all
 from annuary.operators.joins import Size
 from annuary.operators.upsert import merge, overlay, overlay_sql
+from annuary.storage import metastore
 from annuary.storage.filesystem import Location, OwnFolder
-from annuary.storage.metastore import parquet_sql, register_external, register_view
 from annuary.storage.scratch import write_sized
 
 log = logging.getLogger(__name__)
@@ -60,6 +60,7 @@ class KeyedTable:
         seed: The table's rows until its first snapshot. They are only read, which makes the
             table a working copy that costs nothing to set up.
         catalog_name: A ``namespace.table`` under which SQL users find the rows of every commit.
+        catalog_alias: A second name for the same.
         grace: How long a writer keeps its replaced versions for readers that still use them.
     """
 
@@ -71,6 +72,7 @@ class KeyedTable:
         *,
         seed: DataFrame | Relation | None = None,
         catalog_name: str | None = None,
+        catalog_alias: str | None = None,
         grace: timedelta = timedelta(hours=1),
     ):
         self.folder = folder
@@ -78,6 +80,7 @@ class KeyedTable:
         self.key = list(key)
         self._seed = Relation(seed) if isinstance(seed, DataFrame) else seed
         self._catalog_name = catalog_name
+        self._catalog_alias = catalog_alias
         self._grace = grace
         self._written: dict[int, OwnFolder] = {}
         self._replaced: list[tuple[float, OwnFolder]] = []
@@ -154,11 +157,17 @@ class KeyedTable:
         if not self._catalog_name or not versions:
             return
         if not versions[-1].first:
-            register_external(versions[-1].folder, self._catalog_name, self.schema)
+            metastore.register_external(versions[-1].folder, self._catalog_name, self.schema)
         elif query := self.relation().sql:
-            register_view(self.folder.spark, self._catalog_name, query)
+            metastore.register_view(self.folder.spark, self._catalog_name, query)
         else:
             raise ValueError(f"{self.folder.path} holds patches of rows that are not stored")
+        if self._catalog_alias:
+            metastore.register_alias(self.folder.spark, self._catalog_alias, self._catalog_name)
+
+    def hide_from_catalog(self) -> None:
+        for name in filter(None, (self._catalog_alias, self._catalog_name)):
+            metastore.unregister(self.folder.spark, name)
 
     def obsolete_folders(self) -> list[str]:
         """Versions that no new reader will use, for the operator's retention policy."""
@@ -210,7 +219,7 @@ class KeyedTable:
 
     def _scan(self, version: _Version) -> Relation:
         rows = self.folder.spark.read.schema(self.schema).parquet(version.folder.path)
-        return Relation(rows, f"SELECT * FROM {parquet_sql(version.folder)}")
+        return Relation(rows, f"SELECT * FROM {metastore.parquet_sql(version.folder)}")
 
     def _newest_rows(self, numbered: DataFrame) -> DataFrame:
         others = [name for name in self.schema.names if name not in self.key]

@@ -1,16 +1,32 @@
 """The warehouse: staging tables, the country dimension, both marts and the audit log."""
 
-from collections.abc import Mapping, Sequence
+from __future__ import annotations
+
+from collections.abc import Collection, Mapping, Sequence
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from annuary.model import DIMENSION, LONG_MART, SOURCES, STAGING, STORAGE_KEY, WIDE_KEY, wide_schema
+from annuary.model import (
+    DIMENSION,
+    LONG_MART,
+    LONG_MART_SQL_NAME,
+    SOURCES,
+    STAGING,
+    STAGING_TABLES,
+    STORAGE_KEY,
+    WIDE_KEY,
+    wide_schema,
+)
 from annuary.operators.reshape import HEADLINE_COLUMNS
 from annuary.storage.audit import AuditLog
 from annuary.storage.filesystem import Location
 from annuary.storage.table import KeyedTable, Relation
 
+_IN_STAGING = (*STAGING_TABLES, "run_log")
+_IN_MART = ("dim_country", "mart_long", "country_year_wide")
+
 
 class Warehouse:
     """The tables below one root folder. Namespaces and tables appear with their first write.
@@ -23,6 +39,7 @@ class Warehouse:
         wide_columns: The wide table's value columns, each with its indicator.
         schedule_id: Tells this installation's audit rows from those of others.
         seeds: Existing rows to start from, by table name. They are never changed.
+        subfolders: By namespace, the subfolders that have another name than their namespace.
     """
 
     def __init__(
@@ -35,20 +52,26 @@ class Warehouse:
         wide_columns: Mapping[str, str] = HEADLINE_COLUMNS,
         schedule_id: int = 0,
         seeds: Mapping[str, DataFrame | Relation] | None = None,
+        subfolders: Mapping[str, str] | None = None,
     ):
         self.spark = spark
         self.root = root
         self.wide_columns = wide_columns
         self.tables: dict[str, KeyedTable] = {}
-        folder = Location(spark, root)
 
-        def table(namespace: str, name: str, schema: StructType, key: Sequence[str]) -> KeyedTable:
+        def folder(namespace: str) -> Location:
+            return Location(spark, root) / (subfolders or {}).get(namespace, namespace)
+
+        def table(
+            namespace: str, name: str, schema: StructType, key: Sequence[str], alias: str = ""
+        ) -> KeyedTable:
             self.tables[name] = KeyedTable(
-                folder / namespace / name,
+                folder(namespace) / name,
                 schema,
                 key,
                 seed=(seeds or {}).get(name),
                 catalog_name=f"{namespace}.{name}",
+                catalog_alias=f"{namespace}.{alias}" if alias else None,
             )
             return self.tables[name]
 
@@ -57,13 +80,40 @@ class Warehouse:
             for source in SOURCES
         }
         self.dimension = table(mart_namespace, "dim_country", DIMENSION, ["iso3"])
-        self.long_mart = table(mart_namespace, "mart_long", LONG_MART, STORAGE_KEY)
+        self.long_mart = table(
+            mart_namespace, "mart_long", LONG_MART, STORAGE_KEY, alias=LONG_MART_SQL_NAME
+        )
         self.wide_mart = table(
             mart_namespace, "country_year_wide", wide_schema(wide_columns), WIDE_KEY
         )
         self.audit = AuditLog(
-            folder / staging_namespace / "run_log", schedule_id, f"{staging_namespace}.run_log"
+            folder(staging_namespace) / "run_log", schedule_id, f"{staging_namespace}.run_log"
+        )
+        self._load_time_file = folder(staging_namespace) / "_LOAD_TIME"
+
+    @classmethod
+    def open(
+        cls,
+        spark: SparkSession,
+        root: str,
+        staging_namespace: str = "staging",
+        mart_namespace: str = "mart",
+    ) -> Warehouse:
+        """An existing warehouse under these namespaces, whichever ones it was built with."""
+        folder = Location(spark, root)
+        warehouse = cls(
+            spark,
+            root,
+            staging_namespace=staging_namespace,
+            mart_namespace=mart_namespace,
+            subfolders={
+                staging_namespace: _subfolder_with(folder, _IN_STAGING, staging_namespace),
+                mart_namespace: _subfolder_with(folder, _IN_MART, mart_namespace),
+            },
         )
+        if not warehouse.exists():
+            raise FileNotFoundError(f"a warehouse has not been built in {root}")
+        return warehouse
 
     def exists(self) -> bool:
         return self.audit.exists() or any(table.exists() for table in self.tables.values())
@@ -75,6 +125,19 @@ class Warehouse:
         for table in (*self.tables.values(), self.audit):
             table.show_in_catalog()
 
+    def detach(self) -> None:
+        """Take the tables out of the catalog until they are attached or written. No row is lost."""
+        for table in (*self.tables.values(), self.audit):
+            table.hide_from_catalog()
+
+    def note_load_time(self, load_time: datetime) -> None:
+        """Remember the ``load_ts`` of a run, by which a later session tells that run's rows."""
+        self._load_time_file.replace_text(load_time.astimezone(timezone.utc).isoformat())
+
+    def last_load_time(self) -> datetime | None:
+        file = self._load_time_file
+        return datetime.fromisoformat(file.read_text()) if file.exists() else None
+
     def read_staging(self) -> dict[str, DataFrame]:
         """The staging tables that exist right now, by source."""
         return {source: table.read() for source, table in self.staging.items() if table.exists()}
@@ -85,3 +148,14 @@ class Warehouse:
         if not table.exists():
             raise FileNotFoundError(f"{name} has not been built in {table.folder.path}")
         return table.read()
+
+
+def _subfolder_with(root: Location, tables: Collection[str], preferred: str) -> str:
+    """The subfolder that holds any of the tables; the preferred one if it does, or none does."""
+    candidates = (name for name in root.names() if "." not in name and name not in tables)
+    found = [name for name in candidates if set(tables) & set((root / name).names())]
+    if not found or preferred in found:
+        return preferred
+    if len(found) > 1:
+        raise ValueError(f"{root.path} holds several warehouses; give one of {found} as namespace")
+    return found[0]
