@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from annuary.session import runs_in_one_process
+from annuary.storage import derby
 from annuary.storage.scratch import scratch_folder
 
 SCRATCH_URL_SETTING = "spark.annuary.scratch.jdbc.url"
@@ -32,6 +33,7 @@ class _Dialect:
     rename: str
     ignores_trailing_spaces: bool = False
     is_embedded: bool = False
+    needs_detours: bool = False
 
 
 _DIALECTS = {
@@ -48,13 +50,14 @@ _DIALECTS = {
         rename="RENAME TABLE {} TO {}",
         ignores_trailing_spaces=True,
         is_embedded=True,
+        needs_detours=True,
     ),
 }
 
 
 @dataclass(frozen=True)
 class Database:
-    """A PostgreSQL (15 or later) or embedded Derby database.
+    """A PostgreSQL (15 or later) or embedded Derby database. Derby's timestamps are in UTC.
 
     Attributes:
         url: The JDBC URL. The matching JDBC library must be on Spark's class path.
@@ -143,28 +146,37 @@ class Database:
         self, rows: DataFrame, schema: str, key: Sequence[str]
     ) -> Iterator[tuple[_Connection, str]]:
         """Yield an open transaction and the name of a table that holds each row once."""
-        options, n_rows = self._options(rows.sparkSession), _count_unique(rows, key)
+        options = self._options(rows.sparkSession)
+        n_rows, with_nulls = _count_unique(rows, key)
+        detours = {
+            name: kind
+            for name, kind in rows.dtypes
+            if self._dialect.needs_detours and derby.needs_detour(kind, name in with_nulls)
+        }
+        sent = rows.withColumns({n: derby.as_text(rows[n], kind) for n, kind in detours.items()})
         with self._connect(rows.sparkSession) as connection, ExitStack() as cleanup:
 
-            def new_table() -> str:
+            def new_table(columns: StructType) -> str:
                 name = f"upload_{uuid4().hex}"
-                connection.create_table(schema, name, self._definitions(rows.schema, key))
+                connection.create_table(schema, name, self._definitions(columns, key))
                 cleanup.callback(connection.discard_table, schema, name)
                 return name
 
-            upload = new_table()
-            writer = rows.repartition(self.write_connections, *rows.columns).write.format("jdbc")
-            writer.options(**options, batchsize=INSERT_BATCH_SIZE).save(
-                mode="append", dbtable=_qualified(schema, upload)
-            )
+            upload = new_table(sent.schema)
+            received = _qualified(schema, upload)
+            writer = sent.repartition(self.write_connections, *rows.columns).write.format("jdbc")
+            writer.save(mode="append", dbtable=received, batchsize=INSERT_BATCH_SIZE, **options)
             # A task that was lost just after its commit has run again and left its rows twice.
-            (uploaded,) = connection.integers(f"SELECT COUNT(*) FROM {_qualified(schema, upload)}")
-            if uploaded != n_rows:
-                doubled, upload = upload, new_table()
-                columns = ", ".join(map(_quoted, rows.columns))
+            is_doubled = connection.integers(f"SELECT COUNT(*) FROM {received}") != [n_rows]
+            if is_doubled or detours:
+                upload = new_table(rows.schema)
+                values = ", ".join(
+                    derby.from_text_sql(_quoted(name), kind) if name in detours else _quoted(name)
+                    for name, kind in rows.dtypes
+                )
+                source = _distinct_sql(received, sent) if is_doubled else received
                 connection.execute(
-                    f"INSERT INTO {_qualified(schema, upload)} ({columns}) "
-                    f"SELECT DISTINCT {columns} FROM {_qualified(schema, doubled)}"
+                    f"INSERT INTO {_qualified(schema, upload)} SELECT {values} FROM {source} u"
                 )
             yield connection, upload
             connection.commit()
@@ -198,7 +210,20 @@ class Database:
 
     def _scan(self, spark: SparkSession, schema: str, table: str, **options: object) -> DataFrame:
         reader = spark.read.format("jdbc").options(**self._options(spark), fetchsize=FETCH_SIZE)
-        return reader.load(dbtable=_qualified(schema, table), **options)
+        rows = reader.load(dbtable=_qualified(schema, table), **options)
+        instants = [name for name, kind in rows.dtypes if kind.startswith("timestamp")]
+        if not (instants and self._dialect.needs_detours):
+            return rows
+        parts = ", ".join(
+            f"{part}({_quoted(name)}) AS {_quoted(f'{part} {place}')}"
+            for place, name in enumerate(instants)
+            for part in derby.TIME_PARTS
+        )
+        split = reader.load(dbtable=f"(SELECT t.*, {parts} FROM {_qualified(schema, table)} t) s")
+        for place, name in enumerate(instants):
+            columns = [F.col(f"{part} {place}") for part in derby.TIME_PARTS]
+            split = split.withColumn(name, derby.instant_from(columns))
+        return split.select(rows.columns)
 
     @property
     def _dialect(self) -> _Dialect:
@@ -288,14 +313,20 @@ class _Connection:
         self._jdbc.close()
 
 
-def _count_unique(rows: DataFrame, key: Sequence[str]) -> int:
-    """Count the rows, and refuse them if two share a key."""
-    if not key:
-        return rows.count()
-    n_rows, n_keys = rows.agg(F.count("*"), F.count_distinct(*key)).first()
+def _count_unique(rows: DataFrame, key: Sequence[str]) -> tuple[int, list[str]]:
+    """Count the rows and name the columns that have nulls. Refuses rows that share a key."""
+    keys = F.count_distinct(*key) if key else F.count("*")
+    n_rows, n_keys, *n_values = rows.agg(F.count("*"), keys, *map(F.count, rows.columns)).first()
     if n_keys < n_rows:
         raise ValueError(f"{n_rows - n_keys} rows have a null or duplicate key")
-    return n_rows
+    return n_rows, [name for name, n in zip(rows.columns, n_values) if n < n_rows]
+
+
+def _distinct_sql(table: str, rows: DataFrame) -> str:
+    """A subquery that gives each row once. Lengths keep apart what differs only in padding."""
+    texts = [name for name, kind in rows.dtypes if kind == "string"]
+    lengths = "".join(f', LENGTH({_quoted(name)}) AS "length {n}"' for n, name in enumerate(texts))
+    return f"(SELECT DISTINCT t.*{lengths} FROM {table} t)"
 
 
 def _texts(result, *columns: str) -> list[tuple[str, ...]]:

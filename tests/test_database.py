@@ -3,9 +3,13 @@
 import pytest
 from pyspark.sql.readwriter import DataFrameWriter
 
-from annuary.model import KEY, STAGING
+from annuary.model import DIMENSION, KEY, LONG_MART, STAGING, wide_schema
+from annuary.plans.marts import build_wide_mart
+from annuary.plans.mirror import mirror_marts, read_mirror
 from annuary.plans.publish import marts_from_database
+from annuary.session import settings
 from annuary.storage.database import Database, scratch_database
+from annuary.storage.warehouse import Warehouse
 from tests.support import assert_rows, frame, utc
 
 EARLIER, LATER = utc(2024, 3, 31, 2, 30, 0, 123456), utc(2025, 6, 1)
@@ -52,8 +56,58 @@ def test_rows_that_a_retried_task_wrote_twice_arrive_once(spark, database, monke
         save(writer, **options)
 
     monkeypatch.setattr(DataFrameWriter, "save", save_twice)
-    database.replace(frame(spark, STORED[:2], STAGING), "staging", "t", KEY)
-    assert_holds_only(spark, database, STORED[:2])
+    rows = [*STORED[:2], ("CÔTE D'OR  ", *STORED[0][1:])]
+    database.replace(frame(spark, rows, STAGING), "staging", "t", KEY)
+    assert_holds_only(spark, database, rows)
+
+
+@pytest.mark.parametrize("zone", ["UTC", "Europe/Madrid", "America/St_Johns"])
+def test_nulls_and_instants_come_back_unchanged_in_any_time_zone(spark, database, zone):
+    # In Madrid the first two share a local time, and the clock skips the third one's UTC time.
+    instants = [utc(2024, 10, 27, hour, 30, 59, 999999) for hour in (0, 1)]
+    instants += [EARLIER, utc(1969, 12, 31, 23, 59, 59, 1), utc(2000, 1, 1), None]
+    rows = list(zip(range(6), ["", None, " a ", "é" * 9000, "null", None], instants))
+    zones = spark._jvm.java.util.TimeZone
+    usual = zones.getDefault()
+    zones.setDefault(zones.getTimeZone(zone))
+    try:
+        with settings(spark, {"spark.sql.session.timeZone": zone}):
+            stored = frame(spark, rows, "year int, source string, load_ts timestamp")
+            database.replace(stored, "staging", "t", ["year"])
+            assert_holds_only(spark, database, rows)
+    finally:
+        zones.setDefault(usual)
+
+
+def test_a_mirror_has_the_declared_columns_and_nothing_of_an_earlier_one(spark, database, folder):
+    warehouse = Warehouse(spark, folder.path)
+    warehouse.dimension.replace(frame(spark, [("ESP", "SPAIN")], DIMENSION))
+    facts = [(name, 1980, "population", 0.1, "", EARLIER) for name in ("SPAIN", "SPAIN ", "Spain")]
+    for rows in ([("SPAIN", 2019, "x", None, "who", LATER)], facts):
+        warehouse.long_mart.replace(frame(spark, rows, LONG_MART))
+        build_wide_mart(warehouse)
+        mirror_marts(warehouse, database, "mart")
+
+    layouts = {
+        name: database.read(spark, "mart", name, ["*"]).columns
+        for name in database.table_names(spark, "mart")
+    }
+    assert layouts == {
+        "dim_country": DIMENSION.names,
+        "country_year_indicators": LONG_MART.names,
+        "country_year_wide": wide_schema().names,
+    }
+    assert_rows(
+        read_mirror(spark, database, "mart"),
+        [
+            ("dim_country", "ESP", "SPAIN", *[None] * 18),
+            *(("country_year_indicators", None, None, *fact, *[None] * 12) for fact in facts),
+            ("country_year_wide", "ESP", "SPAIN", None, 1980, *[None] * 4, 0.1, *[None] * 11),
+        ],
+    )
+    for target in ((None, "mart"), (database, "")):
+        with pytest.raises(ValueError, match="connection and a schema"):
+            mirror_marts(warehouse, *target)
 
 
 def test_an_upsert_accepts_a_table_that_was_made_by_hand(spark):
