@@ -2,23 +2,28 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from annuary.model import SOURCES
+from annuary.model import FACT_TABLES, SOURCES
 from annuary.operators.frames import union_tagged
 from annuary.operators.priority import explain_priority
-from annuary.plans.working_copy import STAGING_TABLES, STORED_TABLES, working_copy
-from annuary.quality import constraints, feeds, fields, panels, runs
+from annuary.plans.working_copy import STORED_TABLES, working_copy
+from annuary.quality import constraints, feeds, fields, lineage, panels, runs
 from annuary.sources import flat
+from annuary.sources.extract import extract_traced
 from annuary.sources.inputs import Inputs
 from annuary.storage.scratch import scratch_folder
 
-_PANELS = (*STAGING_TABLES, "mart_long")
-
 
 def payload_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The field names in provider records, and how often each is null or numeric."""
     return fields.field_profile(Inputs(spark, data_dir).table("payloads"))
 
 
+def mart_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The responses behind each freshly extracted figure, and those that it overruled."""
+    table = Inputs(spark, data_dir).table
+    return lineage.trace_figures(extract_traced(table("payloads"), table("countries")))
+
+
 def country_code_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the feeds' area codes match the country list, and how many rows each one carries."""
     inputs = Inputs(spark, data_dir)
@@ -69,7 +74,7 @@ def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     table = Inputs(spark, data_dir).table
     checks = {
         **{f"{name}_rows": constraints.check_feed(name, table(f"{name}_rows")) for name in SOURCES},
-        **{name: constraints.check_panel(table(name)) for name in _PANELS},
+        **{name: constraints.check_panel(table(name)) for name in FACT_TABLES},
         "dim_country": constraints.check_dimension(table("dim_country")),
         "run_log": constraints.check_run_log(table("run_log")),
     }
@@ -85,7 +90,7 @@ def table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def panel_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size, indicators, countries and years of each staging table and of the long mart."""
     table = Inputs(spark, data_dir).table
-    return union_tagged({name: panels.profile(table(name)) for name in _PANELS}, "table_name")
+    return union_tagged({name: panels.profile(table(name)) for name in FACT_TABLES}, "table_name")
 
 
 def preview_sample(spark: SparkSession, data_dir: str, size: int = 10, seed: int = 0) -> DataFrame:
