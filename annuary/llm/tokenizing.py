@@ -128,6 +128,8 @@ def _cut_into_pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     word_ends = np.flatnonzero((left >= ord("a")) & (left <= ord("z")) & (right - ord("!") < 31))
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[spaces] = _leads_word(data, spaces)
+    # White space at the end of a text leads no word, whatever the next text begins with.
+    is_cut[text_bounds - 1] = False
     is_cut[word_ends + 1] = _IS_PUNCTUATION[right[word_ends]]
     is_cut[text_bounds] = True
     cuts = np.flatnonzero(is_cut)

@@ -79,3 +79,11 @@ def test_a_sequence_cut_inside_a_character_keeps_its_bytes(spark, tokenizer, yar
     assert head.decoded_bytes + tail.decoded_bytes == "a𝒜".encode()
     assert (head.decoded_text, tail.decoded_text) == ("a�", "�")
     assert (null.decoded_text, unknown.decoded_text) == ("", "a" + "�" * 3)
+
+
+def test_the_ids_of_a_text_do_not_depend_on_its_neighbours():
+    tokenizer = load_ranks(tokenizer_file("byte_bpe_50k.tiktoken"))
+    edges = ["", "a", "\n\n", "end.\n\n", "end  ", " a", "\na", "it'", "s", ",", " "]
+    texts = [text for first in edges for second in edges for text in (first, second)]
+    (ids,) = WordwiseEncoder(tokenizer).encode(pa.array(texts))
+    assert ids.to_pylist() == [tokenizer.encode(text).ids for text in texts]
