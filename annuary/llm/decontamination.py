@@ -14,7 +14,7 @@ from annuary.llm.qgrams import PassageIndex
 from annuary.operators.frames import union_all
 from annuary.storage.scratch import Scratch, as_lookup, materialize
 
-_OCCURRENCES = "doc_id long, text_hash long, passage_id long, start long, end long, edits long"
+_OCCURRENCES = "doc_id long, text_hash long, wording_id long, start long, end long, edits long"
 _SPACE = ord(" ")
 
 # No character beyond the first two planes has a case or separates words.
@@ -26,22 +26,38 @@ class LeakRule:
     """What counts as quoting a benchmark item.
 
     Texts are compared in lower case, with each run of anything but letters and digits as one
-    space. An item is cut into passages of ``passage_length`` such characters that overlap by half,
-    so a partial quotation is found too. A shorter item is one passage, and one of under
-    ``min_length`` is too short to be evidence. A document leaks an item if it holds one of its
-    passages with at most ``error_rate`` edits per character, and fewer than one for every ``q``.
+    space. An item's passages are all its runs of ``passage_length`` such characters, at every
+    offset, and all its runs of ``passage_words`` words that are shorter than that. So a quotation
+    of either length is found wherever it begins. An item shorter than ``passage_length`` is a
+    passage itself, and anything under ``min_length`` is too short to be evidence. A document leaks
+    an item if it holds one of its passages with at most ``error_rate`` edits per character, and
+    fewer than one for every ``q``.
     """
 
     error_rate: float = 0.1
     passage_length: int = 100
     min_length: int = 24
     q: int = 8
+    passage_words: int = 13
 
     def __post_init__(self):
         if not 1 <= self.q <= self.min_length <= self.passage_length:
             raise ValueError("expected 1 <= q <= min_length <= passage_length")
         if not 0 <= self.error_rate * self.q < 1:
             raise ValueError("the q-gram lemma needs an error_rate from 0 to below 1 / q")
+        if self.passage_words < 1:
+            raise ValueError("expected 1 <= passage_words")
+
+    def passages_of(self, item: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The starts and the lengths of all passages in the character codes of a folded item."""
+        length = min(self.passage_length, len(item))
+        starts = np.arange(len(item) - length + 1)
+        word_bounds = np.r_[0, np.flatnonzero(item == _SPACE) + 1, len(item) + 1]
+        run_starts = word_bounds[: -self.passage_words]
+        run_lengths = word_bounds[self.passage_words :] - 1 - run_starts
+        kept = (run_lengths >= self.min_length) & (run_lengths < length)
+        lengths = np.append(np.full(len(starts), length), run_lengths[kept])
+        return np.append(starts, run_starts[kept]), lengths
 
 
 def find_leaks(
@@ -55,8 +71,10 @@ def find_leaks(
     The columns are ``doc_id``, ``doc_key``, ``item_id``, ``edits`` (the fewest of any passage), and
     ``start`` and ``end``, the code points that enclose all passages found, end excluded.
 
-    Distinct passages are broadcast in blocks of about ``passages_per_block``, and each block scans
-    all whole texts, which are never shuffled. Null and empty texts match nothing, on either side.
+    Distinct items are broadcast whole, in blocks with about as much text as ``passages_per_block``
+    passages of full length, and each block scans all whole texts, which are never shuffled. Null
+    and empty texts match nothing, on either side.
+
     Repeated rows count once, and null ids are ids like any other. Other columns are ignored.
     """
     folding = _folding_table()
@@ -66,20 +84,19 @@ def find_leaks(
         whole_text().alias("text"),
     )
     with Scratch(docs.sparkSession) as scratch:
-        sources = scratch.save(_passages(benchmark, rule, folding))
-        numbered = sources.select("passage").distinct()
-        passages, count = scratch.save_counted(
-            numbered.withColumn("passage_id", F.monotonically_increasing_id())
-        )
-        blocks = count // passages_per_block + 1
-        block = F.pmod(F.xxhash64("passage"), F.lit(blocks))
+        sources = scratch.save(_wordings(benchmark, rule, folding))
+        numbered = sources.select("wording").distinct()
+        wordings = scratch.save(numbered.withColumn("wording_id", F.monotonically_increasing_id()))
+        characters = wordings.agg(F.sum(F.length("wording"))).first()[0] or 0
+        blocks = characters // (passages_per_block * rule.passage_length) + 1
+        block = F.pmod(F.xxhash64("wording"), F.lit(blocks))
         occurrences = union_all(
-            scratch.save(_search(texts, passages.where(block == number).toArrow(), rule, folding))
+            scratch.save(_search(texts, wordings.where(block == number).toArrow(), rule, folding))
             for number in range(blocks)
         )
-        items = as_lookup(sources.join(passages, "passage").select("passage_id", "item_id"))
+        items = as_lookup(sources.join(wordings, "wording").select("wording_id", "item_id"))
         return materialize(
-            occurrences.join(items, "passage_id")
+            occurrences.join(items, "wording_id")
             .groupBy("doc_id", F.struct("doc_id", "text_hash").alias("doc_key"), "item_id")
             .agg(
                 F.min("edits").alias("edits"),
@@ -98,32 +115,29 @@ def drop_contaminated(
     return docs.withColumn(key, document_key()).join(as_lookup(leaking), key, "left_anti").drop(key)
 
 
-def _passages(benchmark: DataFrame, rule: LeakRule, folding: np.ndarray) -> DataFrame:
-    """Each ``item_id`` with each of its distinct passages."""
+def _wordings(benchmark: DataFrame, rule: LeakRule, folding: np.ndarray) -> DataFrame:
+    """Each ``item_id`` with each distinct ``wording``, a folded text long enough to be evidence."""
 
-    def passages_of(item: str) -> list[str]:
-        text = _fold([item], folding)[0].tobytes().decode("utf-32-le").strip(" ")
-        if len(text) < rule.min_length:
-            return []
-        last = max(len(text) - rule.passage_length, 0)
-        starts = [*range(0, last, -(-rule.passage_length // 2)), last]
-        return [text[start : start + rule.passage_length] for start in starts]
+    def wording_of(item: str) -> str:
+        return _fold([item], folding)[0].tobytes().decode("utf-32-le").strip(" ")
 
-    def cut(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def fold(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for items in batches:
-            yield pa.array(map(passages_of, items.to_pylist()), pa.list_(pa.string()))
+            wordings = map(wording_of, items.to_pylist())
+            kept = [[each] if len(each) >= rule.min_length else [] for each in wordings]
+            yield pa.array(kept, pa.list_(pa.string()))
 
-    lists = benchmark.select("item_id", batchwise(cut, "array<string>", whole_text()).alias("all"))
-    return lists.select("item_id", F.explode("all").alias("passage")).distinct()
+    lists = benchmark.select("item_id", batchwise(fold, "array<string>", whole_text()).alias("all"))
+    return lists.select("item_id", F.explode("all").alias("wording")).distinct()
 
 
 def _search(texts: DataFrame, block: pa.Table, rule: LeakRule, folding: np.ndarray) -> DataFrame:
     shared = texts.sparkSession.sparkContext.broadcast(block)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        passages = [_code_points(each) for each in shared.value["passage"].to_pylist()]
-        index = PassageIndex(passages, rule.error_rate, rule.q)
-        passage_ids = shared.value["passage_id"].to_numpy()
+        items = [_code_points(each) for each in shared.value["wording"].to_pylist()]
+        index = PassageIndex(items, rule.error_rate, rule.q, rule.passages_of)
+        wording_ids = shared.value["wording_id"].to_numpy()
         for batch in batches:
             for part in (batch[rows] for rows in runs_of(bounds_of(batch["text"]), SLICE_SIZE)):
                 codes, sources, source_bounds = _fold(part["text"].to_pylist(), folding)
@@ -131,7 +145,7 @@ def _search(texts: DataFrame, block: pa.Table, rule: LeakRule, folding: np.ndarr
                 columns = {
                     "doc_id": part["doc_id"].take(found.text),
                     "text_hash": part["text_hash"].take(found.text),
-                    "passage_id": passage_ids[found.passage],
+                    "wording_id": wording_ids[found.item],
                     "start": sources[found.start] - source_bounds[found.text],
                     "end": sources[found.end - 1] + 1 - source_bounds[found.text],
                     "edits": found.edits,

@@ -1,21 +1,24 @@
-"""Approximate search for many short passages at once, by the q-gram lemma.
+"""Approximate search for the passages of many items at once, by the q-gram lemma.
 
 An occurrence of m characters with k edits keeps at least m - q + 1 - kq of the passage's q-grams,
-and its alignment stays on k + 1 neighbouring diagonals. So shared q-grams are counted in bands of
-diagonals that overlap by half. Bands below that bound cannot hold an occurrence, and the others
-are aligned. See Rasmussen, Stoye and Myers, "Efficient q-Gram Filters" (2006).
+and its alignment stays on k + 1 neighbouring diagonals. So the q-grams shared with a whole item are
+sorted into bands of diagonals that overlap by half, and counted in a window that slides along each
+band. Windows below that bound cannot hold an occurrence. The lemma holds for every q, so the others
+are counted again with grams half as long, which rules out most chance matches, and then aligned.
+See Rasmussen, Stoye and Myers, "Efficient q-Gram Filters" (2006).
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
 from annuary.llm.arrays import SLICE_SIZE, bounds_from, ranges, runs_of
 
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _SIEVE_BITS = 22
-_BAND_BITS = 36
+_WINDOWS_AT_ONCE = 1024
 _BANDS_AT_ONCE = 4096
 
 
@@ -23,83 +26,161 @@ class Occurrences(NamedTuple):
     """Parallel arrays. Places count the characters of all texts together and exclude their end."""
 
     text: np.ndarray
-    passage: np.ndarray
+    item: np.ndarray
     start: np.ndarray
     end: np.ndarray
     edits: np.ndarray
 
 
 class PassageIndex:
-    """The q-grams of some passages, which are arrays of at least q non-zero character codes.
+    """The q-grams of some items, which are arrays of at least q non-zero character codes.
+
+    ``passages_of`` gives the starts and the lengths, of at least q, of an item's passages. However
+    much they overlap, the item is indexed once. By default it is a single passage.
 
     A passage may have ``error_rate`` edits per character, but never so many that no q-gram need
     survive. Q-grams are compared by hash; a collision can only add a band to verify.
     """
 
-    def __init__(self, passages: Sequence[np.ndarray], error_rate: float, q: int):
-        self._q = q
-        self._lengths = np.array([len(passage) for passage in passages])
+    def __init__(
+        self,
+        items: Sequence[np.ndarray],
+        error_rate: float,
+        q: int,
+        passages_of: Callable[[np.ndarray], tuple] = lambda item: ([0], [len(item)]),
+    ):
+        self._q, self._short_q = q, (q + 1) // 2
+        self._codes, item_bounds = np.concatenate(items), bounds_from(list(map(len, items)))
+        starts, lengths = zip(*map(passages_of, items))
+        self._owners = np.repeat(np.arange(len(items)), list(map(len, starts)))
+        starts = np.concatenate(starts) + item_bounds[self._owners]
+        order = np.argsort(starts)
+        self._starts, self._lengths = starts[order], np.concatenate(lengths)[order]
+        self._begun_before = bounds_from(np.bincount(starts, minlength=len(self._codes)))
+
         self.budgets = np.minimum((error_rate * self._lengths).astype(int), self._lengths // q - 1)
-        gram_counts = self._lengths - q + 1
-        self._needed = gram_counts - self.budgets * q
-        self._half_band = int(self.budgets.max()) + 1
-        # Texts are set this far apart, so that no band touches two of them.
-        self._gap = 2 * (int(self._lengths.max()) + 2 * self._half_band)
-        self._codes, self._starts = np.concatenate(passages), bounds_from(self._lengths)[:-1]
-
-        places = ranges(self._starts, gram_counts)
-        hashes = _gram_hashes(self._codes, q)[places]
+        self._longest, self._half_band = int(self._lengths.max()), int(self.budgets.max()) + 1
+        # Texts are set this far apart, so that no window of a band touches two of them.
+        self._gap = 2 * (self._longest + 2 * self._half_band)
+        self._offset_bits = (len(self._codes) + self._longest).bit_length()
+        _, self._least_needed = self._needed_grams(q)
+        self._short_needed, self._least_short_needed = self._needed_grams(self._short_q)
+        self._short_grams = self._short_grams_around(self._codes)
+
+        offsets = ranges(item_bounds[:-1], np.diff(item_bounds) - q + 1)
+        hashes = _gram_hashes(self._codes, q)[offsets]
         order = np.argsort(hashes)
-        self._owners = np.repeat(np.arange(len(passages)), gram_counts)[order]
-        self._offsets = places[order] - self._starts[self._owners]
-        self._grams, counts = np.unique(hashes, return_counts=True)
-        self._gram_bounds = bounds_from(counts)
-        self._sieve = np.zeros(1 << _SIEVE_BITS, bool)
-        self._sieve[hashes >> 32 - _SIEVE_BITS] = True
+        self._offsets, self._grams = offsets[order], hashes[order]
+        counts = np.bincount(hashes >> 32 - _SIEVE_BITS, minlength=1 << _SIEVE_BITS)
+        self._sieve, self._bucket_bounds = counts > 0, bounds_from(counts).astype(np.int32)
 
     def search(self, codes: np.ndarray, bounds: np.ndarray) -> Occurrences:
-        """The best occurrence in every band that has one, for the texts between the bounds."""
+        """Each text between the bounds with each item of which it holds a passage.
+
+        The places enclose all passages found, and the edits are the fewest of any.
+        """
+        found = np.zeros((5, 0), np.int64)
+        for candidates in self._candidates(codes, bounds):
+            for first in range(0, candidates.shape[1], _BANDS_AT_ONCE):
+                text, passage, lowest = candidates[:, first : first + _BANDS_AT_ONCE]
+                *span, edits = self._align(codes, bounds[text], bounds[text + 1], passage, lowest)
+                aligned = np.stack([text, self._owners[passage], *span, edits])
+                found = _merged(np.hstack([found, aligned[:, edits <= self.budgets[passage]]]))
+        return Occurrences(*found)
+
+    def _needed_grams(self, q: int) -> tuple[np.ndarray, np.ndarray]:
+        """The q-grams that each passage must keep, and the least of that at each item offset."""
+        counts = self._lengths - q + 1
+        needed = counts - self.budgets * q
+        least = np.full(len(self._codes), self._longest)
+        for shift in range(counts.max()):
+            np.minimum.at(least, self._starts + np.minimum(shift, counts - 1), needed)
+        return needed, least
+
+    def _short_grams_around(self, codes: np.ndarray) -> np.ndarray:
+        """Row ``place + gap`` has the short grams from a longest passage before ``place`` on."""
+        hashes = (_gram_hashes(codes, self._short_q) >> 16).astype(np.uint16)
+        padded = np.pad(hashes, self._gap + self._longest)
+        return sliding_window_view(padded, 2 * (self._longest + self._half_band))
+
+    def _candidates(self, codes: np.ndarray, bounds: np.ndarray) -> Iterator[np.ndarray]:
+        """Rows of texts, of passages that meet both bounds, and of their bands' lowest starts."""
         spaced_starts = bounds[:-1] + self._gap * np.arange(1, len(bounds))
-        passages, lowest = self._promising_bands(codes, bounds)
-        texts = np.searchsorted(spaced_starts, lowest + self._gap // 2, "right") - 1
-        lowest -= self._gap * (texts + 1)
-        found = [np.zeros((5, 0), np.int64)]
-        for first in range(0, len(texts), _BANDS_AT_ONCE):
-            part = slice(first, first + _BANDS_AT_ONCE)
-            text, passage = texts[part], passages[part]
-            *span, edits = self._align(codes, bounds[text], bounds[text + 1], passage, lowest[part])
-            found.append(np.stack([text, passage, *span, edits])[:, edits <= self.budgets[passage]])
-        return Occurrences(*np.concatenate(found, axis=1))
-
-    def _promising_bands(self, codes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The passage and the lowest diagonal of each band that has enough shared q-grams."""
-        halves, hits = self._hits_by_half_band(codes, bounds)
-        hits[:-1] += np.where(np.diff(halves) == 1, hits[1:], 0)
-        kept = halves[hits >= self._needed[halves >> _BAND_BITS]]
-        return kept >> _BAND_BITS, (kept & (1 << _BAND_BITS) - 1) * self._half_band
-
-    def _hits_by_half_band(self, codes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Sorted keys, each a passage and half a band, and the number of q-grams shared there."""
+        short_grams, waiting, count = self._short_grams_around(codes), [], 0
+        for hits in self._hits(codes, bounds):
+            windows = np.hstack([self._windows(*hits, shift) for shift in (0, self._half_band)])
+            for first in range(0, windows.shape[1], _WINDOWS_AT_ONCE):
+                places, offsets, earliest = windows[:, first : first + _WINDOWS_AT_ONCE]
+                texts = np.searchsorted(spaced_starts, places + self._gap // 2, "right") - 1
+                places = places - self._gap * (texts + 1)
+                kept, passages = self._recount(short_grams[places + self._gap], offsets, earliest)
+                lowest = places[kept] - offsets[kept] + self._starts[passages]
+                waiting.append(np.stack([texts[kept], passages, lowest]))
+                count += len(kept)
+                if count >= 4 * _BANDS_AT_ONCE:
+                    yield np.hstack(waiting)
+                    waiting, count = [], 0
+        if waiting:
+            yield np.hstack(waiting)
+
+    def _hits(self, codes: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """The diagonal and item offset of each shared q-gram, in parts that overlap by a window."""
         hashes = _gram_hashes(codes, self._q)
         places = np.flatnonzero(self._sieve.take(hashes >> 32 - _SIEVE_BITS))
-        grams = np.searchsorted(self._grams, hashes[places])
-        is_shared = self._grams.take(grams, mode="clip") == hashes[places]
-        places, grams = places[is_shared], grams[is_shared]
-        places += self._gap * np.searchsorted(bounds, places, "right")
-        firsts = self._gram_bounds[grams]
-        sizes = self._gram_bounds[grams + 1] - firsts
-
-        keys, counts = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-        for part in runs_of(bounds_from(sizes), SLICE_SIZE):
+        hashes = hashes[places]
+        buckets = hashes >> 32 - _SIEVE_BITS
+        firsts = self._bucket_bounds.take(buckets)
+        sizes = self._bucket_bounds.take(buckets + 1) - firsts
+        per_text = np.diff(np.searchsorted(places, bounds))
+        places += np.repeat(self._gap * np.arange(1, len(bounds)), per_text)
+        for run in runs_of(bounds_from(sizes), SLICE_SIZE // 8):
+            part = slice(run.start, np.searchsorted(places, places[run.stop - 1] + self._gap // 2))
             entries = ranges(firsts[part], sizes[part])
-            diagonals = np.repeat(places[part], sizes[part]) - self._offsets[entries]
-            halves = self._owners[entries] << _BAND_BITS | diagonals // self._half_band
-            distinct, hits = np.unique(halves, return_counts=True)
-            # The half below is listed too, since an alignment may begin there without a hit.
-            keys += [distinct - 1, distinct]
-            counts += [np.zeros_like(hits), hits]
-        halves, groups = np.unique(np.concatenate(keys), return_inverse=True)
-        return halves, np.bincount(groups, np.concatenate(counts)).astype(np.int64)
+            is_shared = self._grams[entries] == np.repeat(hashes[part], sizes[part])
+            offsets = self._offsets[entries[is_shared]]
+            yield np.repeat(places[part], sizes[part])[is_shared] - offsets, offsets
+
+    def _windows(self, diagonals: np.ndarray, offsets: np.ndarray, shift: int) -> np.ndarray:
+        """The hits that enough others follow within a passage's reach, in every second band.
+
+        The rows are the place on the band's lowest diagonal, the item offset, and the earliest
+        start of a passage that has this hit as its first.
+        """
+        width, reach = 2 * self._half_band, self._longest - self._q
+        keys = np.sort((diagonals + shift) // width << self._offset_bits | offsets)
+        offsets = keys & (1 << self._offset_bits) - 1
+        lasts = np.arange(-1, len(keys) - 1) + self._least_needed[offsets]
+        kept = np.flatnonzero((keys.take(lasts, mode="clip") - keys <= reach) & (lasts < len(keys)))
+        room = np.where(kept > 0, np.minimum(keys[kept] - keys[kept - 1] - 1, reach), reach)
+        offsets = offsets[kept]
+        places = (keys[kept] >> self._offset_bits) * width - shift + offsets
+        earliest = np.maximum(offsets - room, 0)
+        has_passages = self._begun_before[earliest] < self._begun_before[offsets + 1]
+        return np.stack([places, offsets, earliest])[:, has_passages]
+
+    def _recount(
+        self, text_grams: np.ndarray, offsets: np.ndarray, earliest: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs of a window and a passage of it that shares enough short grams inside the band."""
+        width = 2 * self._half_band
+        # Rows are compared end to end; only their last columns, which no passage reaches, mix.
+        wanted, held = self._short_grams[offsets + self._gap].ravel()[:-width], text_grams.ravel()
+        is_shared = np.zeros(text_grams.shape, bool)
+        flat = is_shared.ravel()[:-width]
+        for diagonal in range(width):
+            flat |= held[diagonal : diagonal - width] == wanted
+        totals = np.bitwise_count(np.packbits(is_shared, axis=1)).sum(axis=1, dtype=np.int32)
+        kept = np.flatnonzero(totals >= self._least_short_needed[offsets])
+        sums = is_shared[kept].cumsum(axis=1, dtype=np.int32)
+
+        firsts = self._begun_before[earliest[kept]]
+        sizes = self._begun_before[offsets[kept] + 1] - firsts
+        passages = ranges(firsts, sizes)
+        origins = np.arange(len(kept)) * sums.shape[1] + self._longest - offsets[kept]
+        starts = np.repeat(origins, sizes) + self._starts[passages]
+        shared = sums.take(starts + self._lengths[passages] - self._short_q) - sums.take(starts - 1)
+        is_enough = shared >= self._short_needed[passages]
+        return np.repeat(kept, sizes)[is_enough], passages[is_enough]
 
     def _align(
         self,
@@ -113,23 +194,35 @@ class PassageIndex:
 
         A cell holds its edits times the band's width, plus the diagonal on which its path began.
         """
-        width, lengths = 2 * self._half_band, self._lengths[passages]
+        width = 2 * self._half_band
+        starts, lengths = self._starts[passages], self._lengths[passages]
         places = lowest + np.arange(lengths.max() + width)[:, None]
         is_inside = (places >= text_starts) & (places < text_ends)
         window = np.where(is_inside, codes.take(places, mode="clip"), 0)
-        diagonals = np.arange(width)[:, None]
-        cells = np.repeat(diagonals, len(passages), axis=1)
+        edit = np.min_scalar_type(width * (self._longest + width + 1)).type(width)
+        cells = np.repeat(np.arange(width, dtype=edit.dtype)[:, None], len(passages), axis=1)
+        last_row = np.zeros(cells.shape, np.int64)
         for row in range(lengths.max()):
-            wanted = self._codes.take(self._starts[passages] + row, mode="clip")
-            reached = cells + width * (window[row : row + width] != wanted)
-            reached[:-1] = np.minimum(reached[:-1], cells[1:] + width)
-            reached = np.minimum.accumulate(reached - width * diagonals) + width * diagonals
-            cells = np.where(row < lengths, reached, cells)
-        edits, first_diagonal = np.divmod(cells.min(axis=0), width)
-        start, end = lowest + first_diagonal, lowest + lengths + cells.argmin(axis=0)
+            wanted = self._codes.take(starts + row, mode="clip")
+            above, cells = cells, cells + edit * (window[row : row + width] != wanted)
+            cells[:-1] = np.minimum(cells[:-1], above[1:] + edit)
+            for step in (1 << power for power in range((width - 1).bit_length())):
+                cells[step:] = np.minimum(cells[step:], cells[:-step] + step * edit)
+            ending = np.flatnonzero(lengths == row + 1)
+            last_row[:, ending] = cells[:, ending]
+        edits, first_diagonal = np.divmod(last_row.min(axis=0), width)
+        start, end = lowest + first_diagonal, lowest + lengths + last_row.argmin(axis=0)
         return np.maximum(start, text_starts), np.minimum(end, text_ends), edits
 
 
+def _merged(found: np.ndarray) -> np.ndarray:
+    """The fields of :class:`Occurrences` as rows, with one column left for each text and item."""
+    found = found[:, np.lexsort(found[1::-1])]
+    firsts = np.flatnonzero(np.diff(found[:2], prepend=-1).any(axis=0))
+    least = Occurrences(*np.minimum.reduceat(found, firsts, axis=1))
+    return np.stack(least._replace(end=np.maximum.reduceat(Occurrences(*found).end, firsts)))
+
+
 def _gram_hashes(codes: np.ndarray, q: int) -> np.ndarray:
     hashes = np.zeros(max(len(codes) - q + 1, 0), np.uint32)
     for shift in range(q):

@@ -1,5 +1,7 @@
 """Benchmark decontamination. The items and their misspelt copies are made up for the tests."""
 
+import re
+from itertools import product
 from random import Random
 
 import numpy as np
@@ -68,6 +70,40 @@ def test_changed_and_partial_quotations_are_found(spark, items, passages_per_blo
     assert_rows(leaks.where("doc_id = 10").select("start", "end"), [(8, 8 + len(QUESTION))])
 
 
+def test_the_shortest_quotations_are_found_at_every_offset(spark):
+    words = re.findall(r"\w+", STORY)
+    unspaced = "".join(re.findall(r"\w+", prose("unspaced", 60)))
+    quotations = [(1, " ".join(words[n : n + 13])) for n in range(len(words) - 12)]
+    quotations += [(2, unspaced[n : n + 100]) for n in range(len(unspaced) - 99)]
+    rows = [(n, f"{prose(n, 5)} {text} {prose(-n, 5)}") for n, (_, text) in enumerate(quotations)]
+    rows += [(-n, " ".join(words[n : n + 6])) for n in range(1, len(words))]
+    benchmark = frame(spark, [(1, STORY), (2, unspaced)], "item_id long, text string")
+    assert_rows(
+        find_leaks(documents(spark, rows), benchmark).select("doc_id", "item_id", "edits"),
+        [(n, item_id, 0) for n, (item_id, _) in enumerate(quotations)],
+    )
+
+
+@pytest.mark.parametrize(("q", "error_rate"), [(3, 0.2), (5, 0.15), (8, 0.1), (8, 0.0)])
+def test_sliding_windows_find_what_aligning_every_passage_finds(q, error_rate, monkeypatch):
+    monkeypatch.setattr(qgrams, "SLICE_SIZE", 80)
+    monkeypatch.setattr(qgrams, "_WINDOWS_AT_ONCE", 7)
+    monkeypatch.setattr(qgrams, "_BANDS_AT_ONCE", 50)
+    dice, rule = Random(q), LeakRule(error_rate, 30, 10, q, passage_words=4)
+    items = [prose(1, 20)[:55], prose(2, 20)[:40], prose(3, 20)[:25], "ab" * 18]
+    pieces = [dice.choice(items)[dice.randrange(15) :][: dice.randint(15, 40)] for _ in range(50)]
+    texts = [prose(n, n % 3) + mistyped(piece, n % 5, dice) for n, piece in enumerate(pieces)]
+    expected = {}
+    for (t, text), (i, item) in product(enumerate(texts), enumerate(items)):
+        for start, length in zip(*rule.passages_of(codes(item))):
+            edits = edit_distance_inside(item[start : start + length], text)
+            if edits <= min(int(error_rate * length), length // q - 1):
+                expected[t, i] = min(edits, expected.get((t, i), edits))
+    index = PassageIndex(list(map(codes, items)), error_rate, q, rule.passages_of)
+    found = index.search(codes("".join(texts)), bounds_from(list(map(len, texts))))
+    assert expected and dict(zip(zip(found.text, found.item), found.edits)) == expected
+
+
 def test_clean_rows_stay_even_under_the_id_of_a_leaking_one(spark, items):
     left = drop_contaminated(documents(spark, LEAKS + CLEAN), items)
     assert_rows(left, rows_of(documents(spark, CLEAN)))
