@@ -46,19 +46,30 @@ def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
     """The number of secrets by kind, and their spans as ``kind:start:end``.
 
-    ``base_sha256`` is a digest of the spans that the patterns found without the randomness tests.
+    A span is a whole match, so that of an assignment begins at its keyword. ``base_sha256`` is a
+    digest of the spans that the patterns found without the randomness tests.
     """
+    kinds = F.lit([*(rule.kind for rule in RULES), RANDOM])
 
     def count(kind: str) -> Column:
         found = F.filter("secrets", lambda secret: secret["kind"] == kind)
         return F.size(found).cast("long").alias(f"n_{kind}")
 
-    by_pattern = F.filter("secrets", lambda secret: secret["kind"] != RANDOM)
+    def whole_match(secret: Column) -> Column:
+        return F.struct(
+            secret["match_start"].alias("start"),
+            F.array_position(kinds, secret["kind"]).alias("order"),
+            secret["kind"].alias("kind"),
+            secret["end"].alias("end"),
+        )
+
+    matches = F.sort_array(F.transform("secrets", whole_match))
+    by_pattern = F.filter(matches, lambda match: match["kind"] != RANDOM)
     return scan_secrets(_documents(spark, folder)).select(
         "doc_id",
         *(count(rule.kind) for rule in RULES),
         F.sha2(_listed(by_pattern, "kind"), 256).alias("base_sha256"),
-        _listed(F.col("secrets"), "kind").alias("spans"),
+        _listed(matches, "kind").alias("spans"),
         count(RANDOM),
     )
 

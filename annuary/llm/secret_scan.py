@@ -38,14 +38,17 @@ def scan_secrets(
     false_discovery_rate: float = 0.05,
     min_length: int = 20,
 ) -> DataFrame:
-    """Add ``secrets``, an array of ``kind``, ``start``, ``end``, ``encoding`` and ``p_value``.
+    """Add ``secrets``, an array of all that each text gives away.
+
+    Its fields are ``kind``, ``start``, ``end``, ``encoding``, ``p_value`` and ``match_start``.
 
     Each rule gives its leftmost non-overlapping matches. Besides, every run of ``min_length`` or
     more letters, digits and ``+/_-`` takes the randomness battery. Those too random for ordinary
     text are of kind ``random``, with false discoveries controlled among the runs of one document.
     Only they have an encoding and a p-value.
 
-    Spans cover the secret itself, count code points and exclude their end. They are ordered by
+    ``start`` and ``end`` cover the secret itself. The whole match, such as ``token=...``, runs from
+    ``match_start`` to ``end``. Spans count code points and exclude their end. They are ordered by
     start, then as the rules are, with ``random`` last. Every row is scanned whole and on its own;
     a null or empty text has no secrets. Other columns stay, but one called ``secrets`` is replaced.
     """
@@ -95,16 +98,18 @@ def _entry(match: Column, order: int, kind: str, encoding: Column, p_value: Colu
         match["end"].alias("end"),
         encoding.cast("string").alias("encoding"),
         p_value.cast("double").alias("p_value"),
+        match["start"].alias("match_start"),
     )
     return F.struct(start, F.lit(order).alias("order"), secret.alias("secret"))
 
 
 def _matches(text: Column, pattern: str, group: int) -> Column:
-    """Each match's ``value`` and ``end``, found by adding up the matches and the gaps between."""
+    """Each match's ``value``, ``start`` and ``end``, found by adding up matches and gaps."""
 
     def describe(match: Column, end: Column) -> Column:
         value = F.regexp_extract(match, pattern, group) if group else match
-        return F.struct(value.alias("value"), end.alias("end"))
+        start = end - F.length(match)
+        return F.struct(value.alias("value"), start.alias("start"), end.alias("end"))
 
     def locate(found: Column) -> Column:
         gaps = F.slice(F.split(text, pattern), 1, F.size(found))
