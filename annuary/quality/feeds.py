@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from annuary.functions import bitsets
 from annuary.functions.compare import same_value
 from annuary.functions.instants import utc_month
 from annuary.functions.parsing import country_key, parse_number, strip
@@ -55,27 +56,42 @@ def quarantine(feeds: Mapping[str, DataFrame], countries: DataFrame, folder: str
 
 
 def funnel(feeds: Mapping[str, DataFrame], countries: DataFrame) -> DataFrame:
-    """Per source and batch: rows delivered, repeated, late and accepted, and the keys left."""
+    """Per source and batch: rows delivered, repeated, late and accepted, and the keys left.
+
+    Ids and keys are nearly all distinct, so grouping by them would hold and shuffle an entry for
+    almost every row. Ids, and the years of each series, are counted exactly in bit sets instead.
+    """
     batch = ["source", "batch_ts"]
+    row_id, year = F.col("row_id"), F.col("year")
     delay = F.unix_micros("received_at") - F.unix_micros("batch_ts")
     arrivals = (
         flat.delivered(feeds)
-        .groupBy(batch)
+        .groupBy(*batch, bitsets.block_of(row_id))
         .agg(
-            F.count("*").alias("n_raw"),
-            (F.count("*") - F.count_distinct("row_id")).alias("n_repeats"),
+            F.count("*").alias("n_rows"),
+            bitsets.count_in_block(row_id).alias("n_ids"),
             F.count_if(delay > LATE_AFTER_HOURS * 3_600_000_000).alias("n_late"),
         )
+        .groupBy(batch)
+        .agg(
+            F.sum("n_rows").alias("n_raw"),
+            (F.sum("n_rows") - F.sum("n_ids")).alias("n_repeats"),
+            F.sum("n_late").alias("n_late"),
+        )
     )
     survivors = (
         flat.clean(feeds, countries)
-        .groupBy(*batch, *KEY)
-        .agg(F.count("*").alias("n_rows"), F.count("value").alias("n_values"))
+        .groupBy(*batch, *SERIES, bitsets.block_of(year))
+        .agg(
+            F.count("*").alias("n_rows"),
+            bitsets.count_in_block(year).alias("n_years"),
+            bitsets.count_in_block(F.when(F.isnotnull("value"), year)).alias("n_with_value"),
+        )
         .groupBy(batch)
         .agg(
             F.sum("n_rows").alias("n_clean"),
-            F.count("*").alias("n_keys"),
-            F.count_if(F.col("n_values") == 0).alias("n_null_keys"),
+            F.sum("n_years").alias("n_keys"),
+            (F.sum("n_years") - F.sum("n_with_value")).alias("n_null_keys"),
         )
     )
     return arrivals.join(survivors, batch, "left").fillna(0)
