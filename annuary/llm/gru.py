@@ -37,12 +37,17 @@ def new_network(units: int, labels: int, random: np.random.Generator) -> Network
 
 def label_positions(network: Network, symbols: np.ndarray) -> np.ndarray:
     """The probability of each label at each position, shaped (position, label, window)."""
+    # A matrix product rounds by a window's place in the batch. Taking it in double precision and
+    # rounding afterwards keeps that out of the result.
+    network = network._replace(
+        recurrent=network.recurrent.astype(float), outputs=network.outputs.astype(float)
+    )
     scores = np.zeros((len(symbols), len(network.bias), symbols.shape[1]), network.bias.dtype)
     for way, order in enumerate(_DIRECTIONS):
         state = _first_state(network, symbols)
         for column, score in zip(symbols[order], scores[order]):
             state, _ = _step(network, way, column, state)
-            score += network.outputs[way] @ state.T
+            score += (network.outputs[way] @ state.astype(float).T).astype(score.dtype)
     return _softmax(scores + network.bias)
 
 
@@ -97,7 +102,7 @@ def _step(
 ) -> tuple[np.ndarray, tuple[np.ndarray, ...]]:
     """The next state, and the values that its derivative needs."""
     given = network.inputs[way].take(symbols, axis=1)
-    recalled = state @ network.recurrent[way]
+    recalled = (state @ network.recurrent[way]).astype(state.dtype, copy=False)
     gates, candidate = given[:2], given[2]
     gates += recalled[:2]
     np.tanh(gates, out=gates)
@@ -141,5 +146,6 @@ def _unwind(
 def _softmax(scores: np.ndarray) -> np.ndarray:
     scores -= scores.max(axis=1, keepdims=True)
     np.exp(scores, out=scores)
-    scores /= scores.sum(axis=1, keepdims=True)
+    # Label by label, since NumPy would add a lone window's labels in another order.
+    scores /= sum(scores.swapaxes(0, 1))[:, None]
     return scores

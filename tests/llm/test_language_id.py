@@ -43,6 +43,15 @@ def test_padding_changes_no_label():
     assert padded[:3] == pytest.approx(gru.label_positions(network, symbols[:3]))
 
 
+@pytest.mark.parametrize("labels", [5, 20])
+def test_other_windows_in_the_batch_change_no_probability(labels):
+    dice = np.random.default_rng(3)
+    network, symbols = gru.new_network(8, labels, dice), dice.integers(0, 256, (32, 100))
+    together = gru.label_positions(network, symbols)
+    apart = [gru.label_positions(network, part) for part in np.hsplit(symbols, [1, 8, 41])]
+    np.testing.assert_array_equal(np.concatenate(apart, axis=2), together)
+
+
 def test_held_out_texts_get_their_language(spark, model):
     languages = list(SYLLABLES) * 40
     rows = [(n, prose(f"held out {n}", 8, lang)) for n, lang in enumerate(languages)]
