@@ -6,6 +6,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame
 
 from annuary.model import SOURCES, YEAR_FLOOR
+from annuary.operators.tally import Tally
 from annuary.plans.loads import load_sources
 from annuary.plans.marts import build_dimension, build_long_mart, build_wide_mart
 from annuary.plans.publish import Publication, publish
@@ -52,9 +53,13 @@ def refresh(
         dimension.rows_out = warehouse.dimension.count()
 
     with audit.step("integration_long") as long:
-        sizes = side_by_side(warehouse.spark, lambda name: warehouse.staging[name].count(), SOURCES)
+        # Counting a table with patches apart from the build would repeat its scans and its join.
+        tallies = {name: Tally() for name in SOURCES if warehouse.staging[name].has_patches()}
+        build_long_mart(warehouse, load_time, year_floor, tallies)
+        sizes = side_by_side(
+            warehouse.spark, lambda name: warehouse.staging[name].count(tallies.get(name)), SOURCES
+        )
         long.rows_in = sum(sizes.values())
-        build_long_mart(warehouse, load_time, year_floor)
         long.rows_out = warehouse.long_mart.count()
 
     with audit.step("integration_wide_sql", dimension.rows_out + long.rows_out) as wide:

@@ -17,10 +17,14 @@ _ENTRY = ["feed", "indicator"]
 
 
 class _Decoded(NamedTuple):
-    """One source's current responses, each at least once, and the rows that they give."""
+    """One source's current responses, each at least once, and the rows that they give.
+
+    ``n_rows`` is the number of those rows, if judging the responses has shown it.
+    """
 
     responses: DataFrame
     rows: DataFrame
+    n_rows: int | None = None
 
 
 def extract(
@@ -40,6 +44,9 @@ def extract_counted(
     source: str, payloads: DataFrame, countries: DataFrame, scratch: Scratch
 ) -> tuple[DataFrame, int]:
     """A source's observations and their number. Using them parses no response a second time."""
+    if source == "sdmx":
+        decoded = _decode(source, payloads, countries, scratch)
+        return _named(decoded.rows).drop(*ORIGIN), decoded.n_rows
     rows = extract(source, payloads, countries, scratch)
     return scratch.save_counted(rows) if source == "who" else (rows, rows.count())
 
@@ -133,7 +140,10 @@ def failures(payloads: DataFrame, countries: DataFrame) -> DataFrame:
 
 
 def _traced(source: str, payloads: DataFrame, countries: DataFrame, scratch: Scratch) -> DataFrame:
-    rows = _decode(source, payloads, countries, scratch).rows
+    return _named(_decode(source, payloads, countries, scratch).rows)
+
+
+def _named(rows: DataFrame) -> DataFrame:
     named = rows.withColumn("indicator", F.concat("indicator", "suffix"))
     return named.select(*OBSERVATIONS.names, *ORIGIN)
 
@@ -141,7 +151,7 @@ def _traced(source: str, payloads: DataFrame, countries: DataFrame, scratch: Scr
 def _decode(source: str, payloads: DataFrame, countries: DataFrame, scratch: Scratch) -> _Decoded:
     if source == "sdmx":
         cells = scratch.save(sdmx.cells(payloads, countries))
-        return _Decoded(cells, sdmx.observations(cells, scratch))
+        return _Decoded(cells, *sdmx.observations(cells, scratch))
     if source == "worldbank":
         responses = scratch.save(worldbank.pages(payloads))
         rows = worldbank.observations(responses, countries, scratch)

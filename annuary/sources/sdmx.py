@@ -7,7 +7,7 @@ candidate cubes, and only the first that yields anything is used.
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from annuary.functions.parsing import parse_integer, parse_number
@@ -75,15 +75,23 @@ def verdicts(decoded_cells: DataFrame) -> DataFrame:
     )
 
 
-def observations(decoded_cells: DataFrame, scratch: Scratch) -> DataFrame:
-    """The kept cells of the cubes in use. ``suffix`` completes the name of a split indicator."""
+def observations(decoded_cells: DataFrame, scratch: Scratch) -> tuple[DataFrame, int]:
+    """The kept cells of the cubes in use, and their number, which the verdicts already tell.
+
+    ``suffix`` completes the name of a split indicator.
+    """
     usable = verdicts(decoded_cells).where("verdict = 'usable'")
     # Expenditure candidates compete within their indicator; any other cube stands alone.
     contest = F.when(F.col("feed") != "expenditure", F.col("request_no"))
     in_use = usable.groupBy("feed", "indicator", contest.alias("contest")).agg(
-        F.min("request_no").alias("request_no")
+        F.min("request_no").alias("request_no"), F.min_by("n_kept", "request_no").alias("n_kept")
     )
-    return decoded_cells.where("kept").join(scratch.lookup(in_use), REQUEST, "left_semi")
+    counted = Observation()
+    # A request with a null in it matches no cell, so it must not count either.
+    in_use = in_use.dropna(subset=REQUEST).observe(counted, F.sum("n_kept").alias("rows"))
+    requests = scratch.lookup(in_use.select(REQUEST))
+    rows = decoded_cells.where("kept").join(requests, REQUEST, "left_semi")
+    return rows, counted.get["rows"] or 0
 
 
 def cube_outcomes(decoded_cells: DataFrame) -> DataFrame:
