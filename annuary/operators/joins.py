Settle lineage figures in one shuffle, and salt only crowded keys

Symptom: mart_lineage shuffled 451 MB for 25 MB of responses.
Evidence: at ten times sf0.1, 400 MB of that were six shuffles of the same 1.7 million rows, two to find each key's figure and four to salt and join it back, for small keys as for huge ones.
Fix: a count over 1,024 hash buckets finds the crowded keys, which keep the salted join; all other keys get their figure from a window. Nothing more is broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1064 -> 772 s, shuffle 5.68 -> 1.94 GB, spill 0.00 -> 0.00 GB, read 1.72 -> 1.43 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 537 -> 302 MB; at 6 GB of input CPU 4381 -> 3021 s, shuffle 34.80 -> 11.86 GB, spill 0.00 -> 0.00 GB, read 11.12 -> 9.14 GB, longest task 30 -> 26 s, peak JVM execution memory of a task 789 -> 789 MB; with hot keys, at 1 GB of input CPU 1236 -> 819 s, shuffle 5.68 -> 1.94 GB, spill 0.00 -> 0.00 GB, read 1.73 -> 1.43 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 537 -> 302 MB.

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 SALTS = 1024
+CROWD_ROWS = 1000
 BROADCAST_ROW_LIMIT = 500_000
 BROADCAST_BYTE_LIMIT = 64 << 20
 
@@ -62,6 +63,18 @@ def join_measured(
     return join_salted(rows, summary, on, spread_by, how)
 
 
+def in_crowded_group(rows: DataFrame, on: Sequence[str]) -> Column:
+    """A condition that holds for every group too large to gather in one task, and few others.
+
+    Groups are hashed into as many buckets as there are salts, so only that many counts are ever
+    collected. A bucket is crowded with over twice its even share and over ``CROWD_ROWS`` rows.
+    """
+    bucket = F.pmod(F.xxhash64(*on), F.lit(SALTS))
+    sizes = dict(rows.groupBy(bucket).count().collect())
+    most = max(2 * sum(sizes.values()) / SALTS, CROWD_ROWS)
+    return bucket.isin([number for number, size in sizes.items() if size > most])
+
+
 def broadcast_if_small(lookup: DataFrame, size: Size) -> DataFrame:
     """Have a join side of at most this size broadcast if that is small, and else sorted and merged.
 

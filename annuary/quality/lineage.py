@@ -1,11 +1,11 @@
 """Trace the figures of a load back to the provider responses behind them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from annuary.model import KEY, YEAR_FLOOR
+from annuary.model import KEY, STORAGE_KEY, YEAR_FLOOR
 from annuary.operators.frames import with_columns_once
-from annuary.operators.joins import join_salted
+from annuary.operators.joins import in_crowded_group, join_salted
 from annuary.operators.normalize import typed_columns
 from annuary.operators.priority import rank_of
 from annuary.storage.scratch import materialize
@@ -16,12 +16,13 @@ def trace_figures(observations: DataFrame, year_floor: int = YEAR_FLOOR) -> Data
 
     ``n_records`` and ``payload_value`` say what that response brought. ``used`` marks those of the
     key's most trusted source, and ``mart_value`` is the mean over all their records: the figure
-    that a load stores. It returns to the responses by a salted join, as a key may be on any number
-    of pages.
+    that a load stores. A key's responses meet in one task to settle it. As a key may be on any
+    number of pages, those with very many get their figure by a salted join instead.
     """
     typed = with_columns_once(observations, typed_columns(observations))
     shares = materialize(
         typed.where(F.col("year") >= year_floor)
+        .dropna(subset=KEY)
         .groupBy(*KEY, "payload_id", "source", "fetched_at")
         .agg(
             F.count("*").alias("n_records"),
@@ -29,20 +30,37 @@ def trace_figures(observations: DataFrame, year_floor: int = YEAR_FLOOR) -> Data
             F.sum("value").alias("total"),
         )
     )
-    rank = rank_of(F.col("source"))
-    figures = (
-        shares.groupBy(*KEY, rank.alias("rank"))
-        .agg(F.try_divide(F.sum("total"), F.sum("n_values")).alias("mean"))
-        .groupBy(KEY)
-        .agg(F.min("rank").alias("best_rank"), F.min_by("mean", "rank").alias("mart_value"))
-    )
-    return join_salted(shares, figures, KEY, spread_by="payload_id").select(
+    crowded = in_crowded_group(shares, KEY)
+    settled = _settle_together(shares.where(~crowded))
+    return settled.unionByName(_settle_salted(shares.where(crowded))).select(
         *KEY,
         "payload_id",
         "source",
         "fetched_at",
         "n_records",
         F.try_divide("total", "n_values").alias("payload_value"),
-        (rank == F.col("best_rank")).alias("used"),
+        (rank_of(F.col("source")) == F.col("best_rank")).alias("used"),
         "mart_value",
     )
+
+
+def _settle_together(shares: DataFrame) -> DataFrame:
+    """Add each key's ``best_rank`` and ``mart_value`` to its shares, in a single shuffle."""
+    rank, of_key = rank_of(F.col("source")), Window.partitionBy(STORAGE_KEY)
+    total, n_values = (
+        F.sum(F.when(rank == F.col("best_rank"), F.col(name))).over(of_key)
+        for name in ("total", "n_values")
+    )
+    ranked = shares.withColumn("best_rank", F.min(rank).over(of_key))
+    return ranked.withColumn("mart_value", F.try_divide(total, n_values))
+
+
+def _settle_salted(shares: DataFrame) -> DataFrame:
+    """The same in several shuffles, none of which sends all shares of a key to one task."""
+    figures = (
+        shares.groupBy(*KEY, rank_of(F.col("source")).alias("rank"))
+        .agg(F.try_divide(F.sum("total"), F.sum("n_values")).alias("mean"))
+        .groupBy(KEY)
+        .agg(F.min("rank").alias("best_rank"), F.min_by("mean", "rank").alias("mart_value"))
+    )
+    return join_salted(shares, figures, KEY, spread_by="payload_id")

@@ -1,16 +1,39 @@
 """Tracing figures back to responses."""
 
+import pytest
+from pyspark.sql import functions as F
+
 from annuary.model import PAYLOADS
+from annuary.operators import joins
 from annuary.quality.lineage import trace_figures
+from annuary.session import settings
 from annuary.sources.extract import extract_traced
 from tests.bodies import cube_body, page_body, payload, who_body
 from tests.support import assert_rows, frame, utc
+from tests.test_commit_costs import rows_moved
+from tests.test_scaling import AS_IF_LARGE, largest_share
+
+TRACED = """source string, country string, year int, indicator string, value double,
+    payload_id long, fetched_at timestamp"""
+DAY = utc(2025, 6, 1)
 
 
 def cube(value):
     return cube_body({"0:0": [value]}, ("REF_AREA", ["TUR"]), ("TIME_PERIOD", ["2019"]))
 
 
+def one_record_a_page(spark, count, indicator):
+    return spark.range(count, numPartitions=2).select(
+        F.when(F.col("id") % 2 == 0, "worldbank").otherwise("who").alias("source"),
+        F.lit("Spain").alias("country"),
+        F.lit(2019).alias("year"),
+        indicator.cast("string").alias("indicator"),
+        F.col("id").cast("double").alias("value"),
+        (F.col("id") + 1).alias("payload_id"),
+        F.lit(DAY).alias("fetched_at"),
+    )
+
+
 def test_a_figure_names_the_responses_that_made_it_and_those_it_overruled(spark, countries):
     who_records = [("ESP", 2019, 7), ("TUR", 2019, 8), ("ESP", 1989, 1)]
     who = payload("who", " x", who_body(*who_records), day=2)
@@ -34,3 +57,49 @@ def test_a_figure_names_the_responses_that_made_it_and_those_it_overruled(spark,
             (*turkey, who[0], "who", utc(2025, 6, 2), 1, 8.0, False, None),
         ],
     )
+
+
+def test_an_ordinary_key_is_shuffled_once_to_sum_and_once_to_settle(spark, tmp_path):
+    records = one_record_a_page(spark, 40_000, F.floor(F.col("id") / 3))
+    with settings(spark, AS_IF_LARGE):
+        moved = rows_moved(spark, lambda: trace_figures(records).toArrow(), tmp_path)
+    bucket_counts = joins.SALTS * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert moved["shuffled"] <= 2 * 40_000 + bucket_counts
+
+
+def test_a_key_on_very_many_pages_is_spread_over_tasks_and_has_one_figure(spark):
+    records = one_record_a_page(spark, 9000, F.when(F.col("id") < 6000, 0).otherwise(F.col("id")))
+    with settings(spark, AS_IF_LARGE):
+        traced = trace_figures(records)
+        # Unless the figure is used, Spark leaves out the steps that settle it.
+        placed = traced.withColumn("task", F.spark_partition_id()).where("mart_value > 0")
+        assert largest_share(placed) < 0.2
+    hot = traced.where("indicator = '0'").groupBy("used", "mart_value").count()
+    assert_rows(hot, [(True, 2999.0, 3000), (False, 2999.0, 3000)])
+    assert traced.where("indicator != '0' AND used AND mart_value = payload_value").count() == 3000
+    assert traced.count() == 9000
+
+
+@pytest.mark.parametrize("all_crowded", [False, True])
+def test_null_keys_drop_out_while_repeats_and_null_values_count(spark, monkeypatch, all_crowded):
+    if all_crowded:
+        monkeypatch.setattr(joins, "CROWD_ROWS", 0)
+    records = [
+        ("who", None, 2019, "x", 1.0, 1, DAY),
+        ("who", "A", None, "x", 1.0, 1, DAY),
+        ("who", "A", 2019, None, 1.0, 1, DAY),
+        *[("who", "a ", 2019, "", 1.0, 2, DAY)] * 2,
+        ("who", "A", 2019, " ", 4.0, None, None),
+        ("who", "A", 2019, "x", 5.0, 3, DAY),
+        ("sdmx", "A", 2019, "x", None, 3, DAY),
+    ]
+    assert_rows(
+        trace_figures(frame(spark, records, TRACED)),
+        [
+            ("A", 2019, "", 2, "who", DAY, 2, 1.0, True, 2.0),
+            ("A", 2019, "", None, "who", None, 1, 4.0, True, 2.0),
+            ("A", 2019, "x", 3, "who", DAY, 1, 5.0, False, None),
+            ("A", 2019, "x", 3, "sdmx", DAY, 1, None, True, None),
+        ],
+    )
+    assert_rows(trace_figures(frame(spark, [], TRACED)), [])
