Backfill ordinary keys in one shuffle instead of two

Symptom: staging_backfill shuffled 402 MB for 79 MB of input.
Evidence: at ten times sf0.1, the batch means were shuffled by key and batch (129 MB) and then, hardly fewer, by key to pick the newest (165 MB).
Fix: a count of each feed's keys finds the frequent ones, which are still averaged first; for all others one window takes the mean of the newest batch. Nothing more is broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1059 -> 935 s, shuffle 5.50 -> 3.63 GB, spill 0.00 -> 0.00 GB, read 0.87 -> 1.00 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 537 -> 336 MB; at 6 GB of input CPU 3798 -> 4000 s, shuffle 33.22 -> 21.52 GB, spill 0.00 -> 0.00 GB, read 6.05 -> 6.77 GB, longest task 22 -> 16 s, peak JVM execution memory of a task 772 -> 336 MB; with hot keys, at 1 GB of input CPU 778 -> 892 s, shuffle 4.83 -> 3.41 GB, spill 0.00 -> 0.00 GB, read 0.86 -> 1.01 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 436 -> 336 MB.

@@ -34,6 +34,13 @@ class Size(NamedTuple):
         return "broadcast" if self.is_small else "merge"
 
 
+class Crowding(NamedTuple):
+    """The crowded buckets, and about how many rows of any other group agree in further columns."""
+
+    buckets: list[int]
+    repeats: float
+
+
 def join_salted(
     rows: DataFrame, summary: DataFrame, on: Sequence[str], spread_by: str, how: str = "inner"
 ) -> DataFrame:
@@ -64,15 +71,23 @@ def join_measured(
 
 
 def in_crowded_group(rows: DataFrame, on: Sequence[str]) -> Column:
-    """A condition that holds for every group too large to gather in one task, and few others.
+    """A condition that holds for every group too large to gather in one task, and few others."""
+    return _bucket(on).isin(measure_crowding(rows, on).buckets)
+
+
+def measure_crowding(rows: DataFrame, on: Sequence[str], within: Sequence[str] = ()) -> Crowding:
+    """Find the crowded buckets of groups and, given ``within``, how often the other rows repeat.
 
     Groups are hashed into as many buckets as there are salts, so only that many counts are ever
     collected. A bucket is crowded with over twice its even share and over ``CROWD_ROWS`` rows.
     """
-    bucket = F.pmod(F.xxhash64(*on), F.lit(SALTS))
-    sizes = dict(rows.groupBy(bucket).count().collect())
-    most = max(2 * sum(sizes.values()) / SALTS, CROWD_ROWS)
-    return bucket.isin([number for number, size in sizes.items() if size > most])
+    bucket, size = _bucket(on).alias("id"), F.count("*")
+    parts = F.approx_count_distinct(F.xxhash64(*on, *within), rsd=0.2) if within else size
+    buckets = rows.groupBy(bucket).agg(size.alias("size"), parts.alias("parts")).collect()
+    most = max(2 * sum(each.size for each in buckets) / SALTS, CROWD_ROWS)
+    others = [each for each in buckets if each.size <= most]
+    repeats = sum(each.size for each in others) / max(sum(each.parts for each in others), 1)
+    return Crowding([each.id for each in buckets if each.size > most], repeats)
 
 
 def broadcast_if_small(lookup: DataFrame, size: Size) -> DataFrame:
@@ -101,6 +116,10 @@ def within_ranges_of(rows: DataFrame, column: str, ranges: int = 16) -> Column:
     return reduce(or_, (F.col(column).between(low, high) for _, low, high in bounds), F.lit(False))
 
 
+def _bucket(on: Sequence[str]) -> Column:
+    return F.pmod(F.xxhash64(*on), F.lit(SALTS))
+
+
 def _width(value: Column, kind: DataType) -> Column:
     if isinstance(kind, StructType):
         return sum((_width(value[field.name], field.dataType) for field in kind), F.lit(16))
